@@ -115,14 +115,15 @@ def with_resolved_wikis(events: DataFrame, resolutions: DataFrame) -> DataFrame:
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """Every member and JSON type in the payloads, at the top and under `meta` and `length`."""
+    change = json.Document("payload")
     parents = ", ".join(
-        f"'{parent}', {json.member(path, 'map<string, variant>')}"
+        f"'{parent}', {change.cast(path, 'map<string, variant>')}"
         for parent, path in {"$": "", "meta": "meta", "length": "length"}.items()
     )
     # The memberless parent '' gives one row per record, so the same pass counts the records.
     seen = checkpoint(
-        json.with_document(records, "payload")
-        .where(json.is_object())
+        change.parse(records)
+        .where(change.is_object())
         .selectExpr("arrival_ts", f"explode(map({parents}, '', NULL)) AS (parent, members)")
         .selectExpr("arrival_ts", "parent", "explode_outer(members) AS (member_name, value)")
         .groupBy("parent", "member_name", *named(json_type=json.type_name("value")))

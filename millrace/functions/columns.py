@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,17 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns in such a way that later filters do not compute them again.
+
+    Spark copies a projection's expressions into every filter on them, but leaves filters above a
+    generator. A generator also starts a new method in generated code, which keeps each method
+    under the size beyond which the JVM only interprets it.
+    """
+    fields = ", ".join(f"'{name}', {sql}" for name, sql in expressions.items())
+    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")
+
+
 def struct(fields: Iterable[str]) -> str:
     """A struct, which compares field by field with nulls first."""
     return f"struct({', '.join(fields)})"

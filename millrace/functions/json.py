@@ -1,79 +1,106 @@
-"""Strict parsing and loose typing of JSON, on Spark's variant type.
-
-`with_document` parses a text column once. The other helpers read members of that document by
-dotted path, and give null or false for whatever is absent or unfit instead of failing.
-"""
+"""Strict parsing and loose typing of JSON, on Spark's variant type."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from millrace.functions.columns import quote
+from millrace.functions.columns import evaluate_once, quote, struct
 
-DOCUMENT = "_document"
-IS_JSON = f"{DOCUMENT} IS NOT NULL"
+# The JSON text of the empty values other than null and the empty string.
+_EMPTY_SPELLINGS = "array('false', '0', '0.0', '-0.0', '[]', '{}')"
 
-# How Spark spells the empty values other than null and the empty string.
-_EMPTY_SPELLINGS = "('false', '0', '0.0', '-0.0', '[]', '{}')"
+_PLAIN_INTEGER = quote(r"\A-?\d{1,18}\z")
 
 # Spark's cast to bigint also accepts control characters as padding, and rounds 2^63 into range.
 _NOT_AN_INTEGER = quote(r"[\x00-\x08\x0E-\x1F\x7F]|^9\.223372036854776E18$")
 
-_STRING_OR_SPACE = quote(r'("(?:[^"\\]++|\\.)*+")|\s++')
+# Tokens and whole strings, up to the next white space outside a string.
+_TOKENS_THEN_SPACE = quote(r'\G((?:[^" \t\r\n]++|"(?:[^"\\]++|\\.)*+")*+)\s++')
 
 
-def with_document(rows: DataFrame, column: str) -> DataFrame:
-    """Add the parsed form of `column`, null unless it is exactly one strict JSON value.
+class Document:
+    """The JSON text in a column, and expressions for its members by dotted path.
 
-    Spark's parser stops after the first value and ignores any text behind it. The text is
-    therefore parsed as the first element of an array whose second element is the text's own
-    hash: the hash turns up in second place only if the text was one whole value.
+    The expressions work on rows from `parse`. They give null or false for whatever is absent or
+    unfit, and never fail. A variant supplies validity and types. The text of the `members` named
+    here comes from `from_json`, which is faster than a cast per member and, unlike a variant,
+    leaves 1.0 its fraction and an object the order of its members.
     """
-    seal = f"xxhash64({column})"
-    sealed = f"try_parse_json(concat('[', {column}, ',', {seal}, ']'))"
-    intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
-    # Filters stay above a generator; above a projection each of them would parse the text again.
-    parsed = rows.selectExpr("*", f"explode(array({sealed})) AS _sealed")
-    return parsed.selectExpr("* EXCEPT (_sealed)", f"if({intact}, _sealed, NULL) AS {DOCUMENT}")
-
-
-def member(path: str, sql_type: str = "variant") -> str:
-    """A member cast to `sql_type`. The empty path is the document itself."""
-    location = f"$[0].{path}" if path else "$[0]"
-    return f"try_variant_get({DOCUMENT}, '{location}', '{sql_type}')"
-
-
-def has_type(path: str, sql_type: str) -> str:
-    """Whether the member is a string, a boolean or a plain 64-bit integer, as asked."""
-    return f"(schema_of_variant({member(path)}) = '{sql_type.upper()}')"
-
-
-def is_object(path: str = "") -> str:
-    """Whether the member is an object."""
-    return f"({member(path, 'struct<>')} IS NOT NULL)"
-
-
-def text(path: str) -> str:
-    """A string unchanged, null as null, and any other value as compact JSON."""
-    return member(path, "string")
-
-
-def is_filled(path: str) -> str:
-    """False if the member is absent, null, false, zero, '', [] or {}. 'false' and '0' are filled."""
-    return (
-        f"if({text(path)} IN {_EMPTY_SPELLINGS}, {has_type(path, 'string')},"
-        f" coalesce({text(path)}, '') != '')"
-    )
-
-
-def text_or(path: str, otherwise: str) -> str:
-    """The member as text if it is filled, else the expression `otherwise`."""
-    return f"if({is_filled(path)}, {text(path)}, {otherwise})"
-
 
-def integer(path: str) -> str:
-    """A number cut toward zero, a boolean as 0 or 1, or a string of digits; else null."""
-    return f"if({text(path)} RLIKE {_NOT_AN_INTEGER}, NULL, {member(path, 'bigint')})"
+    # The columns that `parse` adds.
+    COLUMNS = ("_document", "_texts", "_objects")
+
+    is_json = "(_document IS NOT NULL)"
+
+    def __init__(self, column: str, members: Iterable[str] = ()) -> None:
+        self._column = column
+        self._members = list(members)
+        self._parents = sorted({path.rpartition(".")[0] for path in self._members} - {""})
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Parse the column. The text `is_json` only if it is exactly one strict JSON value.
+
+        Spark's parser stops after the first value and ignores any text behind it. The text is
+        therefore parsed as the first element of an array whose second element is the text's own
+        hash: the hash turns up in second place only if the text was one whole value.
+        """
+        seal = f"xxhash64({self._column})"
+        sealed = f"try_parse_json(concat('[', {self._column}, ',', {seal}, ']'))"
+        intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
+        parsed = evaluate_once(rows, _sealed=sealed).selectExpr(
+            "* EXCEPT (_sealed)", f"if({intact}, _sealed, NULL) AS _document"
+        )
+        if not self._members:
+            return parsed
+        texts = f"from_json({self._column}, '{_struct_of_strings(self._members)}')"
+        objects = (f"{self.cast(path, 'struct<>')} IS NOT NULL AS `{path}`" for path in self._parents)
+        return evaluate_once(parsed, _texts=f"if({self.is_json}, {texts}, NULL)", _objects=struct(objects))
+
+    def cast(self, path: str, sql_type: str) -> str:
+        """A member as `sql_type`, by Spark's rules. The empty path is the document itself."""
+        location = f"$[0].{path}" if path else "$[0]"
+        return f"try_variant_get(_document, '{location}', '{sql_type}')"
+
+    def has_type(self, path: str, sql_type: str) -> str:
+        """Whether the member is a string, a boolean or a plain 64-bit integer, as asked."""
+        return f"(schema_of_variant({self.cast(path, 'variant')}) <=> '{sql_type.upper()}')"
+
+    def is_object(self, path: str = "") -> str:
+        """Whether the member, by default the document itself, is an object."""
+        if path in self._parents:
+            return f"_objects.`{path}`"
+        return f"({self.cast(path, 'struct<>')} IS NOT NULL)"
+
+    def is_filled(self, path: str) -> str:
+        """False for absent, null, false, zero, '', [] and {}. The strings 'false' and '0' are filled."""
+        text = self.text(path)
+        looks_empty = f"array_contains({_EMPTY_SPELLINGS}, {text})"
+        return f"if({looks_empty}, {self.has_type(path, 'string')}, coalesce({text}, '') != '')"
+
+    def text(self, path: str) -> str:
+        """A string unchanged, null as null, and any other value as compact JSON."""
+        if path not in self._members:
+            return self.cast(path, "string")
+        # `from_json` keeps an earlier object where a repeated member's last value is not one.
+        parent = path.rpartition(".")[0]
+        return f"if({self.is_object(parent)}, _texts.{path}, NULL)" if parent else f"_texts.{path}"
+
+    def text_or(self, path: str, otherwise: str) -> str:
+        """The member's `text` if it is filled, else the expression `otherwise`."""
+        return f"if({self.is_filled(path)}, {self.text(path)}, {otherwise})"
+
+    def integer(self, path: str) -> str:
+        """A number cut toward zero, a boolean as 0 or 1, or a string of digits; else null."""
+        text = self.text(path)
+        return f"""CASE WHEN {text} RLIKE {_PLAIN_INTEGER} THEN try_cast({text} AS bigint)
+            WHEN {text} NOT RLIKE {_NOT_AN_INTEGER} THEN {self.cast(path, "bigint")} END"""
+
+    def compact(self) -> str:
+        """The text without the white space between its tokens, otherwise untouched."""
+        return f"regexp_replace({self._column}, {_TOKENS_THEN_SPACE}, '$1')"
 
 
 def type_name(variant: str) -> str:
@@ -83,6 +110,10 @@ def type_name(variant: str) -> str:
         WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"""
 
 
-def compact(json_text: str) -> str:
-    """Valid JSON text without the white space between its tokens, otherwise untouched."""
-    return f"regexp_replace({json_text}, {_STRING_OR_SPACE}, '$1')"
+def _struct_of_strings(paths: Iterable[str]) -> str:
+    nested = defaultdict(list)
+    for path in paths:
+        name, _, rest = path.partition(".")
+        nested[name].append(rest)
+    fields = (f"`{name}`: {_struct_of_strings(rest) if any(rest) else 'string'}" for name, rest in nested.items())
+    return f"struct<{', '.join(fields)}>"

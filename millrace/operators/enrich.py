@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from millrace.functions import json, times
-from millrace.functions.columns import named
+from millrace.functions import times
+from millrace.functions.columns import evaluate_once, quote
+from millrace.functions.json import Document
 
 UNDECODABLE = "undecodable"
 NOT_AN_OBJECT = "not an object"
@@ -20,6 +21,10 @@ IS_OBJECT = f"coalesce(reason NOT IN ('{UNDECODABLE}', '{NOT_AN_OBJECT}'), true)
 # The payload is not shaped like an event, so its event columns mean nothing.
 IS_MISSHAPEN = f"coalesce(reason IN ('{UNDECODABLE}', '{NOT_AN_OBJECT}', '{BAD_NESTING}'), false)"
 
+_TEXT_MEMBERS = ("meta.id", "id", "type", "wiki", "meta.domain", "server_name", "title", "user")
+_TYPED_MEMBERS = ("timestamp", "bot", "minor", "namespace", "length.old", "length.new")
+_CHANGE = Document("payload", [*_TEXT_MEMBERS, *_TYPED_MEMBERS])
+
 
 def enrich(records: DataFrame, *, accept_milliseconds: bool = False) -> DataFrame:
     """Add the event columns of each record's `payload`, and the first rule it fails as `reason`.
@@ -28,30 +33,30 @@ def enrich(records: DataFrame, *, accept_milliseconds: bool = False) -> DataFram
     that is out of range. With `accept_milliseconds`, a time too great for seconds is taken as
     milliseconds.
     """
+    typed = evaluate_once(
+        _CHANGE.parse(records),
+        is_bot=_CHANGE.is_filled("bot"),
+        is_minor=_CHANGE.is_filled("minor"),
+        epoch=_CHANGE.integer("timestamp"),
+        namespace=_CHANGE.integer("namespace"),
+        length_old=_CHANGE.integer("length.old"),
+        length_new=_CHANGE.integer("length.new"),
+    )
     seconds = "epoch"
     if accept_milliseconds:
         seconds = f"if(epoch > {times.LATEST_SECOND}, epoch div 1000, epoch)"
-    members = named(
-        event_id=json.text_or("meta.id", json.text("id")),
-        epoch=json.integer("timestamp"),
-        event_type=json.text("type"),
-        wiki=json.text_or("wiki", json.text("meta.domain")),
-        domain=json.text_or("meta.domain", json.text("server_name")),
-        title=json.text("title"),
-        user=json.text("user"),
-        is_bot=json.is_filled("bot"),
-        is_minor=json.is_filled("minor"),
-        namespace=json.integer("namespace"),
-        length_old=json.integer("length.old"),
-        length_new=json.integer("length.new"),
-    )
-    derived = named(
-        event_time=times.from_seconds(seconds),
+    event_time = times.from_seconds(seconds)
+    judged = evaluate_once(typed, event_time=event_time, reason=_first_failed_rule(event_time))
+    return evaluate_once(
+        judged,
+        event_id=_CHANGE.text_or("meta.id", _CHANGE.text("id")),
+        event_type=_CHANGE.text("type"),
+        wiki=_CHANGE.text_or("wiki", _CHANGE.text("meta.domain")),
+        domain=_CHANGE.text_or("meta.domain", _CHANGE.text("server_name")),
+        title=_CHANGE.text("title"),
+        user=_CHANGE.text("user"),
         bytes_changed="try_subtract(length_new, length_old)",
-        reason=_first_failed_rule(seconds),
-    )
-    parsed = json.with_document(records, "payload")
-    return parsed.select("*", *members).select("*", *derived).drop(json.DOCUMENT)
+    ).drop(*Document.COLUMNS)
 
 
 def valid_events(records: DataFrame) -> DataFrame:
@@ -59,19 +64,20 @@ def valid_events(records: DataFrame) -> DataFrame:
     return enrich(records).where(IS_VALID)
 
 
-def _first_failed_rule(seconds: str) -> str:
+def _first_failed_rule(event_time: str) -> str:
     def misnested(path: str) -> str:
-        return f"(NOT {json.is_object(path)} AND {json.is_filled(path)})"
+        return f"(NOT {_CHANGE.is_object(path)} AND {_CHANGE.is_filled(path)})"
 
     def both_empty(path: str, fallback: str) -> str:
-        return f"NOT ({json.is_filled(path)} OR {json.is_filled(fallback)})"
+        return f"NOT ({_CHANGE.is_filled(path)} OR {_CHANGE.is_filled(fallback)})"
 
     rules = {
-        UNDECODABLE: f"NOT {json.IS_JSON}",
-        NOT_AN_OBJECT: f"NOT {json.is_object()}",
+        UNDECODABLE: f"NOT {_CHANGE.is_json}",
+        NOT_AN_OBJECT: f"NOT {_CHANGE.is_object()}",
         BAD_NESTING: f"{misnested('meta')} OR {misnested('length')}",
         MISSING_ID: both_empty("meta.id", "id"),
-        INVALID_TIME: f"{times.from_seconds(seconds)} IS NULL",
+        INVALID_TIME: f"{event_time} IS NULL",
         MISSING_WIKI: both_empty("wiki", "meta.domain"),
     }
-    return f"CASE {' '.join(f'WHEN {fails} THEN {reason!r}' for reason, fails in rules.items())} END"
+    branches = " ".join(f"WHEN {fails} THEN {quote(reason)}" for reason, fails in rules.items())
+    return f"CASE {branches} END"

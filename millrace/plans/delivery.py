@@ -23,8 +23,9 @@ def ndjson_export(spark: SparkSession, data_dir: str, export_dir: str | None = N
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every JSON object to the events schema; missing and unfit members become null."""
-    objects = json_lines.convert(read_table(spark, data_dir, "delivery_lines"))
-    return conform(objects.where("error_type IS DISTINCT FROM 'malformed_json'"), {"record_id": "bigint"} | EVENT)
+    converted = json_lines.convert(read_table(spark, data_dir, "delivery_lines"))
+    objects = converted.where(f"error_type IS DISTINCT FROM '{json_lines.MALFORMED}'")
+    return conform(objects, {"record_id": "bigint"} | EVENT)
 
 
 def ndjson_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The feed repeats JSON members; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # One member of an unexpected type must not blank the others.
+    "spark.sql.json.enablePartialResults": "true",
     # The only timestamp encoding whose Parquet statistics Spark uses to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs a later shuffle.

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import json, times
-from millrace.functions.columns import named, quote, struct
+from millrace.functions import times
+from millrace.functions.columns import evaluate_once, named, quote, struct
+from millrace.functions.json import Document
 from millrace.schemas import EVENT, LANDING_HOUR, TIME, ddl
 
+MALFORMED = "malformed_json"
+MISMATCH = "type_mismatch"
+
+_LINE = Document("json_line", EVENT)
 _ENCODING = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _TIME_SHAPE = quote(r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z")
 
@@ -29,37 +34,31 @@ def convert(lines: DataFrame) -> DataFrame:
 
     `error_type` is null for a line that converts. `bad_column` is the first unfit column.
     """
-    typed = json.with_document(lines, "json_line").select(
-        "*", *named(**{name: _exactly(name, kind) for name, kind in EVENT.items()})
-    )
+    strings = {name: _LINE.text(name) for name, kind in EVENT.items() if kind == "string"}
+    strict = {name: _exactly(name, kind) for name, kind in EVENT.items() if kind != "string"}
     misfits = " ".join(
-        f"WHEN {name} IS NULL AND {json.text(name)} IS NOT NULL THEN '{name}'"
-        for name, kind in EVENT.items()
-        if kind != "string"
+        f"WHEN {name} IS NULL AND {_LINE.text(name)} IS NOT NULL THEN '{name}'" for name in strict
     )
-    error_type = f"""CASE WHEN NOT {json.is_object()} THEN 'malformed_json'
-        WHEN bad_column IS NOT NULL THEN 'type_mismatch' END"""
+    error_type = f"""CASE WHEN NOT {_LINE.is_object()} THEN '{MALFORMED}'
+        WHEN bad_column IS NOT NULL THEN '{MISMATCH}' END"""
+    typed = evaluate_once(_LINE.parse(lines), **strict)
     return (
-        typed.select("*", *named(bad_column=f"CASE {misfits} END"))
+        evaluate_once(typed, **strings, bad_column=f"CASE {misfits} END")
         .select("*", *named(error_type=error_type, **times.landing_hour("arrived_at")))
-        .drop(json.DOCUMENT)
+        .drop(*Document.COLUMNS)
     )
 
 
 def event_ids(lines: DataFrame) -> DataFrame:
     """The `event_id` of every line that has a string there, whatever else the line holds."""
-    return (
-        json.with_document(lines, "json_line")
-        .where(json.has_type("event_id", "string"))
-        .select(*named(event_id=json.text("event_id")))
-    )
+    line = Document("json_line")
+    with_id = line.parse(lines).where(line.has_type("event_id", "string"))
+    return with_id.select(*named(event_id=line.text("event_id")))
 
 
 def _exactly(name: str, kind: str) -> str:
     """A member as its column's type, without the coercions that raw events get."""
-    text = json.text(name)
-    if kind == "string":
-        return text
     if kind == TIME:
-        return f"try_cast(regexp_substr({text}, {_TIME_SHAPE}) AS {TIME})"
-    return f"if({json.has_type(name, kind)}, {json.member(name, kind)}, NULL)"
+        text = _LINE.text(name)
+        return f"if({text} RLIKE {_TIME_SHAPE}, try_cast({text} AS {TIME}), NULL)"
+    return f"if({_LINE.has_type(name, kind)}, {_LINE.cast(name, kind)}, NULL)"

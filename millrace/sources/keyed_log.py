@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions import json
 from millrace.functions.columns import named
+from millrace.functions.json import Document
 from millrace.operators.ordered import number_rows
 from millrace.schemas import ddl
 from millrace.sources import sse
@@ -19,12 +19,13 @@ _LOG = {"key": "string", "key_position": "bigint", "line_id": "bigint", "value":
 
 def route(records: DataFrame) -> DataFrame:
     """Replace each `payload` that is an object by its `key` and its compact UTF-8 `value`."""
-    key = json.text_or("wiki", json.text_or("server_name", "'unknown'"))
+    change = Document("payload", ["wiki", "server_name"])
+    key = change.text_or("wiki", change.text_or("server_name", "'unknown'"))
     return (
-        json.with_document(records, "payload")
-        .where(json.is_object())
-        .select("*", *named(key=key, value=f"cast({json.compact('payload')} AS binary)"))
-        .drop("payload", json.DOCUMENT)
+        change.parse(records)
+        .where(change.is_object())
+        .select("*", *named(key=key, value=f"cast({change.compact()} AS binary)"))
+        .drop("payload", *Document.COLUMNS)
     )
 
 
