@@ -80,6 +80,8 @@ def heavy_pages(events: DataFrame, one_in: int = 1000) -> DataFrame:
         .selectExpr("wiki", "title", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(*named(sketch=f"approx_top_k_accumulate({page}, {counters})", total_rows="count(*)"))
+        # Without a grouping key, a task that gets no sketch fails in Spark's combine function.
+        .groupBy(*named(everything="true"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", total_rows="sum(total_rows)"))
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= total_rows")

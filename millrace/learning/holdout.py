@@ -53,7 +53,7 @@ def classify(examples: DataFrame, keys: Sequence[str], label: str, features: Map
         return [outcome for outcome in (False, True) if (in_test, outcome) in counts]
 
     if len(classes(in_test=False)) == 2:
-        forest = RandomForestClassifier(numTrees=24, maxDepth=6, minInstancesPerNode=10, seed=SEED).fit(train)
+        forest = RandomForestClassifier(numTrees=16, maxDepth=5, minInstancesPerNode=10, seed=SEED).fit(train)
         scored = forest.transform(test).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = test.withColumn("score", F.lit(float(any(classes(in_test=False)))))

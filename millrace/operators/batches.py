@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from millrace.functions import times
 from millrace.functions.columns import named
+from millrace.operators import fingerprint
 from millrace.operators.dedup import first_copy
 from millrace.operators.enrich import IS_VALID, UNDECODABLE, enrich
-from millrace.operators.fingerprint import EMPTY_BATCH_ID, fingerprints
 from millrace.operators.joins import attach
 from millrace.operators.measures import measure
 from millrace.operators.ranking import top
@@ -126,18 +126,14 @@ def with_ingestion_time(events: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _headers(records: DataFrame) -> DataFrame:
-    counts = records.groupBy("batch_no").agg(
-        *named(
-            processed_at="max(processed_at)",
-            received=f"sum(if(reason = '{UNDECODABLE}', 0, copies))",
-            undecodable=f"sum(if(reason = '{UNDECODABLE}', copies, 0))",
-            dropped=f"count_if(reason != '{UNDECODABLE}')",
-            duplicates=f"sum(if({IS_VALID}, copies - 1, 0))",
-            enriched=f"count_if({IS_VALID})",
-        )
-    )
-    return (
-        counts.join(fingerprints(records.where(IS_VALID)), "batch_no", "left")
-        .fillna({"batch_id": EMPTY_BATCH_ID})
-        .select("*", *named(**times.landing_hour("processed_at")))
+    headers = fingerprint.per_batch(
+        records,
+        event_id=f"if({IS_VALID}, event_id, NULL)",
+        processed_at="max(processed_at)",
+        received=f"sum(if(reason = '{UNDECODABLE}', 0, copies))",
+        undecodable=f"sum(if(reason = '{UNDECODABLE}', copies, 0))",
+        dropped=f"count_if(reason != '{UNDECODABLE}')",
+        duplicates=f"sum(if({IS_VALID}, copies - 1, 0))",
+        enriched=f"count_if({IS_VALID})",
     )
+    return headers.select("*", *named(**times.landing_hour("processed_at")))

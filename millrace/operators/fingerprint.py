@@ -4,56 +4,64 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millrace.functions.columns import named
-
-_DIGITS = 16
-
-EMPTY_BATCH_ID = hashlib.sha1(b"").hexdigest()[:_DIGITS]
+from millrace.operators.ordered import number_rows
 
 # The most ids that are gathered into one row.
 MAX_GATHERED_IDS = 20_000
 
+_IDS_PER_PIECE = 256
+
 
-def fingerprints(events: DataFrame, max_gathered: int = MAX_GATHERED_IDS) -> DataFrame:
-    """Per `batch_no`, the `batch_id`: 16 hex digits of SHA-1 over its sorted ids joined by '|'.
+def per_batch(rows: DataFrame, event_id: str, **aggregates: str) -> DataFrame:
+    """Per `batch_no`, the `aggregates` and the `batch_id`.
 
-    Ids must be distinct within a batch. Batches are usually a few hundred records and are hashed
-    in one row each. If any is larger than `max_gathered`, ids are streamed through the hash.
+    That id is 16 hex digits of SHA-1 over the batch's sorted event ids joined by '|'. They are the
+    non-null values of the expression `event_id`, and must be distinct within a batch. Batches
+    are usually a few hundred records and are hashed in one row each; if any has more than
+    `MAX_GATHERED_IDS`, ids are streamed through the hash instead.
     """
-    ids = events.select("batch_no", "event_id")
-    if ids.groupBy("batch_no").count().where(f"count > {max_gathered}").isEmpty():
-        joined = "array_join(sort_array(collect_list(event_id)), '|')"
-        digests = ids.groupBy("batch_no").agg(*named(digest=f"sha1({joined})"))
+    batches = rows.groupBy("batch_no")
+    if batches.agg(*named(ids=f"count({event_id})")).where(f"ids > {MAX_GATHERED_IDS}").isEmpty():
+        digested = batches.agg(*named(**aggregates, digest=f"sha1({_joined(event_id)})"))
     else:
-        digests = _streamed_digests(ids)
-    return digests.selectExpr("batch_no", f"left(digest, {_DIGITS}) AS batch_id")
+        ids = rows.select("batch_no", *named(event_id=event_id)).where("event_id IS NOT NULL")
+        digested = batches.agg(*named(**aggregates)).join(_streamed_digests(ids), "batch_no", "left")
+    return digested.selectExpr("* EXCEPT (digest)", "left(coalesce(digest, sha1('')), 16) AS batch_id")
 
 
 def _streamed_digests(ids: DataFrame) -> DataFrame:
-    """SHA-1 cannot be split, so a batch's ids pass one task, but in constant memory."""
+    """Sort and join a batch's ids in pieces on many tasks, then hash the pieces in order.
 
-    def runs(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
-        for chunk in chunks:
-            numbers, values = chunk.column(0).to_numpy(), chunk.column(1).to_pylist()
-            starts = np.unique(numbers, return_index=True)[1]
-            for start, end in pairwise([*starts, len(numbers)]):
-                yield int(numbers[start]), "|".join(values[start:end]).encode()
+    SHA-1 itself cannot be split, so the last step is one task per batch, in constant memory.
+    """
 
     def digest(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for chunk in chunks for row in chunk.to_pylist())
         digests = {}
-        for batch_no, pieces in groupby(runs(chunks), key=lambda run: run[0]):
-            sha1 = hashlib.sha1(next(pieces)[1])
-            for _, piece in pieces:
-                sha1.update(b"|" + piece)
+        for batch_no, pieces in groupby(rows, key=itemgetter("batch_no")):
+            sha1 = hashlib.sha1(next(pieces)["text"])
+            for piece in pieces:
+                sha1.update(b"|" + piece["text"])
             digests[batch_no] = sha1.hexdigest()
         if digests:
             yield pa.record_batch({"batch_no": list(digests), "digest": list(digests.values())})
 
-    in_order = ids.repartition("batch_no").sortWithinPartitions("batch_no", "event_id")
-    return in_order.mapInArrow(digest, "batch_no bigint, digest string")
+    return (
+        number_rows(ids, ["batch_no"], ["event_id"], "position")
+        .groupBy("batch_no", *named(piece=f"position div {_IDS_PER_PIECE}"))
+        .agg(*named(text=f"binary({_joined('event_id')})"))
+        .repartition("batch_no")
+        .sortWithinPartitions("batch_no", "piece")
+        .mapInArrow(digest, "batch_no bigint, digest string")
+    )
+
+
+def _joined(event_id: str) -> str:
+    return f"array_join(sort_array(collect_list({event_id})), '|')"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.ordered import Running, scan
+from millrace.session import checkpoint
 
 _PAGE = ["wiki", "title"]
 
@@ -31,7 +32,8 @@ def count_followups(creations: DataFrame, edits: DataFrame, seconds: int) -> Dat
     creation until `seconds` later, both ends included.
     """
     reach = seconds * times.MICROS_PER_SECOND
-    edits = edits.select(*_PAGE, "event_id", "user", *named(at=times.micros("event_time"))).distinct()
+    timed = edits.select(*_PAGE, "event_id", "user", *named(at=times.micros("event_time")))
+    edits = checkpoint(timed.distinct())
     probes = creations.selectExpr(
         *_PAGE,
         f"explode(array({_WHOLE_PAGE}, {_own_scope('creator')})) AS scope",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from millrace.functions.columns import named
 from millrace.operators.joins import attach
@@ -38,32 +38,32 @@ def linked_groups(memberships: DataFrame, node: str, links: list[str]) -> DataFr
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` with an edge (`a`, `b`) to another by one node of its `component`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each round every node
-    merges into the neighbour with the least hash, which shrinks the graph by a constant factor,
-    so rounds grow with the logarithm of a component's size and not with its diameter.
+    In each round every node merges into its neighbour with the least hash, and the edges are
+    rewritten between the merged nodes. Hashes put the nodes in random order, so a chain shrinks
+    by a constant factor per round, and rounds grow with the logarithm of its length.
     """
     edges = edges.where("a != b")
-    labels = edges.selectExpr("a AS node", "a AS component").limit(0)
+    no_labels = edges.selectExpr("a AS node", "a AS component").limit(0)
     rounds = []
     while not edges.isEmpty():
-        merged = materialize(_merge_targets(edges, seed=len(rounds)))
+        merged = materialize(_merge_targets(edges))
         rounds.append(merged)
         for end in ("a", "b"):
-            renamed = merged.selectExpr(f"node AS {end}", f"component AS new_{end}")
-            edges = edges.join(renamed, end)
+            edges = edges.join(merged.selectExpr(f"node AS {end}", f"component AS new_{end}"), end)
         contracted = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges = materialize(contracted.where("a != b").distinct())
+    labels = rounds.pop() if rounds else no_labels
     for merged in reversed(rounds):
         labels = _follow(merged, labels)
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+def _merge_targets(edges: DataFrame) -> DataFrame:
+    lower = "least(struct(xxhash64(a) AS hash, a AS node), struct(xxhash64(b) AS hash, b AS node))"
     targets = (
         edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
         .groupBy("node")
-        .agg(*named(component=f"min(struct(xxhash64({seed}, lower), lower)).lower"))
+        .agg(*named(component="min(lower).node"))
     )
     return _follow(targets, targets)
 
@@ -93,18 +93,22 @@ def page_rank(links: DataFrame, rounds: int = 10, damping: float = 0.85) -> Data
         .join(nodes.selectExpr("node AS target", "id AS target_id"), "target")
         .selectExpr("id", "target_id", f"{damping}D * weight / spent AS share")
     )
-    node_count = max(nodes.count(), 1)
+    node_count = nodes.count()
+    if not node_count:
+        return nodes.selectExpr("node", "0D AS score")
 
     # A score is a base that all nodes share plus what the node received. Scores sum to 1, so the
     # base is whatever was not handed along a link: the teleport and the scores of dead ends.
     received = nodes.selectExpr("id", "0D AS received").limit(0)
     base = 1 / node_count
     for _ in range(rounds):
+        handed = Observation()
         received = checkpoint(
             shares.join(received, "id", "left")
             .groupBy(*named(id="target_id"))
             .agg(*named(received=f"sum(share * ({base!r}D + coalesce(received, 0)))"))
+            .observe(handed, *named(total="sum(received)"))
         )
-        base = (1 - received.selectExpr("coalesce(sum(received), 0)").first()[0]) / node_count
+        base = (1 - handed.get["total"]) / node_count
     scored = nodes.join(received, "id", "left")
     return scored.selectExpr("node", f"{base!r}D + coalesce(received, 0) AS score")

@@ -28,6 +28,8 @@ _CUTS_PER_PARTITION = 8
 # Cut points are drawn from one row in this many, which keeps the drawing cheap.
 _THINNING = 64
 
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 # A trailing sum is computed in stretches of this many spans.
 _SPANS_PER_STRETCH = 10
 
@@ -69,7 +71,8 @@ class Slicing:
             .select("cut.*")
         )
         self._cut_type = drawn.schema
-        cuts = drawn.select(*named(group=self._group, text=f"to_json({self._position})")).collect()
+        text = F.to_json(F.expr(self._position), _EXACT_JSON).alias("text")
+        cuts = drawn.select(*named(group=self._group), text).collect()
         # A group that is drawn only once is about as small as one slice.
         self._large = {group for group, count in Counter(cut.group for cut in cuts).items() if count > 1}
         self._cuts = [cut.text for cut in cuts if cut.group in self._large]
@@ -82,7 +85,9 @@ class Slicing:
         """Add `SLICE`, which rises with the order in a large group and is null in any other."""
         if not self.cuts_any:
             return rows.selectExpr("*", f"int(NULL) AS {SLICE}")
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self._cuts)}]"), ArrayType(self._cut_type)))
+        # One constant for all rows; joining the cut points on would copy them into every row.
+        listed = F.lit(f"[{','.join(self._cuts)}]")
+        cuts = F.sort_array(F.from_json(listed, ArrayType(self._cut_type), _EXACT_JSON))
         strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self._cuts).bit_length())))
         binary_search = f"""aggregate(array({strides}), 0, (passed, stride) ->
             if(get(_cuts, passed + stride - 1) < {self._position}, passed + stride, passed))"""

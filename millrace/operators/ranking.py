@@ -1,11 +1,12 @@
-"""Greatest values and top-k reports. Orders are SQL sort keys such as `events DESC`."""
+"""Greatest values and top-k reports. A sort key is a column name, with or without `DESC`."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from millrace.functions import times
 
@@ -26,12 +27,14 @@ def reference_time(rows: DataFrame, column: str, as_of: datetime | None) -> str:
 def top(rows: DataFrame, order: Sequence[str], limit: int, per: Sequence[str] = ()) -> DataFrame:
     """The first `limit` rows of the table or of each group, numbered from 1 as `place`.
 
-    Spark applies a limit on `row_number` before the shuffle as well, so every task sends at
-    most `limit` rows per group however large the group is.
+    Spark applies the limit before the shuffle as well (per group, up to a limit of 1,000), so a
+    task sends at most `limit` rows of a group however large the group is.
     """
-    partition = f"PARTITION BY {', '.join(per)}" if per else ""
+    keys = [F.desc(key.removesuffix(" DESC")) if key.endswith(" DESC") else F.asc(key) for key in order]
+    if not per:
+        rows = rows.orderBy(*keys).limit(limit)
     return (
-        rows.selectExpr("*", f"row_number() OVER ({partition} ORDER BY {', '.join(order)}) AS place")
+        rows.withColumn("place", F.row_number().over(Window.partitionBy(*per).orderBy(*keys)))
         .where(f"place <= {limit}")
         .selectExpr("* EXCEPT (place)", "bigint(place) AS place")
     )

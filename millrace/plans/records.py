@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,4 +103,4 @@ def feed_to_dashboard(
     lake = Lake(spark, lake_dir)
     ingest.load_records(records, lake)
     rollup = spark.table(f"{catalog.declare(lake)}.{catalog.ROLLUP_VIEW}")
-    return dashboards.busiest_wikis(rollup, as_of or latest(records, "arrival_ts") or datetime.max)
+    return dashboards.busiest_wikis(rollup, as_of or latest(records, "arrival_ts") or datetime.now(UTC))

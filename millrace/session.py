@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.storage.files import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 REQUIRED_SETTINGS = {
@@ -87,11 +89,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers prune columns and the planner sees real sizes."""
-    spark = rows.sparkSession
-    folder = work_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Like `checkpoint`, but as Parquet, whose real size tells the planner if it can broadcast."""
+    return _written(rows, work_folder(rows.sparkSession, "intermediate"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, after which the folder made for it is removed."""
+    folder = work_folder(rows.sparkSession, "intermediate")
+    try:
+        yield _written(rows, folder)
+    finally:
+        FileSystem(rows.sparkSession, folder).delete(folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
@@ -100,3 +109,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

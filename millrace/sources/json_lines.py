@@ -26,7 +26,9 @@ def write(events: DataFrame, folder: str) -> None:
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that `write` left in a folder, as `json_line`, `dt` and `hour`."""
-    return spark.read.schema(ddl({"json_line": "string"} | LANDING_HOUR)).text(folder, lineSep="\n")
+    lines = spark.read.schema(ddl({"json_line": "string"} | LANDING_HOUR)).text(folder, lineSep="\n")
+    # Without a file, Spark cannot tell that `dt` and `hour` are partition columns.
+    return lines if lines.inputFiles() else lines.limit(0)
 
 
 def convert(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.dedup import first_copy
 from millrace.operators.measures import roll_up
-from millrace.schemas import EVENT, MEASURES, TIME, WINDOW, conform
+from millrace.schemas import EVENT, MEASURES, TIME, WINDOW
 from millrace.sources import json_lines
 from millrace.storage.table import Table
 
@@ -66,27 +66,34 @@ class UniqueEvents:
         self.table.append(first.selectExpr("*", "'kept' AS outcome"), commit="seed")
 
     def upsert(self, lines: DataFrame) -> None:
-        """Merge the delivery lines that convert and have an id."""
-        usable = json_lines.convert(lines).where("error_type IS NULL AND event_id IS NOT NULL")
-        self.table.merge(usable.select(*EVENT, "dt", "record_id"), ["event_id"], self._count_in)
+        """Merge the delivery lines that convert, have an id and have not been counted yet."""
+        self.table.recover()
+        counted = self.table.read().where("last_record_id IS NOT NULL").select("event_id", "last_record_id")
+        uncounted = (
+            json_lines.convert(lines)
+            .where("error_type IS NULL AND event_id IS NOT NULL")
+            .join(counted, "event_id", "left")
+            .where("last_record_id IS NULL OR record_id > last_record_id")
+            .select(*EVENT, "dt", "record_id")
+        )
+        changes = first_copy(
+            uncounted, ["event_id"], ["record_id"], copies="count(*)", last_record_id="max(record_id)"
+        )
+        self.table.merge(changes, ["event_id"], self._count_in)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*EVENT, "copies", "outcome")
 
-    def _count_in(self, stored: DataFrame, lines: DataFrame) -> DataFrame:
-        unseen = (
-            lines.join(stored.select("event_id", "last_record_id"), "event_id", "left")
-            .where("last_record_id IS NULL OR record_id > last_record_id")
-            .selectExpr("* EXCEPT (last_record_id)", "record_id AS last_record_id", "1 AS copies")
-        )
-        # A stored row has no record id, which sorts it before every line.
-        shape = self.table.schema | {"record_id": "bigint"}
-        return first_copy(
-            conform(stored, shape).unionByName(conform(unseen, shape)),
-            ["event_id"],
-            ["record_id"],
-            copies="sum(copies)",
-            last_record_id="max(last_record_id)",
-            outcome="""CASE WHEN count(record_id) = 0 THEN max(outcome)
-                WHEN count(record_id) = count(*) THEN 'inserted' ELSE 'updated' END""",
+    def _count_in(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        redeliveries = changes.selectExpr("event_id", "copies AS more", "last_record_id AS newest")
+        known = stored.join(redeliveries, "event_id", "left").select(
+            *EVENT,
+            "dt",
+            *named(
+                copies="copies + coalesce(more, 0)",
+                last_record_id="coalesce(newest, last_record_id)",
+                outcome="if(more IS NULL, outcome, 'updated')",
+            ),
         )
+        new = changes.join(stored.select("event_id"), "event_id", "left_anti")
+        return known.unionByName(new.selectExpr("* EXCEPT (record_id)", "'inserted' AS outcome"))

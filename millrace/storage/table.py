@@ -10,15 +10,17 @@ writer at a time; readers need nothing but a Parquet reader.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.schemas import TIME, Schema, conform, ddl
-from millrace.session import checkpoint, configure
+from millrace.session import configure, materialized
 from millrace.storage.files import FileSystem
 
 # Parquet readers skip names that start with an underscore.
@@ -27,6 +29,9 @@ _PENDING = "_pending"
 _COMMITS = "_commits"
 _REPLACED = "_replaced"
 
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 
 class Table:
     """A Parquet table with a declared schema.
@@ -112,9 +117,8 @@ class Table:
         """
         if self.has_applied(commit):
             return
-        if self._folders():
-            changes = checkpoint(changes)
-        self._rewrite_files(changes.select(*keys), lambda stored: combine(stored, changes), commit)
+        with materialized(changes) if self._folders() else nullcontext(changes) as fixed:
+            self._rewrite_files(fixed.select(*keys), lambda stored: combine(stored, fixed), commit)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], commit: str | None = None) -> None:
         """Replace all rows by `change(all rows)`. This is for tables that stay small."""
@@ -193,10 +197,8 @@ class Table:
             return []
         if wanted is None:
             return [self.path]
-        folders = (
-            "/".join([self.path, *(f"{name}={value}" for name, value in partition.asDict().items())])
-            for partition in wanted.select(*self.partition_by).distinct().collect()
-        )
+        partitions = wanted.select(*self.partition_by).distinct().collect()
+        folders = ("/".join([self.path, *map(_folder_name, self.partition_by, row)]) for row in partitions)
         return [folder for folder in folders if self._fs.exists(folder)]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -213,3 +215,7 @@ class Table:
     def _refresh_declarations(self) -> None:
         for name in self.declared_as:
             self.spark.catalog.refreshTable(name)
+
+
+def _folder_name(column: str, value: str) -> str:
+    return f"{column}={_ESCAPED.sub(lambda match: f'%{ord(match[0]):02X}', value)}"

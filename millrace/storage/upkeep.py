@@ -25,7 +25,7 @@ RETENTION_DAYS = 30
 # The lake has no partitions before this hour.
 FIRST_HOUR = datetime(2024, 1, 1)
 
-MANIFEST = LANDING_HOUR | {"file": "string", "file_bytes": "bigint", "row_count": "bigint"}
+MANIFEST = LANDING_HOUR | {"url": "string", "size_bytes": "bigint", "row_count": "bigint"}
 
 # The batch id of partials that stand for many batches.
 FOLDED = "folded"
@@ -113,7 +113,8 @@ def expire(table: Table, as_of: datetime | None, days: int = RETENTION_DAYS, *,
     """
     inventory = file_inventory(table).select("*", *named(expired=is_expired(as_of, days)))
     expired = inventory.where("expired")
-    expiry_manifest(table).replace(expired.select("file"), expired)
+    entries = expired.withColumnsRenamed({"file": "url", "file_bytes": "size_bytes"})
+    expiry_manifest(table).replace(entries.select("url"), entries)
     if delete and (left := table.delete_own(table.files(expired))):
         log.warning("%d expired files of %s are from other runs and stay in place", len(left), table.path)
     return inventory

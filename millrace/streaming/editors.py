@@ -8,7 +8,7 @@ from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.sessions import SESSION_GAP_SECONDS, sessionize
 from millrace.schemas import EVENT, TIME
-from millrace.session import checkpoint
+from millrace.session import materialized
 from millrace.storage.table import Table
 from millrace.streaming.job import StreamJob
 
@@ -45,10 +45,13 @@ class EditorSessions(StreamJob):
         arrived = rows.where("user IS NOT NULL").select(*_ACTIVITY, *placed)
         self.activity.append(arrived, commit)
 
-        stale = checkpoint(self._with_adjoining_sessions(arrived.select("user", "slot").distinct()))
-        activity = self.activity.read_partitions(self._days(stale)).join(stale, stale.columns, "left_semi")
-        rebuilt = sessionize(activity.select(*_ACTIVITY), self.gap_seconds)
-        self.sessions.replace(stale, rebuilt.select("*", *named(slot=self._slot("session_start"))), commit)
+        touched = arrived.select("user", "slot").distinct()
+        with materialized(self._with_adjoining_sessions(touched)) as stale:
+            nearby = self.activity.read_partitions(self._days(stale))
+            activity = nearby.join(stale, stale.columns, "left_semi").select(*_ACTIVITY)
+            rebuilt = sessionize(activity, self.gap_seconds)
+            filed = rebuilt.select("*", *named(slot=self._slot("session_start")))
+            self.sessions.replace(stale, filed, commit)
 
     def read(self) -> DataFrame:
         return self.sessions.read().select(*_SESSION)

@@ -10,7 +10,7 @@ from millrace.functions.columns import named, struct
 from millrace.operators.followups import count_followups
 from millrace.operators.joins import attach
 from millrace.schemas import EVENT, TIME
-from millrace.session import checkpoint
+from millrace.session import materialized
 from millrace.storage.table import Table
 from millrace.streaming.job import StreamJob
 
@@ -68,6 +68,7 @@ class NewPageFollowups(StreamJob):
     _EDIT = _PAGE | {name: EVENT[name] for name in ("event_id", "event_time", "user")}
     _CREATION = _PAGE | {"creator": "string", "created_at": TIME}
     _RESULT = _CREATION | {"followups": "bigint", "first_followup_at": TIME}
+    _CREATED_IN = times.slot("created_at", times.HOUR)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.edits = Table(spark, f"{folder}/edits", self._EDIT | self._PLACE, ["day"])
@@ -81,21 +82,23 @@ class NewPageFollowups(StreamJob):
         new_edits = changes.where("event_type = 'edit'")
         self.edits.append(new_edits, commit)
 
-        page_hour = [*PAGE, "slot"]
-        created_in = times.slot("created_at", times.HOUR)
-        followed = (
-            self.creations.read()
-            .select("*", *named(slot=created_in))
-            .join(new_edits.selectExpr(*PAGE, "explode(array(slot - 1, slot)) AS slot").distinct(), page_hour, "left_semi")
-            .select(*self._CREATION)
-        )
         created = changes.where("event_type = 'new'").select(*PAGE, "user", "event_time")
-        stale = checkpoint(followed.union(created).distinct())
-
-        hours = stale.selectExpr(*PAGE, f"explode(array({created_in}, {created_in} + 1)) AS slot")
-        days = hours.select(*named(day=times.day(times.slot_start("slot", times.HOUR))))
-        edits = attach(self.edits.read_partitions(days), hours.distinct(), page_hour, "left_semi")
-        self.creations.replace(stale, count_followups(stale, edits, times.HOUR), commit)
+        with materialized(self._followed_by(new_edits).union(created).distinct()) as stale:
+            recounted = count_followups(stale, self._edits_after(stale), times.HOUR)
+            self.creations.replace(stale, recounted, commit)
 
     def read(self) -> DataFrame:
         return self.creations.read()
+
+    def _followed_by(self, edits: DataFrame) -> DataFrame:
+        """The stored creations in the clock hour of an edit to their page, or in the one before."""
+        hours = edits.selectExpr(*PAGE, "explode(array(slot - 1, slot)) AS slot").distinct()
+        creations = self.creations.read().select("*", *named(slot=self._CREATED_IN))
+        return attach(creations, hours, hours.columns, "left_semi").select(*self._CREATION)
+
+    def _edits_after(self, creations: DataFrame) -> DataFrame:
+        """The stored edits in the clock hour of a creation of their page, or in the one after."""
+        both_hours = f"explode(array({self._CREATED_IN}, {self._CREATED_IN} + 1)) AS slot"
+        hours = creations.selectExpr(*PAGE, both_hours)
+        days = hours.select(*named(day=times.day(times.slot_start("slot", times.HOUR))))
+        return attach(self.edits.read_partitions(days), hours.distinct(), hours.columns, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.ranking import top
-from millrace.session import checkpoint
+from millrace.session import materialized
 from millrace.storage.table import Table
 from millrace.streaming.job import StreamJob
 
@@ -28,15 +28,16 @@ class BusiestWikis(StreamJob):
         self.limit = limit
 
     def apply(self, rows: DataFrame, commit: str) -> None:
-        minute = named(day=times.day("window_start"), minute=times.slot("window_start", times.MINUTE))
-        added = rows.groupBy(*minute, "wiki").agg(*named(events="sum(event_count)"))
+        minute = times.slot("window_start", times.MINUTE)
+        added = _sum(rows.select("wiki", *named(minute=minute, events="event_count")))
         self.totals.merge(added, _KEY, lambda stored, new: _sum(stored.unionByName(new)), commit)
 
-        spans = checkpoint(self._into_spans(added.select("minute").distinct()).distinct())
-        days = spans.selectExpr(f"explode(array(day, {_day_of(f'minute + {self.reach}')})) AS day")
-        members = self._into_spans(self.totals.read_partitions(days).drop("day"))
-        totals = _sum(members.join(spans.select("minute"), "minute", "left_semi"))
-        self.ranking.replace(spans, top(totals, ["events DESC", "wiki"], self.limit, per=["minute"]), commit)
+        with materialized(self._into_spans(added.select("minute").distinct()).distinct()) as spans:
+            days = spans.selectExpr(f"explode(array(day, {_day_of(f'minute + {self.reach}')})) AS day")
+            members = self._into_spans(self.totals.read_partitions(days).drop("day"))
+            totals = _sum(members.join(spans.select("minute"), "minute", "left_semi"))
+            leaders = top(totals, ["events DESC", "wiki"], self.limit, per=["minute"])
+            self.ranking.replace(spans, leaders, commit)
 
     def read(self) -> DataFrame:
         span_start = named(span_start=times.slot_start("minute", times.MINUTE))
@@ -44,12 +45,12 @@ class BusiestWikis(StreamJob):
 
     def _into_spans(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every span that holds its minute, under that span's minute and day."""
-        spread = rows.selectExpr("* EXCEPT (minute)", f"explode(sequence(minute - {self.reach}, minute)) AS minute")
-        return spread.select("*", *named(day=_day_of("minute")))
+        starts = f"explode(sequence(minute - {self.reach}, minute)) AS minute"
+        return rows.selectExpr("* EXCEPT (minute)", starts).select("*", *named(day=_day_of("minute")))
 
 
 def _sum(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_KEY).agg(*named(events="sum(events)"))
+    return rows.groupBy("minute", "wiki").agg(*named(events="sum(events)", day=_day_of("minute")))
 
 
 def _day_of(minute: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 from datetime import datetime, timedelta
+from importlib.resources import files
 
 import pyarrow as pa
 import pytest
@@ -12,11 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.schemas import INPUT_TABLES, ddl
+from millrace.schemas import INPUT_TABLES, MEASURES, ddl
 from tests.model import EPOCH, hour_of
 
 NOON = datetime(2025, 6, 2, 12)
 
+SQL = {
+    file.name.removesuffix(".sql"): file.read_text()
+    for file in (files("millrace.plans") / "sql").iterdir()
+}
+
 
 def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
@@ -58,6 +64,14 @@ def landed(event_id: str, seconds: float = 0, **columns) -> dict:
     return {"event_id": event_id, "is_bot": False, "is_minor": False} | usual | times | columns
 
 
+def partial(seconds: float, events: int, after: float = 0, wiki: str = "enwiki") -> dict:
+    """A made-up partial for the window that many seconds after noon, processed `after` its start."""
+    processed_at = at(seconds + after)
+    batch = {"batch_id": processed_at.isoformat(), "processed_at": processed_at} | hour_of(processed_at)
+    window = {"window_start": at(seconds), "wiki": wiki}
+    return window | dict.fromkeys(MEASURES, 0) | {"event_count": events} | batch
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import json
-from importlib.resources import files
 
 import pytest
 
 from millrace.cli import JOBS
 from tests.model import Model
-from tests.support import assert_same_rows, dicts
+from tests.support import SQL, assert_same_rows, dicts
 
-SQL = {file.name.removesuffix(".sql"): file for file in (files("millrace.plans") / "sql").iterdir()}
 MODELLED = [name for name in vars(Model) if not name.startswith("_")]
 
 
@@ -23,7 +21,7 @@ def model(data_dir):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_its_sql(spark, data_dir, duck, name):
     actual = JOBS[name](spark, data_dir).toArrow()
-    expected = duck.sql(SQL[name].read_text()).to_arrow_table()
+    expected = duck.sql(SQL[name]).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
