@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,29 +39,30 @@ def feature_vector(features: Mapping[str, str], missing: float = 0.0) -> Column:
 
 
 def classify(examples: DataFrame, keys: Sequence[str], label: str, features: Mapping[str, str]) -> Tested:
-    """Fit a random forest to the rows without `is_test`, and give the others a `score` from 0 to 1.
+    """Fit a random forest to the rows without `is_test`, and give the others a `score`.
 
-    Where the training rows hold only one class, or none, every score is their base rate.
+    The trees regress the label as 0 or 1, so a score is a probability. Where the training rows
+    hold only one class, or none, every score is their base rate.
     """
-    examples = checkpoint(
-        examples.select(*keys, label, "is_test", *named(label=f"double({label})"), feature_vector(features, -1.0))
-    )
+    target = named(label=f"double({label})")
+    examples = checkpoint(examples.select(*keys, label, "is_test", *target, feature_vector(features, -1.0)))
     train, test = examples.where("NOT is_test"), examples.where("is_test")
-    counts = {(row.is_test, row[label]): row["count"] for row in examples.groupBy("is_test", label).count().collect()}
-
-    def classes(in_test: bool) -> list[bool]:
-        return [outcome for outcome in (False, True) if (in_test, outcome) in counts]
-
-    if len(classes(in_test=False)) == 2:
-        forest = RandomForestClassifier(numTrees=16, maxDepth=5, minInstancesPerNode=10, seed=SEED).fit(train)
-        scored = forest.transform(test).withColumn("score", vector_to_array("probability")[1])
+    counts = examples.groupBy("is_test", "label").count().collect()
+    in_train = {row.label: row["count"] for row in counts if not row.is_test}
+    in_test = {row.label: row["count"] for row in counts if row.is_test}
+
+    if len(in_train) == 2:
+        forest = RandomForestRegressor(
+            predictionCol="score", numTrees=16, maxDepth=5, minInstancesPerNode=10, seed=SEED
+        )
+        scored = forest.fit(train).transform(test)
     else:
-        scored = test.withColumn("score", F.lit(float(any(classes(in_test=False)))))
+        scored = test.withColumn("score", F.lit(max(in_train, default=0.0)))
 
-    judge = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     quality = {
-        "training_rows": sum(count for (in_test, _), count in counts.items() if not in_test),
-        "test_rows": sum(count for (in_test, _), count in counts.items() if in_test),
-        "area_under_roc": judge.evaluate(scored) if len(classes(in_test=True)) == 2 else None,
+        "training_rows": sum(in_train.values()),
+        "test_rows": sum(in_test.values()),
+        "area_under_roc": evaluator.evaluate(scored) if len(in_test) == 2 else None,
     }
     return Tested(scored.select(*keys, label, "score"), quality)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from millrace.functions.columns import named
 from millrace.operators.joins import attach
@@ -102,13 +102,11 @@ def page_rank(links: DataFrame, rounds: int = 10, damping: float = 0.85) -> Data
     received = nodes.selectExpr("id", "0D AS received").limit(0)
     base = 1 / node_count
     for _ in range(rounds):
-        handed = Observation()
         received = checkpoint(
             shares.join(received, "id", "left")
             .groupBy(*named(id="target_id"))
             .agg(*named(received=f"sum(share * ({base!r}D + coalesce(received, 0)))"))
-            .observe(handed, *named(total="sum(received)"))
         )
-        base = (1 - handed.get["total"]) / node_count
+        base = (1 - received.selectExpr("sum(received)").first()[0]) / node_count
     scored = nodes.join(received, "id", "left")
     return scored.selectExpr("node", f"{base!r}D + coalesce(received, 0) AS score")
