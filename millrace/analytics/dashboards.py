@@ -15,12 +15,12 @@ from millrace.analytics.pages import IS_PAGE_CHANGE
 from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.ordered import trailing_sums
-from millrace.operators.ranking import reference_time, top
+from millrace.operators.ranking import as_of_or_latest, top
 
 
 def trailing(partials: DataFrame, minutes: int, as_of: datetime | None = None) -> DataFrame:
     """The partials whose window starts after `as_of` less `minutes`, with no upper bound."""
-    now = reference_time(partials, "processed_at", as_of)
+    now = as_of_or_latest(partials, "processed_at", as_of)
     return partials.where(f"window_start > {times.shift(now, -minutes * times.MINUTE)}")
 
 
@@ -53,7 +53,7 @@ def largest_changes(events: DataFrame, as_of: datetime | None = None, limit: int
     shown = ["event_time", "wiki", "title", "user", "bytes_changed"]
     negative_size = F.expr("if(bytes_changed > 0, -bytes_changed, bytes_changed)")
     return (
-        events.where(f"dt = {times.day(reference_time(events, 'ingested_at', as_of))}")
+        events.where(f"dt = {times.day(as_of_or_latest(events, 'ingested_at', as_of))}")
         .orderBy(negative_size.asc_nulls_last(), "event_id", "ingested_at", *shown)
         .limit(limit)
         .select(*shown)
@@ -62,7 +62,7 @@ def largest_changes(events: DataFrame, as_of: datetime | None = None, limit: int
 
 def trending_pages(events: DataFrame, as_of: datetime | None = None, limit: int = 50) -> DataFrame:
     """The pages whose distinct human edits rose most from the hour before to the last hour."""
-    now = reference_time(events, "ingested_at", as_of)
+    now = as_of_or_latest(events, "ingested_at", as_of)
     turn, start = times.shift(now, -times.HOUR), times.shift(now, -2 * times.HOUR)
     rises = (
         events.where(f"NOT is_bot AND {IS_PAGE_CHANGE} AND event_time > {start} AND event_time <= {now}")
@@ -80,7 +80,7 @@ def dense_series(
     partials: DataFrame, as_of: datetime | None = None, minutes: int = 60, smoothing: int = 15
 ) -> DataFrame:
     """Every wiki's last `minutes` without gaps, with a moving average over `smoothing` minutes."""
-    last = times.slot(reference_time(partials, "processed_at", as_of), times.MINUTE)
+    last = times.slot(as_of_or_latest(partials, "processed_at", as_of), times.MINUTE)
     first_needed = f"{last} - {minutes + smoothing - 2}"
     counted = partials.where(
         f"window_start >= {times.slot_start(first_needed, times.MINUTE)}"

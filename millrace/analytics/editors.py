@@ -66,17 +66,18 @@ def wiki_overlap(events: DataFrame, min_shared: int = 2) -> DataFrame:
     Users with the same set of wikis are counted together before any pair is formed. Pairs thus
     grow with the number of wikis and of distinct sets, and not with users or their events.
     """
-    circuits = checkpoint(
+    wiki_sets = checkpoint(
         events.where(IS_HUMAN)
         .groupBy("user")
         .agg(*named(wikis="sort_array(collect_set(wiki))"))
         .groupBy("wikis")
         .agg(*named(users="count(*)"))
     )
-    stops = circuits.selectExpr("users", "wikis", "posexplode(wikis) AS (position, wiki)")
-    editors = stops.groupBy("wiki").agg(*named(editors="sum(users)"))
+    members = wiki_sets.selectExpr("users", "wikis", "posexplode(wikis) AS (position, wiki)")
+    editors = members.groupBy("wiki").agg(*named(editors="sum(users)"))
+    greater_wikis = "slice(wikis, position + 2, size(wikis))"
     pairs = (
-        stops.selectExpr("users", "wiki AS wiki_a", "explode(slice(wikis, position + 2, size(wikis))) AS wiki_b")
+        members.selectExpr("users", "wiki AS wiki_a", f"explode({greater_wikis}) AS wiki_b")
         .groupBy("wiki_a", "wiki_b")
         .agg(*named(shared_editors="sum(users)"))
         .where(f"shared_editors >= {min_shared}")

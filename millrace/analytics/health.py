@@ -132,7 +132,10 @@ def disorder_by_key(events: DataFrame) -> DataFrame:
         events.select("partition_key", "seq", "event_time"),
         ["partition_key"],
         ["seq"],
-        before={"newest": Running("max", "event_time"), "previous": Running("max", "struct(seq, event_time)")},
+        before={
+            "newest": Running("max", "event_time"),
+            "previous": Running("max", "struct(seq, event_time)"),
+        },
     )
     return compared.groupBy("partition_key").agg(
         *named(

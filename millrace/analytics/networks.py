@@ -30,7 +30,7 @@ def coedit_communities(events: DataFrame) -> DataFrame:
     )
 
 
-def page_flow_rank(events: DataFrame, rounds: int = 10) -> DataFrame:
+def page_flow_rank(events: DataFrame, iterations: int = 10) -> DataFrame:
     """PageRank over the moves of human editors from each page to the next one that they change."""
     order = [*HISTORY_ORDER, *PAGE]
     visits = events.where(f"{IS_HUMAN} AND {IS_PAGE_CHANGE}").select("user", *order).distinct()
@@ -41,4 +41,4 @@ def page_flow_rank(events: DataFrame, rounds: int = 10) -> DataFrame:
         .groupBy("source", "target")
         .agg(*named(weight="count(*)"))
     )
-    return page_rank(moves, rounds).select("node.*", "score")
+    return page_rank(moves, iterations).select("node.*", "score")

@@ -40,7 +40,8 @@ def without_replays(partials: DataFrame) -> DataFrame:
     origins = partials.groupBy("batch_id").agg(*named(origin=f"min({stored_in})"))
     marked = attach(partials, origins, ["batch_id"]).selectExpr("*", f"{stored_in} = origin AS original")
     originals = {name: f"sum(if(original, {name}, 0))" for name in MEASURES}
-    return marked.groupBy(*WINDOW).agg(*named(**originals, replayed_events="sum(if(original, 0, event_count))"))
+    replayed = "sum(if(original, 0, event_count))"
+    return marked.groupBy(*WINDOW).agg(*named(**originals, replayed_events=replayed))
 
 
 def by_hour_and_day(partials: DataFrame) -> DataFrame:

@@ -85,7 +85,9 @@ def heavy_pages(events: DataFrame, one_in: int = 1000) -> DataFrame:
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", total_rows="sum(total_rows)"))
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= total_rows")
-        .selectExpr("json_tuple(item, 'wiki', 'title') AS (wiki, title)", "count AS estimated_rows", "total_rows")
+        .selectExpr(
+            "json_tuple(item, 'wiki', 'title') AS (wiki, title)", "count AS estimated_rows", "total_rows"
+        )
     )
 
 

@@ -17,6 +17,7 @@ from millrace.operators.batches import WINDOW_SECONDS
 from millrace.session import build_session
 from millrace.sources.tables import read_stream
 from millrace.storage import catalog, upkeep
+from millrace.storage.files import FileSystem
 from millrace.storage.lake import Lake
 from millrace.streaming import consumers
 from millrace.streaming.editors import EditorSessions
@@ -143,28 +144,35 @@ def _follow(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Declare a lake's tables and answer a SQL query over them."""
-    spark = build_session()
-    spark.catalog.setCurrentDatabase(catalog.declare(Lake(spark, args.lake)))
-    _report(spark.sql(args.query), args)
+    lake = _existing_lake(args.lake)
+    lake.spark.catalog.setCurrentDatabase(catalog.declare(lake))
+    _report(lake.spark.sql(args.query), args)
 
 
 def _compact(args: argparse.Namespace) -> None:
     """Gather the small files of a lake's closed hours."""
-    lake = Lake(build_session(), args.lake)
+    lake = _existing_lake(args.lake)
     upkeep.compact(lake.events)
     (upkeep.fold_partials if args.fold_partials else upkeep.compact)(lake.partials)
 
 
 def _expire(args: argparse.Namespace) -> None:
     """Add a lake's expired event files to its expiry manifest. Nothing is deleted."""
-    events = Lake(build_session(), args.lake).events
+    events = _existing_lake(args.lake).events
     upkeep.expire(events, datetime.now(UTC), args.days)
     _report(upkeep.expiry_manifest(events).read(), args)
 
 
 def _redrive(args: argparse.Namespace) -> None:
     """Land the quarantined events of a lake whose time came in milliseconds."""
-    _report(ingest.redrive(Lake(build_session(), args.lake), args.window_seconds), args)
+    _report(ingest.redrive(_existing_lake(args.lake), args.window_seconds), args)
+
+
+def _existing_lake(folder: str) -> Lake:
+    spark = build_session()
+    if not FileSystem(spark, folder).exists(folder):
+        raise SystemExit(f"there is no lake at {folder}")
+    return Lake(spark, folder)
 
 
 def _options(job: Callable[..., DataFrame]) -> dict[str, Callable[[str], object]]:

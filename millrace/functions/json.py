@@ -115,5 +115,6 @@ def _struct_of_strings(paths: Iterable[str]) -> str:
     for path in paths:
         name, _, rest = path.partition(".")
         nested[name].append(rest)
-    fields = (f"`{name}`: {_struct_of_strings(rest) if any(rest) else 'string'}" for name, rest in nested.items())
+    types = {name: _struct_of_strings(rest) if any(rest) else "string" for name, rest in nested.items()}
+    fields = (f"`{name}`: {kind}" for name, kind in types.items())
     return f"struct<{', '.join(fields)}>"

@@ -7,14 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from millrace.functions import times
 from millrace.functions.columns import named, quote
 from millrace.operators import batches
 from millrace.operators.batches import WINDOW_SECONDS, Batches
 from millrace.operators.dedup import first_copy
 from millrace.operators.enrich import IS_MISSHAPEN, IS_VALID, enrich
 from millrace.operators.ordered import number_rows
-from millrace.operators.ranking import reference_time
+from millrace.operators.ranking import as_of_or_latest
 from millrace.session import checkpoint, run_together
 from millrace.sources import envelopes, json_lines, sse
 from millrace.storage.lake import SAME_IDS_AND_HOUR, SAME_NUMBER_AND_IDS, Lake
@@ -71,7 +70,7 @@ def backfill(
         f"(position - 1) div {chunk_size} AS batch_no",
         "line_id AS seq",
         "received_at AS arrival_ts",
-        f"{reference_time(lines, 'received_at', processed_at)} AS processed_at",
+        f"{as_of_or_latest(lines, 'received_at', processed_at)} AS processed_at",
         "payload",
     )
     chunks = batches.process(records)

@@ -29,20 +29,17 @@ def score_minutes(partials: DataFrame, threshold: float = 4.0) -> DataFrame:
     `is_anomaly` says whether it departs by more than `threshold`.
     """
     values = {name: value for name, (value, _) in _SIGNALS.items()}
-    minutes = checkpoint(
-        roll_up(partials).where("event_count > 0").select("*", *named(hour_of_day="hour(window_start)", **values))
-    )
+    active = roll_up(partials).where("event_count > 0")
+    minutes = checkpoint(active.select("*", *named(hour_of_day="hour(window_start)", **values)))
     scores = {
         f"{name}_score": f"({name} - {name}_1) / sqrt(greatest({name}_2 - {name}_1 * {name}_1, 0) + {noise})"
         for name, (_, noise) in _SIGNALS.items()
     }
     departures = ", ".join(f"struct(abs({name}_score) AS size, '{name}' AS signal)" for name in _SIGNALS)
+    shown = ["wiki", "window_start", "event_count", "bot_count", "abs_bytes_changed"]
     return (
         attach(minutes, _baselines(minutes), ["wiki", "hour_of_day"])
-        .select(
-            *("wiki", "window_start", "event_count", "bot_count", "abs_bytes_changed"),
-            *named(usual_events="volume_2", **scores),
-        )
+        .select(*shown, *named(usual_events="volume_2", **scores))
         .select("*", *named(signal=f"greatest({departures}).signal"))
         .select("*", *named(is_anomaly=f"greatest({departures}).size > {threshold}"))
     )

@@ -35,7 +35,8 @@ def forecast_volume(partials: DataFrame, test_hours: int = TEST_HOURS) -> Tested
             *named(label="double(actual - previous)", weight=f"1 / (1 + usual_{max(_MEMORIES)})"),
         )
     )
-    train, test = examples.where(f"slot < {first_test} AND all_1 > 0"), examples.where(f"slot >= {first_test}")
+    train = examples.where(f"slot < {first_test} AND all_1 > 0")
+    test = examples.where(f"slot >= {first_test}")
     if train.where(" OR ".join(f"{pull} != 0" for pull in pulls.values())).count() >= _MIN_TRAINING_ROWS:
         regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal")
         predicted = regression.fit(train).transform(test)
@@ -49,12 +50,18 @@ def forecast_volume(partials: DataFrame, test_hours: int = TEST_HOURS) -> Tested
         "previous",
         *named(forecast="greatest(previous + nanvl(prediction, 0), 0)"),
     )
-    errors = named(absolute_error="sum(abs(forecast - actual))", error_of_repeating="sum(abs(previous - actual))")
+    errors = named(
+        absolute_error="sum(abs(forecast - actual))", error_of_repeating="sum(abs(previous - actual))"
+    )
     return Tested(forecasts, forecasts.agg(*errors).first().asDict())
 
 
 def _history(partials: DataFrame, first_test: str, current: str) -> DataFrame:
-    """Per wiki and hour `slot`: its volume, the one before, and what its usual shares would give."""
+    """Per wiki and hour `slot`: its `actual` volume, and what is known before that hour.
+
+    `own_N` and `all_N` are the wiki's and everyone's volume in the N hours before. `usual_N` is
+    the wiki's share of those hours, applied to everyone's volume in the last one.
+    """
     slot = times.slot("window_start", times.HOUR)
     volumes = partials.groupBy("wiki", *named(slot=slot)).agg(*named(volume="sum(event_count)"))
     echoes = volumes.selectExpr("*", f"explode(sequence(0, {max(_MEMORIES)})) AS age")

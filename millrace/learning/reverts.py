@@ -35,7 +35,8 @@ _FEATURES = {
 
 def score_edits(events: DataFrame, test_hours: int = TEST_HOURS) -> Tested:
     """Give the distinct edits of the last hours a `risk`, next to whether they were `reverted`."""
-    edits = checkpoint(edit_history(events, "is_bot", "is_minor", "namespace", "bytes_changed", "ingested_at"))
+    columns = ["is_bot", "is_minor", "namespace", "bytes_changed", "ingested_at"]
+    edits = checkpoint(edit_history(events, *columns))
     undone = edits.where(IS_REVERT).selectExpr("previous.event_id", "true AS undone")
     examples = edits.join(undone, "event_id", "left").select(
         "*", *named(reverted="undone IS NOT NULL", is_test=is_test(events, test_hours))

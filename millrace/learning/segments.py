@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
 from millrace.functions.columns import named
 from millrace.learning.holdout import SEED, feature_vector
-from millrace.session import checkpoint
+from millrace.session import checkpoint, run_together
 
 _AXES = {
     "event_rows": "log1p(event_rows)",
@@ -33,7 +35,7 @@ def segment_editors(events: DataFrame, segments: int = 5, attempts: int = 3) ->
             )
         )
     )
-    moments = {name: f"struct(avg({sql}) AS mean, stddev_pop({sql}) AS spread)" for name, sql in _AXES.items()}
+    moments = {name: f"struct(avg({x}) AS mean, stddev_pop({x}) AS spread)" for name, x in _AXES.items()}
     standardized = {
         name: f"({_AXES[name]} - {axis.mean!r}D) / {axis.spread!r}D"
         for name, axis in users.agg(*named(**moments)).first().asDict().items()
@@ -43,6 +45,7 @@ def segment_editors(events: DataFrame, segments: int = 5, attempts: int = 3) ->
         return users.selectExpr("*", "0L AS segment")
 
     points = users.select("*", feature_vector(standardized))
-    fits = (KMeans(k=segments, seed=SEED + attempt, tol=0.01).fit(points) for attempt in range(attempts))
+    starts = (KMeans(k=segments, seed=SEED + attempt, tol=0.01) for attempt in range(attempts))
+    fits = run_together(events.sparkSession, *(partial(start.fit, points) for start in starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).selectExpr(*users.columns, "bigint(prediction) AS segment")

@@ -1,4 +1,4 @@
-"""Connected components and PageRank as rounds of joins over stored intermediate tables."""
+"""Connected components and PageRank as repeated joins over stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -38,22 +38,23 @@ def linked_groups(memberships: DataFrame, node: str, links: list[str]) -> DataFr
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` with an edge (`a`, `b`) to another by one node of its `component`.
 
-    In each round every node merges into its neighbour with the least hash, and the edges are
+    In each pass every node merges into its neighbour with the least hash, and the edges are
     rewritten between the merged nodes. Hashes put the nodes in random order, so a chain shrinks
-    by a constant factor per round, and rounds grow with the logarithm of its length.
+    by a constant factor per pass, and passes grow with the logarithm of its length.
     """
     edges = edges.where("a != b")
     no_labels = edges.selectExpr("a AS node", "a AS component").limit(0)
-    rounds = []
+    merges = []
+    # A checkpoint would keep its plan's size estimate, whose digits multiply in every pass.
     while not edges.isEmpty():
         merged = materialize(_merge_targets(edges))
-        rounds.append(merged)
+        merges.append(merged)
         for end in ("a", "b"):
             edges = edges.join(merged.selectExpr(f"node AS {end}", f"component AS new_{end}"), end)
         contracted = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges = materialize(contracted.where("a != b").distinct())
-    labels = rounds.pop() if rounds else no_labels
-    for merged in reversed(rounds):
+    labels = merges.pop() if merges else no_labels
+    for merged in reversed(merges):
         labels = _follow(merged, labels)
     return labels
 
@@ -75,10 +76,10 @@ def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
     return followed.selectExpr("node", "coalesce(next, component) AS component")
 
 
-def page_rank(links: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
-    """The `score` of every `node` of the links (`source`, `target`, `weight`) after `rounds` rounds.
+def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+    """The `score` of every `node` of the links (`source`, `target`, `weight`).
 
-    Nodes may be of any type. They are numbered first, so the rounds shuffle only numbers.
+    Nodes may be of any type. They are numbered first, so the iterations shuffle only numbers.
     """
     links = checkpoint(links)
     ends = "inline(array(struct(source AS node, weight AS spent), struct(target AS node, 0 AS spent)))"
@@ -101,7 +102,7 @@ def page_rank(links: DataFrame, rounds: int = 10, damping: float = 0.85) -> Data
     # base is whatever was not handed along a link: the teleport and the scores of dead ends.
     received = nodes.selectExpr("id", "0D AS received").limit(0)
     base = 1 / node_count
-    for _ in range(rounds):
+    for _ in range(iterations):
         received = checkpoint(
             shares.join(received, "id", "left")
             .groupBy(*named(id="target_id"))

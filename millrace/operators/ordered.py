@@ -57,7 +57,9 @@ class Slicing:
     A slice ends with its cut point, which satisfies the condition `cut_at`.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_at: str = "true") -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_at: str = "true"
+    ) -> None:
         self._group = f"xxhash64({', '.join(keys) or 0})"
         self._position = struct([*keys, *order])
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -81,6 +83,11 @@ class Slicing:
     def cuts_any(self) -> bool:
         return bool(self._cuts)
 
+    @property
+    def is_cut(self) -> str:
+        """A SQL condition: the row's group is cut into slices."""
+        return f"{self._group} IN ({', '.join(f'{group}L' for group in self._large)})"
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `SLICE`, which rises with the order in a large group and is null in any other."""
         if not self.cuts_any:
@@ -91,9 +98,8 @@ class Slicing:
         strides = ", ".join(str(1 << bit) for bit in reversed(range(len(self._cuts).bit_length())))
         binary_search = f"""aggregate(array({strides}), 0, (passed, stride) ->
             if(get(_cuts, passed + stride - 1) < {self._position}, passed + stride, passed))"""
-        is_large = f"{self._group} IN ({', '.join(f'{group}L' for group in self._large)})"
         return rows.withColumn("_cuts", cuts).selectExpr(
-            "* EXCEPT (_cuts)", f"if({is_large}, {binary_search}, NULL) AS {SLICE}"
+            "* EXCEPT (_cuts)", f"if({self.is_cut}, {binary_search}, NULL) AS {SLICE}"
         )
 
 
@@ -132,7 +138,7 @@ def scan(
     scanned = sliced.select("*", *named(**inside))
     if slicing.cuts_any:
         # There are at most two rows here per cut point, whatever the size of the table.
-        slices = sliced.where(f"{SLICE} IS NOT NULL").groupBy(*piece).agg(*named(**totals))
+        slices = sliced.where(slicing.is_cut).groupBy(*piece).agg(*named(**totals))
         scanned = scanned.join(F.broadcast(slices.select(*piece, *named(**outside))), piece, "left")
     else:
         scanned = scanned.select("*", *named(**dict.fromkeys(outside, "NULL")))

@@ -16,7 +16,7 @@ def latest(rows: DataFrame, column: str) -> datetime | None:
     return rows.selectExpr(f"max({column})").first()[0]
 
 
-def reference_time(rows: DataFrame, column: str, as_of: datetime | None) -> str:
+def as_of_or_latest(rows: DataFrame, column: str, as_of: datetime | None) -> str:
     """`as_of` as a SQL constant, by default the table's greatest `column`.
 
     Filters on a constant reach the scan, where they skip partitions and row groups.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import ingest
 from millrace.functions.columns import named
 from millrace.operators import batches
+from millrace.operators.batches import WINDOW_SECONDS
 from millrace.operators.measures import FROM_EVENTS
 from millrace.schemas import LANDING_HOUR
 from millrace.sources import envelopes
@@ -20,7 +21,7 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_envelopes(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, window_seconds: int = batches.WINDOW_SECONDS
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """Land the events and partials of every envelope, and account for each of its records."""
     calls = read_table(spark, data_dir, "batch_envelopes")

@@ -15,9 +15,9 @@ from millrace.storage.table import Table
 
 def approx_distinct_editors(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Store hourly sketches of users and pages, and merge them into daily and overall counts."""
-    hourly = sketches.hourly_audience(read_table(spark, data_dir, "landed_events"))
+    events = read_table(spark, data_dir, "landed_events")
     stored = Table(spark, summary_dir or work_folder(spark, "audience"), sketches.AUDIENCE, ["dt"])
-    stored.merge(hourly, ["dt", "hour"], lambda old, new: old.join(new, ["dt", "hour"], "left_anti").unionByName(new))
+    stored.replace(events.select("dt", "hour").distinct(), sketches.hourly_audience(events))
     return sketches.audience(stored.read())
 
 

@@ -46,7 +46,8 @@ def partials_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and declare both zones, and report what SQL finds in each partition."""
     lake = Lake(spark)
-    events, partials = read_table(spark, data_dir, "landed_events"), read_table(spark, data_dir, "agg_partials")
+    events = read_table(spark, data_dir, "landed_events")
+    partials = read_table(spark, data_dir, "agg_partials")
     run_together(spark, lambda: lake.events.append(events), lambda: lake.partials.append(partials))
     return catalog.audit(spark, catalog.declare(lake))
 
@@ -132,7 +133,8 @@ def resolve_fallback_wikis(spark: SparkSession, data_dir: str, lake_dir: str | N
     """Write a copy of the events in which hosts that stood in for a wiki are replaced by that wiki."""
     events = read_table(spark, data_dir, "landed_events")
     resolutions = checkpoint(quality.fallback_resolutions(events))
-    Lake(spark, lake_dir).events.append(quality.with_resolved_wikis(events, resolutions), commit="corrected-copy")
+    corrected = quality.with_resolved_wikis(events, resolutions)
+    Lake(spark, lake_dir).events.append(corrected, commit="corrected-copy")
     return resolutions
 
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics import dashboards, rollups
-from millrace.session import work_folder
+from millrace.session import checkpoint, work_folder
 from millrace.sources.tables import read_table
 from millrace.storage import catalog
 from millrace.storage.table import Table
@@ -78,11 +78,15 @@ def rollup_without_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_hour_day(spark: SparkSession, data_dir: str, rollup_dir: str | None = None) -> DataFrame:
     """Store an hourly and a daily table of the measures and their peaks, for long-range charts."""
-    periods = rollups.by_hour_and_day(read_table(spark, data_dir, "agg_partials"))
+    periods = checkpoint(rollups.by_hour_and_day(read_table(spark, data_dir, "agg_partials")))
     folder = rollup_dir or work_folder(spark, "periods")
-    stored = Table(spark, folder, dict(periods.dtypes), ["grain"], sort_by=["period_start", "wiki"])
-    stored.rewrite(lambda _: periods)
-    return stored.read()
+
+    def store(grain: str) -> DataFrame:
+        table = Table(spark, f"{folder}/by_{grain}", dict(periods.dtypes), sort_by=["period_start", "wiki"])
+        table.rewrite(lambda _: periods.where(periods.grain == grain))
+        return table.read()
+
+    return store("hour").union(store("day"))
 
 
 def window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import ingest
 from millrace.analytics import dashboards
 from millrace.operators import batches, dedup
+from millrace.operators.batches import WINDOW_SECONDS
 from millrace.operators.enrich import IS_MISSHAPEN, IS_OBJECT, enrich, valid_events
 from millrace.operators.ranking import latest
 from millrace.schemas import EVENT, EVENT_CONTENT, LANDING_HOUR, PARTIAL
@@ -43,7 +44,8 @@ def drop_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamp_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each record the partition that its batch's processing time sends it to."""
     records = read_table(spark, data_dir, "raw_changes")
-    return batches.with_ingestion_time(records, records).select("seq", "batch_no", "ingested_at", *LANDING_HOUR)
+    stamped = batches.with_ingestion_time(records, records)
+    return stamped.select("seq", "batch_no", "ingested_at", *LANDING_HOUR)
 
 
 def dedup_in_batch(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -62,7 +64,7 @@ def dedup_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_partials(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, window_seconds: int = batches.WINDOW_SECONDS
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """Land each batch's share of the measures per window and wiki, and read the partials back."""
     processed = batches.process(read_table(spark, data_dir, "raw_changes"), window_seconds)

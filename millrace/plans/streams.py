@@ -35,12 +35,14 @@ def stream_consume_to_lake(
 
 def deliver_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream JSON lines into the events table and its error zone, and read the table back."""
-    return replay(consumers.Delivery(Lake(spark)), read_table(spark, data_dir, "delivery_lines"), "record_id")
+    job = consumers.Delivery(Lake(spark))
+    return replay(job, read_table(spark, data_dir, "delivery_lines"), "record_id")
 
 
 def late_data_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream batches into partials, so that every event reaches its own minute however late."""
-    return replay(consumers.LateDataRollup(Lake(spark)), read_table(spark, data_dir, "raw_changes"), "batch_no")
+    job = consumers.LateDataRollup(Lake(spark))
+    return replay(job, read_table(spark, data_dir, "raw_changes"), "batch_no")
 
 
 def stream_dedup_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ DEPLOYMENT_SETTINGS = {
     ),
 }
 
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to long-running jobs; `settings` override the defaults."""
@@ -90,27 +93,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, whose real size tells the planner if it can broadcast."""
-    return _written(rows, work_folder(rows.sparkSession, "intermediate"))
+    spark = rows.sparkSession
+    folder = work_folder(spark, "intermediate")
+    _intermediates.get([]).append(folder)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, after which the folder made for it is removed."""
-    folder = work_folder(rows.sparkSession, "intermediate")
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `materialize` makes within the block when it ends.
+
+    Use it around work that writes its results. Outside such a block the folders stay, because a
+    returned DataFrame may still read them.
+    """
+    made: list[str] = []
+    outer = _intermediates.set(made)
     try:
-        yield _written(rows, folder)
+        yield
     finally:
-        FileSystem(rows.sparkSession, folder).delete(folder)
+        _intermediates.reset(outer)
+        for folder in made:
+            FileSystem(spark, folder).delete(folder)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submit independent Spark actions at once, wait for all and raise the first failure."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once and return their results. All end before any raises."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
-
-
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
+    return [action.result() for action in running]

@@ -4,7 +4,8 @@ Spark's own save modes cannot replace some rows of a partition, and a job that s
 commit leaves half a change behind. A change here is first written in full to a staging folder.
 A note then records that it is due, and only after that are files moved. Whoever writes next
 finishes a noted change, so every change is applied completely or not at all. A table has one
-writer at a time; readers need nothing but a Parquet reader.
+writer at a time. Readers need nothing but a Parquet reader; one that lists the folder while files
+are being moved may see both the old and the new rows.
 """
 
 from __future__ import annotations
@@ -13,14 +14,13 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import nullcontext
 from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.schemas import TIME, Schema, conform, ddl
-from millrace.session import configure, materialized
+from millrace.session import configure, materialize, scratch_scope
 from millrace.storage.files import FileSystem
 
 # Parquet readers skip names that start with an underscore.
@@ -117,7 +117,8 @@ class Table:
         """
         if self.has_applied(commit):
             return
-        with materialized(changes) if self._folders() else nullcontext(changes) as fixed:
+        with scratch_scope(self.spark):
+            fixed = materialize(changes) if self._folders() else changes
             self._rewrite_files(fixed.select(*keys), lambda stored: combine(stored, fixed), commit)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], commit: str | None = None) -> None:

@@ -105,7 +105,9 @@ def is_expired(as_of: datetime | None, days: int = RETENTION_DAYS) -> str:
     return f"(dt < {cutoff['dt']} OR (dt = {cutoff['dt']} AND hour < {cutoff['hour']}))"
 
 
-def expire(table: Table, as_of: datetime | None, days: int = RETENTION_DAYS, *, delete: bool = False) -> DataFrame:
+def expire(
+    table: Table, as_of: datetime | None, days: int = RETENTION_DAYS, *, delete: bool = False
+) -> DataFrame:
     """List the files of expired hours in the table's `expiry_manifest`, and delete them if asked.
 
     Returns the `file_inventory` from before, with `expired` marked. Only files that this run

@@ -91,7 +91,8 @@ class MonitoredConsumer(LakeConsumer):
 
     def __init__(self, lake: Lake, window_seconds: int = WINDOW_SECONDS) -> None:
         super().__init__(lake, window_seconds)
-        self.freshness = Table(lake.spark, f"{lake.root}/freshness", self._FRESHNESS | LANDING_HOUR, LANDING_HOUR)
+        schema = self._FRESHNESS | LANDING_HOUR
+        self.freshness = Table(lake.spark, f"{lake.root}/freshness", schema, LANDING_HOUR)
 
     def apply(self, rows: DataFrame, commit: str) -> None:
         started = times.literal(datetime.now(UTC))

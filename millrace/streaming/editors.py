@@ -8,7 +8,7 @@ from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.sessions import SESSION_GAP_SECONDS, sessionize
 from millrace.schemas import EVENT, TIME
-from millrace.session import materialized
+from millrace.session import materialize
 from millrace.storage.table import Table
 from millrace.streaming.job import StreamJob
 
@@ -34,8 +34,9 @@ class EditorSessions(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
-        self.activity = Table(spark, f"{folder}/activity", _ACTIVITY | {"slot": "bigint", "day": "string"}, ["day"])
-        self.sessions = Table(spark, f"{folder}/sessions", _SESSION | {"slot": "bigint"})
+        slot = {"slot": "bigint"}
+        self.activity = Table(spark, f"{folder}/activity", _ACTIVITY | slot | {"day": "string"}, ["day"])
+        self.sessions = Table(spark, f"{folder}/sessions", _SESSION | slot)
         self.gap_seconds = gap_seconds
 
     def apply(self, rows: DataFrame, commit: str) -> None:
@@ -46,12 +47,12 @@ class EditorSessions(StreamJob):
         self.activity.append(arrived, commit)
 
         touched = arrived.select("user", "slot").distinct()
-        with materialized(self._with_adjoining_sessions(touched)) as stale:
-            nearby = self.activity.read_partitions(self._days(stale))
-            activity = nearby.join(stale, stale.columns, "left_semi").select(*_ACTIVITY)
-            rebuilt = sessionize(activity, self.gap_seconds)
-            filed = rebuilt.select("*", *named(slot=self._slot("session_start")))
-            self.sessions.replace(stale, filed, commit)
+        stale = materialize(self._with_adjoining_sessions(touched))
+        nearby = self.activity.read_partitions(self._days(stale))
+        activity = nearby.join(stale, stale.columns, "left_semi").select(*_ACTIVITY)
+        rebuilt = sessionize(activity, self.gap_seconds)
+        filed = rebuilt.select("*", *named(slot=self._slot("session_start")))
+        self.sessions.replace(stale, filed, commit)
 
     def read(self) -> DataFrame:
         return self.sessions.read().select(*_SESSION)
@@ -66,7 +67,8 @@ class EditorSessions(StreamJob):
             .drop("slot")
             .distinct()
         )
-        return slots.union(adjoining.selectExpr("user", "explode(sequence(first_slot, last_slot))")).distinct()
+        covered = adjoining.selectExpr("user", "explode(sequence(first_slot, last_slot)) AS slot")
+        return slots.union(covered).distinct()
 
     def _days(self, slots: DataFrame) -> DataFrame:
         start, end = (times.day(times.slot_start(edge, self.gap_seconds)) for edge in ("slot", "slot + 1"))

@@ -56,18 +56,18 @@ class LagIncidents(StreamJob):
         return self.streaks.read().where("raised_at IS NOT NULL")
 
     def _join(self, streaks: DataFrame, tip: str) -> DataFrame:
-        two_minutes = 2 * times.MINUTE * times.MICROS_PER_SECOND
-        raised_at = times.shift("min(first_minute)", self.minutes * times.MINUTE)
+        first, last = times.slot("first_minute", times.MINUTE), times.slot("last_minute", times.MINUTE)
+        alarm_time = times.shift("min(first_minute)", self.minutes * times.MINUTE)
         return (
-            with_islands(streaks, "consumer", times.micros("first_minute"), times.micros("last_minute"), two_minutes)
+            with_islands(streaks, "consumer", first, last, gap=2)
             .groupBy("consumer", "island")
             .agg(
                 *named(
                     first_minute="min(first_minute)",
                     last_minute="max(last_minute)",
-                    raised_at=f"if({times.shift('max(last_minute)', times.MINUTE)} >= {raised_at}, {raised_at}, NULL)",
+                    raised_at=f"if(max({last}) - min({first}) + 1 >= {self.minutes}, {alarm_time}, NULL)",
                     peak_lag_ms="max(peak_lag_ms)",
-                    ongoing=f"max(last_minute) >= {times.floor(tip, times.MINUTE)}",
+                    ongoing=f"max({last}) >= {times.slot(tip, times.MINUTE)}",
                 )
             )
         )

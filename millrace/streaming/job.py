@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.session import setting
+from millrace.session import scratch_scope, setting
 
 INTERVAL = "30 seconds"
 
@@ -32,7 +32,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, stream: DataFrame, checkpoint_dir: str, interval: str | None = INTERVAL) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, checkpoint_dir: str, interval: str | None = INTERVAL
+    ) -> StreamingQuery:
         """Run a step at every `interval`; without one, work off what is there and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._step)
@@ -43,5 +45,5 @@ class StreamJob(ABC):
         # The id lasts as long as the checkpoint, so a new stream does not mistake old commits for its own.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spark turns adaptive execution off in streams with state; a step's batch work needs it for skew.
-        with setting(spark, "spark.sql.adaptive.enabled", "true"):
+        with setting(spark, "spark.sql.adaptive.enabled", "true"), scratch_scope(spark):
             self.apply(rows, f"{stream_id}/{epoch}")

@@ -10,7 +10,7 @@ from millrace.functions.columns import named, struct
 from millrace.operators.followups import count_followups
 from millrace.operators.joins import attach
 from millrace.schemas import EVENT, TIME
-from millrace.session import materialized
+from millrace.session import materialize
 from millrace.storage.table import Table
 from millrace.streaming.job import StreamJob
 
@@ -44,17 +44,17 @@ class PageState(StreamJob):
                 created_at="if(event_type = 'new', event_time, NULL)",
             ),
         )
-        self.pages.merge(self._fold(states), PAGE, lambda stored, new: self._fold(stored.unionByName(new)), commit)
+        changes = self._fold(states)
+        self.pages.merge(changes, PAGE, lambda stored, new: self._fold(stored.unionByName(new)), commit)
 
     def read(self) -> DataFrame:
         return self.pages.read()
 
     def _fold(self, states: DataFrame) -> DataFrame:
         latest = struct(["last_event_time", "last_event_id", "page_length", "last_user"])
-        folded = states.groupBy(*PAGE).agg(
-            *named(latest=f"max({latest})", first_event_time="min(first_event_time)", created_at="min(created_at)")
-        )
-        return folded.select(*PAGE, "latest.*", "first_event_time", "created_at")
+        earliest = {name: f"min({name})" for name in ("first_event_time", "created_at")}
+        folded = states.groupBy(*PAGE).agg(*named(latest=f"max({latest})", **earliest))
+        return folded.select(*PAGE, "latest.*", *earliest)
 
 
 class NewPageFollowups(StreamJob):
@@ -83,9 +83,9 @@ class NewPageFollowups(StreamJob):
         self.edits.append(new_edits, commit)
 
         created = changes.where("event_type = 'new'").select(*PAGE, "user", "event_time")
-        with materialized(self._followed_by(new_edits).union(created).distinct()) as stale:
-            recounted = count_followups(stale, self._edits_after(stale), times.HOUR)
-            self.creations.replace(stale, recounted, commit)
+        stale = materialize(self._followed_by(new_edits).union(created).distinct())
+        recounted = count_followups(stale, self._edits_after(stale), times.HOUR)
+        self.creations.replace(stale, recounted, commit)
 
     def read(self) -> DataFrame:
         return self.creations.read()

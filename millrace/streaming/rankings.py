@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.ranking import top
-from millrace.session import materialized
+from millrace.session import materialize
 from millrace.storage.table import Table
 from millrace.streaming.job import StreamJob
 
@@ -32,12 +32,12 @@ class BusiestWikis(StreamJob):
         added = _sum(rows.select("wiki", *named(minute=minute, events="event_count")))
         self.totals.merge(added, _KEY, lambda stored, new: _sum(stored.unionByName(new)), commit)
 
-        with materialized(self._into_spans(added.select("minute").distinct()).distinct()) as spans:
-            days = spans.selectExpr(f"explode(array(day, {_day_of(f'minute + {self.reach}')})) AS day")
-            members = self._into_spans(self.totals.read_partitions(days).drop("day"))
-            totals = _sum(members.join(spans.select("minute"), "minute", "left_semi"))
-            leaders = top(totals, ["events DESC", "wiki"], self.limit, per=["minute"])
-            self.ranking.replace(spans, leaders, commit)
+        spans = materialize(self._into_spans(added.select("minute").distinct()).distinct())
+        days = spans.selectExpr(f"explode(array(day, {_day_of(f'minute + {self.reach}')})) AS day")
+        members = self._into_spans(self.totals.read_partitions(days).drop("day"))
+        totals = _sum(members.join(spans.select("minute"), "minute", "left_semi"))
+        leaders = top(totals, ["events DESC", "wiki"], self.limit, per=["minute"])
+        self.ranking.replace(spans, leaders, commit)
 
     def read(self) -> DataFrame:
         span_start = named(span_start=times.slot_start("minute", times.MINUTE))

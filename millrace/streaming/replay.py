@@ -12,6 +12,8 @@ from millrace.streaming.job import StreamJob
 
 STEPS = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(job: StreamJob, rows: DataFrame, position: str, steps: int = STEPS) -> DataFrame:
     """Stream all of `rows` through `job` and return its result. See `replay_steps`."""
@@ -35,10 +37,16 @@ def replay_steps(job: StreamJob, rows: DataFrame, position: str, steps: int = ST
     step_number = " + ".join(["0", *(f"int({position} > {end})" for end in ends[:-1])])
     rows.selectExpr("*", f"{step_number} AS step").write.partitionBy("step").parquet(held)
 
+    # Spark never coalesces the partitions of a stream's state, so a small table gets few of them.
+    file_count = len(spark.read.schema(rows.schema).parquet(held).inputFiles())
+    useful = max(file_count, spark.sparkContext.defaultParallelism)
+    partitions = min(useful, int(spark.conf.get(_PARTITIONS)))
+
     files.make_folder(inbox)
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
     for step in range(steps):
         if files.exists(f"{held}/step={step}"):
             files.move(f"{held}/step={step}", f"{inbox}/{step}")
-            job.start(stream, f"{files.root}/checkpoint", interval=None).awaitTermination()
+            with setting(spark, _PARTITIONS, str(partitions)):
+                job.start(stream, f"{files.root}/checkpoint", interval=None).awaitTermination()
             yield step

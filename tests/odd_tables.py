@@ -22,9 +22,9 @@ from tests.model import EPOCH, hour_of
 
 START = datetime(2025, 3, 11, 22, 30)
 
-WIKIS = ["enwiki"] * 5 + ["dewiki", "dewiki", "ENWIKI", "enwiki ", "de.example", "\U0001d400", "Ａ"]
-USERS = ["Hot"] * 4 + ["Ann", "ann", "Bo", "Cy", "é", "é", "\U0001d400", "Ａ", "", None]
-TITLES = ["Main"] * 5 + ["main", "Main ", "it's \\ \"${x}\"\n", " ", "", None]
+WIKIS = ["enwiki"] * 5 + ["dewiki", "dewiki", "ENWIKI", "enwiki ", "de.example", "\U0001d400", "\uff21"]
+USERS = ["Hot"] * 4 + ["Ann", "ann", "Bo", "Cy", "\u00e9", "e\u0301", "\U0001d400", "\uff21", "", None]
+TITLES = ["Main"] * 5 + ["main", "Main ", "it's \\ \"${x}\"\n", "\u2028", "", None]
 
 LOOSE_VALUES = [
     *("null", "true", "false", "0", "-0.0", "0e3", "12.7", "-12.7", "1e2", "[]", "{}", "[0]"),
@@ -97,7 +97,7 @@ class Maker(Random):
         payload = self.payload(now).encode()
         payload = self.sometimes(payload, [payload.replace(b"ignored", b"\xff\xe2\x82")])
         pieces = self.sometimes([payload], [payload.replace(b", ", b",\n", 2).split(b"\n")], 0.2)
-        prefixes = [b"data:", b"data:\t ", "data:  ".encode(), b"DATA: ", b" data: ", b":data: "]
+        prefixes = [b"data:", b"data:\t ", "data:\u00a0\u2003".encode(), b"DATA: ", b" data: ", b":data: "]
         data = [self.sometimes(b"data: ", prefixes) + piece for piece in pieces]
         return [b"event: message", *data, *self.sometimes([b""], [[], [b"\r"], [b" "], [b"", b""]])]
 
@@ -185,7 +185,8 @@ class Maker(Random):
         for _ in range(900):
             event = self.event()
             key = (f"{self.randrange(60):016}", event["dt"], event["hour"], event["wiki"])
-            start = self.sometimes(event["event_time"].replace(second=0, microsecond=0), [event["event_time"]])
+            moment = event["event_time"]
+            start = self.sometimes(moment.replace(second=0, microsecond=0), [moment])
             count = self.sometimes(self.randint(1, 3), [0, 40], 0.05)
             partials[key, start] = dict(zip(("batch_id", "dt", "hour", "wiki"), key, strict=True)) | {
                 "window_start": start,
@@ -223,7 +224,8 @@ class Maker(Random):
             zone = self.choice(["events", "agg"])
             folder = "{zone}/dt={dt}/hour={hour}".format(zone=zone, **hour_of(modified_at))
             key = f"{folder}/{self.sometimes(zone, ['agg', 'events'])}-{self.randrange(120):016x}.parquet"
-            odd = [f"{key}\n", f"{key}.tmp", f" {key}", key.upper(), f"{folder}/.parquet", f"{folder}/x/y.parquet"]
+            odd = [f"{key}\n", f"{key}.tmp", f" {key}", key.upper()]
+            odd += [f"{folder}/.parquet", f"{folder}/x/y.parquet"]
             size = self.sometimes(5000, [0, 2**26 - 1, 2**26, 2**28], 0.3)
             objects[self.sometimes(key, odd, 0.15)] = {"size_bytes": size, "modified_at": modified_at}
         return [{"object_key": key} | facts for key, facts in objects.items()]

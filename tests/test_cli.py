@@ -32,6 +32,12 @@ def test_a_wrong_option_is_explained(option, message):
         main(["run", "busiest_wikis", "anywhere", option])
 
 
+def test_a_mistyped_lake_is_not_created(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no lake"):
+        main(["sql", str(tmp_path / "mistyped"), "SELECT 1"])
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_followed_inbox_can_be_queried_in_sql(spark, tmp_path, capsys):
     inbox, lake = str(tmp_path / "inbox"), str(tmp_path / "lake")
     frame(spark, "batch_envelopes", [envelope(1, [change("a"), change("b")])]).write.parquet(inbox)
@@ -45,7 +51,8 @@ def test_a_followed_inbox_can_be_queried_in_sql(spark, tmp_path, capsys):
 
 def test_intermediate_data_lies_in_the_shared_folder_for_as_long_as_it_is_needed(spark):
     shared = FileSystem(spark, session.shared_folder(spark))
-    with session.materialized(spark.range(3).coalesce(1)) as rows:
+    with session.scratch_scope(spark):
+        rows = session.materialize(spark.range(3).coalesce(1))
         (file,) = rows.inputFiles()
         assert FileSystem(spark, file).root.startswith(f"{shared.root}/")
         assert rows.count() == 3

@@ -101,7 +101,8 @@ def test_a_retry_in_the_next_hour_completes_the_first_attempt(spark, lake):
 
 def test_a_batch_too_large_for_one_row_gets_the_same_kind_of_id(spark):
     sizes = {1: fingerprint.MAX_GATHERED_IDS + 1, 2: 3}
-    ids = {number: [f"{n}Ａ\U0001d400"[n % 3 :] + str(n) for n in range(size)] for number, size in sizes.items()}
+    initials = "e\uff21\U0001d400"
+    ids = {number: [f"{initials[n % 3]}{n}" for n in range(size)] for number, size in sizes.items()}
     rows = [{"batch_no": number, "id": event_id} for number in ids for event_id in ids[number]]
     found = fingerprint.per_batch(
         frame(spark, "batch_no bigint, id string", [*rows, {"batch_no": 3}]), "id", ids="count(id)"
@@ -114,7 +115,10 @@ def test_a_batch_too_large_for_one_row_gets_the_same_kind_of_id(spark):
 
 def capture(spark, payloads):
     texts = [text for payload in payloads for text in (f"data: {payload}".encode(), b"")]
-    rows = ({"line_id": n, "connection_id": 1, "received_at": at(n), "raw_line": t} for n, t in enumerate(texts))
+    rows = (
+        {"line_id": number, "connection_id": 1, "received_at": at(number), "raw_line": text}
+        for number, text in enumerate(texts)
+    )
     return frame(spark, "feed_lines", rows)
 
 

@@ -103,7 +103,8 @@ def test_followups_equal_counting_every_pair(spark):
 def test_a_full_bloom_filter_misses_nothing_and_rarely_errs(spark):
     values = spark.range(100_000).selectExpr("id < 50000 AS known", "string(id) AS value")
     summary = bloom.build(values.where("known"), "value", capacity=50_000)
-    flagged = dict(tuples(bloom.probe(values, "value", summary, "flag").where("flag").groupBy("known").count()))
+    probed = bloom.probe(values, "value", summary, "flag")
+    flagged = dict(tuples(probed.where("flag").groupBy("known").count()))
     assert flagged[True] == 50_000
     assert flagged[False] < 250
 

@@ -30,7 +30,9 @@ def plan(spark, capsys):
     return explained
 
 
-@pytest.mark.parametrize(("table", "step"), [("raw_changes", valid_events), ("delivery_lines", json_lines.convert)])
+@pytest.mark.parametrize(
+    ("table", "step"), [("raw_changes", valid_events), ("delivery_lines", json_lines.convert)]
+)
 def test_json_is_parsed_once_in_code_that_the_jvm_compiles(spark, sample_dir, plan, table, step):
     rows = step(read_table(spark, sample_dir, table)).where("wiki = 'enwiki'")
     assert plan(rows).count("parseJson") == plan(rows).count("from_json") == 1
@@ -66,7 +68,8 @@ def test_the_largest_changes_come_from_one_day_of_partitions(spark, lake, plan):
 
 
 def test_a_hot_key_is_split_when_its_facts_are_too_large_to_broadcast(spark, plan):
-    rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "sha1(string(id)) AS load")
+    numbers = spark.range(200_000).repartition(8)
+    rows = numbers.selectExpr("if(id % 2 = 0, 0, id) AS key", "sha1(string(id)) AS load")
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1m"),

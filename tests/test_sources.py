@@ -27,7 +27,7 @@ def feed(spark, lines):
 def test_frames_are_assembled_per_connection(spark):
     lines = [(1, b": hello"), (1, b'data: {"a":'), (2, b"data:2"), (1, b"data:\t1}"), (2, b""), (1, b"")]
     lines += [(1, b"data: {cut"), (1, b""), (2, b'data: "\xff"'), (2, b"\r"), (2, b""), (1, b"data: 3")]
-    expected = [(4, "2"), (5, '{"a":\n1}'), (10, '"�"')]
+    expected = [(4, "2"), (5, '{"a":\n1}'), (10, '"\ufffd"')]
     assert tuples(sse.parse(feed(spark, lines)), "line_id", "payload") == expected
 
 

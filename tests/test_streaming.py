@@ -120,8 +120,8 @@ def test_a_late_event_bridges_two_sessions(spark, tmp_path):
 def test_an_incident_is_raised_updated_and_ended(spark, tmp_path):
     def after(*lags_by_minute):
         runs = [
-            {"consumer": "writer", "processed_at": at(60 * minute), "newest_arrival_ts": at(60 * minute - lag)}
-            for minute, lag in lags_by_minute
+            {"consumer": "writer", "processed_at": at(60 * n), "newest_arrival_ts": at(60 * n - lag)}
+            for n, lag in lags_by_minute
         ]
         job = LagIncidents(spark, str(tmp_path))
         job.apply(frame(spark, "consumer_runs", runs), f"minute-{lags_by_minute[0][0]}")

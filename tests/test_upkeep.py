@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pyarrow.parquet as pq
+
 from millrace.plans import lake as plans
 from millrace.sources.tables import read_table
 from millrace.storage import catalog, upkeep
@@ -29,6 +31,21 @@ def test_declared_tables_see_new_partitions_without_a_repair(spark, lake):
     assert catalog.declare(lake) == database
 
 
+def test_a_lake_that_another_tool_wrote_can_be_compacted_and_queried(spark, tmp_path):
+    rows = [landed("a", 0.5), landed("b", 1), landed("c", HOUR)]
+    for row in rows:
+        folder = tmp_path / "events/dt={dt}/hour={hour}".format(**row)
+        folder.mkdir(parents=True, exist_ok=True)
+        zoneless = frame(spark, "landed_events", [row]).drop("dt", "hour").toArrow()
+        pq.write_table(zoneless, folder / f"events-{row['event_id']}.parquet")
+
+    lake = Lake(spark, str(tmp_path))
+    upkeep.compact(lake.events)
+    events = spark.table(f"{catalog.declare(lake)}.events")
+    assert tuples(events, "to_timestamp_ntz(event_time)") == [(row["event_time"],) for row in rows]
+    assert len(events.inputFiles()) == 2
+
+
 def test_a_range_read_lists_only_its_own_hours(lake):
     land_hours(lake, 10, 11, 12, 13, -24 * 600)
     found = upkeep.read_hours(lake.events, at(11.5 * HOUR), at(12 * HOUR))
@@ -88,7 +105,8 @@ def test_a_late_load_rewrites_only_the_day_of_its_window(spark, tmp_path):
     before = set(rollup.read().inputFiles())
     for _ in range(2):
         rollup.load(frame(spark, "agg_partials", [partial(0, 4, after=9 * DAY)]), 2)
-    assert tuples(rollup.read(), "window_start", "event_count", "last_load") == [(NOON, 5, 2), (at(DAY), 2, 1)]
+    expected = [(NOON, 5, 2), (at(DAY), 2, 1)]
+    assert tuples(rollup.read(), "window_start", "event_count", "last_load") == expected
     assert len(before & set(rollup.read().inputFiles())) == 1
 
 
@@ -106,7 +124,8 @@ def test_lines_offered_again_among_new_ones_count_once(spark, tmp_path):
 
 
 def test_the_corrected_copy_differs_only_in_resolved_wikis(spark, data_dir, lake):
-    resolved = dict(tuples(plans.resolve_fallback_wikis(spark, data_dir, lake.root), "domain", "resolved_wiki"))
+    resolutions = plans.resolve_fallback_wikis(spark, data_dir, lake.root)
+    resolved = dict(tuples(resolutions, "domain", "resolved_wiki"))
     events = read_table(spark, data_dir, "landed_events")
     expected = [
         row | {"wiki": resolved[row["wiki"]] or row["wiki"]} if row["wiki"] == row["domain"] else row
