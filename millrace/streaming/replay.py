@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from millrace.session import work_folder
+from millrace.session import setting, work_folder
 from millrace.storage.files import FileSystem
 from millrace.streaming.job import StreamJob
 
