@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.columns import named, quote
 from millrace.operators import batches
-from millrace.operators.batches import WINDOW_SECONDS, Batches
+from millrace.operators.batches import MAX_RECORDS, WINDOW_SECONDS, Batches
 from millrace.operators.dedup import first_copy
 from millrace.operators.enrich import IS_MISSHAPEN, IS_VALID, enrich
 from millrace.operators.ordered import number_rows
@@ -21,8 +21,6 @@ from millrace.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-CHUNK_SIZE = 200
-
 RUN_COUNTS = ("received", "dropped", "duplicates", "enriched", "windows")
 
 
@@ -34,12 +32,11 @@ def consume(envelope_rows: DataFrame, lake: Lake, window_seconds: int = WINDOW_S
     """
     processed = batches.process(envelopes.unpack(envelope_rows), window_seconds)
     summaries = _with_locations(processed.summaries(), lake)
-    calls = processed.headers.select("dt", "hour", "batch_no")
     run_together(
         lake.spark,
         lambda: lake.land(processed.one_attempt(SAME_IDS_AND_HOUR, latest=True), SAME_IDS_AND_HOUR),
-        lambda: lake.quarantine.replace(calls.drop("hour"), _poison(processed)),
-        lambda: lake.summaries.replace(calls, summaries),
+        lambda: lake.set_aside(_poison(processed)),
+        lambda: lake.summaries.replace(processed.headers.select("dt", "hour", "batch_no"), summaries),
     )
     log.info("wrote events to %s and partials to %s", lake.events.path, lake.partials.path)
     return summaries
@@ -48,16 +45,12 @@ def consume(envelope_rows: DataFrame, lake: Lake, window_seconds: int = WINDOW_S
 def load_records(records: DataFrame, lake: Lake, window_seconds: int = WINDOW_SECONDS) -> Batches:
     """Land the valid events of whole batches of stream records, and quarantine all the rest."""
     processed = batches.process(records, window_seconds)
-    run_together(
-        lake.spark,
-        lambda: lake.land(processed),
-        lambda: lake.quarantine.replace(processed.headers.select("dt", "batch_no"), processed.rejects()),
-    )
+    run_together(lake.spark, lambda: lake.land(processed), lambda: lake.set_aside(processed.rejects()))
     return processed
 
 
 def backfill(
-    lines: DataFrame, lake: Lake, chunk_size: int = CHUNK_SIZE, processed_at: datetime | None = None
+    lines: DataFrame, lake: Lake, chunk_size: int = MAX_RECORDS, processed_at: datetime | None = None
 ) -> DataFrame:
     """Land a captured feed in chunks that share one processing time; return a summary per chunk.
 
@@ -125,7 +118,7 @@ def redrive(lake: Lake, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     keys = recovered.headers.select(*SAME_NUMBER_AND_IDS)
     lake.partials.replace(keys, recovered.partials())
     lake.events.append(recovered.events())
-    lake.quarantine.replace(repaired.select("dt", "batch_no", "seq"), repaired.limit(0))
+    lake.release(repaired)
     return recovered.events()
 
 

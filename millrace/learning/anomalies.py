@@ -14,7 +14,7 @@ from millrace.session import checkpoint
 _SIGNALS = {
     "volume": ("sqrt(event_count)", "0.25"),
     "bot_share": ("bot_count / event_count", "0.25 / event_count"),
-    "churn": ("log1p(abs_bytes_changed / event_count)", "1 / event_count"),
+    "churn": ("log1p(abs_bytes_changed / event_count)", "4 / event_count"),
 }
 
 # How many minutes' worth of weight the wiki's whole day has in the baseline of one hour.
@@ -25,33 +25,41 @@ def score_minutes(partials: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Standard scores of volume, bot share and byte churn for every minute of a wiki with events.
 
     The baseline is the wiki's mean and variance in that hour of the day, drawn towards those of
-    its whole day where the hour has few minutes. `signal` names the one that departs most, and
-    `is_anomaly` says whether it departs by more than `threshold`.
+    its whole day where the hour has few minutes. A minute is left out of its own baseline, so an
+    outlier cannot hide itself. `signal` names the score that departs most, and `is_anomaly` says
+    whether it departs by more than `threshold`.
     """
     values = {name: value for name, (value, _) in _SIGNALS.items()}
     active = roll_up(partials).where("event_count > 0")
     minutes = checkpoint(active.select("*", *named(hour_of_day="hour(window_start)", **values)))
-    scores = {
-        f"{name}_score": f"({name} - {name}_1) / sqrt(greatest({name}_2 - {name}_1 * {name}_1, 0) + {noise})"
-        for name, (_, noise) in _SIGNALS.items()
-    }
+
+    scores = {}
+    for name, (_, noise) in _SIGNALS.items():
+        mean = _usual(name, 1)
+        variance = f"greatest({_usual(name, 2)} - pow({mean}, 2), 0)"
+        scores[f"{name}_score"] = f"({name} - {mean}) / sqrt({variance} + {noise})"
     departures = ", ".join(f"struct(abs({name}_score) AS size, '{name}' AS signal)" for name in _SIGNALS)
+    worst = f"greatest({departures})"
     shown = ["wiki", "window_start", "event_count", "bot_count", "abs_bytes_changed"]
     return (
-        attach(minutes, _baselines(minutes), ["wiki", "hour_of_day"])
-        .select(*shown, *named(usual_events="volume_2", **scores))
-        .select("*", *named(signal=f"greatest({departures}).signal"))
-        .select("*", *named(is_anomaly=f"greatest({departures}).size > {threshold}"))
+        attach(minutes, _power_sums(minutes), ["wiki", "hour_of_day"])
+        .select(*shown, *named(usual_events=_usual("volume", 2), **scores))
+        .select("*", *named(signal=f"{worst}.signal", is_anomaly=f"{worst}.size > {threshold}"))
     )
 
 
-def _baselines(minutes: DataFrame) -> DataFrame:
-    """Per wiki and hour of the day, each signal's first and second moment, as `<signal>_1` and `_2`."""
+def _power_sums(minutes: DataFrame) -> DataFrame:
+    """Per wiki and hour of the day: the sums of each signal and its square, there and all day."""
     sums = {f"{name}_{power}": f"sum(pow({name}, {power}))" for name in _SIGNALS for power in (1, 2)}
-    blended = {
-        moment: f"""({moment} + {_PRIOR_MINUTES} * sum({moment}) OVER (PARTITION BY wiki)
-            / sum(minutes) OVER (PARTITION BY wiki)) / (minutes + {_PRIOR_MINUTES})"""
-        for moment in sums
-    }
-    hours = minutes.groupBy("wiki", "hour_of_day").agg(*named(minutes="count(*)", **sums))
-    return hours.select("wiki", "hour_of_day", *named(**blended))
+    sums["minutes"] = "count(*)"
+    hourly = {f"hour_{name}": sql for name, sql in sums.items()}
+    daily = {f"day_{name}": f"sum(hour_{name}) OVER (PARTITION BY wiki)" for name in sums}
+    return minutes.groupBy("wiki", "hour_of_day").agg(*named(**hourly)).select("*", *named(**daily))
+
+
+def _usual(signal: str, power: int) -> str:
+    """The baseline mean of a power of the signal. A wiki's only minute is its own baseline."""
+    own = f"pow({signal}, {power})"
+    all_day = f"coalesce(try_divide(day_{signal}_{power} - {own}, day_minutes - 1), {own})"
+    blended = f"hour_{signal}_{power} - {own} + {_PRIOR_MINUTES} * {all_day}"
+    return f"(({blended}) / (hour_minutes - 1 + {_PRIOR_MINUTES}))"

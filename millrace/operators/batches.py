@@ -20,6 +20,10 @@ from millrace.session import checkpoint
 
 WINDOW_SECONDS = 60
 
+# The bounds of a batch, where the library forms batches itself.
+MAX_RECORDS = 200
+MAX_SECONDS = 30
+
 # An event is late if it arrives more than this many seconds after its window's end.
 LATE_AFTER_SECONDS = 600
 

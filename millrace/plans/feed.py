@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import ingest
+from millrace.operators.batches import MAX_RECORDS
 from millrace.session import work_folder
 from millrace.sources import keyed_log, sse
 from millrace.sources.tables import read_table
@@ -32,6 +33,14 @@ def produce_keyed_records(spark: SparkSession, data_dir: str, log_dir: str | Non
     )
 
 
+def consume_keyed_log(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Take a capture through the producer's log and the consumer, and return the lake's rollup."""
+    log_dir, lake = work_folder(spark, "log"), Lake(spark, lake_dir)
+    keyed_log.produce(read_table(spark, data_dir, "feed_lines"), log_dir)
+    ingest.load_records(keyed_log.in_batches(keyed_log.read(spark, log_dir)), lake)
+    return lake.rollup()
+
+
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key stream records afresh, and show those that travelled under another key."""
     return keyed_log.route(read_table(spark, data_dir, "raw_changes")).selectExpr(
@@ -43,7 +52,7 @@ def backfill_batches(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
-    chunk_size: int = ingest.CHUNK_SIZE,
+    chunk_size: int = MAX_RECORDS,
     processed_at: datetime | None = None,
 ) -> DataFrame:
     """Load a capture into the lake in chunks, and summarise each chunk."""

@@ -52,7 +52,11 @@ def stream_dedup_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream batches into a lake, and return the throughput, lag and freshness of each step."""
+    """Stream batches into a lake, and return the throughput, lag and freshness of each step.
+
+    Lag is taken by the wall clock, so in a replay it includes the age of the stored table.
+    `millrace follow records` runs the same job without end, a step every 30 seconds.
+    """
     job = consumers.MonitoredConsumer(Lake(spark))
     return replay(job, read_table(spark, data_dir, "raw_changes"), "batch_no")
 

@@ -34,6 +34,8 @@ DEPLOYMENT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Streams checkpoint at every step, so finished checkpoints must not pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's step uses more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The ids that a stream remembers outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,15 +4,30 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.columns import named
 from millrace.functions.json import Document
+from millrace.schemas import INPUT_TABLES
+from millrace.sources.text_files import read_lines
 
 # Spelled out in full, because the JVM matches a class of ranges about eight times slower.
 _NOT_BASE64 = f"[^{string.ascii_letters}{string.digits}+/=]"
 
 
+def read_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read files with one envelope per line, `{"Records": [...]}`, as a table of envelopes.
+
+    An envelope counts as processed when its file was last written. An unreadable one has no records.
+    """
+    envelope = f"Records {INPUT_TABLES['batch_envelopes']['records']}"
+    return read_lines(spark, path).selectExpr(
+        "number AS invocation_id",
+        "written_at AS processed_at",
+        f"from_json(line, '{envelope}').Records AS records",
+    )
+
+
 def unpack(envelopes: DataFrame) -> DataFrame:
     """One consumer record per list element; `payload` is null unless it is base64 of UTF-8.
 

@@ -6,15 +6,24 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.functions.json import Document
+from millrace.operators.batches import MAX_RECORDS, MAX_SECONDS
 from millrace.operators.ordered import number_rows
-from millrace.schemas import ddl
+from millrace.schemas import TIME, ddl
+from millrace.session import configure
 from millrace.sources import sse
 
 log = logging.getLogger(__name__)
 
-_LOG = {"key": "string", "key_position": "bigint", "line_id": "bigint", "value": "binary"}
+_LOG = {
+    "key": "string",
+    "key_position": "bigint",
+    "line_id": "bigint",
+    "received_at": TIME,
+    "value": "binary",
+}
 
 
 def route(records: DataFrame) -> DataFrame:
@@ -34,7 +43,7 @@ def produce(lines: DataFrame, folder: str) -> int:
 
     The log is sorted by key and position across its files, so a busy key spans many of them.
     """
-    routed = route(sse.frames(lines).select("line_id", "payload"))
+    routed = route(sse.frames(lines).drop("connection_id"))
     numbered = number_rows(routed, ["key"], ["line_id"], "key_position")
     numbered.select(*_LOG).orderBy("key", "key_position").write.parquet(folder)
     produced = read(lines.sparkSession, folder).count()
@@ -44,4 +53,21 @@ def produce(lines: DataFrame, folder: str) -> int:
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a log."""
-    return spark.read.schema(ddl(_LOG)).parquet(folder)
+    return configure(spark).read.schema(ddl(_LOG)).parquet(folder)
+
+
+def in_batches(entries: DataFrame, records: int = MAX_RECORDS, seconds: int = MAX_SECONDS) -> DataFrame:
+    """A log as consumer records. A batch is one key's run of at most `records` within `seconds`.
+
+    Batches are cut at fixed positions and times, so reading a log again gives the same batches.
+    Each is numbered by its first record.
+    """
+    batch = f"key, (key_position - 1) div {records}, {times.slot('received_at', seconds)}"
+    return entries.select(
+        *named(
+            batch_no=f"min(line_id) OVER (PARTITION BY {batch})",
+            seq="line_id",
+            arrival_ts="received_at",
+            payload="string(value)",
+        )
+    )

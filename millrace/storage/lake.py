@@ -17,6 +17,8 @@ from millrace.storage.table import Table
 SAME_IDS_AND_HOUR = (*LANDING_HOUR, "batch_id")
 SAME_NUMBER_AND_IDS = (*SAME_IDS_AND_HOUR, "batch_no")
 
+_SAME_RECORD = ("dt", "batch_no", "seq")
+
 _EVENTS = EVENT | {"batch_id": "string", "batch_no": "bigint", "seq": "bigint"} | LANDING_HOUR
 _PARTIALS = PARTIAL | {"batch_no": "bigint", "batches": "bigint", "late_count": "bigint"} | LANDING_HOUR
 _QUARANTINE = RECORD | {"reason": "string", "dt": "string"}
@@ -99,6 +101,14 @@ class Lake:
         shares = measure(landed, batches.window_seconds, per=[*SAME_NUMBER_AND_IDS, "ingested_at"])
         self.partials.append(shares.withColumnRenamed("ingested_at", "processed_at"))
 
+    def set_aside(self, records: DataFrame) -> None:
+        """Put records in the quarantine. One that is there already gets no second copy."""
+        self.quarantine.replace(records.select(*_SAME_RECORD), records)
+
+    def release(self, records: DataFrame) -> None:
+        """Take records out of the quarantine."""
+        self.quarantine.replace(records.select(*_SAME_RECORD), records.limit(0))
+
     def rollup(self) -> DataFrame:
         """The final measures per window and wiki."""
         return roll_up(self.partials.read())

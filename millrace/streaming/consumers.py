@@ -84,6 +84,7 @@ class MonitoredConsumer(LakeConsumer):
         "started_at": TIME,
         "queryable_at": TIME,
         "record_count": "bigint",
+        "step_ms": "bigint",
         "events_per_second": "double",
         "lag_ms": "bigint",
         "queryable_after_ms": "bigint",
@@ -103,6 +104,7 @@ class MonitoredConsumer(LakeConsumer):
             started_at=started,
             queryable_at=queryable,
             record_count="count(*)",
+            step_ms=times.millis_between(started, queryable),
             events_per_second=f"try_divide(count(*), {times.exact_seconds_between(started, queryable)})",
             lag_ms=times.millis_between("max(arrival_ts)", started),
             queryable_after_ms=times.millis_between("min(arrival_ts)", queryable),

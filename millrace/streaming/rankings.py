@@ -32,21 +32,21 @@ class BusiestWikis(StreamJob):
         added = _sum(rows.select("wiki", *named(minute=minute, events="event_count")))
         self.totals.merge(added, _KEY, lambda stored, new: _sum(stored.unionByName(new)), commit)
 
-        spans = materialize(self._into_spans(added.select("minute").distinct()).distinct())
-        days = spans.selectExpr(f"explode(array(day, {_day_of(f'minute + {self.reach}')})) AS day")
-        members = self._into_spans(self.totals.read_partitions(days).drop("day"))
-        totals = _sum(members.join(spans.select("minute"), "minute", "left_semi"))
-        leaders = top(totals, ["events DESC", "wiki"], self.limit, per=["minute"])
+        starts = f"explode(sequence(minute - {self.reach}, minute)) AS minute"
+        touched = added.select("minute").distinct().selectExpr(starts).distinct()
+        spans = materialize(touched.select("*", *named(day=_day_of("minute"))))
+        leaders = top(self._span_totals(spans), ["events DESC", "wiki"], self.limit, per=["minute"])
         self.ranking.replace(spans, leaders, commit)
 
     def read(self) -> DataFrame:
         span_start = named(span_start=times.slot_start("minute", times.MINUTE))
         return self.ranking.read().select(*span_start, "place", "wiki", "events")
 
-    def _into_spans(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every span that holds its minute, under that span's minute and day."""
-        starts = f"explode(sequence(minute - {self.reach}, minute)) AS minute"
-        return rows.selectExpr("* EXCEPT (minute)", starts).select("*", *named(day=_day_of("minute")))
+    def _span_totals(self, spans: DataFrame) -> DataFrame:
+        covered = f"explode(sequence(minute, minute + {self.reach})) AS minute"
+        minutes = spans.selectExpr("minute AS span", covered)
+        stored = self.totals.read_partitions(minutes.select(*named(day=_day_of("minute"))))
+        return _sum(stored.join(minutes, "minute").selectExpr("span AS minute", "wiki", "events"))
 
 
 def _sum(rows: DataFrame) -> DataFrame:

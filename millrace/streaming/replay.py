@@ -14,6 +14,9 @@ STEPS = 3
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Under this setting every restart gets a new class loader, and so compiles all its code again.
+_OWN_CLASS_LOADER = "spark.sql.artifact.isolation.enabled"
+
 
 def replay(job: StreamJob, rows: DataFrame, position: str, steps: int = STEPS) -> DataFrame:
     """Stream all of `rows` through `job` and return its result. See `replay_steps`."""
@@ -47,6 +50,6 @@ def replay_steps(job: StreamJob, rows: DataFrame, position: str, steps: int = ST
     for step in range(steps):
         if files.exists(f"{held}/step={step}"):
             files.move(f"{held}/step={step}", f"{inbox}/{step}")
-            with setting(spark, _PARTITIONS, str(partitions)):
+            with setting(spark, _PARTITIONS, str(partitions)), setting(spark, _OWN_CLASS_LOADER, "false"):
                 job.start(stream, f"{files.root}/checkpoint", interval=None).awaitTermination()
             yield step

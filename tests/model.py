@@ -293,6 +293,16 @@ class Model:
             records.append({"line_id": event["line_id"]} | placed | {"record_json": document})
         return records
 
+    def consume_keyed_log(self):
+        frames = {event["line_id"]: event for event in self.sse_parse()}
+        events = []
+        for entry in self.produce_keyed_records():
+            frame = frames[entry["line_id"]]
+            period = (frame["received_at"] - EPOCH) // timedelta(seconds=30)
+            batch = (entry["partition_key"], (entry["key_position"] - 1) // 200, period)
+            events.append(flatten(frame["payload"]) | {"batch": batch})
+        return rollup(firsts((event for event in events if not event["reason"]), "batch", "event_id"))
+
     def route_records(self):
         return [
             {"seq": record["seq"], "partition_key": key}

@@ -13,7 +13,7 @@ from millrace.schemas import EVENT
 from millrace.session import setting
 from millrace.sources import envelopes, keyed_log, sse
 from millrace.sources.tables import read_table
-from tests.support import NOON, assert_same_rows, change, dicts, frame, tuples
+from tests.support import NOON, assert_same_rows, change, dicts, envelope, frame, tuples
 
 
 def feed(spark, lines):
@@ -74,6 +74,14 @@ def test_undecodable_elements_keep_their_place_in_the_list(spark):
     assert tuples(decoded) == [(1, 6, change("a")), (1, 7, "null")]
 
 
+def test_envelopes_are_read_from_json_lines(spark, tmp_path):
+    calls = [json.dumps({"Records": envelope(0, payloads)["records"]}) for payloads in (["1", "2"], ["3"])]
+    (tmp_path / "calls.json").write_text(f"{calls[0]}\n{{cut\n{calls[1]}\n")
+    read = envelopes.read_json(spark, str(tmp_path))
+    assert read.count() == 3
+    assert tuples(envelopes.decode(read)) == [(1, 0, "1"), (1, 1, "2"), (3, 0, "3")]
+
+
 def test_exported_lines_read_back_as_their_events(spark, data_dir):
     def spelled(value):
         return value.isoformat(" ", "seconds") if isinstance(value, datetime) else value
