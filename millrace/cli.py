@@ -158,9 +158,7 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _expire(args: argparse.Namespace) -> None:
     """Add a lake's expired event files to its expiry manifest. Nothing is deleted."""
-    events = _existing_lake(args.lake).events
-    upkeep.expire(events, datetime.now(UTC), args.days)
-    _report(upkeep.expiry_manifest(events).read(), args)
+    _report(upkeep.expire(_existing_lake(args.lake).events, datetime.now(UTC), args.days), args)
 
 
 def _redrive(args: argparse.Namespace) -> None:

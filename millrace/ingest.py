@@ -14,7 +14,7 @@ from millrace.operators.dedup import first_copy
 from millrace.operators.enrich import IS_MISSHAPEN, IS_VALID, enrich
 from millrace.operators.ordered import number_rows
 from millrace.operators.ranking import as_of_or_latest
-from millrace.session import checkpoint, run_together
+from millrace.session import checkpoint, materialize, run_together
 from millrace.sources import envelopes, json_lines, sse
 from millrace.storage.lake import SAME_IDS_AND_HOUR, SAME_NUMBER_AND_IDS, Lake
 from millrace.storage.table import Table
@@ -109,10 +109,10 @@ def redrive(lake: Lake, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     lake.quarantine.recover()
     lake.events.recover()
     held = lake.quarantine.read().drop("reason")
-    repaired = checkpoint(enrich(held, accept_milliseconds=True).where(IS_VALID))
+    repaired = materialize(enrich(held, accept_milliseconds=True).where(IS_VALID))
     first = first_copy(repaired.drop("dt"), ["event_id"], ["seq", "batch_no"])
-    unseen = first.join(lake.events.read().select("event_id").distinct(), "event_id", "left_anti")
-    recovered = batches.gather(unseen, window_seconds)
+    known = lake.events.read().select("event_id").join(repaired, "event_id", "left_semi").distinct()
+    recovered = batches.gather(first.join(known, "event_id", "left_anti"), window_seconds)
 
     # Landed events decide what is still to do, so after a stop they must not be ahead of partials.
     keys = recovered.headers.select(*SAME_NUMBER_AND_IDS)

@@ -1,8 +1,7 @@
-"""Edits by others that follow a page's creation, counted without pairing edits with creations.
+"""Edits by others that follow a page's creation.
 
-Each edit is turned into the span of creation times that it would follow. A running sum over the
-starts and ends of those spans then gives the count at any creation time, so the work stays
-linear even for a page that is created and edited all the time.
+A page is nearly always created once, and a join finds its edits. Where it is created again and
+again, that join would grow with creations times edits, so those are counted by a sweep instead.
 """
 
 from __future__ import annotations
@@ -10,6 +9,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions import times
 from millrace.functions.columns import named
@@ -18,6 +18,9 @@ from millrace.session import checkpoint
 
 _PAGE = ["wiki", "title"]
 
+# With at most this many creations of a page in one slot of time, an edit meets twice as many.
+MAX_JOINED_CREATIONS = 16
+
 # Sums are kept for the whole page and, to be subtracted, for each user's own edits.
 _WHOLE_PAGE = "'page'"
 
@@ -31,6 +34,35 @@ def count_followups(creations: DataFrame, edits: DataFrame, seconds: int) -> Dat
     A follow-up is a distinct event id with an edit of the page by another user, from the
     creation until `seconds` later, both ends included.
     """
+    page_slot = [*_PAGE, "slot"]
+    slotted = creations.select("*", *named(slot=times.slot("created_at", seconds)))
+    crowded = checkpoint(slotted.groupBy(*page_slot).count().where(f"count > {MAX_JOINED_CREATIONS}"))
+    if crowded.isEmpty():
+        return _by_join(slotted, edits, seconds)
+    few, many = (slotted.join(crowded, page_slot, how) for how in ("left_anti", "left_semi"))
+    swept = _by_sweep(many, edits.join(crowded, _PAGE, "left_semi"), seconds)
+    return _by_join(few, edits, seconds).unionByName(swept)
+
+
+def _by_join(creations: DataFrame, edits: DataFrame, seconds: int) -> DataFrame:
+    """Join each creation to the edits in its own slot of time and in the next."""
+    key = [*_PAGE, "creator", "created_at"]
+    in_reach = f"event_time >= created_at AND event_time <= {times.shift('created_at', seconds)}"
+    counted = (
+        creations.selectExpr(*key, "explode(array(slot, slot + 1)) AS slot")
+        .join(edits.withColumn("slot", F.expr(times.slot("event_time", seconds))), [*_PAGE, "slot"])
+        .where(f"user != creator AND {in_reach}")
+        .groupBy(*key)
+        .agg(*named(followups="count(DISTINCT event_id)", first_followup_at="min(event_time)"))
+    )
+    return creations.select(*key).join(counted, key, "left").fillna({"followups": 0})
+
+
+def _by_sweep(creations: DataFrame, edits: DataFrame, seconds: int) -> DataFrame:
+    """Turn each edit into the span of creation times that it would follow.
+
+    A running sum over the starts and ends of those spans gives the count at any creation time.
+    """
     reach = seconds * times.MICROS_PER_SECOND
     timed = edits.select(*_PAGE, "event_id", "user", *named(at=times.micros("event_time")))
     edits = checkpoint(timed.distinct())

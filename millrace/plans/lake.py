@@ -69,10 +69,11 @@ def retention_sweep(
     """Land the events in a new lake, delete its expired hours, and count what each hour has left."""
     as_of = as_of or latest(read_table(spark, data_dir, "landed_events"), "ingested_at")
     zone = _lake_with_events(spark, data_dir).events
-    files = upkeep.expire(zone, as_of, days, delete=True)
-    before = files.groupBy(*_HOUR).agg(*named(event_rows="sum(row_count)", expired="bool_or(expired)"))
+    before = checkpoint(zone.read().groupBy(*_HOUR).agg(*named(event_rows="count(*)")))
+    upkeep.expire(zone, as_of, days, delete=True)
     after = zone.read().groupBy(*_HOUR).agg(*named(rows_left="count(*)"))
-    return before.join(after, _HOUR, "left").fillna({"rows_left": 0})
+    marked = before.select("*", *named(expired=upkeep.is_expired(as_of, days)))
+    return marked.join(after, _HOUR, "left").fillna({"rows_left": 0})
 
 
 def compact_events(spark: SparkSession, data_dir: str, delivery_minutes: int = 20) -> DataFrame:

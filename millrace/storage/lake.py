@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.batches import Batches
 from millrace.operators.measures import measure, roll_up
 from millrace.schemas import EVENT, LANDING_HOUR, PARTIAL, RECORD, TIME, WINDOW
-from millrace.session import run_together, work_folder
+from millrace.session import materialize, run_together, work_folder
 from millrace.storage.files import FileSystem
 from millrace.storage.table import Table
 
@@ -97,7 +97,9 @@ class Lake:
         """
         lacking = _absent_from(self.partials, batches.headers).select("batch_id")
         self.events.recover()
-        landed = self.events.read().join(lacking, "batch_id", "left_semi")
+        stored = self.events.read().select(*SAME_IDS_AND_HOUR).distinct()
+        located = materialize(stored.join(lacking, "batch_id", "left_semi"))
+        landed = self.events.read_partitions(located).join(located, located.columns, "left_semi")
         shares = measure(landed, batches.window_seconds, per=[*SAME_NUMBER_AND_IDS, "ingested_at"])
         self.partials.append(shares.withColumnRenamed("ingested_at", "processed_at"))
 

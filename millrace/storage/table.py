@@ -29,6 +29,11 @@ _PENDING = "_pending"
 _COMMITS = "_commits"
 _REPLACED = "_replaced"
 
+_FILE = "_metadata.file_path AS file"
+
+# The fixed columns of Spark's binary file source, which reads `content` only if it is used.
+_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 # The characters that Spark percent-encodes in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -71,10 +76,19 @@ class Table:
         return conform(self._scan(self._folders(wanted)), self.schema)
 
     def read_with_origin(self, files: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all or some files, with their `file`, its `file_bytes` and their `file_row`."""
+        """The rows of all or some files, with the `file` that holds each and its `file_row` there."""
         paths = self._folders() if files is None else [f"{self.path}/{file}" for file in files]
-        origin = {"file": "string", "file_bytes": "bigint", "file_row": "bigint"}
-        return conform(self._scan(paths), self.schema | origin)
+        return conform(self._scan(paths), self.schema | {"file": "string", "file_row": "bigint"})
+
+    def listing(self) -> DataFrame:
+        """Every data `file` with its `file_bytes` and its partition. No file is opened."""
+        partition = {name: self.schema[name] for name in self.partition_by}
+        columns = partition | {"file": "string", "file_bytes": "bigint"}
+        if self._folders():
+            reader = self.spark.read.format("binaryFile").schema(ddl(_BINARY_FILE | partition))
+            if (found := reader.load(self.path)).inputFiles():
+                return conform(found.selectExpr("*", _FILE, "length AS file_bytes"), columns)
+        return conform(self._no_rows(), columns)
 
     def files(self, rows: DataFrame) -> list[str]:
         """The distinct files that `rows` name in their `file` column."""
@@ -204,14 +218,13 @@ class Table:
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return self.spark.range(1).limit(0).select()
+            return self._no_rows()
         reader = self.spark.read.schema(ddl(self.stored_schema)).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(
-            "*",
-            "_metadata.file_path AS file",
-            "_metadata.file_size AS file_bytes",
-            "_metadata.row_index AS file_row",
-        )
+        return reader.parquet(*paths).selectExpr("*", _FILE, "_metadata.row_index AS file_row")
+
+    def _no_rows(self) -> DataFrame:
+        """Nothing at all, which `conform` turns into an empty table of any schema."""
+        return self.spark.range(1).limit(0).select()
 
     def _refresh_declarations(self) -> None:
         for name in self.declared_as:

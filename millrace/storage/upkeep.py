@@ -25,7 +25,7 @@ RETENTION_DAYS = 30
 # The lake has no partitions before this hour.
 FIRST_HOUR = datetime(2024, 1, 1)
 
-MANIFEST = LANDING_HOUR | {"url": "string", "size_bytes": "bigint", "row_count": "bigint"}
+MANIFEST = LANDING_HOUR | {"url": "string", "size_bytes": "bigint"}
 
 # The batch id of partials that stand for many batches.
 FOLDED = "folded"
@@ -41,13 +41,9 @@ def read_hours(table: Table, first: datetime, last: datetime) -> DataFrame:
 
 
 def file_inventory(table: Table) -> DataFrame:
-    """One row per data file with its size and rows; `closed` unless it is in the latest hour."""
+    """The table's `listing` as of now, with every file `closed` unless it is in the latest hour."""
     table.recover()
-    files = checkpoint(
-        table.read_with_origin()
-        .groupBy(*LANDING_HOUR, "file", "file_bytes")
-        .agg(*named(row_count="count(*)"))
-    )
+    files = checkpoint(table.listing())
     partition = F.struct(*LANDING_HOUR)
     return files.withColumn("closed", partition < files.agg(F.max(partition)).scalar())
 
@@ -108,18 +104,18 @@ def is_expired(as_of: datetime | None, days: int = RETENTION_DAYS) -> str:
 def expire(
     table: Table, as_of: datetime | None, days: int = RETENTION_DAYS, *, delete: bool = False
 ) -> DataFrame:
-    """List the files of expired hours in the table's `expiry_manifest`, and delete them if asked.
+    """Add the files of expired hours to the table's `expiry_manifest`, and return those entries.
 
-    Returns the `file_inventory` from before, with `expired` marked. Only files that this run
-    wrote are ever deleted; for all others the manifest is the work order for their owner.
+    With `delete`, the expired files that this run wrote are deleted. All others stay in place,
+    and the manifest is the work order for whoever owns them.
     """
-    inventory = file_inventory(table).select("*", *named(expired=is_expired(as_of, days)))
-    expired = inventory.where("expired")
+    table.recover()
+    expired = checkpoint(table.listing().where(is_expired(as_of, days)))
     entries = expired.withColumnsRenamed({"file": "url", "file_bytes": "size_bytes"})
     expiry_manifest(table).replace(entries.select("url"), entries)
     if delete and (left := table.delete_own(table.files(expired))):
         log.warning("%d expired files of %s are from other runs and stay in place", len(left), table.path)
-    return inventory
+    return entries
 
 
 def expiry_manifest(table: Table) -> Table:

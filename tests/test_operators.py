@@ -73,10 +73,11 @@ def test_components_cover_a_long_chain_and_a_large_star(spark):
     assert tuples(found, "`min(node)`", "`count(1)`") == [(0, 1501), (2000, 3001)]
 
 
-def test_followups_equal_counting_every_pair(spark):
+@pytest.mark.parametrize("creation_count", [600, 2200, 20_000], ids=["joined", "mixed", "swept"])
+def test_followups_equal_counting_every_pair(spark, creation_count):
     random, page = Random(3), {"wiki": "enwiki", "title": "Weir"}
     edits = [(f"e{random.randrange(120)}", random.choice("aab"), random.randrange(900)) for _ in range(600)]
-    creations = sorted({(random.choice("abc"), random.randrange(-20, 920)) for _ in range(600)})
+    creations = sorted({(random.choice("abc"), random.randrange(-20, 920)) for _ in range(creation_count)})
 
     expected = []
     for creator, created in creations:

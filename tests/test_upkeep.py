@@ -64,7 +64,8 @@ def test_compaction_splits_a_large_hour_evenly_and_leaves_the_open_one(spark, la
     for _ in range(2):
         upkeep.compact(Lake(spark, lake.root).events, target_bytes=closed_bytes // 2 + 1)
         assert_same_rows(dicts(lake.events.read()), before)
-        sizes = tuples(upkeep.file_inventory(lake.events), "closed", "row_count")
+        per_file = lake.events.read_with_origin().groupBy("hour", "file").count()
+        sizes = tuples(per_file, "hour = '12'", "count")
         assert sizes[:6] == [(False, 1)] * 6
         assert len(sizes) <= 8 and all(rows > 800 for _, rows in sizes[6:])
 
