@@ -25,10 +25,17 @@ REQUIRED_SETTINGS = {
     "spark.sql.json.enablePartialResults": "true",
     # The only timestamp encoding whose Parquet statistics Spark uses to skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# These apply only where the session has no value of its own.
+PREFERRED_SETTINGS = {
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small step still writes many hours, and one task would open their files one by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# These can only be chosen before a session starts.
 DEPLOYMENT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -36,10 +43,6 @@ DEPLOYMENT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream's step uses more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The ids that a stream remembers outgrow the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
@@ -52,8 +55,9 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Every reader in the library calls this."""
-    for key, value in REQUIRED_SETTINGS.items():
+    """Apply the required and the preferred settings. Every reader in the library calls this."""
+    unset = {key: value for key, value in PREFERRED_SETTINGS.items() if spark.conf.get(key, None) is None}
+    for key, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark
 
@@ -61,12 +65,15 @@ def configure(spark: SparkSession) -> SparkSession:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def shared_folder(spark: SparkSession) -> str:

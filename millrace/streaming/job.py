@@ -16,6 +16,9 @@ from millrace.session import scratch_scope, setting
 
 INTERVAL = "30 seconds"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """Keeps stored tables current from a streaming DataFrame of any source."""
@@ -38,7 +41,10 @@ class StreamJob(ABC):
         """Run a step at every `interval`; without one, work off what is there and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._step)
-        return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+        # State without a watermark outgrows the heaps, so it goes to disk unless the session chose otherwise.
+        spark = stream.sparkSession
+        with setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ON_DISK)):
+            return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
     def _step(self, rows: DataFrame, epoch: int) -> None:
         spark = rows.sparkSession

@@ -60,6 +60,15 @@ def test_intermediate_data_lies_in_the_shared_folder_for_as_long_as_it_is_needed
     assert shared.exists(shared.root)
 
 
+def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
+    own, tuning = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    own.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    with session.setting(own, tuning, "false"):
+        assert session.configure(own).conf.get(tuning) == "false"
+    assert session.configure(own).conf.get(tuning) == "true"
+    assert own.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):
