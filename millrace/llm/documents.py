@@ -65,7 +65,8 @@ def with_results(
     found = F.col(slot)
     keyed = docs.withColumns(dict(zip((doc, variant), key_columns(also), strict=True)))
     same_key = (F.col(doc) == found["doc"]) & (F.col(variant) == found["variant"])
-    joined = keyed.join(results.select(F.struct("*").alias(slot)), same_key, "left")
+    # Results grow with the corpus, and their stored size says little about their size in memory.
+    joined = keyed.join(results.select(F.struct("*").alias(slot)).hint("merge"), same_key, "left")
     added = outputs(found) if outputs else {name: found[name] for name in results.columns if name not in KEY}
     return joined.withColumns(added).drop(doc, variant, slot)
 
