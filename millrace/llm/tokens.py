@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,8 +23,7 @@ TOKEN = np.dtype("<u4")
 # The tokenizer file is broadcast.
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_BLOCK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 1024
 _SPACING_PROBE = "It's  a\ttest,\r\n of 12 spaces\v\f. Ünd é \u0301x\n\n"
 
@@ -45,8 +45,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = Encoder(definition.value)
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        encoder = _encoder(definition.value)
+        for block in text_blocks(batches):
             ids, bounds = encoder.encode(block["text"].to_pylist())
             yield _pieces(block["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
 
@@ -54,8 +54,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     return map_batches(texts, cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: bytes) -> Encoder:
+    """A worker keeps its encoder, and so the words that it knows, from task to task."""
+    return Encoder(definition)
+
+
 class Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space means nothing to it."""
+    """A tokenizer that remembers the ids of the first words it meets, if white space means nothing to it."""
 
     def __init__(self, definition: bytes) -> None:
         # A task has one core.
@@ -65,8 +71,10 @@ class Encoder:
         self._tokenizer.no_padding()
         apart = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
         self._by_word = apart == self._ids(_SPACING_PROBE)
-        self._known_words = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        # The empty word, under the greatest hash, gives every search something to find.
+        self._known_words = pa.array([b""], pa.large_binary())
+        self._known_ids = pa.array([[]], pa.large_list(pa.uint32()))
+        self._sorted_hashes, self._word_of_hash = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -74,23 +82,35 @@ class Encoder:
             ids = [np.array(self._ids(text.decode(errors="replace")), TOKEN) for text in texts]
             return np.concatenate(ids), offsets_of([len(own) for own in ids])
         words = Words(texts)
-        by_word = self._look_up(words.spellings())
+        by_word = self._look_up(words)
         return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.first]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _look_up(self, spellings: pa.Array) -> pa.Array:
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        known = len(self._known_words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._known_words, spellings]))
-        new_ids = [
-            self._encode_words(numbered.dictionary.slice(start, _WORDS_PER_CALL))
-            for start in range(known, len(numbered.dictionary), _WORDS_PER_CALL)
-        ]
-        ids = pa.concat_arrays([self._known_ids, *new_ids])
-        self._known_words, self._known_ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        return ids.take(numbered.indices[known:])
+    def _look_up(self, words: Words) -> pa.Array:
+        """The ids of each word. A known word is found by its hash, and confirmed by its spelling."""
+        numbered = pc.dictionary_encode(words.spellings())
+        distinct, numbers = numbered.dictionary, numbered.indices.to_numpy()
+        hashes = np.empty(len(distinct), np.uint64)
+        hashes[numbers] = words.hashes
+        order = np.argsort(hashes)
+        distinct, hashes = distinct.take(order), hashes[order]
+        places = np.searchsorted(self._sorted_hashes, hashes)
+        guesses = self._word_of_hash[places]
+        is_new = pc.not_equal(self._known_words.take(guesses), distinct).to_numpy(zero_copy_only=False)
+
+        new_words = distinct.filter(is_new)
+        calls = range(0, len(new_words), _WORDS_PER_CALL)
+        new_ids = [self._encode_words(new_words.slice(start, _WORDS_PER_CALL)) for start in calls]
+        ids = pa.concat_arrays([self._known_ids.take(guesses[~is_new]), *new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes + new_words.nbytes < _REMEMBERED_BYTES:
+            added = len(self._known_words) + np.arange(len(new_words))
+            self._sorted_hashes = np.insert(self._sorted_hashes, places[is_new], hashes[is_new])
+            self._word_of_hash = np.insert(self._word_of_hash, places[is_new], added)
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        return ids.take(np.argsort(np.concatenate((order[~is_new], order[is_new])))[numbers])
 
     def _encode_words(self, spellings: pa.Array) -> pa.Array:
         words = [word.decode(errors="replace") for word in spellings.to_pylist()]
