@@ -126,9 +126,10 @@ def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
         *named(loose=f"ceil(count_if(NOT settled) / {tile_size})", firm=f"ceil(count_if(settled) / {tile_size})")
     )
     own = "if(settled, loose + pmod(xxhash64(item), firm), pmod(xxhash64(item), loose))"
+    others = "sequence(0, loose + if(settled, 0, firm) - 1)"
     return (
         attach(members, groups.where("loose > 0"), ["bucket"])
-        .selectExpr("bucket", "item", f"{own} AS own", "explode(sequence(0, loose + if(settled, 0, firm) - 1)) AS other")
+        .selectExpr("bucket", "item", f"{own} AS own", f"explode({others}) AS other")
         .selectExpr("item", "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile")
     )
 
