@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.functions import times
-from millrace.functions.columns import magnitude, named, struct, total
+from millrace.functions.columns import named, struct, total, total_of_parts, wide
 from millrace.operators.dedup import distinct_events
 from millrace.operators.joins import attach
-from millrace.operators.measures import FROM_PARTIALS, measure, roll_up
+from millrace.operators.measures import FROM_PARTIALS, measure, merged, roll_up
 from millrace.operators.ordered import Running, scan
 from millrace.operators.ranking import top
 from millrace.schemas import LANDING_HOUR, MEASURES, WINDOW
@@ -39,7 +39,7 @@ def without_replays(partials: DataFrame) -> DataFrame:
     stored_in = struct(LANDING_HOUR)
     origins = partials.groupBy("batch_id").agg(*named(origin=f"min({stored_in})"))
     marked = attach(partials, origins, ["batch_id"]).selectExpr("*", f"{stored_in} = origin AS original")
-    originals = {name: f"sum(if(original, {name}, 0))" for name in MEASURES}
+    originals = {name: merged(name, f"if(original, {name}, 0)") for name in MEASURES}
     replayed = "sum(if(original, 0, event_count))"
     return marked.groupBy(*WINDOW).agg(*named(**originals, replayed_events=replayed))
 
@@ -97,7 +97,7 @@ def activity_cube(events: DataFrame) -> DataFrame:
     counts = {"events": "count(*)", "bot_events": "count_if(is_bot)", "minor_events": "count_if(is_minor)"}
     sizes = {
         "bytes_added": total("greatest(bytes_changed, 0)"),
-        "bytes_removed": total(magnitude("least(bytes_changed, 0)")),
+        "bytes_removed": total(f"-{wide('least(bytes_changed, 0)')}"),
     }
     return (
         distinct_events(events, *dimensions, "user", "is_bot", "is_minor", "bytes_changed")
@@ -106,7 +106,7 @@ def activity_cube(events: DataFrame) -> DataFrame:
         .cube(*dimensions)
         .agg(
             *named(rolled_up="grouping_id()", editors="count(DISTINCT user)"),
-            *named(**{name: total(name) for name in counts | sizes}),
+            *named(**{name: total_of_parts(name) for name in counts | sizes}),
         )
         .select("rolled_up", *dimensions, *counts, "editors", *sizes)
     )

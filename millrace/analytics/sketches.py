@@ -45,12 +45,15 @@ def audience(hourly: DataFrame) -> DataFrame:
 
 def change_quantiles(events: DataFrame) -> DataFrame:
     """The median and the tail of absolute change sizes per wiki, for bots and for humans."""
-    return (
-        events.where("bytes_changed IS NOT NULL")
-        .select("wiki", "is_bot", *named(size=magnitude("bytes_changed")))
-        .groupBy("wiki", "is_bot")
-        .agg(*named(changes="count(*)", **_percentiles("size", [50, 90, 99], "bytes"), max_bytes="max(size)"))
-    )
+    group, quantiles = ["wiki", "is_bot"], _percentiles("size", [50, 90, 99], "bytes")
+    sizes = events.where("bytes_changed IS NOT NULL").select("*", *named(size=magnitude("bytes_changed")))
+    estimates = sizes.groupBy(*group).agg(*named(changes="count(*)", **quantiles, max_bytes="max(size)"))
+    # The summary holds doubles, which round sizes beyond 2^53. Such an estimate is traced back to a real size.
+    rounded = sizes.where(f"bytes_changed >= {2**53} OR bytes_changed <= {-(2**53)}").join(estimates, group)
+    real = {f"real_{name}": f"min(if(double(size) = double({name}), size, NULL))" for name in quantiles}
+    traced = estimates.join(rounded.groupBy(*group).agg(*named(**real)), group, "left")
+    chosen = {name: f"coalesce(real_{name}, {name})" for name in quantiles}
+    return traced.select(*group, "changes", *named(**chosen), "max_bytes")
 
 
 def lag_percentiles(runs: DataFrame, limit_ms: int = LAG_LIMIT_MS) -> DataFrame:

@@ -44,6 +44,16 @@ def magnitude(number: str) -> str:
     return f"if({number} < 0, try_subtract(0, {number}), {number})"
 
 
+def wide(number: str) -> str:
+    """A bigint as a decimal, in which sums and absolute values cannot overflow."""
+    return f"cast({number} AS decimal(20))"
+
+
 def total(number: str) -> str:
-    """The sum of the non-null values: 0 if there are none, null if it passes 64 bits."""
-    return f"try_sum(coalesce({number}, 0))"
+    """The sum of the non-null values: 0 if there are none, null if the whole sum passes 64 bits."""
+    return f"try_cast(coalesce(sum({wide(number)}), 0) AS bigint)"
+
+
+def total_of_parts(part: str) -> str:
+    """The sum of values that are each a `total`: null if any of them is, or if it passes 64 bits."""
+    return f"if(count({part}) = count(*), {total(part)}, NULL)"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.functions import times
-from millrace.functions.columns import magnitude, named, total
+from millrace.functions.columns import named, total, total_of_parts, wide
 from millrace.schemas import MEASURES, WINDOW
 
 FROM_EVENTS = {
@@ -16,10 +16,19 @@ FROM_EVENTS = {
     "new_page_count": "count_if(event_type = 'new')",
     "bot_count": "count_if(is_bot)",
     "total_bytes_changed": total("bytes_changed"),
-    "abs_bytes_changed": total(magnitude("bytes_changed")),
+    "abs_bytes_changed": total(f"abs({wide('bytes_changed')})"),
 }
 
-FROM_PARTIALS = {name: f"sum({name})" for name in MEASURES}
+# The event columns that the measures are made from, with the id that decides which events count.
+MEASURED = ("event_id", "event_time", "event_type", "wiki", "is_bot", "bytes_changed")
+
+
+def merged(name: str, part: str) -> str:
+    """The aggregate that adds up parts of a measure. One odd length can take a byte sum beyond 64 bits."""
+    return total_of_parts(part) if name.endswith("bytes_changed") else f"try_sum({part})"
+
+
+FROM_PARTIALS = {name: merged(name, name) for name in MEASURES}
 
 
 def measure(events: DataFrame, window_seconds: int, per: Sequence[str] = (), **extra: str) -> DataFrame:

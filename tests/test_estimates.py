@@ -8,7 +8,7 @@ from collections import Counter
 from millrace.analytics import sketches
 from millrace.plans import estimates
 from tests import model
-from tests.support import dicts, tuples
+from tests.support import dicts, frame, landed, tuples
 
 
 def assert_quantiles(estimated, values):
@@ -96,3 +96,9 @@ def test_every_landed_id_is_a_suspect_and_few_others(spark, data_dir, duck):
     assert {event_id: count for event_id, count, _ in screened} == incoming
     assert suspects >= landed & set(incoming)
     assert len(suspects - landed) <= 0.01 * len(set(incoming) - landed) + 5
+
+
+def test_quantiles_of_huge_changes_are_sizes_that_occur(spark):
+    size = 2**62 - 3
+    events = frame(spark, "landed_events", [landed("a", bytes_changed=-size)])
+    assert tuples(sketches.change_quantiles(events)) == [("enwiki", False, 1, size, size, size, size)]
