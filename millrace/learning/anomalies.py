@@ -4,62 +4,104 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.columns import named
+from millrace.functions import times
+from millrace.functions.columns import floor_div, named
 from millrace.operators.joins import attach
 from millrace.operators.measures import roll_up
-from millrace.session import checkpoint
+from millrace.operators.ranking import latest
+from millrace.schemas import WINDOW
+from millrace.session import materialize
 
 # Each signal, on a scale where its spread depends little on its level, and the variance that
 # chance alone gives it. The second keeps minutes with a handful of events from being flagged.
 _SIGNALS = {
     "volume": ("sqrt(event_count)", "0.25"),
-    "bot_share": ("bot_count / event_count", "0.25 / event_count"),
-    "churn": ("log1p(abs_bytes_changed / event_count)", "4 / event_count"),
+    "bot_share": ("try_divide(bot_count, event_count)", "try_divide(0.25D, event_count)"),
+    "churn": ("log1p(try_divide(abs_bytes_changed, event_count))", "try_divide(4, event_count)"),
 }
 
 # How many minutes' worth of weight the wiki's whole day has in the baseline of one hour.
 _PRIOR_MINUTES = 10
 
+# The distance from the median to a quartile of a normal distribution, in standard deviations.
+_QUARTILE = 0.6745
+
 
 def score_minutes(partials: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Standard scores of volume, bot share and byte churn for every minute of a wiki with events.
+    """Standard scores of volume, bot share and byte churn for a wiki's minutes, silent ones included.
 
-    The baseline is the wiki's mean and variance in that hour of the day, drawn towards those of
-    its whole day where the hour has few minutes. A minute is left out of its own baseline, so an
-    outlier cannot hide itself. `signal` names the score that departs most, and `is_anomaly` says
-    whether it departs by more than `threshold`.
+    The baseline is the wiki's median and spread in that hour of the day, drawn towards those of its
+    whole day where the hour has few minutes. Both come from quartiles, so even a long outage does
+    not hide itself. `signal` names the score that departs most, and `is_anomaly` says whether it
+    departs by more than `threshold`. A silent minute has only a volume score.
     """
-    values = {name: value for name, (value, _) in _SIGNALS.items()}
     active = roll_up(partials).where("event_count > 0")
-    minutes = checkpoint(active.select("*", *named(hour_of_day="hour(window_start)", **values)))
+    counted = active.join(_observed_minutes(partials), list(WINDOW), "full").fillna(0, ["event_count", "bot_count"])
+    values = {name: value for name, (value, _) in _SIGNALS.items()}
+    minutes = materialize(counted.select("*", *named(hour_of_day="hour(window_start)", **values)))
 
-    scores = {}
-    for name, (_, noise) in _SIGNALS.items():
-        mean = _usual(name, 1)
-        variance = f"greatest({_usual(name, 2)} - pow({mean}, 2), 0)"
-        scores[f"{name}_score"] = f"({name} - {mean}) / sqrt({variance} + {noise})"
+    scores = {
+        f"{name}_score": f"({name} - {name}_usual) / sqrt(pow({name}_spread, 2) + {noise})"
+        for name, (_, noise) in _SIGNALS.items()
+    }
     departures = ", ".join(f"struct(abs({name}_score) AS size, '{name}' AS signal)" for name in _SIGNALS)
     worst = f"greatest({departures})"
     shown = ["wiki", "window_start", "event_count", "bot_count", "abs_bytes_changed"]
     return (
-        attach(minutes, _power_sums(minutes), ["wiki", "hour_of_day"])
-        .select(*shown, *named(usual_events=_usual("volume", 2), **scores))
+        attach(minutes, _baselines(minutes), ["wiki", "hour_of_day"])
+        .select(*shown, *named(usual_events="pow(volume_usual, 2)", **scores))
         .select("*", *named(signal=f"{worst}.signal", is_anomaly=f"{worst}.size > {threshold}"))
     )
 
 
-def _power_sums(minutes: DataFrame) -> DataFrame:
-    """Per wiki and hour of the day: the sums of each signal and its square, there and all day."""
-    sums = {f"{name}_{power}": f"sum(pow({name}, {power}))" for name in _SIGNALS for power in (1, 2)}
-    sums["minutes"] = "count(*)"
-    hourly = {f"hour_{name}": sql for name, sql in sums.items()}
-    daily = {f"day_{name}": f"sum(hour_{name}) OVER (PARTITION BY wiki)" for name in sums}
-    return minutes.groupBy("wiki", "hour_of_day").agg(*named(**hourly)).select("*", *named(**daily))
+def _observed_minutes(partials: DataFrame) -> DataFrame:
+    """Each wiki's windows, from its first partial on, during which the lake was being written.
+
+    These are the hours in which any partial was processed. A run of such hours starts with its first
+    partial and ends with its last. Windows that are dated far back or ahead add nothing.
+    """
+    minute = times.slot("processed_at", times.MINUTE)
+    hours = partials.groupBy(*named(hour=times.slot("processed_at", times.HOUR))).agg(
+        *named(first=f"min({minute})", last=f"max({minute})")
+    )
+    reach = (
+        hours.selectExpr("hour AS own", "first", "last", "explode(sequence(hour - 1, hour + 1)) AS near")
+        .groupBy("near")
+        .agg(
+            *named(first="greatest(min(first), 60 * near)", last="least(max(last), 60 * near + 59)"),
+            *named(used="any(own = near)"),
+        )
+        .where("used")
+    )
+    covered = reach.select(*named(day=floor_div("near", 24), minute="explode(sequence(first, last))"))
+    last_day = times.slot(times.literal(latest(partials, "processed_at")), times.DAY)
+    wikis = partials.groupBy("wiki").agg(*named(since=f"min({minute})"))
+    days = wikis.selectExpr("*", f"explode(sequence({floor_div('since', 24 * 60)}, {last_day})) AS day")
+    observed = days.join(covered, "day").where("minute >= since")
+    return observed.select("wiki", *named(window_start=times.slot_start("minute", times.MINUTE)))
+
+
+def _baselines(minutes: DataFrame) -> DataFrame:
+    """Per wiki and hour of the day, each signal's usual value and its spread."""
 
+    def summarized(period: str, *keys: str) -> DataFrame:
+        figures = {}
+        for name in _SIGNALS:
+            low, middle, high = (f"percentile({name}, array(0.25, 0.5, 0.75))[{n}]" for n in range(3))
+            # An outage pulls the lower quartile of volume down, so only the upper one is used for it.
+            spread = f"{high} - {middle}" if name == "volume" else f"({high} - {low}) / 2"
+            figures |= {
+                f"{period}_{name}_minutes": f"count({name})",
+                f"{period}_{name}_usual": middle,
+                f"{period}_{name}_spread": f"({spread}) / {_QUARTILE}",
+            }
+        return minutes.groupBy(*keys).agg(*named(**figures))
 
-def _usual(signal: str, power: int) -> str:
-    """The baseline mean of a power of the signal. A wiki's only minute is its own baseline."""
-    own = f"pow({signal}, {power})"
-    all_day = f"coalesce(try_divide(day_{signal}_{power} - {own}, day_minutes - 1), {own})"
-    blended = f"hour_{signal}_{power} - {own} + {_PRIOR_MINUTES} * {all_day}"
-    return f"(({blended}) / (hour_minutes - 1 + {_PRIOR_MINUTES}))"
+    blended = {
+        f"{name}_{figure}": f"""(coalesce(hour_{name}_minutes * hour_{name}_{figure}, 0)
+            + {_PRIOR_MINUTES} * day_{name}_{figure}) / (hour_{name}_minutes + {_PRIOR_MINUTES})"""
+        for name in _SIGNALS
+        for figure in ("usual", "spread")
+    }
+    both = summarized("hour", "wiki", "hour_of_day").join(summarized("day", "wiki"), "wiki")
+    return both.select("wiki", "hour_of_day", *named(**blended))

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 
 from millrace.functions import times
 from millrace.functions.columns import named
-from millrace.learning.holdout import TEST_HOURS, Tested, feature_vector
+from millrace.learning.holdout import TEST_HOURS, Tested
 from millrace.operators.ranking import latest
 from millrace.session import checkpoint
 
 # The numbers of past hours over which a wiki's share of all traffic is taken.
 _MEMORIES = (3, 24)
 
-_MIN_TRAINING_ROWS = 30
+# The weight of the belief that an hour repeats the last, about that of one training row.
+_PENALTY = 1.0
 
 
 def forecast_volume(partials: DataFrame, test_hours: int = TEST_HOURS) -> Tested:
@@ -23,6 +24,8 @@ def forecast_volume(partials: DataFrame, test_hours: int = TEST_HOURS) -> Tested
     One hour of a small wiki is mostly noise, while its share of all traffic is steady. The model
     starts from the previous hour and learns how far to move towards the wiki's usual share of
     that hour's total. It thus follows a general rise or fall as fast as repeating the hour does.
+    `training_rows` in the quality counts the rows that had anything to teach; with none, the model
+    has no weights and repeats the hour.
     """
     current = times.slot(times.literal(latest(partials, "processed_at")), times.HOUR)
     first_test = f"{current} - {test_hours}"
@@ -30,30 +33,40 @@ def forecast_volume(partials: DataFrame, test_hours: int = TEST_HOURS) -> Tested
     examples = checkpoint(
         _history(partials, first_test, current).select(
             "*",
-            feature_vector(pulls),
+            *named(**pulls),
             # The variance of a count grows with its level.
             *named(label="double(actual - previous)", weight=f"1 / (1 + usual_{max(_MEMORIES)})"),
         )
     )
     train = examples.where(f"slot < {first_test} AND all_1 > 0")
     test = examples.where(f"slot >= {first_test}")
-    if train.where(" OR ".join(f"{pull} != 0" for pull in pulls.values())).count() >= _MIN_TRAINING_ROWS:
-        regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal")
-        predicted = regression.fit(train).transform(test)
-    else:
-        predicted = test.selectExpr("*", "0D AS prediction")
+    training_rows, weights = _ridge(train, list(pulls))
+    prediction = " + ".join(f"{weight!r}D * {name}" for name, weight in zip(pulls, weights, strict=True))
 
-    forecasts = predicted.select(
+    forecasts = test.select(
         "wiki",
         *named(hour_start=times.slot_start("slot", times.HOUR)),
         "actual",
         "previous",
-        *named(forecast="greatest(previous + nanvl(prediction, 0), 0)"),
+        *named(forecast=f"greatest(previous + {prediction}, 0)"),
     )
     errors = named(
         absolute_error="sum(abs(forecast - actual))", error_of_repeating="sum(abs(previous - actual))"
     )
-    return Tested(forecasts, forecasts.agg(*errors).first().asDict())
+    return Tested(forecasts, forecasts.agg(*errors).first().asDict() | {"training_rows": training_rows})
+
+
+def _ridge(examples: DataFrame, features: list[str]) -> tuple[int, list[float]]:
+    """The number of rows with a feature, and weighted ridge regression from sums that Spark takes.
+
+    The penalty makes the equations solvable for any number of rows, and fades as they grow.
+    """
+    columns = [*features, "label"]
+    sums = (f"coalesce(sum(weight * {one} * {other}), 0)" for one in features for other in columns)
+    has_feature = " OR ".join(f"{name} != 0" for name in features)
+    rows, *products = examples.selectExpr(f"count_if({has_feature})", *sums).first()
+    equations = np.reshape(products, (len(features), len(columns)))
+    return rows, np.linalg.solve(equations[:, :-1] + _PENALTY * np.eye(len(features)), equations[:, -1]).tolist()
 
 
 def _history(partials: DataFrame, first_test: str, current: str) -> DataFrame:
