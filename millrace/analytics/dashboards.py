@@ -48,6 +48,20 @@ def bot_share(partials: DataFrame, as_of: datetime | None = None, minutes: int =
     )
 
 
+def wiki_overview(events: DataFrame, rollup: DataFrame, as_of: datetime | None, limit: int = 10) -> DataFrame:
+    """Each wiki's landed rows, its last 15 minutes and its last hour, with a `place` for the busiest."""
+    now = times.literal(as_of)
+    recent = f"window_start > {times.shift(now, -15 * times.MINUTE)}"
+    last_hour = rollup.where(f"window_start > {times.shift(now, -times.HOUR)}").groupBy("wiki")
+    traffic = last_hour.agg(
+        *named(recent_events=f"sum(if({recent}, event_count, 0))"),
+        *named(hour_events="sum(event_count)", hour_bot_events="sum(bot_count)"),
+    )
+    places = top(traffic.where("recent_events > 0"), ["recent_events DESC", "wiki"], limit).select("wiki", "place")
+    landed = events.groupBy("wiki").agg(*named(as_of=now, event_rows="count(*)"))
+    return landed.join(traffic, "wiki", "left").fillna(0).join(places, "wiki", "left")
+
+
 def largest_changes(events: DataFrame, as_of: datetime | None = None, limit: int = 20) -> DataFrame:
     """The largest changes, either way, that landed on the day of `as_of`. Unknown sizes come last."""
     shown = ["event_time", "wiki", "title", "user", "bytes_changed"]

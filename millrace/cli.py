@@ -9,20 +9,24 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from millrace import ingest, plans
 from millrace.operators.batches import WINDOW_SECONDS
 from millrace.session import build_session
-from millrace.sources.tables import read_stream
-from millrace.storage import catalog, upkeep
+from millrace.sources.tables import STEP_BYTES, read_stream
+from millrace.sources.text_files import follow_lines
+from millrace.storage import catalog, retention, upkeep
 from millrace.storage.files import FileSystem
 from millrace.storage.lake import Lake
 from millrace.streaming import consumers
 from millrace.streaming.editors import EditorSessions
 from millrace.streaming.incidents import LagIncidents
+from millrace.streaming.monitoring import MonitoredConsumer, newest_arrival
 from millrace.streaming.pages import NewPageFollowups, PageState
+from millrace.streaming.producer import Producer
 from millrace.streaming.rankings import BusiestWikis
 
 
@@ -38,18 +42,26 @@ def _find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 JOBS = _find_jobs()
 
-# Each stream's job, and the input table whose files it follows.
+# Each stream's job, and the input table whose Parquet files it follows; None stands for text files.
 STREAMS = {
-    "envelopes": (consumers.EnvelopeConsumer, "batch_envelopes"),
-    "records": (consumers.MonitoredConsumer, "raw_changes"),
-    "unique-records": (consumers.DeduplicatingConsumer, "raw_changes"),
-    "partials": (consumers.LateDataRollup, "raw_changes"),
-    "delivery": (consumers.Delivery, "delivery_lines"),
-    "busiest-wikis": (BusiestWikis, "agg_partials"),
-    "lag-incidents": (LagIncidents, "consumer_runs"),
-    "sessions": (EditorSessions, "landed_events"),
-    "page-state": (PageState, "landed_events"),
-    "followups": (NewPageFollowups, "landed_events"),
+    job.name: (job, table)
+    for job, table in [
+        (Producer, "feed_lines"),
+        (consumers.EnvelopeConsumer, "batch_envelopes"),
+        (consumers.EnvelopeInbox, None),
+        (consumers.FirstAttemptConsumer, "batch_envelopes"),
+        (consumers.HandOver, "batch_envelopes"),
+        (MonitoredConsumer, "raw_changes"),
+        (consumers.DeduplicatingConsumer, "raw_changes"),
+        (consumers.LateDataRollup, "raw_changes"),
+        (consumers.Delivery, "delivery_lines"),
+        (consumers.TextDelivery, None),
+        (BusiestWikis, "agg_partials"),
+        (LagIncidents, "consumer_runs"),
+        (EditorSessions, "landed_events"),
+        (PageState, "landed_events"),
+        (NewPageFollowups, "landed_events"),
+    ]
 }
 
 # How a job's option is read from text, by the way that its parameter is annotated.
@@ -90,15 +102,16 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("lake", help="the folder for the stream's tables and checkpoint")
     follow.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
     follow.add_argument("--interval", default="30 seconds", help="the time between steps")
+    follow.add_argument("--step-bytes", type=int, default=STEP_BYTES, help="the most input for one step")
     follow.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
 
     sql, compact = command("sql", _sql), command("compact", _compact)
     expire, redrive = command("expire", _expire), command("redrive", _redrive)
-    for on_lake in (sql, compact, expire, redrive):
+    for on_lake in (sql, compact, expire, redrive, command("repair", _repair)):
         on_lake.add_argument("lake", help="the lake's folder")
     sql.add_argument("query", help="SQL over events, agg_partials and edits_per_minute")
     compact.add_argument("--fold-partials", action="store_true", help="also sum each hour's batches")
-    expire.add_argument("--days", type=int, default=upkeep.RETENTION_DAYS)
+    expire.add_argument("--days", type=int, default=retention.RETENTION_DAYS)
     redrive.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
 
     for with_result in (run, sql):
@@ -132,33 +145,42 @@ def _follow(args: argparse.Namespace) -> None:
     """Run a streaming job over the files that appear in a folder."""
     spark = build_session()
     kind, table = STREAMS[args.stream]
-    if issubclass(kind, consumers.LakeConsumer):
+    if kind is MonitoredConsumer:
+        job = kind(Lake(spark, args.lake), partial(newest_arrival, spark, args.inbox), args.window_seconds)
+    elif issubclass(kind, consumers.LakeConsumer):
         job = kind(Lake(spark, args.lake), args.window_seconds)
-    elif kind is consumers.Delivery:
-        job = kind(Lake(spark, args.lake))
     else:
         job = kind(spark, args.lake)
-    stream, checkpoint_dir = read_stream(spark, args.inbox, table), f"{args.lake}/_streams/{args.stream}"
-    job.start(stream, checkpoint_dir, None if args.once else args.interval).awaitTermination()
+    if table:
+        stream = read_stream(spark, args.inbox, table, args.step_bytes)
+    else:
+        stream = follow_lines(spark, args.inbox, args.step_bytes)
+    job.start(stream, None if args.once else args.interval).awaitTermination()
 
 
 def _sql(args: argparse.Namespace) -> None:
     """Declare a lake's tables and answer a SQL query over them."""
-    lake = _existing_lake(args.lake)
-    lake.spark.catalog.setCurrentDatabase(catalog.declare(lake))
-    _report(lake.spark.sql(args.query), args)
+    _report(catalog.query(_existing_lake(args.lake), args.query), args)
 
 
 def _compact(args: argparse.Namespace) -> None:
     """Gather the small files of a lake's closed hours."""
     lake = _existing_lake(args.lake)
     upkeep.compact(lake.events)
-    (upkeep.fold_partials if args.fold_partials else upkeep.compact)(lake.partials)
+    if args.fold_partials:
+        upkeep.fold_partials(lake)
+    else:
+        upkeep.compact(lake.partials)
 
 
 def _expire(args: argparse.Namespace) -> None:
-    """Add a lake's expired event files to its expiry manifest. Nothing is deleted."""
-    _report(upkeep.expire(_existing_lake(args.lake).events, datetime.now(UTC), args.days), args)
+    """Hide a lake's expired hours from its readers, and list them in a manifest. Nothing is deleted."""
+    _report(_existing_lake(args.lake).events.expire(datetime.now(UTC), args.days), args)
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Append the partials that make a lake's rollup count each landed event once."""
+    _report(upkeep.repair_rollup(_existing_lake(args.lake)), args)
 
 
 def _redrive(args: argparse.Namespace) -> None:

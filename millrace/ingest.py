@@ -7,16 +7,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.columns import named, quote
+from millrace.functions import times
+from millrace.functions.columns import named
 from millrace.operators import batches
-from millrace.operators.batches import MAX_RECORDS, WINDOW_SECONDS, Batches
+from millrace.operators.batches import MAX_GATHERED_RECORDS, MAX_RECORDS, WINDOW_SECONDS, Batches
 from millrace.operators.dedup import first_copy
 from millrace.operators.enrich import IS_MISSHAPEN, IS_VALID, enrich
 from millrace.operators.ordered import number_rows
-from millrace.operators.ranking import as_of_or_latest
-from millrace.session import checkpoint, materialize, run_together
+from millrace.operators.ranking import latest
+from millrace.schemas import with_source
+from millrace.session import materialize, run_together, scratch_scope
 from millrace.sources import envelopes, json_lines, sse
-from millrace.storage.lake import SAME_IDS_AND_HOUR, SAME_NUMBER_AND_IDS, Lake
+from millrace.storage.lake import SAME_IDS_AND_HOUR, SAME_NUMBER_AND_IDS, SAME_RECORD, Lake
 from millrace.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -24,29 +26,27 @@ log = logging.getLogger(__name__)
 RUN_COUNTS = ("received", "dropped", "duplicates", "enriched", "windows")
 
 
+def open_envelopes(envelope_rows: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Batches:
+    """Process each envelope as one batch, and store the result."""
+    return batches.process(envelopes.unpack(envelope_rows), window_seconds, bounded=True).stored()
+
+
 def consume(envelope_rows: DataFrame, lake: Lake, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Land the events and partials of batch envelopes, and return a summary per envelope.
 
     A retry within the hour replaces the earlier attempt. Poison records go to the quarantine
     while the rest of their envelope goes on. The summaries are also kept in the lake.
     """
-    processed = batches.process(envelopes.unpack(envelope_rows), window_seconds)
-    summaries = _with_locations(processed.summaries(), lake)
-    run_together(
-        lake.spark,
-        lambda: lake.land(processed.one_attempt(SAME_IDS_AND_HOUR, latest=True), SAME_IDS_AND_HOUR),
-        lambda: lake.set_aside(_poison(processed)),
-        lambda: lake.summaries.replace(processed.headers.select("dt", "hour", "batch_no"), summaries),
-    )
+    processed = open_envelopes(envelope_rows, window_seconds)
+    summaries = lake.land(processed, poison(processed), SAME_IDS_AND_HOUR)
     log.info("wrote events to %s and partials to %s", lake.events.path, lake.partials.path)
     return summaries
 
 
-def load_records(records: DataFrame, lake: Lake, window_seconds: int = WINDOW_SECONDS) -> Batches:
-    """Land the valid events of whole batches of stream records, and quarantine all the rest."""
-    processed = batches.process(records, window_seconds)
-    run_together(lake.spark, lambda: lake.land(processed), lambda: lake.set_aside(processed.rejects()))
-    return processed
+def load_records(records: DataFrame, lake: Lake, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Land the valid events of whole batches of stream records, quarantine the rest, and summarise each."""
+    processed = batches.process(records, window_seconds).stored()
+    return lake.land(processed, processed.rejects())
 
 
 def backfill(
@@ -56,28 +56,25 @@ def backfill(
 
     Raises if the partials read back from the lake do not add up to the run's totals.
     """
-    if chunk_size < 1:
-        raise ValueError(f"a chunk must hold at least one event, not {chunk_size}")
-    numbered = number_rows(sse.parse(lines).drop("connection_id"), [], ["line_id"], "position")
-    records = numbered.selectExpr(
-        f"(position - 1) div {chunk_size} AS batch_no",
-        "line_id AS seq",
-        "received_at AS arrival_ts",
-        f"{as_of_or_latest(lines, 'received_at', processed_at)} AS processed_at",
-        "payload",
+    events = number_rows(sse.parse(lines).drop("connection_id"), [], ["line_id"], "position")
+    records = events.selectExpr("position", "line_id AS seq", "received_at AS arrival_ts", "payload")
+    return _land_chunks(records, lake, chunk_size, processed_at or latest(lines, "received_at"))
+
+
+def load_captures(
+    capture_dir: str, lake: Lake, batch_size: int = MAX_RECORDS, processed_at: datetime | None = None
+) -> DataFrame:
+    """`backfill` for a folder of server-sent event text files, each batched on its own.
+
+    An event keeps its file as `source`, and its number among the file's payloads as `seq`.
+    The processing time defaults to when the newest file was written.
+    """
+    lines = sse.read_capture(lake.spark, capture_dir)
+    events = number_rows(sse.parse(lines), ["connection_id"], ["line_id"], "position")
+    records = events.selectExpr(
+        "position", "connection_id AS source", "position AS seq", "received_at AS arrival_ts", "payload"
     )
-    chunks = batches.process(records)
-    lake.land(chunks)
-
-    summaries = checkpoint(_with_locations(chunks.summaries(), lake))
-    totals = run_totals(summaries).first()
-    keys = summaries.select(*SAME_NUMBER_AND_IDS)
-    stored = lake.partials.read_partitions(keys).join(keys, keys.columns, "left_semi")
-    found = stored.selectExpr("coalesce(sum(event_count), 0) AS enriched", "count(*) AS windows").first()
-    if (found.enriched, found.windows) != (totals.enriched, totals.windows):
-        raise RuntimeError(f"the lake holds {found.asDict()}, but the run made {totals.asDict()}")
-    log.info("backfilled %s into %s", totals.asDict(), lake.root)
-    return summaries
+    return _land_chunks(records, lake, batch_size, processed_at or latest(lines, "received_at"))
 
 
 def run_totals(summaries: DataFrame) -> DataFrame:
@@ -86,19 +83,30 @@ def run_totals(summaries: DataFrame) -> DataFrame:
     return summaries.agg(*named(batches="count(*)", **sums))
 
 
-def deliver(lines: DataFrame, lake: Lake, commit: str) -> None:
-    """Convert JSON lines to the events zone and set failures aside, once per `commit` name."""
-    converted = checkpoint(
-        json_lines.convert(lines).selectExpr(
-            "* EXCEPT (json_line)", "if(error_type IS NULL, NULL, json_line) AS json_line"
+def deliver(lines: DataFrame, lake: Lake, *, may_be_repeat: bool = True) -> None:
+    """Convert JSON lines to the events zone and set failures aside.
+
+    If this `may_be_repeat`, lines whose `source` and `record_id` have landed already are skipped.
+    """
+
+    def add(table: Table, rows: DataFrame, number: str) -> None:
+        if may_be_repeat:
+            table.append_missing(rows, ["source", number])
+        else:
+            table.append(rows)
+
+    with scratch_scope(lake.spark):
+        converted = materialize(
+            json_lines.convert(with_source(lines)).selectExpr(
+                "* EXCEPT (json_line)", "if(error_type IS NULL, NULL, json_line) AS json_line"
+            )
+        )
+        events = converted.where("error_type IS NULL").withColumnRenamed("record_id", "seq")
+        run_together(
+            lake.spark,
+            lambda: add(lake.events, events, "seq"),
+            lambda: add(lake.errors, converted.where("error_type IS NOT NULL"), "record_id"),
         )
-    )
-    events = converted.where("error_type IS NULL").withColumnRenamed("record_id", "seq")
-    run_together(
-        lake.spark,
-        lambda: lake.events.append(events, commit),
-        lambda: lake.errors.append(converted.where("error_type IS NOT NULL"), commit),
-    )
 
 
 def redrive(lake: Lake, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -111,18 +119,16 @@ def redrive(lake: Lake, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     held = lake.quarantine.read().drop("reason")
     repaired = materialize(enrich(held, accept_milliseconds=True).where(IS_VALID))
     first = first_copy(repaired.drop("dt"), ["event_id"], ["seq", "batch_no"])
-    known = lake.events.read().select("event_id").join(repaired, "event_id", "left_semi").distinct()
-    recovered = batches.gather(first.join(known, "event_id", "left_anti"), window_seconds)
-
-    # Landed events decide what is still to do, so after a stop they must not be ahead of partials.
-    keys = recovered.headers.select(*SAME_NUMBER_AND_IDS)
-    lake.partials.replace(keys, recovered.partials())
-    lake.events.append(recovered.events())
-    lake.release(repaired)
+    # What a stopped redrive has landed does not count as known, so that its batches come out the same.
+    landed = lake.events.read().join(repaired, "event_id", "left_semi")
+    known = landed.join(first, ["event_id", *SAME_RECORD], "left_anti").select("event_id").distinct()
+    recovered = batches.gather(materialize(first.join(known, "event_id", "left_anti")), window_seconds).stored()
+    lake.land(recovered)
+    lake.quarantine.remove(repaired.select("dt", *SAME_RECORD))
     return recovered.events()
 
 
-def _poison(processed: Batches) -> DataFrame:
+def poison(processed: Batches) -> DataFrame:
     """The rejects that are unreadable or malformed, as opposed to merely incomplete."""
     poison_reason = f"""CASE WHEN coalesce(data, '') = '' THEN 'no data'
         WHEN {IS_MISSHAPEN} THEN reason
@@ -131,10 +137,24 @@ def _poison(processed: Batches) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def _with_locations(summaries: DataFrame, lake: Lake) -> DataFrame:
-    def location(zone: Table) -> str:
-        return f"if(enriched > 0, concat({quote(zone.path)}, '/dt=', dt, '/hour=', hour), NULL)"
+def _land_chunks(records: DataFrame, lake: Lake, size: int, processed_at: datetime | None) -> DataFrame:
+    if size < 1:
+        raise ValueError(f"a chunk must hold at least one event, not {size}")
+    stamp = named(batch_no=f"(position - 1) div {size}", processed_at=times.literal(processed_at))
+    chunked = records.select("*", *stamp)
+    chunks = batches.process(chunked, with_rejects=False, bounded=size <= MAX_GATHERED_RECORDS).stored()
+    summaries = lake.land(chunks)
 
-    return summaries.select(
-        "*", *named(events_location=location(lake.events), agg_location=location(lake.partials))
+    key = list(SAME_NUMBER_AND_IDS)
+    unfolded = summaries.join(lake.folded.read_partitions(summaries), key, "left_anti")
+    stored = lake.partials.read_partitions(summaries).join(summaries, key, "left_semi")
+    totals, expected, found = run_together(
+        lake.spark,
+        run_totals(summaries).first,
+        run_totals(unfolded).select("enriched", "windows").first,
+        stored.selectExpr("coalesce(sum(event_count), 0) AS enriched", "count(*) AS windows").first,
     )
+    if found != expected:
+        raise RuntimeError(f"the lake holds {found.asDict()}, but the run made {expected.asDict()}")
+    log.info("loaded %s into %s", totals.asDict(), lake.root)
+    return summaries

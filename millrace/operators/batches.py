@@ -1,22 +1,26 @@
-"""The consumer's work on its batches, for any number of batches in one plan."""
+"""The consumer's work on its batches, for any number of batches in one plan.
+
+One shuffle gathers each batch into a row. De-duplication, the batch id and the counts are then
+expressions on that row. Only a batch that is too large for this takes a longer way.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions import times
-from millrace.functions.columns import named
+from millrace.functions.columns import evaluate_once, named, struct
 from millrace.operators import fingerprint
 from millrace.operators.dedup import first_copy
 from millrace.operators.enrich import IS_VALID, UNDECODABLE, enrich
 from millrace.operators.joins import attach
 from millrace.operators.measures import measure
-from millrace.operators.ranking import top
-from millrace.schemas import EVENT_CONTENT, LANDING_HOUR, RECORD, conform
-from millrace.session import checkpoint
+from millrace.schemas import BATCH, EVENT_CONTENT, LANDING_HOUR, RECORD, conform, with_source
+from millrace.session import materialize
 
 WINDOW_SECONDS = 60
 
@@ -27,117 +31,175 @@ MAX_SECONDS = 30
 # An event is late if it arrives more than this many seconds after its window's end.
 LATE_AFTER_SECONDS = 600
 
-_STAMP = ["batch_no", "batch_id", "processed_at", *LANDING_HOUR]
+# A batch with more records is spread over tasks instead of being gathered into one row.
+MAX_GATHERED_RECORDS = 20_000
+
+# Only so many of the largest batches are spread, which bounds what is broadcast about them. Any
+# other is gathered whole, and holds less than one in this many records.
+_MAX_SPREAD_BATCHES = 1 << 18
+
+BATCH_COUNTS = ("received", "undecodable", "dropped", "duplicates", "enriched", "windows")
+
+_STAMP = [*BATCH, "batch_id", "processed_at", *LANDING_HOUR]
+
+_TALLIES = {
+    "processed_at": "max(processed_at)",
+    "received": f"sum(if(reason = '{UNDECODABLE}', 0, copies))",
+    "undecodable": f"sum(if(reason = '{UNDECODABLE}', copies, 0))",
+    "dropped": f"sum(if(reason != '{UNDECODABLE}', copies, 0))",
+}
 
 
 @dataclass(frozen=True)
 class Batches:
-    """Processed batches. Payloads were parsed once; every output derives from the two tables here.
+    """Processed batches. Call `stored` before using more than one output, so that payloads are parsed once.
 
-    `records` has one row per kept event and per rejected record. `headers` has one row per batch:
-    its id, processing time and counts. Only batches with a header appear in the outputs.
+    A row of `bundles` has a batch's stamp and counts, with arrays of its kept `events` and of its
+    `rejects`. A very large batch has many rows, of which one `is_header`.
     """
 
-    records: DataFrame
-    headers: DataFrame
+    bundles: DataFrame
     window_seconds: int
 
+    def stored(self) -> Batches:
+        return replace(self, bundles=materialize(self.bundles))
+
+    def summaries(self) -> DataFrame:
+        """One row per batch: its id, its processing time and the `BATCH_COUNTS`."""
+        return self.bundles.where("is_header").select(*_STAMP, *BATCH_COUNTS)
+
     def events(self) -> DataFrame:
         """The kept events, stamped with their batch."""
-        kept = self.records.where(IS_VALID).select("batch_no", "seq", *EVENT_CONTENT)
-        return self._stamped(kept).withColumnRenamed("processed_at", "ingested_at")
+        return self._unpack("events").withColumnRenamed("processed_at", "ingested_at")
 
     def partials(self) -> DataFrame:
         """Each batch's share of the measures per window and wiki."""
         window_start = times.floor("event_time", self.window_seconds)
         deadline = times.shift(window_start, self.window_seconds + LATE_AFTER_SECONDS)
-        shares = measure(
-            self.records.where(IS_VALID),
-            self.window_seconds,
-            per=["batch_no"],
-            late_count=f"count_if(arrival_ts > {deadline})",
-        )
-        return self._stamped(shares)
+        late = f"count_if(arrival_ts > {deadline})"
+        return measure(self._unpack("events"), self.window_seconds, per=_STAMP, late_count=late)
 
     def rejects(self) -> DataFrame:
         """The records that failed a rule, as they came and with their `reason`."""
-        rejected = self.records.where("reason IS NOT NULL AND seq IS NOT NULL")
-        return self._stamped(rejected.drop("processed_at"))
-
-    def summaries(self) -> DataFrame:
-        """The headers, with the number of partials as `windows`."""
-        windows = (
-            measure(self.records.where(IS_VALID), self.window_seconds, per=["batch_no"])
-            .groupBy("batch_no")
-            .agg(*named(windows="count(*)"))
-        )
-        return self.headers.join(windows, "batch_no", "left").fillna({"windows": 0})
+        return self._unpack("rejects")
 
     def one_attempt(self, identity: Sequence[str], *, latest: bool) -> Batches:
-        """Keep only the first or the latest of the batches whose headers agree in `identity`."""
-        order = ["batch_no DESC" if latest else "batch_no"]
-        return self.only(checkpoint(top(self.headers, order, 1, per=identity).drop("place")))
-
-    def only(self, headers: DataFrame) -> Batches:
-        """Keep only the batches of a subset of the headers."""
-        return replace(self, headers=headers)
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.headers.select(*_STAMP), "batch_no")
-
-
-def process(records: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Batches:
+        """Of the batches with events that agree in `identity`, keep the first or the latest."""
+        if set(BATCH) <= set(identity):
+            return self
+        attempts = self.summaries().where("enriched > 0")
+        chosen = attempts.groupBy(*identity).agg(*named(chosen=f"{'max' if latest else 'min'}({struct(BATCH)})"))
+        others = materialize(attach(attempts, chosen, identity).where(f"{struct(BATCH)} != chosen").select(*BATCH))
+        return replace(self, bundles=self.bundles.join(others, list(BATCH), "left_anti"))
+
+    def _unpack(self, array: str) -> DataFrame:
+        return self.bundles.selectExpr(*_STAMP, f"inline({array})")
+
+
+def process(
+    records: DataFrame,
+    window_seconds: int = WINDOW_SECONDS,
+    columns: Sequence[str] = EVENT_CONTENT,
+    *,
+    with_rejects: bool = True,
+    bounded: bool = False,
+) -> Batches:
     """Enrich and validate consumer records, then keep the first valid copy of an id per batch.
 
-    A batch without a `processed_at` takes its greatest `arrival_ts`. Unlike the wall clock, that
-    sends a replay to the same partition.
+    Events carry only `columns`, which must include their id, time and wiki. `bounded` promises that
+    every batch fits in a row, as an envelope does, and saves counting them. A batch without a
+    `processed_at` takes its greatest `arrival_ts`, which sends a replay to the same partition.
     """
-    return gather(enrich(conform(records, RECORD)), window_seconds)
+    records = conform(with_source(records), RECORD)
+    return _bundle(records, lambda rows: _narrow(enrich(rows), columns, with_rejects), window_seconds, bounded)
 
 
 def gather(enriched: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Batches:
     """`process` for consumer records that are already enriched."""
-    keyed = enriched.select(
-        "batch_no",
-        "seq",
-        "arrival_ts",
+    return _bundle(enriched, lambda rows: _narrow(rows, EVENT_CONTENT, True), window_seconds, bounded=False)
+
+
+def with_ingestion_time(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Add `ingested_at`, the greatest `arrival_ts` among all records of the batch, and its hour."""
+    clocks = records.groupBy("batch_no").agg(*named(ingested_at="max(arrival_ts)"))
+    return attach(events, clocks.select("*", *named(**times.landing_hour("ingested_at"))), ["batch_no"])
+
+
+def _narrow(enriched: DataFrame, columns: Sequence[str], with_rejects: bool) -> DataFrame:
+    """Pack each record as an `event`, which sorts by id and position, or as a `reject`."""
+    event = struct(dict.fromkeys(["event_id", "seq", "arrival_ts", *columns]))
+    reject = struct(["seq", "reason", *(["arrival_ts", "epoch", "event_time", "data", "payload"] * with_rejects)])
+    return enriched.select(
+        *BATCH,
         "reason",
-        "epoch",
-        *EVENT_CONTENT,
         *named(
             processed_at="coalesce(processed_at, arrival_ts)",
-            data=f"if({IS_VALID}, NULL, data)",
-            payload=f"if({IS_VALID}, NULL, payload)",
-            # A rejected record is a group of its own, so it does not reserve its id.
-            rejected_seq=f"if({IS_VALID}, NULL, seq)",
+            # A row without a position only says that its batch exists.
+            copies="if(seq IS NULL, 0, 1)",
+            event=f"if({IS_VALID}, {event}, NULL)",
+            reject=f"if({with_rejects} AND NOT ({IS_VALID}) AND seq IS NOT NULL, {reject}, NULL)",
         ),
     )
-    folded = first_copy(
-        keyed,
-        ["batch_no", "event_id", "rejected_seq"],
-        ["seq"],
-        copies="count(seq)",
-        processed_at="max(processed_at)",
-    )
-    records = checkpoint(folded.drop("rejected_seq"))
-    return Batches(records, checkpoint(_headers(records)), window_seconds)
 
 
-def with_ingestion_time(events: DataFrame, records: DataFrame) -> DataFrame:
-    """Add `ingested_at`, the greatest `arrival_ts` among all records of the batch, and its hour."""
-    clocks = records.groupBy("batch_no").agg(*named(ingested_at="max(arrival_ts)"))
-    return attach(events, clocks.select("*", *named(**times.landing_hour("ingested_at"))), ["batch_no"])
+def _bundle(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame], window_seconds: int, bounded: bool) -> Batches:
+    if bounded:
+        bundles = _gathered(prepare(rows), window_seconds)
+    else:
+        sizes = rows.groupBy(*BATCH).count().where(f"count > {MAX_GATHERED_RECORDS}")
+        large = F.broadcast(sizes.orderBy(F.desc("count"), *BATCH).limit(_MAX_SPREAD_BATCHES).select(*BATCH))
+        usual, oversize = (prepare(rows.join(large, list(BATCH), how)) for how in ("left_anti", "left_semi"))
+        bundles = _gathered(usual, window_seconds).unionByName(_spread(oversize, window_seconds))
+    derived = named(duplicates="received - dropped - enriched", **times.landing_hour("processed_at"))
+    return Batches(bundles.select("*", *derived), window_seconds)
 
 
-def _headers(records: DataFrame) -> DataFrame:
-    headers = fingerprint.per_batch(
-        records,
-        event_id=f"if({IS_VALID}, event_id, NULL)",
-        processed_at="max(processed_at)",
-        received=f"sum(if(reason = '{UNDECODABLE}', 0, copies))",
-        undecodable=f"sum(if(reason = '{UNDECODABLE}', copies, 0))",
-        dropped=f"count_if(reason != '{UNDECODABLE}')",
-        duplicates=f"sum(if({IS_VALID}, copies - 1, 0))",
-        enriched=f"count_if({IS_VALID})",
+def _gathered(records: DataFrame, window_seconds: int) -> DataFrame:
+    batches = records.groupBy(*BATCH).agg(
+        *named(**_TALLIES, valid="sort_array(collect_list(event))", rejects="collect_list(reject)")
     )
-    return headers.select("*", *named(**times.landing_hour("processed_at")))
+    firsts = "filter(valid, (event, place) -> place = 0 OR get(valid, place - 1).event_id != event.event_id)"
+    return evaluate_once(batches, events=firsts).select(
+        *BATCH,
+        *_TALLIES,
+        "events",
+        "rejects",
+        *named(
+            batch_id=fingerprint.of_array("events.event_id"),
+            enriched="bigint(size(events))",
+            windows=f"bigint(size(array_distinct(transform(events, event -> {_window_of(window_seconds)}))))",
+            is_header="true",
+        ),
+    )
+
+
+def _spread(records: DataFrame, window_seconds: int) -> DataFrame:
+    """Bundles of one record each. Copies of an id are folded before the shuffle, however many they are."""
+    keyed = records.selectExpr("*", "event.event_id", "reject.seq AS rejected_seq")
+    key = [*BATCH, "event_id", "rejected_seq", "reason"]
+    folded = first_copy(keyed, key, ["event"], copies="sum(copies)", processed_at="max(processed_at)")
+    # As one opaque value, the rows look the same to all their readers, which then share the shuffle.
+    records = folded.selectExpr("inline(array(struct(*)))")
+    kept = records.where(IS_VALID)
+    windows = kept.groupBy(*BATCH).agg(*named(windows=f"count(DISTINCT {_window_of(window_seconds)})"))
+    headers = (
+        records.groupBy(*BATCH)
+        .agg(*named(**_TALLIES, enriched="count(event)"))
+        .join(windows, list(BATCH), "left")
+        .join(fingerprint.of_rows(kept), list(BATCH), "left")
+        .select(
+            *BATCH,
+            *_TALLIES,
+            "enriched",
+            *named(windows="coalesce(windows, 0)", batch_id=f"coalesce(batch_id, {fingerprint.of_array('array()')})"),
+        )
+        .selectExpr("inline(array(struct(*)))")
+    )
+    arrays = named(events="array_compact(array(event))", rejects="array_compact(array(reject))")
+    contents = records.select(*BATCH, *arrays)
+    parts = contents.join(F.broadcast(headers), list(BATCH)).selectExpr("*", "false AS is_header")
+    return parts.unionByName(headers.selectExpr("*", "true AS is_header"), allowMissingColumns=True)
+
+
+def _window_of(window_seconds: int) -> str:
+    return f"concat({times.slot('event.event_time', window_seconds)}, ' ', event.wiki)"

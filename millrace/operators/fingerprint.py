@@ -1,67 +1,57 @@
-"""Batch ids that depend only on the set of event ids, so that a retry is recognised."""
+"""Batch ids that depend only on the set of event ids, so that a retry is recognised.
+
+An id is 16 hex digits of SHA-1 over the batch's sorted event ids, joined by '|'.
+"""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from millrace.functions.columns import named
-from millrace.operators.ordered import number_rows
-
-# The most ids that are gathered into one row.
-MAX_GATHERED_IDS = 20_000
+from millrace.schemas import BATCH, ddl
 
-_IDS_PER_PIECE = 256
+_DIGITS = 16
 
 
-def per_batch(rows: DataFrame, event_id: str, **aggregates: str) -> DataFrame:
-    """Per `batch_no`, the `aggregates` and the `batch_id`.
-
-    That id is 16 hex digits of SHA-1 over the batch's sorted event ids joined by '|'. They are the
-    non-null values of the expression `event_id`, and must be distinct within a batch. Batches
-    are usually a few hundred records and are hashed in one row each; if any has more than
-    `MAX_GATHERED_IDS`, ids are streamed through the hash instead.
-    """
-    batches = rows.groupBy("batch_no")
-    if batches.agg(*named(ids=f"count({event_id})")).where(f"ids > {MAX_GATHERED_IDS}").isEmpty():
-        digested = batches.agg(*named(**aggregates, digest=f"sha1({_joined(event_id)})"))
-    else:
-        ids = rows.select("batch_no", *named(event_id=event_id)).where("event_id IS NOT NULL")
-        digested = batches.agg(*named(**aggregates)).join(_streamed_digests(ids), "batch_no", "left")
-    return digested.selectExpr("* EXCEPT (digest)", "left(coalesce(digest, sha1('')), 16) AS batch_id")
+def of_array(sorted_ids: str) -> str:
+    """The id of a batch whose event ids are in one array."""
+    return f"left(sha1(array_join({sorted_ids}, '|')), {_DIGITS})"
 
 
-def _streamed_digests(ids: DataFrame) -> DataFrame:
-    """Sort and join a batch's ids in pieces on many tasks, then hash the pieces in order.
+def of_rows(ids: DataFrame) -> DataFrame:
+    """The `batch_id` of batches of any size, from one row per batch and `event_id`.
 
-    SHA-1 itself cannot be split, so the last step is one task per batch, in constant memory.
+    Ids are sorted and joined into pieces on many tasks. SHA-1 itself cannot be split, so the pieces
+    of a batch then stream through one task, in constant memory.
     """
+    key = list(BATCH)
+
+    def join_pieces(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            lists = pa.table(chunk).group_by(key, use_threads=False).aggregate([("event_id", "list")])
+            own = lists["event_id_list"]
+            pieces = lists.select(key).append_column("first_id", pc.list_element(own, 0))
+            yield from pieces.append_column("text", pc.binary_join(own, b"|")).to_batches()
 
     def digest(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks for row in chunk.to_pylist())
-        digests = {}
-        for batch_no, pieces in groupby(rows, key=itemgetter("batch_no")):
+        all_pieces = (piece for chunk in chunks for piece in chunk.to_pylist())
+        for batch, pieces in groupby(all_pieces, lambda piece: {name: piece[name] for name in key}):
             sha1 = hashlib.sha1(next(pieces)["text"])
             for piece in pieces:
                 sha1.update(b"|" + piece["text"])
-            digests[batch_no] = sha1.hexdigest()
-        if digests:
-            yield pa.record_batch({"batch_no": list(digests), "digest": list(digests.values())})
+            yield pa.RecordBatch.from_pylist([batch | {"batch_id": sha1.hexdigest()[:_DIGITS]}])
 
     return (
-        number_rows(ids, ["batch_no"], ["event_id"], "position")
-        .groupBy("batch_no", *named(piece=f"position div {_IDS_PER_PIECE}"))
-        .agg(*named(text=f"binary({_joined('event_id')})"))
-        .repartition("batch_no")
-        .sortWithinPartitions("batch_no", "piece")
-        .mapInArrow(digest, "batch_no bigint, digest string")
+        ids.selectExpr(*key, "binary(event_id) AS event_id")
+        .repartitionByRange(*key, "event_id")
+        .sortWithinPartitions(*key, "event_id")
+        .mapInArrow(join_pieces, f"{ddl(BATCH)}, first_id binary, text binary")
+        .repartition(*key)
+        .sortWithinPartitions(*key, "first_id")
+        .mapInArrow(digest, f"{ddl(BATCH)}, batch_id string")
     )
-
-
-def _joined(event_id: str) -> str:
-    return f"array_join(sort_array(collect_list({event_id})), '|')"

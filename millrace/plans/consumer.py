@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import ingest
 from millrace.functions.columns import named
-from millrace.operators import batches
-from millrace.operators.batches import WINDOW_SECONDS
+from millrace.operators.batches import BATCH_COUNTS, WINDOW_SECONDS
 from millrace.operators.measures import FROM_EVENTS
 from millrace.schemas import LANDING_HOUR
 from millrace.sources import envelopes
 from millrace.sources.tables import read_table
-from millrace.storage.lake import BATCH_COUNTS, Lake
+from millrace.storage.lake import Lake
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +40,10 @@ def poison_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 def idempotent_replay(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop between the two writes, replay everything, and compare the zones."""
-    records = envelopes.unpack(read_table(spark, data_dir, "batch_envelopes"))
+    processed = ingest.open_envelopes(read_table(spark, data_dir, "batch_envelopes"))
     lake = Lake(spark, lake_dir)
-    lake.land_missing_events(batches.process(records))
-    lake.land_once(batches.process(records))
+    lake.land_missing_events(processed)
+    lake.land_once(processed)
 
     batch = ["batch_id", *LANDING_HOUR]
     events = lake.events.read().groupBy(*batch)

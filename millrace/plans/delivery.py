@@ -9,7 +9,7 @@ from millrace.schemas import EVENT, LANDING_HOUR, conform
 from millrace.session import work_folder
 from millrace.sources import json_lines
 from millrace.sources.tables import read_table
-from millrace.storage.lake import Lake
+from millrace.storage.lake import CONVERSION_ERROR, Lake
 
 
 def ndjson_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
@@ -35,10 +35,10 @@ def ndjson_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert a backlog of JSON lines, and read back those that went to the error zone."""
-    return _delivered(spark, data_dir).errors.read()
+    return _delivered(spark, data_dir).errors.read().select(*CONVERSION_ERROR)
 
 
 def _delivered(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake(spark)
-    ingest.deliver(read_table(spark, data_dir, "delivery_lines"), lake, commit="backlog")
+    ingest.deliver(read_table(spark, data_dir, "delivery_lines"), lake)
     return lake

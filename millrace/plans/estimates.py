@@ -39,9 +39,10 @@ def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_seen_before(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Store a Bloom filter of the landed ids, and mark the incoming ids that may be among them."""
     landed = read_table(spark, data_dir, "landed_events")
-    stored = Table(spark, summary_dir or work_folder(spark, "landed-ids"), bloom.SCHEMA)
-    stored.rewrite(lambda _: bloom.build(landed, "event_id", capacity=landed.count()))
+    stored = Table(spark, summary_dir or work_folder(spark, "filters"), bloom.SCHEMA | {"name": "string"}, ["name"])
+    built = bloom.build(landed, "event_id", capacity=landed.count())
+    stored.overwrite(built.selectExpr("*", "'event_id' AS name"), [("event_id",)])
 
     incoming = json_lines.event_ids(read_table(spark, data_dir, "delivery_lines"))
     ids = incoming.groupBy("event_id").agg(*named(line_count="count(*)"))
-    return bloom.probe(ids, "event_id", stored.read(), "maybe_landed")
+    return bloom.probe(ids, "event_id", stored.read().select(*bloom.SCHEMA), "maybe_landed")

@@ -12,9 +12,9 @@ from millrace.functions.columns import named, quote
 from millrace.operators.measures import FROM_EVENTS
 from millrace.operators.ranking import latest
 from millrace.schemas import EVENT, INPUT_TABLES, LANDING_HOUR, MEASURES, PARTIAL, WINDOW, conform
-from millrace.session import checkpoint, run_together, work_folder
+from millrace.session import checkpoint, materialize, run_together, work_folder
 from millrace.sources.tables import read_table
-from millrace.storage import catalog, upkeep
+from millrace.storage import catalog, retention, upkeep
 from millrace.storage.lake import Lake
 from millrace.storage.merged import StoredRollup, UniqueEvents
 
@@ -33,23 +33,19 @@ def write_partials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a lake's events as SQL users do, through the declared external table."""
-    database = catalog.declare(_lake_with_events(spark, data_dir))
-    return conform(spark.table(f"{database}.{catalog.EVENTS_TABLE}"), INPUT_TABLES["landed_events"])
+    (events,) = catalog.current_tables(_lake_with_events(spark, data_dir), catalog.EVENTS_TABLE)
+    return conform(catalog.restore_empty_hours(events), INPUT_TABLES["landed_events"])
 
 
 def partials_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a lake's partials as SQL users do, through the declared external table."""
-    database = catalog.declare(_lake_with_partials(spark, data_dir))
-    return conform(spark.table(f"{database}.{catalog.PARTIALS_TABLE}"), INPUT_TABLES["agg_partials"])
+    (partials,) = catalog.current_tables(_lake_with_partials(spark, data_dir), catalog.PARTIALS_TABLE)
+    return conform(catalog.restore_empty_hours(partials), INPUT_TABLES["agg_partials"])
 
 
 def lake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and declare both zones, and report what SQL finds in each partition."""
-    lake = Lake(spark)
-    events = read_table(spark, data_dir, "landed_events")
-    partials = read_table(spark, data_dir, "agg_partials")
-    run_together(spark, lambda: lake.events.append(events), lambda: lake.partials.append(partials))
-    return catalog.audit(spark, catalog.declare(lake))
+    return catalog.audit(spark, catalog.declare(_lake_with_both(spark, data_dir)))
 
 
 def partition_range_scan(
@@ -64,15 +60,15 @@ def partition_range_scan(
 
 
 def retention_sweep(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = upkeep.RETENTION_DAYS
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = retention.RETENTION_DAYS
 ) -> DataFrame:
     """Land the events in a new lake, delete its expired hours, and count what each hour has left."""
     as_of = as_of or latest(read_table(spark, data_dir, "landed_events"), "ingested_at")
     zone = _lake_with_events(spark, data_dir).events
     before = checkpoint(zone.read().groupBy(*_HOUR).agg(*named(event_rows="count(*)")))
-    upkeep.expire(zone, as_of, days, delete=True)
+    zone.expire(as_of, days, delete=True)
     after = zone.read().groupBy(*_HOUR).agg(*named(rows_left="count(*)"))
-    marked = before.select("*", *named(expired=upkeep.is_expired(as_of, days)))
+    marked = before.select("*", *named(expired=retention.is_expired(as_of, days)))
     return marked.join(after, _HOUR, "left").fillna({"rows_left": 0})
 
 
@@ -83,8 +79,7 @@ def compact_events(spark: SparkSession, data_dir: str, delivery_minutes: int = 2
     for start in range(0, 60, delivery_minutes):
         zone.append(events.where(F.minute("ingested_at").between(start, start + delivery_minutes - 1)))
 
-    files = upkeep.compact(zone)
-    before = files.groupBy(*_HOUR, "closed").agg(*named(files_before="count(*)"))
+    before = upkeep.compact(zone).withColumnRenamed("files", "files_before")
     counts = {
         "event_rows": "count(*)",
         "distinct_ids": "count(DISTINCT event_id)",
@@ -96,9 +91,9 @@ def compact_events(spark: SparkSession, data_dir: str, delivery_minutes: int = 2
 
 def compact_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the partials, fold the batches of each closed hour together, and read those hours back."""
-    zone = _lake_with_partials(spark, data_dir).partials
-    upkeep.fold_partials(zone)
-    folded = zone.read().where(F.col("batch_id") == upkeep.FOLDED)
+    lake = _lake_with_partials(spark, data_dir)
+    upkeep.fold_partials(lake)
+    folded = lake.partials.read().where(F.col("batch_id") == upkeep.FOLDED)
     return folded.select(*LANDING_HOUR, *WINDOW, *MEASURES, "batches", "processed_at")
 
 
@@ -135,10 +130,65 @@ def resolve_fallback_wikis(spark: SparkSession, data_dir: str, lake_dir: str | N
     events = read_table(spark, data_dir, "landed_events")
     resolutions = checkpoint(quality.fallback_resolutions(events))
     corrected = quality.with_resolved_wikis(events, resolutions)
-    Lake(spark, lake_dir).events.append(corrected, commit="corrected-copy")
+    zone = Lake(spark, lake_dir).events
+    zone.overwrite(corrected, zone.partitions_of(events))
     return resolutions
 
 
+def expire_existing_lake(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    as_of: datetime | None = None,
+    days: int = retention.RETENTION_DAYS,
+) -> DataFrame:
+    """Hide the expired hours of a lake that another run left, and count what SQL finds before and after.
+
+    Without `lake_dir`, the lake is first made from the input tables. No file is deleted.
+    """
+    lake_dir = lake_dir or _lake_with_both(spark, data_dir).root
+    reader, swept = Lake(spark, lake_dir), Lake(spark, lake_dir).events
+
+    def rows_per_hour(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(catalog.restore_empty_hours(rows).groupBy(*_HOUR).agg(F.count("*").alias(name)))
+
+    hours = rows_per_hour(*catalog.current_tables(reader, catalog.EVENTS_TABLE), "events_before")
+    expired = swept.expire(as_of or latest(swept.read(), "ingested_at"), days)
+    events, partials = catalog.current_tables(reader, catalog.EVENTS_TABLE, catalog.PARTIALS_TABLE)
+    afterwards = {"events_after": events, "events_in_files": swept.with_expired.read(), "partial_rows": partials}
+    for name, rows in afterwards.items():
+        hours = hours.join(rows_per_hour(rows, name), _HOUR, "full")
+    marked = hours.fillna(0).join(expired, _HOUR, "left")
+    return marked.selectExpr(*_HOUR, "files IS NOT NULL AS expired", "events_before", *afterwards)
+
+
+def repair_rollup(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: datetime | None = None
+) -> DataFrame:
+    """Append the partials that make a lake's rollup agree with its events, and show their effect.
+
+    Without `lake_dir`, the lake is first made from the input tables.
+    """
+    lake = Lake(spark, lake_dir) if lake_dir else _lake_with_both(spark, data_dir)
+
+    def event_counts(name: str) -> DataFrame:
+        (rollup,) = catalog.current_tables(lake, catalog.ROLLUP_VIEW)
+        return conform(rollup.withColumnRenamed("event_count", name), WINDOW | {name: "bigint"})
+
+    before = materialize(event_counts("events_before"))
+    corrections = upkeep.repair_rollup(lake, cutoff).select(*WINDOW, *MEASURES)
+    effects = corrections.join(before, list(WINDOW), "left").join(event_counts("events_after"), list(WINDOW), "left")
+    return effects.fillna(0, ["events_before", "events_after"])
+
+
+def _lake_with_both(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake(spark)
+    events = read_table(spark, data_dir, "landed_events")
+    partials = read_table(spark, data_dir, "agg_partials")
+    run_together(spark, lambda: lake.events.append(events), lambda: lake.partials.append(partials))
+    return lake
+
+
 def _lake_with_events(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake(spark)
     lake.events.append(read_table(spark, data_dir, "landed_events"))

@@ -80,13 +80,9 @@ def rollup_hour_day(spark: SparkSession, data_dir: str, rollup_dir: str | None =
     """Store an hourly and a daily table of the measures and their peaks, for long-range charts."""
     periods = checkpoint(rollups.by_hour_and_day(read_table(spark, data_dir, "agg_partials")))
     folder = rollup_dir or work_folder(spark, "periods")
-
-    def store(grain: str) -> DataFrame:
-        table = Table(spark, f"{folder}/by_{grain}", dict(periods.dtypes), sort_by=["period_start", "wiki"])
-        table.rewrite(lambda _: periods.where(periods.grain == grain))
-        return table.read()
-
-    return store("hour").union(store("day"))
+    table = Table(spark, folder, dict(periods.dtypes), ["grain"], sort_by=["period_start", "wiki"])
+    table.overwrite(periods, [(grain,) for grain in rollups.GRAINS])
+    return table.read()
 
 
 def window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

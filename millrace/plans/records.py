@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import ingest
 from millrace.analytics import dashboards
 from millrace.operators import batches, dedup
-from millrace.operators.batches import WINDOW_SECONDS
+from millrace.operators.batches import BATCH_COUNTS, WINDOW_SECONDS
 from millrace.operators.enrich import IS_MISSHAPEN, IS_OBJECT, enrich, valid_events
+from millrace.operators.measures import MEASURED
 from millrace.operators.ranking import latest
 from millrace.schemas import EVENT, EVENT_CONTENT, LANDING_HOUR, PARTIAL
 from millrace.sources.tables import read_table
 from millrace.storage import catalog
-from millrace.storage.lake import BATCH_COUNTS, SAME_NUMBER_AND_IDS, Lake
+from millrace.storage.lake import Lake
 
 
 def coerce_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,10 @@ def stamp_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_in_batch(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the first valid copy of each id in each batch, and read the events back."""
-    processed = batches.process(read_table(spark, data_dir, "raw_changes"))
-    zone = Lake(spark, lake_dir).events
-    zone.replace(processed.headers.select(*SAME_NUMBER_AND_IDS), processed.events())
-    return zone.read().select("batch_no", "seq", *EVENT, *LANDING_HOUR)
+    lake = Lake(spark, lake_dir)
+    processed = batches.process(read_table(spark, data_dir, "raw_changes"), with_rejects=False)
+    lake.land(processed.stored(), zones=[lake.events])
+    return lake.events.read().select("batch_no", "seq", *EVENT, *LANDING_HOUR)
 
 
 def dedup_across_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,22 +68,19 @@ def window_partials(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """Land each batch's share of the measures per window and wiki, and read the partials back."""
-    processed = batches.process(read_table(spark, data_dir, "raw_changes"), window_seconds)
-    zone = Lake(spark, lake_dir).partials
-    zone.replace(processed.headers.select(*SAME_NUMBER_AND_IDS), processed.partials())
-    return zone.read().select("batch_no", *PARTIAL, *LANDING_HOUR)
+    lake = Lake(spark, lake_dir)
+    lake.land(_measured_batches(spark, data_dir, window_seconds).stored(), zones=[lake.partials])
+    return lake.partials.read().select("batch_no", *PARTIAL, *LANDING_HOUR)
 
 
 def batch_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each batch the id by which a retry of it would be recognised."""
-    processed = batches.process(read_table(spark, data_dir, "raw_changes"))
-    return processed.headers.select("batch_no", "batch_id", "enriched")
+    return _measured_batches(spark, data_dir).summaries().select("batch_no", "batch_id", "enriched")
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of each batch, without writing anything."""
-    processed = batches.process(read_table(spark, data_dir, "raw_changes"))
-    return processed.summaries().select("batch_no", "batch_id", *LANDING_HOUR, *BATCH_COUNTS)
+    return _measured_batches(spark, data_dir).summaries().select("batch_no", "batch_id", *LANDING_HOUR, *BATCH_COUNTS)
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +102,9 @@ def feed_to_dashboard(
     records = read_table(spark, data_dir, "raw_changes")
     lake = Lake(spark, lake_dir)
     ingest.load_records(records, lake)
-    rollup = spark.table(f"{catalog.declare(lake)}.{catalog.ROLLUP_VIEW}")
+    (rollup,) = catalog.current_tables(lake, catalog.ROLLUP_VIEW)
     return dashboards.busiest_wikis(rollup, as_of or latest(records, "arrival_ts") or datetime.now(UTC))
+
+
+def _measured_batches(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> batches.Batches:
+    return batches.process(read_table(spark, data_dir, "raw_changes"), window_seconds, MEASURED, with_rejects=False)

@@ -1,91 +1,221 @@
-"""The streaming jobs, each replayed over a stored table with a restart between its steps."""
+"""The streaming jobs, each replayed over a stored table with a restart between its steps.
+
+Every job takes the folder for its output and checkpoint, and `step_rows`, the size of a step. Run
+again on the same folder, it resumes where it stopped.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace import ingest
+from millrace.analytics import dashboards
 from millrace.functions import times
+from millrace.functions.columns import named
 from millrace.operators.batches import WINDOW_SECONDS
-from millrace.session import work_folder
-from millrace.sources.tables import read_table
+from millrace.operators.ordered import number_rows
+from millrace.operators.ranking import latest
+from millrace.schemas import LANDING_HOUR
+from millrace.session import materialize, run_together, work_folder
+from millrace.sources.tables import STEP_BYTES, read_table
+from millrace.sources.text_files import follow_lines
+from millrace.storage import catalog, upkeep
 from millrace.storage.lake import Lake
 from millrace.streaming import consumers
 from millrace.streaming.editors import EditorSessions
 from millrace.streaming.incidents import LagIncidents
+from millrace.streaming.monitoring import MonitoredConsumer
 from millrace.streaming.pages import NewPageFollowups, PageState
+from millrace.streaming.producer import Producer
 from millrace.streaming.rankings import BusiestWikis
-from millrace.streaming.replay import replay
+from millrace.streaming.replay import feed, finish, in_batch_steps, in_steps, replay
 
 _AS_INGESTED = times.micros("ingested_at")
 _AS_PROCESSED = times.micros("processed_at")
 
+_MAX_CATCH_UP_ROWS = 1_000_000
+
+
+def stream_produce_keyed_log(
+    spark: SparkSession, data_dir: str, log_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
+    """Stream feed lines into a keyed log, carrying open frames from step to step, and read the log back."""
+    job = Producer(spark, log_dir or work_folder(spark, "log"))
+    return replay(job, read_table(spark, data_dir, "feed_lines"), "line_id", step_rows).selectExpr(
+        "line_id", "key AS partition_key", "key_position", "string(value) AS record_json"
+    )
+
 
 def stream_consume_to_lake(
     spark: SparkSession,
     data_dir: str,
     lake_dir: str | None = None,
+    step_rows: int | None = None,
     events_zone: str = "events",
     partials_zone: str = "agg",
     window_seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """Stream envelopes into a lake, and return the rollup that the lake then gives."""
     job = consumers.EnvelopeConsumer(Lake(spark, lake_dir, events_zone, partials_zone), window_seconds)
-    return replay(job, read_table(spark, data_dir, "batch_envelopes"), "invocation_id")
+    return replay(job, read_table(spark, data_dir, "batch_envelopes"), "invocation_id", step_rows)
 
 
-def deliver_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+def deliver_json_to_parquet(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
     """Stream JSON lines into the events table and its error zone, and read the table back."""
-    job = consumers.Delivery(Lake(spark))
-    return replay(job, read_table(spark, data_dir, "delivery_lines"), "record_id")
+    job = consumers.Delivery(Lake(spark, lake_dir))
+    return replay(job, read_table(spark, data_dir, "delivery_lines"), "record_id", step_rows)
 
 
-def late_data_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_consume_and_deliver(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    step_rows: int | None = None,
+    delivery_dir: str | None = None,
+    step_bytes: int = STEP_BYTES,
+) -> DataFrame:
+    """Stream envelopes into files of JSON lines, and those files, by a second stream, into the events table."""
+    lake = Lake(spark, lake_dir)
+    consumer, delivery = consumers.HandOver(lake, delivery_dir=delivery_dir), consumers.TextDelivery(lake)
+    lines = follow_lines(spark, consumer.delivery_dir, step_bytes)
+    steps = feed(consumer, in_steps(read_table(spark, data_dir, "batch_envelopes"), "invocation_id", step_rows))
+    next(steps, None)
+    # Delivery stops after the lines that it finds now, and resumes when the consumer is done.
+    delivery.catch_up(lines)
+    finish(steps)
+    delivery.catch_up(lines)
+    return delivery.read().drop("record_id")
+
+
+def late_data_rollup(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
     """Stream batches into partials, so that every event reaches its own minute however late."""
-    job = consumers.LateDataRollup(Lake(spark))
-    return replay(job, read_table(spark, data_dir, "raw_changes"), "batch_no")
+    job = consumers.LateDataRollup(Lake(spark, lake_dir))
+    return replay(job, read_table(spark, data_dir, "raw_changes"), "batch_no", step_rows)
 
 
-def stream_dedup_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_rollup(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
     """Stream records into a lake that holds each event id once, and return its rollup."""
-    job = consumers.DeduplicatingConsumer(Lake(spark))
-    return replay(job, read_table(spark, data_dir, "raw_changes"), "seq")
+    job = consumers.DeduplicatingConsumer(Lake(spark, lake_dir))
+    return replay(job, read_table(spark, data_dir, "raw_changes"), "seq", step_rows)
 
 
-def live_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_freshness_monitor(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
     """Stream batches into a lake, and return the throughput, lag and freshness of each step.
 
-    Lag is taken by the wall clock, so in a replay it includes the age of the stored table.
-    `millrace follow records` runs the same job without end, a step every 30 seconds.
+    The whole table is waiting from the start. `millrace follow records` runs the same job without
+    end, a step every 30 seconds.
     """
-    job = consumers.MonitoredConsumer(Lake(spark))
-    return replay(job, read_table(spark, data_dir, "raw_changes"), "batch_no")
+    records = read_table(spark, data_dir, "raw_changes")
+    return replay(_backlog_consumer(Lake(spark, lake_dir), records), records, "batch_no", step_rows)
 
 
-def stream_busiest_wikis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_backlog_catchup(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
+    """Work off a backlog in steps with a strict limit, and return each batch's step and the lag after it."""
+    records = read_table(spark, data_dir, "raw_changes")
+    job = _backlog_consumer(Lake(spark, lake_dir), records)
+    limit = step_rows or min(max(-(-records.count() // 4), 1), _MAX_CATCH_UP_ROWS)
+    finish(feed(job, in_batch_steps(records, limit)))
+    return job.progress.read()
+
+
+def live_lake_dashboards(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, rounds: int = 4, as_of: datetime | None = None
+) -> DataFrame:
+    """Stream envelopes into a lake in equal rounds, and after each read the dashboards through SQL."""
+    calls = read_table(spark, data_dir, "batch_envelopes")
+    round_no = f"(position - 1) * {rounds} div {max(calls.count(), 1)} + 1"
+    numbered = number_rows(calls.select("invocation_id", "processed_at"), [], ["invocation_id"], "position")
+    schedule = materialize(numbered.select("invocation_id", "processed_at", *named(step=round_no)))
+    clocks = dict(schedule.groupBy("step").agg({"processed_at": "max"}).collect())
+
+    writer = consumers.EnvelopeConsumer(Lake(spark, lake_dir))
+    steps = feed(writer, calls.join(schedule.drop("processed_at"), "invocation_id"))
+    answers = []
+    for number in range(1, rounds + 1):
+        if number in clocks:
+            next(steps, None)
+        now = as_of or max((clock for step, clock in clocks.items() if step <= number), default=None)
+        tables = catalog.current_tables(Lake(spark, writer.folder), catalog.EVENTS_TABLE, catalog.ROLLUP_VIEW)
+        answers.append(materialize(dashboards.wiki_overview(*tables, now).selectExpr(f"{number}L AS round_no", "*")))
+    return reduce(DataFrame.union, answers)
+
+
+def compact_beside_stream(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
+    """Compact and fold closed hours during and after a stream, replay all envelopes, and recount each hour."""
+    calls, lake = read_table(spark, data_dir, "batch_envelopes"), Lake(spark, lake_dir)
+
+    def tidy_up() -> None:
+        separate = Lake(spark, lake.root)
+        run_together(spark, lambda: upkeep.compact(separate.events), lambda: upkeep.fold_partials(separate))
+
+    steps = feed(consumers.FirstAttemptConsumer(lake), in_steps(calls, "invocation_id", step_rows))
+    next(steps, None)
+    run_together(spark, lambda: finish(steps), tidy_up)
+    tidy_up()
+    lake.land_once(ingest.open_envelopes(calls))
+
+    hour = list(LANDING_HOUR)
+    ids, counted = "count(DISTINCT event_id)", "sum(event_count)"
+    events = lake.events.read().groupBy(hour).agg(*named(event_rows="count(*)", distinct_ids=ids))
+    partials = lake.partials.read().groupBy(hour).agg(*named(partial_rows="count(*)", partial_events=counted))
+    return upkeep.inventory(lake.events).select(*hour, "closed").join(events, hour).join(partials, hour, "left")
+
+
+def stream_busiest_wikis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
     """Stream partials into a stored top ten for every sliding 15-minute span."""
-    job = BusiestWikis(spark, work_folder(spark, "busiest-wikis"))
-    return replay(job, read_table(spark, data_dir, "agg_partials"), _AS_PROCESSED)
+    job = BusiestWikis(spark, output_dir or work_folder(spark, "busiest-wikis"))
+    return replay(job, read_table(spark, data_dir, "agg_partials"), _AS_PROCESSED, step_rows)
 
 
-def stream_lag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lag_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
     """Stream the call log into one stored record per lag incident."""
-    job = LagIncidents(spark, work_folder(spark, "lag-incidents"))
-    return replay(job, read_table(spark, data_dir, "consumer_runs"), _AS_PROCESSED)
+    job = LagIncidents(spark, output_dir or work_folder(spark, "lag-incidents"))
+    return replay(job, read_table(spark, data_dir, "consumer_runs"), _AS_PROCESSED, step_rows)
 
 
-def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_editor_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
     """Stream events into stored working sessions, which a late event may extend or join."""
-    job = EditorSessions(spark, work_folder(spark, "editor-sessions"))
-    return replay(job, read_table(spark, data_dir, "landed_events"), _AS_INGESTED)
+    job = EditorSessions(spark, output_dir or work_folder(spark, "editor-sessions"))
+    return replay(job, read_table(spark, data_dir, "landed_events"), _AS_INGESTED, step_rows)
 
 
-def stream_page_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
     """Stream events into a stored table of every page's latest state."""
-    job = PageState(spark, work_folder(spark, "page-state"))
-    return replay(job, read_table(spark, data_dir, "landed_events"), _AS_INGESTED)
+    job = PageState(spark, output_dir or work_folder(spark, "page-state"))
+    return replay(job, read_table(spark, data_dir, "landed_events"), _AS_INGESTED, step_rows)
 
 
-def stream_new_page_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_page_followups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, step_rows: int | None = None
+) -> DataFrame:
     """Stream events into a stored table of new pages and the edits by others in their first hour."""
-    job = NewPageFollowups(spark, work_folder(spark, "new-page-followups"))
-    return replay(job, read_table(spark, data_dir, "landed_events"), _AS_INGESTED)
+    job = NewPageFollowups(spark, output_dir or work_folder(spark, "new-page-followups"))
+    return replay(job, read_table(spark, data_dir, "landed_events"), _AS_INGESTED, step_rows)
+
+
+def _backlog_consumer(lake: Lake, records: DataFrame) -> MonitoredConsumer:
+    tip = latest(records, "arrival_ts")
+    return MonitoredConsumer(lake, lambda _: tip)

@@ -45,9 +45,11 @@ MEASURES: Schema = {
 
 PARTIAL: Schema = WINDOW | MEASURES | {"batch_id": "string", "processed_at": TIME}
 
+# Batches are numbered within their source: the path of a text file, or '' for a table.
+BATCH: Schema = {"source": "string", "batch_no": "bigint"}
+
 # A stream record as the consumer sees it. `data` is its transport encoding, if it had one.
-RECORD: Schema = {
-    "batch_no": "bigint",
+RECORD: Schema = BATCH | {
     "seq": "bigint",
     "arrival_ts": TIME,
     "processed_at": TIME,
@@ -107,3 +109,8 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(
         *(f"cast({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in schema.items())
     )
+
+
+def with_source(rows: DataFrame) -> DataFrame:
+    """Give rows that do not come from a text file the empty `source`."""
+    return rows if "source" in rows.columns else rows.selectExpr("*", "'' AS source")

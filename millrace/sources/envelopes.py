@@ -6,24 +6,34 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.columns import named
+from millrace.functions.columns import named, quote
 from millrace.functions.json import Document
-from millrace.schemas import INPUT_TABLES
-from millrace.sources.text_files import read_lines
+from millrace.schemas import INPUT_TABLES, TIME, with_source
+from millrace.sources.text_files import file_stem, read_lines
+
+FILE_MINUTE = "yyyy-MM-dd'T'HHmm"
 
 # Spelled out in full, because the JVM matches a class of ranges about eight times slower.
 _NOT_BASE64 = f"[^{string.ascii_letters}{string.digits}+/=]"
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read files with one envelope per line, `{"Records": [...]}`, as a table of envelopes.
+    """Read files with one envelope per line as a table of envelopes. See `from_lines`."""
+    return from_lines(read_lines(spark, path))
+
+
+def from_lines(lines: DataFrame) -> DataFrame:
+    """Numbered lines `{"Records": [...]}` as envelopes, each known by its `source` and its line there.
 
-    An envelope counts as processed when its file was last written. An unreadable one has no records.
+    An envelope counts as processed in the minute that its file is named after, as in
+    `2025-06-02T1230.json`, or else when the file was written. An unreadable one has no records.
     """
     envelope = f"Records {INPUT_TABLES['batch_envelopes']['records']}"
-    return read_lines(spark, path).selectExpr(
+    named_minute = f"try_to_timestamp({file_stem('source')}, {quote(FILE_MINUTE)})"
+    return lines.selectExpr(
+        "source",
         "number AS invocation_id",
-        "written_at AS processed_at",
+        f"coalesce(cast({named_minute} AS {TIME}), written_at) AS processed_at",
         f"from_json(line, '{envelope}').Records AS records",
     )
 
@@ -33,11 +43,12 @@ def unpack(envelopes: DataFrame) -> DataFrame:
 
     An envelope without elements leaves one row with a null `seq`, so that it is still reported.
     """
-    elements = envelopes.selectExpr(
-        "invocation_id", "processed_at", "posexplode_outer(records.kinesis) AS (position, record)"
+    elements = with_source(envelopes).selectExpr(
+        "source", "invocation_id", "processed_at", "posexplode_outer(records.kinesis) AS (position, record)"
     ).selectExpr("*", f"regexp_replace(record.data, '{_NOT_BASE64}', '') AS symbols")
     decoded = "try_to_binary(if(octet_length(symbols) % 4 = 0, symbols, NULL), 'base64')"
     return elements.select(
+        "source",
         *named(
             batch_no="invocation_id",
             seq="bigint(position)",

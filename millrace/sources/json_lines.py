@@ -28,7 +28,14 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that `write` left in a folder, as `json_line`, `dt` and `hour`."""
     lines = spark.read.schema(ddl({"json_line": "string"} | LANDING_HOUR)).text(folder, lineSep="\n")
     # Without a file, Spark cannot tell that `dt` and `hour` are partition columns.
-    return lines if lines.inputFiles() else lines.limit(0)
+    return lines.fillna("", list(LANDING_HOUR)) if lines.inputFiles() else lines.limit(0)
+
+
+def as_delivered(lines: DataFrame) -> DataFrame:
+    """Numbered lines as delivery lines. One arrived at its `ingested_at`, or else when its file was written."""
+    stated = f"try_cast(get_json_object(line, '$.ingested_at') AS {TIME})"
+    arrived_at = f"coalesce({stated}, written_at)"
+    return lines.select("source", *named(record_id="number", arrived_at=arrived_at, json_line="line"))
 
 
 def convert(lines: DataFrame) -> DataFrame:

@@ -38,14 +38,20 @@ def route(records: DataFrame) -> DataFrame:
     )
 
 
-def produce(lines: DataFrame, folder: str) -> int:
-    """Write the events of a captured feed to a new log folder and return their number.
-
-    The log is sorted by key and position across its files, so a busy key spans many of them.
-    """
+def entries(lines: DataFrame) -> DataFrame:
+    """The events of a captured feed as log records, numbered from 1 within each key."""
     routed = route(sse.frames(lines).drop("connection_id"))
-    numbered = number_rows(routed, ["key"], ["line_id"], "key_position")
-    numbered.select(*_LOG).orderBy("key", "key_position").write.parquet(folder)
+    return number_rows(routed, ["key"], ["line_id"], "key_position").select(*_LOG)
+
+
+def write(records: DataFrame, folder: str) -> None:
+    """Write `entries` to a new folder. A file holds runs of keys in order, and a busy key spans many files."""
+    records.select(*_LOG).sortWithinPartitions("key", "key_position").write.parquet(folder)
+
+
+def produce(lines: DataFrame, folder: str) -> int:
+    """Write the events of a captured feed to a new log folder and return their number."""
+    write(entries(lines), folder)
     produced = read(lines.sparkSession, folder).count()
     log.info("produced %d records into %s", produced, folder)
     return produced
@@ -53,7 +59,7 @@ def produce(lines: DataFrame, folder: str) -> int:
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a log."""
-    return configure(spark).read.schema(ddl(_LOG)).parquet(folder)
+    return configure(spark).read.schema(ddl(_LOG)).parquet(folder, recursiveFileLookup=True)
 
 
 def in_batches(entries: DataFrame, records: int = MAX_RECORDS, seconds: int = MAX_SECONDS) -> DataFrame:

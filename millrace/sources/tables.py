@@ -3,17 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from millrace.schemas import INPUT_TABLES, ddl
+from millrace.schemas import INPUT_TABLES, TIME, ddl
 from millrace.session import configure
 
+STEP_BYTES = 4 << 30
+
+WRITTEN_AT = f"cast(_metadata.file_modification_time AS {TIME}) AS written_at"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a partitioned folder."""
     return configure(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """Follow the Parquet files of an input table as they appear anywhere under `inbox`."""
-    reader = configure(spark).readStream.schema(ddl(INPUT_TABLES[name]))
-    return reader.option("recursiveFileLookup", "true").parquet(inbox)
+def read_stream(spark: SparkSession, inbox: str, name: str, step_bytes: int = STEP_BYTES) -> DataFrame:
+    """Follow the Parquet files of an input table. See `follow_files`."""
+    reader = configure(spark).readStream.schema(ddl(INPUT_TABLES[name])).format("parquet")
+    return follow_files(reader, inbox, step_bytes)
+
+
+def follow_files(reader: DataStreamReader, inbox: str, step_bytes: int | None = None) -> DataFrame:
+    """Stream the files anywhere under `inbox`, oldest first, with the time at which each was `written_at`.
+
+    A step takes whole files up to `step_bytes`, so a backlog is worked off in many steps.
+    """
+    # Spark would skip a file that is over a week older than the newest.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if step_bytes is not None:
+        options["maxBytesPerTrigger"] = step_bytes
+    return reader.load(inbox, **options).selectExpr("*", WRITTEN_AT)

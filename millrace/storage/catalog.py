@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.columns import named, quote
 from millrace.operators.measures import FROM_PARTIALS
 from millrace.schemas import EVENT, LANDING_HOUR, PARTIAL, TIME, WINDOW, ddl
-from millrace.session import setting
 from millrace.storage.files import FileSystem
 from millrace.storage.lake import Lake
-from millrace.storage.table import Table
+from millrace.storage.table import NO_VALUE, Partition, Table
 
 EVENTS_TABLE = "events"
 PARTIALS_TABLE = "agg_partials"
@@ -21,9 +20,10 @@ ROLLUP_VIEW = "edits_per_minute"
 
 
 def declare(lake: Lake, database: str | None = None) -> str:
-    """Declare both external tables unless they exist, replace the view, and return the database.
+    """Bring both external tables and the rollup view up to date with the lake, and return the database.
 
-    The default database is named after the lake's folder, so that two lakes never share one.
+    New hours are registered and expired ones dropped, whoever wrote or expired them, so a query
+    lists only the hours that it needs. The default database is named after the lake's folder.
     """
     database = database or f"lake_{hashlib.sha1(lake.root.encode()).hexdigest()[:12]}"
     spark = lake.spark
@@ -35,6 +35,28 @@ def declare(lake: Lake, database: str | None = None) -> str:
     return database
 
 
+def query(lake: Lake, sql: str) -> DataFrame:
+    """Answer SQL over `events`, `agg_partials` and `edits_per_minute` as the lake stands now."""
+    catalog = lake.spark.catalog
+    before = catalog.currentDatabase()
+    catalog.setCurrentDatabase(declare(lake))
+    try:
+        return lake.spark.sql(sql)
+    finally:
+        catalog.setCurrentDatabase(before)
+
+
+def current_tables(lake: Lake, *names: str) -> list[DataFrame]:
+    """The declared tables or the view of these names, as the lake stands now."""
+    database = declare(lake)
+    return [lake.spark.table(f"`{database}`.{name}") for name in names]
+
+
+def restore_empty_hours(rows: DataFrame) -> DataFrame:
+    """Spark's catalog reads an empty partition value as null; this turns it back."""
+    return rows.fillna("", list(LANDING_HOUR))
+
+
 def declare_session_rollup(partials: DataFrame) -> DataFrame:
     """Offer any partials, and the rollup over them, as views of this session only."""
     spark = partials.sparkSession
@@ -48,7 +70,7 @@ def audit(spark: SparkSession, database: str) -> DataFrame:
 
     def rows_of(table: str, zone: str, time_column: str) -> DataFrame:
         described = named(zone=quote(zone), at=time_column, file="_metadata.file_name")
-        return spark.table(f"`{database}`.{table}").select(*LANDING_HOUR, "wiki", *described)
+        return restore_empty_hours(spark.table(f"`{database}`.{table}").select(*LANDING_HOUR, "wiki", *described))
 
     return (
         rows_of(EVENTS_TABLE, "events", "event_time")
@@ -72,14 +94,23 @@ def _declare_table(table: Table, name: str, columns: Iterable[str]) -> None:
     spark = table.spark
     FileSystem(spark, table.path).make_folder(table.path)
     declared = {column: table.stored_schema[column] for column in (*columns, *table.partition_by)}
-    # A table made under this setting finds its partitions in its folder and needs no repair.
-    with setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
-        spark.sql(
-            f"""CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({ddl(declared)}) USING parquet
-            PARTITIONED BY ({", ".join(table.partition_by)}) LOCATION {quote(table.path)}"""
-        )
+    spark.sql(
+        f"""CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({ddl(declared)}) USING parquet
+        PARTITIONED BY ({", ".join(table.partition_by)}) LOCATION {quote(table.path)}"""
+    )
+
+    def spec(partition: Partition) -> str:
+        pairs = zip(table.partition_by, partition, strict=True)
+        return f"PARTITION ({', '.join(f'{column} = {quote(value or NO_VALUE)}' for column, value in pairs)})"
+
+    stored = set(table.partitions())
+    registered = {table.partition_at(row.partition) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if new := stored - registered:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(spec, new))}")
+    if gone := registered - stored:
+        # The table is external, so this leaves the files where they are.
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(spec, gone))}")
     spark.catalog.refreshTable(name)
-    table.declared_as.add(name)
 
 
 def _rollup_query(partials_table: str) -> str:

@@ -1,7 +1,10 @@
-"""File operations on whatever file system Spark is configured for."""
+"""Folder operations on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -9,44 +12,50 @@ class FileSystem:
     """The Hadoop file system that holds `root`. Paths are plain strings, not URL-encoded."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(self._path(root)).toString()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names in a folder; none if it does not exist."""
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
+
+    def count(self, pattern: str) -> int:
+        return len(self._fs.globStatus(self._path(pattern)) or ())
+
+    def measure(self, folder: str) -> tuple[int, int]:
+        """The number of files under a folder, and their bytes."""
         if not self.exists(folder):
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
+            return 0, 0
+        summary = self._fs.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
 
     def make_folder(self, path: str) -> None:
         if not self.exists(path) and not self._fs.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a path that must be free."""
+    def try_move(self, source: str, target: str) -> bool:
+        """Rename `source`, unless it is missing or `target` is taken."""
+        if not self.exists(source) or self.exists(target):
+            return False
         self.make_folder(target.rpartition("/")[0])
-        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+        return self._fs.rename(self._path(source), self._path(target))
+
+    def move(self, source: str, target: str) -> None:
+        if not self.try_move(source, target):
             raise OSError(f"cannot move {source} to {target}")
 
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, path: str, text: str) -> None:
-        """Write a file that must not exist yet."""
-        stream = self._fs.create(self._path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def write_once(self, name: str, write: Callable[[str], None]) -> bool:
+        """Unless the root has a folder of that name, fill a hidden one by `write` and give it the name."""
+        if self.exists(f"{self.root}/{name}"):
+            return False
+        hidden = f"{self.root}/_open-{uuid.uuid4().hex}"
+        write(hidden)
+        self.move(hidden, f"{self.root}/{name}")
+        return True

@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.batches import Batches
+from millrace.functions import times
+from millrace.functions.columns import named, quote
+from millrace.operators.batches import BATCH_COUNTS, Batches
 from millrace.operators.measures import measure, roll_up
-from millrace.schemas import EVENT, LANDING_HOUR, PARTIAL, RECORD, TIME, WINDOW
+from millrace.schemas import BATCH, EVENT, LANDING_HOUR, PARTIAL, RECORD, TIME, WINDOW
 from millrace.session import materialize, run_together, work_folder
 from millrace.storage.files import FileSystem
+from millrace.storage.retention import RetainedTable
 from millrace.storage.table import Table
 
 # What makes two batches the same batch, so that landing one replaces the other.
 SAME_IDS_AND_HOUR = (*LANDING_HOUR, "batch_id")
-SAME_NUMBER_AND_IDS = (*SAME_IDS_AND_HOUR, "batch_no")
+SAME_NUMBER_AND_IDS = (*SAME_IDS_AND_HOUR, *BATCH)
 
-_SAME_RECORD = ("dt", "batch_no", "seq")
+SAME_RECORD = (*BATCH, "seq")
 
-_EVENTS = EVENT | {"batch_id": "string", "batch_no": "bigint", "seq": "bigint"} | LANDING_HOUR
-_PARTIALS = PARTIAL | {"batch_no": "bigint", "batches": "bigint", "late_count": "bigint"} | LANDING_HOUR
+_EVENTS = EVENT | {"batch_id": "string"} | BATCH | {"seq": "bigint"} | LANDING_HOUR
+_PARTIALS = PARTIAL | BATCH | {"batches": "bigint", "late_count": "bigint"} | LANDING_HOUR
 _QUARANTINE = RECORD | {"reason": "string", "dt": "string"}
+_ATTEMPT = BATCH | {"batch_id": "string", "processed_at": TIME} | LANDING_HOUR
+_SUMMARIES = _ATTEMPT | dict.fromkeys(BATCH_COUNTS, "bigint") | {"events_location": "string", "agg_location": "string"}
 
 CONVERSION_ERROR = {
     "record_id": "bigint",
@@ -31,21 +37,13 @@ CONVERSION_ERROR = {
     "json_line": "string",
 }
 
-BATCH_COUNTS = ("received", "undecodable", "dropped", "duplicates", "enriched", "windows")
-
-_SUMMARIES = (
-    {"batch_no": "bigint", "batch_id": "string", "processed_at": TIME}
-    | dict.fromkeys(BATCH_COUNTS, "bigint")
-    | {"events_location": "string", "agg_location": "string"}
-    | LANDING_HOUR
-)
-
 
 class Lake:
     """The tables under one root folder; without a root, under a new folder of the job's own.
 
     Events and partials carry the batch and stream position that they came from, after their
-    declared columns. That is what lets one batch be replaced in a file that holds many.
+    declared columns. Three small tables with a row per batch spare most writes a look at the zones:
+    `summaries` for `land`, `claims` for `land_once`, and the batches whose partials were `folded`.
     """
 
     def __init__(
@@ -56,66 +54,118 @@ class Lake:
         partials_zone: str = "agg",
     ) -> None:
         self.spark = spark
-        self.root = FileSystem(spark, root or work_folder(spark, "lake")).root
-        self.events = Table(spark, f"{self.root}/{events_zone}", _EVENTS, LANDING_HOUR)
-        self.partials = Table(
-            spark, f"{self.root}/{partials_zone}", _PARTIALS, LANDING_HOUR, sort_by=WINDOW
-        )
-        self.errors = Table(
-            spark, f"{self.root}/{events_zone}_errors", CONVERSION_ERROR, ["error_type", "dt"]
-        )
-        self.quarantine = Table(spark, f"{self.root}/quarantine", _QUARANTINE, ["dt"])
-        self.summaries = Table(spark, f"{self.root}/batch_summaries", _SUMMARIES, LANDING_HOUR)
+        self.root = root = FileSystem(spark, root or work_folder(spark, "lake")).root
+        self.events = RetainedTable(spark, f"{root}/{events_zone}", _EVENTS)
+        self.partials = Table(spark, f"{root}/{partials_zone}", _PARTIALS, LANDING_HOUR, sort_by=WINDOW)
+        errors = CONVERSION_ERROR | {"source": "string"}
+        self.errors = Table(spark, f"{root}/{events_zone}_errors", errors, ["error_type", "dt"])
+        self.quarantine = Table(spark, f"{root}/quarantine", _QUARANTINE, ["dt"])
+        self.summaries = Table(spark, f"{root}/batch_summaries", _SUMMARIES, LANDING_HOUR)
+        self.claims = Table(spark, f"{root}/batch_claims", _ATTEMPT | {"landed": "boolean"}, ["dt"])
+        self.folded = Table(spark, f"{root}/{partials_zone}_folded", _ATTEMPT, LANDING_HOUR)
+
+    def land(
+        self,
+        batches: Batches,
+        rejects: DataFrame | None = None,
+        identity: Sequence[str] = SAME_NUMBER_AND_IDS,
+        zones: Sequence[Table] | None = None,
+    ) -> DataFrame:
+        """Write stored batches to the `zones`, by default both, quarantine `rejects`, and return summaries.
+
+        Of batches with the same `identity`, the one that is landed last stands. Summaries are
+        written first, so they tell whether a batch was tried before. Only then are the zones
+        searched for rows to replace, which also repairs a stop at any point.
+        """
+        summaries = self._with_locations(batches.summaries())
+        retried = self._tried_before(summaries).select(*identity)
+        is_retry = self.summaries.exists() and not retried.isEmpty()
 
-    def land(self, batches: Batches, identity: Sequence[str] = SAME_NUMBER_AND_IDS) -> None:
-        """Write events and partials, replacing what the same batches wrote before.
+        def add(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+            if is_retry:
+                table.append_missing(rows, key)
+            else:
+                table.append(rows)
 
-        The two writes are separate commits. Landing again repairs a stop between them.
-        """
-        keys = batches.headers.select(*identity)
-        run_together(
+        standing, _ = run_together(
             self.spark,
-            lambda: self.events.replace(keys, batches.events()),
-            lambda: self.partials.replace(keys, batches.partials()),
+            lambda: batches.one_attempt(identity, latest=True),
+            lambda: add(self.summaries, summaries, ["batch_id", *BATCH]),
         )
 
-    def land_once(self, batches: Batches) -> None:
-        """Write only what each zone lacks, so that a batch's first attempt stands for good."""
-        self.land_missing_events(batches)
-        self.land_missing_partials(batches)
-
-    def land_missing_events(self, batches: Batches) -> None:
-        """The first write of `land_once`: the events of batches that no hour holds yet."""
-        first = batches.one_attempt(["batch_id"], latest=False)
-        self.events.append(first.only(_absent_from(self.events, first.headers)).events())
+        def write(zone: Table) -> None:
+            rows = standing.events() if zone is self.events else standing.partials()
+            if not is_retry:
+                zone.append(rows)
+            elif zone is self.events:
+                zone.replace(retried, rows)
+            else:
+                # Partials that were folded can no longer be taken out, so they stand.
+                folded = self.folded.read_partitions(retried)
+                zone.replace(*(both.join(folded, list(identity), "left_anti") for both in (retried, rows)))
+
+        writes = [partial(write, zone) for zone in zones or (self.events, self.partials)]
+        if rejects is not None:
+            writes.append(lambda: add(self.quarantine, rejects, SAME_RECORD))
+        run_together(self.spark, *writes)
+        return summaries
 
-    def land_missing_partials(self, batches: Batches) -> None:
-        """The second write of `land_once`.
+    def land_once(self, batches: Batches) -> None:
+        """Write only what the lake lacks, so that the first attempt at a `batch_id` stands for good.
 
-        Partials are computed from the landed events. The zones then agree even if an earlier
-        attempt, in another hour, wrote the events and then stopped.
+        That attempt claims the batch's hour. Any later one completes it there if it had stopped.
         """
-        lacking = _absent_from(self.partials, batches.headers).select("batch_id")
-        self.events.recover()
-        stored = self.events.read().select(*SAME_IDS_AND_HOUR).distinct()
-        located = materialize(stored.join(lacking, "batch_id", "left_semi"))
-        landed = self.events.read_partitions(located).join(located, located.columns, "left_semi")
+        claims = self.land_missing_events(batches)
+        if claims.isEmpty():
+            return
+        # Partials come from the landed events, so the zones agree whichever attempts wrote those.
+        key = list(SAME_IDS_AND_HOUR)
+        lacking = claims.select(*key).join(self.folded.read_partitions(claims), key, "left_anti")
+        landed = self.events.read_partitions(claims).join(lacking, key, "left_semi")
         shares = measure(landed, batches.window_seconds, per=[*SAME_NUMBER_AND_IDS, "ingested_at"])
-        self.partials.append(shares.withColumnRenamed("ingested_at", "processed_at"))
+        shares = materialize(shares.withColumnRenamed("ingested_at", "processed_at"))
+        self.partials.append_missing(shares, ["batch_id", *WINDOW])
+        self.claims.append(claims.selectExpr("*", "true AS landed"))
+
+    def land_missing_events(self, batches: Batches) -> DataFrame:
+        """The first half of `land_once`. Returns the claims of the batches that are not complete yet."""
+        first = batches.one_attempt(["batch_id"], latest=False)
+        offered = first.summaries().where("enriched > 0").select(*_ATTEMPT)
+        self.claims.recover()
+        earlier = self.claims.read().unionByName(self.summaries.read().selectExpr(*_ATTEMPT, "false AS landed"))
+        attempts = earlier.join(offered, "batch_id", "left_semi").unionByName(offered, allowMissingColumns=True)
+        oldest = "min(struct(landed IS NULL AS is_new, source, batch_no, processed_at))"
+        claims = materialize(
+            attempts.groupBy("batch_id")
+            .agg(*named(claim=oldest, landed="bool_or(landed)"))
+            .where("landed IS NOT TRUE")
+            .select("batch_id", "claim.*", *named(**times.landing_hour("claim.processed_at")))
+        )
+        if not claims.isEmpty():
+            self.claims.append(claims.where("is_new").selectExpr("*", "false AS landed"))
+            events = first.events().drop(*BATCH, *LANDING_HOUR, "ingested_at").join(claims, "batch_id")
+            stamped = events.withColumnRenamed("processed_at", "ingested_at")
+            self.events.append_missing(stamped, ["batch_id", "event_id"])
+        return claims
 
     def set_aside(self, records: DataFrame) -> None:
         """Put records in the quarantine. One that is there already gets no second copy."""
-        self.quarantine.replace(records.select(*_SAME_RECORD), records)
-
-    def release(self, records: DataFrame) -> None:
-        """Take records out of the quarantine."""
-        self.quarantine.replace(records.select(*_SAME_RECORD), records.limit(0))
+        self.quarantine.append_missing(records, SAME_RECORD)
 
     def rollup(self) -> DataFrame:
         """The final measures per window and wiki."""
         return roll_up(self.partials.read())
 
+    def _tried_before(self, summaries: DataFrame) -> DataFrame:
+        # All batches without events share one id, so they are told apart by their numbers.
+        name = "if(enriched > 0, batch_id, concat(source, ':', batch_no)) AS name"
+        self.summaries.recover()
+        known = self.summaries.read_partitions(summaries).selectExpr(*LANDING_HOUR, name)
+        return summaries.selectExpr("*", name).join(known, known.columns, "left_semi")
+
+    def _with_locations(self, summaries: DataFrame) -> DataFrame:
+        def location(zone: Table) -> str:
+            return f"if(enriched > 0, concat({quote(zone.path)}, '/dt=', dt, '/hour=', hour), NULL)"
 
-def _absent_from(zone: Table, headers: DataFrame) -> DataFrame:
-    zone.recover()
-    return headers.join(zone.read().select("batch_id").distinct(), "batch_id", "left_anti")
+        locations = named(events_location=location(self.events), agg_location=location(self.partials))
+        return summaries.select("*", *locations)

@@ -9,91 +9,88 @@ from millrace.functions.columns import named
 from millrace.operators.dedup import first_copy
 from millrace.operators.measures import roll_up
 from millrace.schemas import EVENT, MEASURES, TIME, WINDOW
+from millrace.session import materialize, scratch_scope
 from millrace.sources import json_lines
-from millrace.storage.table import Table
+from millrace.storage.change_log import ChangeLog
 
 
 class StoredRollup:
     """The final measures per window and wiki, with the loads that contributed to each.
 
-    The table is partitioned by the window's day. A load rewrites only the files that hold one of
-    its windows, so a late partial costs one old file and not a rebuild.
+    The table is partitioned by the window's day. A load reads only the days that it touches, and
+    appends only the rows that it changes.
     """
 
     _COLUMNS = WINDOW | MEASURES | {"first_load": "bigint", "last_load": "bigint", "updated_at": TIME}
-    _KEY = ("window_day", *WINDOW)
+    _DAY = times.day("window_start")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = self._COLUMNS | {"window_day": "string"}
-        self.table = Table(spark, folder, schema, ["window_day"], sort_by=WINDOW)
+        self.log = ChangeLog(spark, folder, self._COLUMNS, list(WINDOW), {"window_day": self._DAY})
 
     def load(self, partials: DataFrame, number: int) -> None:
-        """Add `partials` as the load of that number, unless it has been added before."""
-        increment = roll_up(partials, updated_at="max(processed_at)").select(
-            "*", *named(first_load=f"{number}L", last_load=f"{number}L", window_day=times.day("window_start"))
-        )
-        self.table.merge(increment, self._KEY, self._add, commit=f"load-{number}")
+        """Add `partials` as the load of that number, to the rows that lack it. Numbers must not fall."""
+        with scratch_scope(partials.sparkSession):
+            loads = named(first_load=f"{number}L", last_load=f"{number}L")
+            increment = materialize(roll_up(partials, updated_at="max(processed_at)").select("*", *loads))
+            days = self.log.versions(increment.select(*named(window_day=self._DAY)))
+            stored = self.log.latest(days.join(increment, list(WINDOW), "left_semi"))
+            added = roll_up(
+                stored.unionByName(increment),
+                first_load="min(first_load)",
+                last_load="max(last_load)",
+                updated_at="max(updated_at)",
+                is_new=f"count_if(last_load >= {number}) = 1",
+            )
+            self.log.put(added.where("is_new"), number)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*self._COLUMNS)
-
-    def _add(self, stored: DataFrame, increment: DataFrame) -> DataFrame:
-        return roll_up(
-            stored.unionByName(increment),
-            per=self._KEY,
-            first_load="min(first_load)",
-            last_load="max(last_load)",
-            updated_at="max(updated_at)",
-        )
+        return self.log.read()
 
 
 class UniqueEvents:
     """One row per event id. The first copy stands, and later ones only raise `copies`.
 
     Each row remembers the last `record_id` counted for it. Lines must therefore be merged in
-    arrival order, and any of them may be offered again, alone or among new ones.
+    arrival order, and any of them may be offered again, alone or among new ones. A merge reads the
+    table once and appends the rows that it changes, with their number of copies as the version.
     """
 
-    _SCHEMA = EVENT | {"copies": "bigint", "outcome": "string", "last_record_id": "bigint"}
+    _SCHEMA = EVENT | {"copies": "bigint", "outcome": "string", "last_record_id": "bigint", "dt": "string"}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        # Redeliveries are mostly of recent events, so a merge leaves the files of older days alone.
-        self.table = Table(spark, folder, self._SCHEMA | {"dt": "string"}, ["dt"])
+        self.log = ChangeLog(spark, folder, self._SCHEMA, ["event_id"], {"first_day": "dt"})
 
     def seed(self, landed: DataFrame) -> None:
         """Start the table from landed events, each id with its earliest row."""
         first = first_copy(landed.select(*EVENT, "dt"), ["event_id"], ["ingested_at"], copies="count(*)")
-        self.table.append(first.selectExpr("*", "'kept' AS outcome"), commit="seed")
+        self._append(first.selectExpr("*", "'kept' AS outcome"))
 
     def upsert(self, lines: DataFrame) -> None:
         """Merge the delivery lines that convert, have an id and have not been counted yet."""
-        self.table.recover()
-        counted = self.table.read().where("last_record_id IS NOT NULL").select("event_id", "last_record_id")
-        uncounted = (
-            json_lines.convert(lines)
-            .where("error_type IS NULL AND event_id IS NOT NULL")
-            .join(counted, "event_id", "left")
-            .where("last_record_id IS NULL OR record_id > last_record_id")
-            .select(*EVENT, "dt", "record_id")
-        )
-        changes = first_copy(
-            uncounted, ["event_id"], ["record_id"], copies="count(*)", last_record_id="max(record_id)"
-        )
-        self.table.merge(changes, ["event_id"], self._count_in)
+        with scratch_scope(lines.sparkSession):
+            usable = json_lines.convert(lines).where("error_type IS NULL AND event_id IS NOT NULL")
+            usable = materialize(usable.select(*EVENT, "dt", "record_id"))
+            stored = materialize(self.log.latest(self.log.versions().join(usable, "event_id", "left_semi")))
+            uncounted = (
+                usable.join(stored.select("event_id", "last_record_id"), "event_id", "left")
+                .where("last_record_id IS NULL OR record_id > last_record_id")
+                .drop("last_record_id")
+            )
+            changes = first_copy(
+                uncounted, ["event_id"], ["record_id"], copies="count(*)", last_record_id="max(record_id)"
+            )
+            self._append(self._count_in(stored, changes))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*EVENT, "copies", "outcome")
+        return self.log.read().select(*EVENT, "copies", "outcome")
+
+    def _append(self, rows: DataFrame) -> None:
+        self.log.append(rows.selectExpr("*", "copies AS version", "true AS present"))
 
     def _count_in(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         redeliveries = changes.selectExpr("event_id", "copies AS more", "last_record_id AS newest")
-        known = stored.join(redeliveries, "event_id", "left").select(
-            *EVENT,
-            "dt",
-            *named(
-                copies="copies + coalesce(more, 0)",
-                last_record_id="coalesce(newest, last_record_id)",
-                outcome="if(more IS NULL, outcome, 'updated')",
-            ),
+        known = stored.join(redeliveries, "event_id").select(
+            *EVENT, "dt", *named(copies="copies + more", last_record_id="newest", outcome="'updated'")
         )
         new = changes.join(stored.select("event_id"), "event_id", "left_anti")
         return known.unionByName(new.selectExpr("* EXCEPT (record_id)", "'inserted' AS outcome"))

@@ -1,60 +1,42 @@
-"""A folder of plain Parquet files that is changed by restartable commits.
-
-Spark's own save modes cannot replace some rows of a partition, and a job that stops while they
-commit leaves half a change behind. A change here is first written in full to a staging folder.
-A note then records that it is due, and only after that are files moved. Whoever writes next
-finishes a noted change, so every change is applied completely or not at all. A table has one
-writer at a time. Readers need nothing but a Parquet reader; one that lists the folder while files
-are being moved may see both the old and the new rows.
+"""A partitioned folder of plain Parquet files.
+
+Rows are added by Spark's append mode. Only a retry or a compaction rewrites anything, and then
+whole partitions. Spark's overwrite mode is not used for that, because it deletes the old folder
+before the new one is in place, and whoever wrote it.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
+import secrets
 from collections.abc import Callable, Iterable, Sequence
-from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.schemas import TIME, Schema, conform, ddl
-from millrace.session import configure, materialize, scratch_scope
+from millrace.session import configure
 from millrace.storage.files import FileSystem
 
-# Parquet readers skip names that start with an underscore.
-_STAGING = "_staging"
-_PENDING = "_pending"
-_COMMITS = "_commits"
-_REPLACED = "_replaced"
+# The values of a table's partition columns, which are all strings.
+type Partition = tuple[str, ...]
 
-_FILE = "_metadata.file_path AS file"
+# Spark's folder name for a null or empty partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # The fixed columns of Spark's binary file source, which reads `content` only if it is used.
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
-# The characters that Spark percent-encodes in the name of a partition's folder.
-_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-
 
 class Table:
-    """A Parquet table with a declared schema.
+    """A Parquet table with a declared schema. An empty partition value reads back as it was written.
 
-    Every write takes an optional `commit` name, and does nothing if a change of that name has
-    been applied before. That makes a stream's step safe to repeat.
-
-    Files are deleted only if this very object wrote them. Any other file that a change replaces
-    is kept under `_replaced`, which the library never empties.
+    Files are deleted only if this very object wrote them. A rewritten partition that held any
+    other file is kept under `_replaced`, which the library never empties.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        partition_by: Iterable[str] = (),
-        sort_by: Iterable[str] = (),
+        self, spark: SparkSession, path: str, schema: Schema, partition_by: Iterable[str], sort_by: Iterable[str] = ()
     ) -> None:
         self.spark = configure(spark)
         self.schema = schema
@@ -62,174 +44,170 @@ class Table:
         self.sort_by = list(sort_by)
         # Times are stored as UTC instants, because Spark skips no row groups by zone-less times.
         self.stored_schema = {name: kind.replace(TIME, "timestamp_ltz") for name, kind in schema.items()}
-        self.declared_as: set[str] = set()
         self._fs = FileSystem(spark, path)
-        self._own_files: set[str] = set()
         self.path = self._fs.root
+        self._any_partition = "/".join(f"{name}=*" for name in self.partition_by)
+        self._own_prefix = f"part-{secrets.token_hex(8)}"
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return conform(self._scan(self._folders()), self.schema)
+    def exists(self) -> bool:
+        return self._fs.exists(self.path)
 
-    def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the partitions that occur in `wanted`. No other folder is even listed."""
-        return conform(self._scan(self._folders(wanted)), self.schema)
+    def partitions(self) -> list[Partition]:
+        """The partitions that have a folder."""
+        return [self.partition_at(folder) for folder in self._fs.find(f"{self.path}/{self._any_partition}")]
+
+    def partition_at(self, folder: str) -> Partition:
+        values = (level.partition("=")[2] for level in folder.split("/")[-len(self.partition_by) :])
+        return tuple("" if value == NO_VALUE else unquote(value) for value in values)
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+
+    def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. No other folder is even listed."""
+        return self.read_with_origin(partitions).select(*self.schema)
 
-    def read_with_origin(self, files: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all or some files, with the `file` that holds each and its `file_row` there."""
-        paths = self._folders() if files is None else [f"{self.path}/{file}" for file in files]
-        return conform(self._scan(paths), self.schema | {"file": "string", "file_row": "bigint"})
+    def read_partitions(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the partitions that occur in `wanted`."""
+        return self.read(self.partitions_of(wanted) if self.exists() else [])
+
+    def read_with_origin(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """Like `read`, with the `file` that holds each row and its `file_row` there."""
+        columns = self.schema | {"file": "string", "file_row": "bigint"}
+        folders = [self.path] if partitions is None else [f"{self.path}/{self._name(p)}" for p in partitions]
+        if not (folders := list(filter(self._fs.exists, folders))):
+            return self._no_rows(columns)
+        stored = self.spark.read.schema(ddl(self.stored_schema)).option("basePath", self.path).parquet(*folders)
+        return self._conform(stored, columns, "_metadata.row_index AS file_row")
 
     def listing(self) -> DataFrame:
         """Every data `file` with its `file_bytes` and its partition. No file is opened."""
-        partition = {name: self.schema[name] for name in self.partition_by}
+        partition = dict.fromkeys(self.partition_by, "string")
         columns = partition | {"file": "string", "file_bytes": "bigint"}
-        if self._folders():
-            reader = self.spark.read.format("binaryFile").schema(ddl(_BINARY_FILE | partition))
-            if (found := reader.load(self.path)).inputFiles():
-                return conform(found.selectExpr("*", _FILE, "length AS file_bytes"), columns)
-        return conform(self._no_rows(), columns)
-
-    def files(self, rows: DataFrame) -> list[str]:
-        """The distinct files that `rows` name in their `file` column."""
-        return [self.relative(row.file) for row in rows.select("file").distinct().collect()]
-
-    def relative(self, file_url: str) -> str:
-        """A data file's path within the table, which is how the other methods take files."""
-        return "/".join(unquote(file_url).split("/")[-len(self.partition_by) - 1 :])
-
-    def has_applied(self, commit: str | None) -> bool:
-        """Whether the named change is in the table, after finishing any interrupted one."""
+        if self.exists():
+            found = self.spark.read.format("binaryFile").schema(ddl(_BINARY_FILE | partition)).load(self.path)
+            # Without a file, Spark cannot tell which columns are partition columns.
+            if not found.select("length").isEmpty():
+                return self._conform(found, columns, "length AS file_bytes")
+        return self._no_rows(columns)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Missing columns become null and extra ones are dropped."""
+        self._write(self.in_file_layout(rows), self.path)
+
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose `key` their partition lacks. This completes an append that may have stopped."""
         self.recover()
-        return commit is not None and self._fs.exists(f"{self.path}/{_COMMITS}/{commit}")
+        key = [*self.partition_by, *key]
+        self.append(rows.join(self.read_partitions(rows).select(*key), key, "left_anti"))
 
-    def append(self, rows: DataFrame, commit: str | None = None) -> None:
-        """Add rows. Missing columns become null and extra ones are dropped."""
-        if not self.has_applied(commit):
-            self.swap([], self._in_file_layout(rows), commit)
+    def remove(self, keys: DataFrame) -> None:
+        """Take out the rows that match a row of `keys`, which must include the partition columns."""
+        self._rewrite_all(self._holding(keys), lambda stored: stored.join(keys, keys.columns, "left_anti"))
 
-    def replace(self, keys: DataFrame, rows: DataFrame, commit: str | None = None) -> None:
-        """Take out the stored rows that match a row of `keys`, and add `rows`."""
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """`remove` and `append` at once. A partition without a matching row is only appended to."""
+        if not (holding := self._holding(keys)):
+            self.append(rows)
+            return
+        is_rewritten = F.array(*self.partition_by).isin([F.lit(list(partition)) for partition in holding])
 
         def replaced(stored: DataFrame) -> DataFrame:
-            kept = stored.join(keys, keys.columns, "left_anti")
-            return kept.unionByName(conform(rows, self.schema))
-
-        if not self.has_applied(commit):
-            self._rewrite_files(keys, replaced, commit)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        commit: str | None = None,
-    ) -> None:
-        """Rewrite the files that hold a key of `changes` as `combine(their rows, changes)`.
+            kept = stored.join(keys, keys.columns, "left_anti").select(*self.schema)
+            return kept.union(conform(rows.where(is_rewritten), self.schema))
+
+        self._rewrite_all(holding, replaced)
+        self.append(rows.where(~is_rewritten))
 
-        Those files hold other keys too, which `combine` must pass through.
+    def overwrite(self, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
+        """Make `rows` the whole content of the given partitions, by default of their own."""
+        self._rewrite_all(self.partitions_of(rows) if partitions is None else partitions, lambda _: rows)
+
+    def rewrite(self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]) -> list[Partition]:
+        """Exchange partitions for `change(read_with_origin(partitions))`, written as a file per task.
+
+        A partition that another writer changes meanwhile stays as that writer left it. These are returned.
         """
-        if self.has_applied(commit):
-            return
-        with scratch_scope(self.spark):
-            fixed = materialize(changes) if self._folders() else changes
-            self._rewrite_files(fixed.select(*keys), lambda stored: combine(stored, fixed), commit)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], commit: str | None = None) -> None:
-        """Replace all rows by `change(all rows)`. This is for tables that stay small."""
-        if not self.has_applied(commit):
-            stored = self.read()
-            files = [self.relative(file) for file in stored.inputFiles()]
-            self.swap(files, self._in_file_layout(change(stored)), commit)
-
-    def swap(self, files: Sequence[str], rows: DataFrame, commit: str | None = None) -> None:
-        """Exchange `files` for `rows`, written as one file per task and table partition."""
-        change = uuid.uuid4().hex
-        staging = f"{self.path}/{_STAGING}/{change}"
-        stored = conform(rows, self.stored_schema)
-        if order := [*self.partition_by, *self.sort_by]:
-            stored = stored.sortWithinPartitions(*order)
-        stored.write.partitionBy(*self.partition_by).parquet(staging, compression="snappy")
-        written = self.spark.read.schema(ddl(self.stored_schema)).parquet(staging).inputFiles()
-        self._own_files.update(map(basename, written))
-
-        note = {"change": change, "commit": commit, "replaces": list(files)}
-        self._fs.write_text(f"{staging}/{_PENDING}", json.dumps(note))
-        self._fs.move(f"{staging}/{_PENDING}", f"{self.path}/{_PENDING}")
-        self._apply(**note)
-        self._fs.delete(staging)
+        if not partitions:
+            return []
+        self.recover()
+        names, token = [self._name(partition) for partition in partitions], secrets.token_hex(16)
+        work = f"{self.path}/_staging/{token}"
+        before = {name: self._fs.measure(f"{self.path}/{name}") for name in names}
+        self._write(change(self.read_with_origin(partitions)), f"{work}/new")
+        left = [self.partition_at(name) for name in names if not self._exchange(work, name, before[name])]
+        if not self._is_own(f"{work}/old/{self._any_partition}"):
+            self._fs.move(f"{work}/old", f"{self.path}/_replaced/{token}")
+        self._fs.delete(work)
+        return left
 
     def recover(self) -> None:
-        """Finish the change that was being applied when a writer stopped, if there is one."""
-        if self._fs.exists(f"{self.path}/{_PENDING}"):
-            self._apply(**json.loads(self._fs.read_text(f"{self.path}/{_PENDING}")))
-
-    def delete_own(self, files: Iterable[str]) -> list[str]:
-        """Delete those of `files` that this object wrote, and return the others untouched."""
-        others = []
-        for file in files:
-            if basename(file) in self._own_files:
-                self._fs.delete(f"{self.path}/{file}")
-            else:
-                others.append(file)
-        self._refresh_declarations()
-        return others
-
-    def _apply(self, change: str, commit: str | None, replaces: list[str]) -> None:
-        """Every step here may already have happened, so that it can run again after a stop."""
-        staging = f"{self.path}/{_STAGING}/{change}"
-        self._move_in(staging, self.path)
-        for file in self.delete_own(replaces):
-            if self._fs.exists(f"{self.path}/{file}"):
-                self._fs.move(f"{self.path}/{file}", f"{self.path}/{_REPLACED}/{change}/{file}")
-        receipt = f"{self.path}/{_COMMITS}/{commit}" if commit else f"{staging}/{_COMMITS}"
-        self._fs.move(f"{self.path}/{_PENDING}", receipt)
-
-    def _move_in(self, source: str, target: str) -> None:
-        for name in self._fs.names(source):
-            if name.startswith("_"):
-                continue
-            if self._fs.exists(f"{target}/{name}"):
-                self._move_in(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self._fs.move(f"{source}/{name}", f"{target}/{name}")
-
-    def _rewrite_files(
-        self, keys: DataFrame, new_rows: Callable[[DataFrame], DataFrame], commit: str | None
-    ) -> None:
-        names_partitions = self.partition_by and set(self.partition_by) <= set(keys.columns)
-        folders = self._folders(keys if names_partitions else None)
-        files = self.files(self._scan(folders).join(keys, keys.columns, "left_semi")) if folders else []
-        stored = self.read_with_origin(files).select(*self.schema)
-        self.swap(files, self._in_file_layout(new_rows(stored)), commit)
-
-    def _in_file_layout(self, rows: DataFrame) -> DataFrame:
+        """Put back any partition that a rewrite took away without putting the new one in its place."""
+        for folder in self._fs.find(f"{self.path}/_staging/*/old/{self._any_partition}"):
+            self._undo(*folder.rsplit("/old/", 1))
+
+    def delete_own(self, partition: Partition) -> bool:
+        """Delete a partition if this object wrote all of it."""
+        folder = f"{self.path}/{self._name(partition)}"
+        if is_own := self._is_own(folder):
+            self._fs.delete(folder)
+        return is_own
+
+    def in_file_layout(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one file each and spread large ones over many."""
         return conform(rows, self.schema).hint("rebalance", *self.partition_by)
 
-    def _folders(self, wanted: DataFrame | None = None) -> list[str]:
-        if not self._fs.exists(self.path):
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # With a work folder of its own, a job neither commits nor clears away the files of another.
+        attempt = secrets.randbits(31)
+        options = {
+            "mapreduce.job.application.attempt.id": attempt,
+            "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+            "mapreduce.output.basename": self._own_prefix,
+        }
+        stored = conform(rows, self.stored_schema).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        stored.write.options(**options).parquet(folder, "append", self.partition_by, compression="snappy")
+        self._fs.delete(f"{folder}/_temporary/{attempt}")
+
+    def _holding(self, keys: DataFrame) -> list[Partition]:
+        if not self.exists():
             return []
-        if wanted is None:
-            return [self.path]
-        partitions = wanted.select(*self.partition_by).distinct().collect()
-        folders = ("/".join([self.path, *map(_folder_name, self.partition_by, row)]) for row in partitions)
-        return [folder for folder in folders if self._fs.exists(folder)]
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return self._no_rows()
-        reader = self.spark.read.schema(ddl(self.stored_schema)).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr("*", _FILE, "_metadata.row_index AS file_row")
-
-    def _no_rows(self) -> DataFrame:
-        """Nothing at all, which `conform` turns into an empty table of any schema."""
-        return self.spark.range(1).limit(0).select()
-
-    def _refresh_declarations(self) -> None:
-        for name in self.declared_as:
-            self.spark.catalog.refreshTable(name)
-
-
-def _folder_name(column: str, value: str) -> str:
-    return f"{column}={_ESCAPED.sub(lambda match: f'%{ord(match[0]):02X}', value)}"
+        self.recover()
+        return self.partitions_of(self.read_partitions(keys).join(keys, keys.columns, "left_semi"))
+
+    def _rewrite_all(self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
+        if left := self.rewrite(partitions, lambda stored: self.in_file_layout(change(stored))):
+            raise OSError(f"another writer changed the partitions {left} of {self.path}; run this again")
+
+    def _exchange(self, work: str, name: str, expected: tuple[int, int]) -> bool:
+        live, old, new = f"{self.path}/{name}", f"{work}/old/{name}", f"{work}/new/{name}"
+        self._fs.make_folder(new)
+        self._fs.try_move(live, old)
+        if self._fs.measure(old) == expected and self._fs.try_move(new, live):
+            return True
+        self._undo(work, name)
+        return False
+
+    def _undo(self, work: str, name: str) -> None:
+        """Only one rename of the new folder can succeed, so this is safe beside a rewrite that still runs."""
+        live, old, void = f"{self.path}/{name}", f"{work}/old/{name}", f"{work}/void/{name}"
+        self._fs.try_move(f"{work}/new/{name}", void)
+        if self._fs.exists(void) and not self._fs.try_move(old, live):
+            # An append has made the folder anew.
+            for file in self._fs.find(f"{old}/*"):
+                self._fs.try_move(file, live + file.removeprefix(old))
+
+    def _is_own(self, folders: str) -> bool:
+        return self._fs.count(f"{folders}/*") == self._fs.count(f"{folders}/{self._own_prefix}-*")
+
+    def _name(self, partition: Partition) -> str:
+        utilities = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return "/".join(map(utilities.getPartitionPathString, self.partition_by, partition))
+
+    def _conform(self, stored: DataFrame, columns: Schema, *extra: str) -> DataFrame:
+        values = (f"coalesce({name}, '') AS {name}" for name in self.partition_by)
+        others = f"* EXCEPT ({', '.join(self.partition_by)})"
+        return conform(stored.selectExpr(others, *values, "_metadata.file_path AS file", *extra), columns)
+
+    def _no_rows(self, columns: Schema) -> DataFrame:
+        return conform(self.spark.range(1).limit(0).select(), columns)

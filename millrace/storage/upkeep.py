@@ -1,32 +1,30 @@
-"""Range reads, compaction and retention for tables partitioned by landing hour."""
+"""Range reads, compaction and repair for the zones of a lake, also while a stream writes to them."""
 
 from __future__ import annotations
 
-import logging
-import math
-from collections import defaultdict
-from datetime import datetime
+import uuid
+from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import times
-from millrace.functions.columns import named, quote
-from millrace.operators.measures import roll_up
-from millrace.schemas import LANDING_HOUR, WINDOW
-from millrace.session import checkpoint
+from millrace.functions.columns import named, wide
+from millrace.operators.dedup import distinct_events
+from millrace.operators.measures import FROM_EVENTS, MEASURED, roll_up
+from millrace.operators.ranking import latest
+from millrace.schemas import LANDING_HOUR, MEASURES, WINDOW
+from millrace.session import materialize
+from millrace.storage.lake import SAME_NUMBER_AND_IDS, Lake
+from millrace.storage.retention import RETENTION_DAYS
 from millrace.storage.table import Table
 
-log = logging.getLogger(__name__)
-
 TARGET_FILE_BYTES = 64 * 1024 * 1024
-RETENTION_DAYS = 30
 
 # The lake has no partitions before this hour.
 FIRST_HOUR = datetime(2024, 1, 1)
 
-MANIFEST = LANDING_HOUR | {"url": "string", "size_bytes": "bigint"}
-
 # The batch id of partials that stand for many batches.
 FOLDED = "folded"
 
@@ -40,84 +38,91 @@ def read_hours(table: Table, first: datetime, last: datetime) -> DataFrame:
     return table.read_partitions(wanted)
 
 
-def file_inventory(table: Table) -> DataFrame:
-    """The table's `listing` as of now, with every file `closed` unless it is in the latest hour."""
+def inventory(table: Table) -> DataFrame:
+    """The `files` and `size_bytes` of each hour as of now. All hours but the latest are `closed`."""
     table.recover()
-    files = checkpoint(table.listing())
-    partition = F.struct(*LANDING_HOUR)
-    return files.withColumn("closed", partition < files.agg(F.max(partition)).scalar())
+    hours = table.listing().groupBy(*LANDING_HOUR).agg(*named(files="count(*)", size_bytes="sum(file_bytes)"))
+    hours, partition = materialize(hours), F.struct(*LANDING_HOUR)
+    return hours.withColumn("closed", partition < hours.agg(F.max(partition)).scalar())
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the small files of closed hours as files of about `target_bytes`.
+    """Rewrite closed hours as files of about `target_bytes`, where that at least halves their number.
 
-    Returns the `file_inventory` from before. Full-size files are not touched, and the rows of a
-    busy hour are dealt out evenly to as many tasks as it needs files.
+    Returns the `inventory` from before. The rows of a busy hour are dealt out evenly to as many
+    tasks as it needs files. An hour that gets a delivery meanwhile is left for the next time.
     """
-    inventory = file_inventory(table)
-    small_files = defaultdict(list)
-    for file in inventory.where(f"closed AND file_bytes < {target_bytes}").collect():
-        small_files[file.dt, file.hour].append(file)
-
-    replaced, outputs, output_count = [], [], 0
-    for (dt, hour), files in small_files.items():
-        needed = math.ceil(sum(file.file_bytes for file in files) / target_bytes)
-        if needed < len(files):
-            replaced += [table.relative(file.file) for file in files]
-            outputs.append(f"({quote(dt)}, {quote(hour)}, {output_count}, {needed})")
-            output_count += needed
-    if replaced:
-        plan = table.spark.sql(f"VALUES {', '.join(outputs)} AS plan(dt, hour, first_output, needed)")
+    before = inventory(table)
+    sized = before.selectExpr("*", f"greatest(ceil(size_bytes / {target_bytes}), 1) AS needed")
+    hours = sized.where("closed AND files >= 2 * needed").select(*LANDING_HOUR, "needed").collect()
+    firsts = list(accumulate((hour.needed for hour in hours), initial=0))
+
+    def dealt_out(rows: DataFrame) -> DataFrame:
+        outputs = [(*hour, first) for hour, first in zip(hours, firsts, strict=False)]
+        plan = table.spark.createDataFrame(outputs, "dt string, hour string, needed long, first_output long")
         output = F.expr("int(first_output + pmod(xxhash64(file, file_row), needed))")
-        rows = table.read_with_origin(replaced).join(plan, list(LANDING_HOUR))
-        table.swap(replaced, rows.repartitionById(output_count, output))
-    return inventory
+        return rows.join(materialize(plan.coalesce(1)), list(LANDING_HOUR)).repartitionById(firsts[-1], output)
 
+    table.rewrite([(hour.dt, hour.hour) for hour in hours], dealt_out)
+    return before
 
-def fold_partials(partials: Table) -> DataFrame:
+
+def fold_partials(lake: Lake) -> DataFrame:
     """Sum the batches of each closed hour into one row per window and wiki.
 
-    Returns the `file_inventory` from before. Hours that are folded already are skipped. A folded
-    batch can no longer be replaced, so fold only hours whose batches will not be retried.
+    Returns the `inventory` from before. Hours that are folded already are skipped. The lake notes
+    which batches were folded, so that a retry of one does not count again.
     """
-    inventory = file_inventory(partials)
-    unfolded = partials.read().where(f"batch_id != '{FOLDED}'").select(*LANDING_HOUR).distinct()
-    files = partials.files(inventory.where("closed").join(unfolded, list(LANDING_HOUR)))
-    if files:
-        folded = roll_up(
-            partials.read_with_origin(files),
+    zone = lake.partials
+    before = inventory(zone)
+    is_unfolded = f"batch_id != '{FOLDED}'"
+    unfolded = zone.read().where(is_unfolded).select(*LANDING_HOUR).distinct()
+
+    def folded(rows: DataFrame) -> DataFrame:
+        lake.folded.append(rows.where(is_unfolded).select(*SAME_NUMBER_AND_IDS).distinct())
+        sums = roll_up(
+            rows,
             per=[*LANDING_HOUR, *WINDOW],
             batches="sum(coalesce(batches, 1))",
             late_count="sum(late_count)",
             processed_at="max(processed_at)",
         )
-        partials.swap(files, folded.withColumn("batch_id", F.lit(FOLDED)).hint("rebalance", *LANDING_HOUR))
-    return inventory
-
+        return zone.in_file_layout(sums.withColumn("batch_id", F.lit(FOLDED)))
 
-def is_expired(as_of: datetime | None, days: int = RETENTION_DAYS) -> str:
-    """A partition filter: the hour ended at least `days` before `as_of`."""
-    cutoff = times.landing_hour(times.shift(times.literal(as_of), -days * times.DAY))
-    return f"(dt < {cutoff['dt']} OR (dt = {cutoff['dt']} AND hour < {cutoff['hour']}))"
+    zone.rewrite(zone.partitions_of(before.where("closed").join(unfolded, list(LANDING_HOUR))), folded)
+    return before
 
 
-def expire(
-    table: Table, as_of: datetime | None, days: int = RETENTION_DAYS, *, delete: bool = False
-) -> DataFrame:
-    """Add the files of expired hours to the table's `expiry_manifest`, and return those entries.
+def repair_rollup(lake: Lake, cutoff: datetime | None = None, window_seconds: int = times.MINUTE) -> DataFrame:
+    """Append one batch of partials after which the rollup counts each landed event id once; return it.
 
-    With `delete`, the expired files that this run wrote are deleted. All others stay in place,
-    and the manifest is the work order for whoever owns them.
+    Windows that start before `cutoff` are left alone, because their events may have expired. It
+    defaults to the retention period before the latest event landed. A stored sum that is null
+    stays so, and a correction beyond 64 bits is null. Run this while no batch is half landed.
     """
-    table.recover()
-    expired = checkpoint(table.listing().where(is_expired(as_of, days)))
-    entries = expired.withColumnsRenamed({"file": "url", "file_bytes": "size_bytes"})
-    expiry_manifest(table).replace(entries.select("url"), entries)
-    if delete and (left := table.delete_own(table.files(expired))):
-        log.warning("%d expired files of %s are from other runs and stay in place", len(left), table.path)
-    return entries
-
-
-def expiry_manifest(table: Table) -> Table:
-    """The record, beside a table, of every file that has been found expired."""
-    return Table(table.spark, f"{table.path}_expired", MANIFEST)
+    lake.events.recover()
+    lake.partials.recover()
+    events, batch_id = lake.events.read(), f"repair-{uuid.uuid4().hex[:16]}"
+    if (newest := latest(events, "ingested_at")) is not None:
+        in_scope = f"window_start >= {times.literal(cutoff or newest - timedelta(days=RETENTION_DAYS))}"
+        now = times.literal(newest)
+        stamp = named(batch_id=f"'{batch_id}'", processed_at=now, **times.landing_hour(now))
+        corrections = _corrections(events, lake.partials.read(), window_seconds).where(in_scope)
+        lake.partials.append(corrections.select("*", *stamp))
+    return lake.partials.read().where(F.col("batch_id") == batch_id)
+
+
+def _corrections(events: DataFrame, partials: DataFrame, window_seconds: int) -> DataFrame:
+    change = f"coalesce({wide('bytes_changed')}, 0)"
+    exact = FROM_EVENTS | {"total_bytes_changed": f"sum({change})", "abs_bytes_changed": f"sum(abs({change}))"}
+    window_start = named(window_start=times.floor("event_time", window_seconds))
+    target = distinct_events(events, *MEASURED[1:]).groupBy(*window_start, "wiki").agg(*named(**exact))
+    stored = partials.select(*WINDOW, *named(**{name: f"-{wide(name)}" for name in MEASURES}))
+    differences = {name: f"if(count({name}) = count(*), sum({name}), NULL)" for name in MEASURES}
+    return (
+        target.unionByName(stored)
+        .groupBy(*WINDOW)
+        .agg(*named(**differences))
+        .where(" OR ".join(f"{name} != 0" for name in MEASURES))
+        .select(*WINDOW, *named(**{name: f"try_cast({name} AS bigint)" for name in MEASURES}))
+    )

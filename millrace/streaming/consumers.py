@@ -1,30 +1,29 @@
-"""The streams that fill a lake."""
+"""The streams that fill a lake. Landing a batch again replaces it, which makes their steps repeatable."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 
 from millrace import ingest
-from millrace.functions import times
-from millrace.functions.columns import named, quote
 from millrace.operators import batches
 from millrace.operators.batches import WINDOW_SECONDS
-from millrace.operators.enrich import valid_events
-from millrace.operators.measures import roll_up
-from millrace.schemas import EVENT, LANDING_HOUR, TIME
-from millrace.session import checkpoint, run_together
-from millrace.storage.lake import Lake
-from millrace.storage.table import Table
-from millrace.streaming.job import StreamJob
+from millrace.operators.dedup import first_copy
+from millrace.operators.enrich import IS_VALID, enrich
+from millrace.operators.measures import MEASURED, roll_up
+from millrace.schemas import EVENT, LANDING_HOUR, RECORD, conform, with_source
+from millrace.session import materialize, run_together
+from millrace.sources import envelopes, json_lines
+from millrace.sources.text_files import number_lines
+from millrace.storage.files import FileSystem
+from millrace.storage.lake import SAME_IDS_AND_HOUR, Lake
+from millrace.streaming.job import Step, StreamJob
 
 
 class LakeConsumer(StreamJob):
-    """A job that writes partials to a lake, and whose result is their rollup."""
+    """A job that writes to a lake. Unless it says otherwise, its result is the lake's rollup."""
 
     def __init__(self, lake: Lake, window_seconds: int = WINDOW_SECONDS) -> None:
-        self.lake = lake
+        self.lake, self.folder = lake, lake.root
         self.window_seconds = window_seconds
 
     def read(self) -> DataFrame:
@@ -32,98 +31,128 @@ class LakeConsumer(StreamJob):
 
 
 class EnvelopeConsumer(LakeConsumer):
-    """Lands a stream of batch envelopes. Batches replace themselves, so no commit name is needed."""
+    """Lands a stream of batch envelopes. A retry within the hour replaces the earlier attempt."""
+
+    name = "envelopes"
 
-    def apply(self, rows: DataFrame, commit: str) -> None:
+    def apply(self, rows: DataFrame, step: Step) -> None:
         ingest.consume(rows, self.lake, self.window_seconds)
 
 
+class EnvelopeInbox(EnvelopeConsumer):
+    """Lands the lines of envelope JSON files. All that it stores names the file and the line."""
+
+    name = "envelope-json"
+
+    def apply(self, rows: DataFrame, step: Step) -> None:
+        super().apply(envelopes.from_lines(number_lines(rows)), step)
+
+    def read(self) -> DataFrame:
+        """What each file brought, and how much of that stands in the lake."""
+        counts = {
+            self.lake.summaries: ("1 AS envelopes", "received + undecodable AS record_count", "enriched"),
+            self.lake.quarantine: ("1 AS quarantined",),
+            self.lake.events: ("1 AS event_rows",),
+            self.lake.partials: ("1 AS partial_rows",),
+        }
+        rows, *others = (table.read().selectExpr("source", *own) for table, own in counts.items())
+        for other in others:
+            rows = rows.unionByName(other, allowMissingColumns=True)
+        return rows.fillna(0).groupBy("source").sum().toDF(*rows.columns)
+
+
+class FirstAttemptConsumer(LakeConsumer):
+    """Lands a stream of batch envelopes. A retry adds nothing, in whatever hour it comes."""
+
+    name = "first-attempts"
+
+    def apply(self, rows: DataFrame, step: Step) -> None:
+        processed = ingest.open_envelopes(rows, self.window_seconds)
+        run_together(
+            self.lake.spark,
+            lambda: self.lake.land_once(processed),
+            lambda: self.lake.set_aside(ingest.poison(processed)),
+        )
+
+
+class HandOver(LakeConsumer):
+    """Writes the partials of a stream of envelopes, and hands their events on as files of JSON lines."""
+
+    name = "hand-over"
+
+    def __init__(self, lake: Lake, window_seconds: int = WINDOW_SECONDS, delivery_dir: str | None = None) -> None:
+        super().__init__(lake, window_seconds)
+        self.delivery_dir = delivery_dir or f"{lake.root}/delivery"
+
+    def apply(self, rows: DataFrame, step: Step) -> None:
+        lake, processed = self.lake, ingest.open_envelopes(rows, self.window_seconds)
+        files = FileSystem(lake.spark, self.delivery_dir)
+        run_together(
+            lake.spark,
+            lambda: lake.land(processed, ingest.poison(processed), SAME_IDS_AND_HOUR, zones=[lake.partials]),
+            lambda: files.write_once(f"step-{step.number:09d}", lambda to: json_lines.write(processed.events(), to)),
+        )
+
+
 class LateDataRollup(LakeConsumer):
     """Writes the partials of a stream of whole batches, and counts the events that came late."""
 
-    def apply(self, rows: DataFrame, commit: str) -> None:
-        self.lake.partials.append(batches.process(rows, self.window_seconds).partials(), commit)
+    name = "partials"
+
+    def apply(self, rows: DataFrame, step: Step) -> None:
+        processed = batches.process(rows, self.window_seconds, MEASURED).stored()
+        self.lake.land(processed, processed.rejects(), zones=[self.lake.partials])
 
     def read(self) -> DataFrame:
         return roll_up(self.lake.partials.read(), late_count="sum(late_count)")
 
 
 class DeduplicatingConsumer(LakeConsumer):
-    """Lands each event id once, from a stream of records in `seq` order.
+    """Lands each event id once, from a stream of records in `seq` order, and quarantines bad records.
 
-    The state store keeps every id with its least `seq` and nothing else. A step's work therefore
-    follows the size of the step, and an id is remembered after its event has expired.
+    The state store keeps ids and positions, but no events. A step's work therefore follows the size
+    of the step, and an id is remembered after its event has expired.
     """
 
+    name = "unique-records"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        firsts = valid_events(stream).groupBy("event_id").agg(*named(first_seq="min(seq)"))
-        return stream.unionByName(firsts.select("first_seq"), allowMissingColumns=True)
-
-    def apply(self, rows: DataFrame, commit: str) -> None:
-        # Reading the rows updates the state, which must happen exactly once per step.
-        rows = checkpoint(rows)
-        unseen = rows.join(rows.selectExpr("first_seq AS seq"), "seq", "left_semi")
-        processed = batches.process(unseen, self.window_seconds)
-        run_together(
-            self.lake.spark,
-            lambda: self.lake.events.append(processed.events(), commit),
-            lambda: self.lake.partials.append(processed.partials(), commit),
+        """Every record, and one more row, without a record, for each id that was never seen before.
+
+        Spark would let an arbitrary copy of a new id through, so the first is chosen afterwards.
+        """
+        records = enrich(conform(with_source(stream), RECORD)).selectExpr("struct(*) AS record")
+        rows = records.selectExpr(
+            "record.event_id", "explode(if(record.reason IS NULL, array(record, NULL), array(record))) AS content"
         )
+        return rows.selectExpr("*", "content.seq").dropDuplicates(["event_id", "seq"])
 
+    def apply(self, rows: DataFrame, step: Step) -> None:
+        # Reading the rows updates the state, which should happen only once per step.
+        rows = materialize(rows)
+        records = rows.where("content IS NOT NULL").select("content.*")
+        unseen = records.where(IS_VALID).join(rows.where("content IS NULL"), "event_id", "left_semi")
+        kept = first_copy(unseen, ["event_id"], ["seq"]).unionByName(records.where(f"NOT ({IS_VALID})"))
+        processed = batches.gather(materialize(kept), self.window_seconds).stored()
+        self.lake.land(processed, processed.rejects())
 
-class MonitoredConsumer(LakeConsumer):
-    """Lands a stream of whole batches, and records by the wall clock how well it keeps up.
 
-    Per step: `events_per_second` is records taken in per second of work, `lag_ms` is the age of
-    the newest record when the step began, and `queryable_after_ms` is the longest that a record
-    waited from its arrival until the lake showed it.
-    """
+class Delivery(LakeConsumer):
+    """Converts a stream of delivery lines to the events zone, and sets failures aside."""
 
-    _FRESHNESS = {
-        "step": "string",
-        "started_at": TIME,
-        "queryable_at": TIME,
-        "record_count": "bigint",
-        "step_ms": "bigint",
-        "events_per_second": "double",
-        "lag_ms": "bigint",
-        "queryable_after_ms": "bigint",
-    }
+    name = "delivery"
 
-    def __init__(self, lake: Lake, window_seconds: int = WINDOW_SECONDS) -> None:
-        super().__init__(lake, window_seconds)
-        schema = self._FRESHNESS | LANDING_HOUR
-        self.freshness = Table(lake.spark, f"{lake.root}/freshness", schema, LANDING_HOUR)
-
-    def apply(self, rows: DataFrame, commit: str) -> None:
-        started = times.literal(datetime.now(UTC))
-        ingest.load_records(rows, self.lake, self.window_seconds)
-        queryable = times.literal(datetime.now(UTC))
-        figures = named(
-            step=quote(commit),
-            started_at=started,
-            queryable_at=queryable,
-            record_count="count(*)",
-            step_ms=times.millis_between(started, queryable),
-            events_per_second=f"try_divide(count(*), {times.exact_seconds_between(started, queryable)})",
-            lag_ms=times.millis_between("max(arrival_ts)", started),
-            queryable_after_ms=times.millis_between("min(arrival_ts)", queryable),
-            **times.landing_hour(started),
-        )
-        self.freshness.append(rows.agg(*figures), commit)
+    def apply(self, rows: DataFrame, step: Step) -> None:
+        ingest.deliver(rows, self.lake, may_be_repeat=step.may_be_repeat)
 
     def read(self) -> DataFrame:
-        return self.freshness.read().select(*self._FRESHNESS)
-
+        return self.lake.events.read().selectExpr("seq AS record_id", *EVENT, *LANDING_HOUR)
 
-class Delivery(StreamJob):
-    """Converts a stream of JSON lines to the events zone, and sets failures aside."""
 
-    def __init__(self, lake: Lake) -> None:
-        self.lake = lake
+class TextDelivery(Delivery):
+    """Converts files of JSON lines, such as those of `HandOver`."""
 
-    def apply(self, rows: DataFrame, commit: str) -> None:
-        ingest.deliver(rows, self.lake, commit)
+    name = "json-lines"
 
-    def read(self) -> DataFrame:
-        return self.lake.events.read().selectExpr("seq AS record_id", *EVENT, *LANDING_HOUR)
+    def apply(self, rows: DataFrame, step: Step) -> None:
+        super().apply(json_lines.as_delivered(number_lines(rows)), step)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.sessions import SESSION_GAP_SECONDS, sessionize
 from millrace.schemas import EVENT, TIME
 from millrace.session import materialize
+from millrace.storage.change_log import ChangeLog
 from millrace.storage.table import Table
-from millrace.streaming.job import StreamJob
+from millrace.streaming.job import Step, StreamJob
 
 _ACTIVITY = {name: EVENT[name] for name in ("user", "event_time", "event_id", "event_type", "wiki", "is_bot")}
 
@@ -29,46 +31,45 @@ class EditorSessions(StreamJob):
     """Rebuilds the sessions that a step's events fall into or next to, and leaves all others.
 
     Distinct counts cannot be added up when sessions merge, so the activity behind them is kept
-    too, by event day. Time is counted in slots of one session gap, and a session is stored under
-    the slot in which it starts.
+    too, by event day; copies of its rows do no harm. Time is counted in slots of one session gap.
+    Sessions are stored by the day on which they end, so a step skips those that ended before it.
     """
 
+    name = "sessions"
+
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
-        slot = {"slot": "bigint"}
-        self.activity = Table(spark, f"{folder}/activity", _ACTIVITY | slot | {"day": "string"}, ["day"])
-        self.sessions = Table(spark, f"{folder}/sessions", _SESSION | slot)
-        self.gap_seconds = gap_seconds
-
-    def apply(self, rows: DataFrame, commit: str) -> None:
-        if self.sessions.has_applied(commit):
-            return
+        self.folder, self.gap_seconds = folder, gap_seconds
+        self.activity = Table(spark, f"{folder}/activity", _ACTIVITY | {"slot": "bigint", "day": "string"}, ["day"])
+        key = ["user", "session_start", "session_end"]
+        self.sessions = ChangeLog(spark, f"{folder}/sessions", _SESSION, key, {"day": times.day("session_end")})
+
+    def apply(self, rows: DataFrame, step: Step) -> None:
         placed = named(slot=self._slot("event_time"), day=times.day("event_time"))
         arrived = rows.where("user IS NOT NULL").select(*_ACTIVITY, *placed)
-        self.activity.append(arrived, commit)
+        self.activity.append(arrived)
 
-        touched = arrived.select("user", "slot").distinct()
-        stale = materialize(self._with_adjoining_sessions(touched))
+        touched = materialize(arrived.select("user", "slot").distinct())
+        adjoining = materialize(self._adjoining(touched, step))
+        stale = touched.union(adjoining.select("user", self._slots_covered(margin=0)))
         nearby = self.activity.read_partitions(self._days(stale))
         activity = nearby.join(stale, stale.columns, "left_semi").select(*_ACTIVITY)
-        rebuilt = sessionize(activity, self.gap_seconds)
-        filed = rebuilt.select("*", *named(slot=self._slot("session_start")))
-        self.sessions.replace(stale, filed, commit)
+        self.sessions.put(sessionize(activity, self.gap_seconds), step.number, removed=adjoining)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().select(*_SESSION)
-
-    def _with_adjoining_sessions(self, slots: DataFrame) -> DataFrame:
-        """The slots, and all slots of the stored sessions that hold or border on one of them."""
-        adjoining = (
-            self.sessions.read()
-            .select("user", *named(first_slot="slot", last_slot=self._slot("session_end")))
-            .selectExpr("*", "explode(sequence(first_slot - 1, last_slot + 1)) AS slot")
-            .join(slots, ["user", "slot"], "left_semi")
-            .drop("slot")
-            .distinct()
-        )
-        covered = adjoining.selectExpr("user", "explode(sequence(first_slot, last_slot)) AS slot")
-        return slots.union(covered).distinct()
+        return self.sessions.read()
+
+    def _adjoining(self, slots: DataFrame, step: Step) -> DataFrame:
+        """The sessions from before the step that hold or border on one of the slots."""
+        start = times.day(times.slot_start("min(slot) - 1", self.gap_seconds))
+        first_day = F.lit(slots.selectExpr(start).first()[0]).cast("date")
+        recent = self.sessions.versions().where(F.col("day").cast("date") >= first_day)
+        own = self.sessions.latest(recent.join(slots.select("user").distinct(), "user", "left_semi"), step.number)
+        reaching = own.select(*self.sessions.key, self._slots_covered(margin=1))
+        return reaching.join(slots, ["user", "slot"], "left_semi").drop("slot").distinct()
+
+    def _slots_covered(self, margin: int) -> Column:
+        first, last = self._slot("session_start"), self._slot("session_end")
+        return F.expr(f"explode(sequence({first} - {margin}, {last} + {margin})) AS slot")
 
     def _days(self, slots: DataFrame) -> DataFrame:
         start, end = (times.day(times.slot_start(edge, self.gap_seconds)) for edge in ("slot", "slot + 1"))

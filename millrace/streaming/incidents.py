@@ -10,8 +10,8 @@ from millrace.functions.columns import named
 from millrace.operators.ranking import latest
 from millrace.operators.sessions import with_islands
 from millrace.schemas import TIME
-from millrace.storage.table import Table
-from millrace.streaming.job import StreamJob
+from millrace.storage.change_log import ChangeLog
+from millrace.streaming.job import Step, StreamJob
 
 _STREAKS = {
     "consumer": "string",
@@ -29,14 +29,17 @@ class LagIncidents(StreamJob):
     A streak becomes an incident, with a `raised_at`, once it has lasted long enough.
     """
 
+    name = "lag-incidents"
+
     def __init__(
         self, spark: SparkSession, folder: str, limit_ms: int = LAG_LIMIT_MS, minutes: int = LAG_ALARM_MINUTES
     ) -> None:
-        self.streaks = Table(spark, f"{folder}/lag_streaks", _STREAKS)
+        self.folder = folder
+        self.streaks = ChangeLog(spark, f"{folder}/lag_streaks", _STREAKS, ["consumer", "first_minute"])
         self.limit_ms = limit_ms
         self.minutes = minutes
 
-    def apply(self, rows: DataFrame, commit: str) -> None:
+    def apply(self, rows: DataFrame, step: Step) -> None:
         tip = latest(rows, "processed_at")
         if tip is None:
             return
@@ -46,11 +49,12 @@ class LagIncidents(StreamJob):
             .where(f"max_lag_ms > {self.limit_ms}")
             .select("consumer", *named(first_minute=minute, last_minute=minute, peak_lag_ms="max_lag_ms"))
         )
-
-        def extended(stored: DataFrame) -> DataFrame:
-            return self._join(stored.select(*breaches.columns).union(breaches), times.literal(tip))
-
-        self.streaks.rewrite(extended, commit)
+        # A streak that ended over a minute before the step's first call can neither grow nor change.
+        start = times.literal(rows.selectExpr("min(processed_at)").first()[0])
+        is_open = f"ongoing OR last_minute > {times.shift(start, -2 * times.MINUTE)}"
+        earlier = self.streaks.latest(self.streaks.versions(), step.number).where(is_open)
+        extended = self._join(earlier.select(*breaches.columns).union(breaches), times.literal(tip))
+        self.streaks.put(extended, step.number, removed=earlier)
 
     def read(self) -> DataFrame:
         return self.streaks.read().where("raised_at IS NOT NULL")

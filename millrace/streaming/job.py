@@ -1,55 +1,89 @@
 """The shape that all streaming jobs share.
 
 No job sets a watermark, because an event counts however late it comes. Results live in stored
-tables, and each step of the stream is a named commit to them: a step that Spark repeats after a
-failure finds its commit and changes nothing.
+tables, beside the stream's checkpoint, and a step that is repeated after a failure changes nothing.
 """
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
+from typing import ClassVar, NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.session import scratch_scope, setting
 
+log = logging.getLogger(__name__)
+
 INTERVAL = "30 seconds"
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class Step(NamedTuple):
+    """A step's number, from 1, and whether an earlier attempt at it may have written something."""
+
+    number: int
+    may_be_repeat: bool = True
+
+
 class StreamJob(ABC):
-    """Keeps stored tables current from a streaming DataFrame of any source."""
+    """Keeps the tables in a `folder` current from a streaming DataFrame of any source."""
+
+    name: ClassVar[str]
+    folder: str
+
+    @property
+    def home(self) -> str:
+        """Where the stream keeps its progress. A new run on the same folder resumes from there."""
+        return f"{self.folder}/_streams/{self.name}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, where a job can use Spark's state store."""
         return stream
 
     @abstractmethod
-    def apply(self, rows: DataFrame, commit: str) -> None:
-        """Write one step's rows. Calling this again with the same arguments must be harmless."""
+    def apply(self, rows: DataFrame, step: Step) -> None:
+        """Write one step's rows. Repeating the latest step must be harmless."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(
-        self, stream: DataFrame, checkpoint_dir: str, interval: str | None = INTERVAL
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval: str | None = INTERVAL) -> StreamingQuery:
         """Run a step at every `interval`; without one, work off what is there and then stop."""
+        is_first = True
+
+        def run_step(rows: DataFrame, epoch: int) -> None:
+            nonlocal is_first
+            try:
+                self._attempt(rows, Step(epoch + 1, may_be_repeat=is_first))
+            except (OSError, Py4JJavaError, PySparkException) as error:
+                # Upkeep may have exchanged a partition while the step was reading it.
+                log.warning("step %d of %s is tried again after: %.200s", epoch + 1, self.name, error)
+                self._attempt(rows, Step(epoch + 1))
+            is_first = False
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._step)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(run_step)
         # State without a watermark outgrows the heaps, so it goes to disk unless the session chose otherwise.
         spark = stream.sparkSession
         with setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ON_DISK)):
-            return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+            return writer.option("checkpointLocation", f"{self.home}/checkpoint").trigger(**trigger).start()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Work off all that is waiting, and then stop."""
+        # With isolated artifacts, every start gets a new class loader and compiles all its code again.
+        with setting(stream.sparkSession, "spark.sql.artifact.isolation.enabled", "false"):
+            self.start(stream, interval=None).awaitTermination()
 
-    def _step(self, rows: DataFrame, epoch: int) -> None:
+    def _attempt(self, rows: DataFrame, step: Step) -> None:
         spark = rows.sparkSession
-        # The id lasts as long as the checkpoint, so a new stream does not mistake old commits for its own.
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spark turns adaptive execution off in streams with state; a step's batch work needs it for skew.
         with setting(spark, "spark.sql.adaptive.enabled", "true"), scratch_scope(spark):
-            self.apply(rows, f"{stream_id}/{epoch}")
+            self.apply(rows, step)

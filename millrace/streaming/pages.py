@@ -11,14 +11,21 @@ from millrace.operators.followups import count_followups
 from millrace.operators.joins import attach
 from millrace.schemas import EVENT, TIME
 from millrace.session import materialize
+from millrace.storage.change_log import ChangeLog, crowded_partitions, is_time_to_fold
 from millrace.storage.table import Table
-from millrace.streaming.job import StreamJob
+from millrace.streaming.job import Step, StreamJob
 
 _PAGE = dict.fromkeys(PAGE, "string")
 
 
 class PageState(StreamJob):
-    """Upserts each page's latest known state. A late event never overwrites a newer one."""
+    """Keeps each page's latest known state. A late event never overwrites a newer one.
+
+    A step appends what its own events say of their pages, and reads nothing. Folding such rows
+    ignores their order and their copies. It is done on reading, and now and then in the table.
+    """
+
+    name = "page-state"
 
     _STATE = _PAGE | {
         "last_event_id": "string",
@@ -30,9 +37,10 @@ class PageState(StreamJob):
     }
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.pages = Table(spark, f"{folder}/pages", self._STATE)
+        self.folder = folder
+        self.pages = Table(spark, f"{folder}/pages", self._STATE | {"part": "string"}, ["part"], sort_by=PAGE)
 
-    def apply(self, rows: DataFrame, commit: str) -> None:
+    def apply(self, rows: DataFrame, step: Step) -> None:
         states = rows.where(IS_PAGE_CHANGE).select(
             *PAGE,
             *named(
@@ -44,17 +52,18 @@ class PageState(StreamJob):
                 created_at="if(event_type = 'new', event_time, NULL)",
             ),
         )
-        changes = self._fold(states)
-        self.pages.merge(changes, PAGE, lambda stored, new: self._fold(stored.unionByName(new)), commit)
+        self.pages.append(self._fold(states))
+        if is_time_to_fold(step.number):
+            self.pages.rewrite(crowded_partitions(self.pages), self._fold)
 
     def read(self) -> DataFrame:
-        return self.pages.read()
+        return self._fold(self.pages.read()).select(*self._STATE)
 
     def _fold(self, states: DataFrame) -> DataFrame:
         latest = struct(["last_event_time", "last_event_id", "page_length", "last_user"])
         earliest = {name: f"min({name})" for name in ("first_event_time", "created_at")}
         folded = states.groupBy(*PAGE).agg(*named(latest=f"max({latest})", **earliest))
-        return folded.select(*PAGE, "latest.*", *earliest)
+        return folded.select(*PAGE, "latest.*", *earliest, *named(part="'all'"))
 
 
 class NewPageFollowups(StreamJob):
@@ -64,6 +73,8 @@ class NewPageFollowups(StreamJob):
     creations in the clock hours of a page that its rows can affect.
     """
 
+    name = "followups"
+
     _PLACE = {"slot": "bigint", "day": "string"}
     _EDIT = _PAGE | {name: EVENT[name] for name in ("event_id", "event_time", "user")}
     _CREATION = _PAGE | {"creator": "string", "created_at": TIME}
@@ -71,21 +82,21 @@ class NewPageFollowups(StreamJob):
     _CREATED_IN = times.slot("created_at", times.HOUR)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
         self.edits = Table(spark, f"{folder}/edits", self._EDIT | self._PLACE, ["day"])
-        self.creations = Table(spark, f"{folder}/creations", self._RESULT)
+        by_day = {"day": times.day("created_at")}
+        self.creations = ChangeLog(spark, f"{folder}/creations", self._RESULT, list(self._CREATION), by_day)
 
-    def apply(self, rows: DataFrame, commit: str) -> None:
-        if self.creations.has_applied(commit):
-            return
+    def apply(self, rows: DataFrame, step: Step) -> None:
         placed = named(slot=times.slot("event_time", times.HOUR), day=times.day("event_time"))
         changes = rows.where(f"{IS_PAGE_CHANGE} AND user IS NOT NULL").select("*", *placed)
         new_edits = changes.where("event_type = 'edit'")
-        self.edits.append(new_edits, commit)
+        self.edits.append(new_edits)
 
         created = changes.where("event_type = 'new'").select(*PAGE, "user", "event_time")
         stale = materialize(self._followed_by(new_edits).union(created).distinct())
         recounted = count_followups(stale, self._edits_after(stale), times.HOUR)
-        self.creations.replace(stale, recounted, commit)
+        self.creations.put(recounted, step.number)
 
     def read(self) -> DataFrame:
         return self.creations.read()
@@ -93,12 +104,14 @@ class NewPageFollowups(StreamJob):
     def _followed_by(self, edits: DataFrame) -> DataFrame:
         """The stored creations in the clock hour of an edit to their page, or in the one before."""
         hours = edits.selectExpr(*PAGE, "explode(array(slot - 1, slot)) AS slot").distinct()
-        creations = self.creations.read().select("*", *named(slot=self._CREATED_IN))
+        creations = self.creations.versions(self._days(hours)).select("*", *named(slot=self._CREATED_IN))
         return attach(creations, hours, hours.columns, "left_semi").select(*self._CREATION)
 
     def _edits_after(self, creations: DataFrame) -> DataFrame:
         """The stored edits in the clock hour of a creation of their page, or in the one after."""
         both_hours = f"explode(array({self._CREATED_IN}, {self._CREATED_IN} + 1)) AS slot"
         hours = creations.selectExpr(*PAGE, both_hours)
-        days = hours.select(*named(day=times.day(times.slot_start("slot", times.HOUR))))
-        return attach(self.edits.read_partitions(days), hours.distinct(), hours.columns, "left_semi")
+        return attach(self.edits.read_partitions(self._days(hours)), hours.distinct(), hours.columns, "left_semi")
+
+    def _days(self, hours: DataFrame) -> DataFrame:
+        return hours.select(*named(day=times.day(times.slot_start("slot", times.HOUR))))

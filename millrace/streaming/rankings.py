@@ -8,11 +8,10 @@ from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.ranking import top
 from millrace.session import materialize
-from millrace.storage.table import Table
-from millrace.streaming.job import StreamJob
+from millrace.storage.change_log import ChangeLog
+from millrace.streaming.job import Step, StreamJob
 
-_TOTALS = {"day": "string", "minute": "bigint", "wiki": "string", "events": "bigint"}
-_KEY = ["day", "minute", "wiki"]
+_TOTALS = {"minute": "bigint", "wiki": "string", "events": "bigint"}
 
 
 class BusiestWikis(StreamJob):
@@ -21,22 +20,25 @@ class BusiestWikis(StreamJob):
     A span starts at every clock minute and is stored under the number of that minute.
     """
 
+    name = "busiest-wikis"
+
     def __init__(self, spark: SparkSession, folder: str, span_minutes: int = 15, limit: int = 10) -> None:
-        self.totals = Table(spark, f"{folder}/minute_totals", _TOTALS, ["day"])
-        self.ranking = Table(spark, f"{folder}/ranking", _TOTALS | {"place": "bigint"}, ["day"])
-        self.reach = span_minutes - 1
-        self.limit = limit
+        self.folder, self.reach, self.limit = folder, span_minutes - 1, limit
+        by_day = {"day": _day_of("minute")}
+        self.totals = ChangeLog(spark, f"{folder}/minute_totals", _TOTALS, ["minute", "wiki"], by_day)
+        self.ranking = ChangeLog(spark, f"{folder}/ranking", _TOTALS | {"place": "bigint"}, ["minute", "place"], by_day)
 
-    def apply(self, rows: DataFrame, commit: str) -> None:
+    def apply(self, rows: DataFrame, step: Step) -> None:
         minute = times.slot("window_start", times.MINUTE)
-        added = _sum(rows.select("wiki", *named(minute=minute, events="event_count")))
-        self.totals.merge(added, _KEY, lambda stored, new: _sum(stored.unionByName(new)), commit)
+        added = materialize(_sum(rows.select("wiki", *named(minute=minute, events="event_count"))))
+        days = self.totals.versions(added.select(*named(day=_day_of("minute"))))
+        earlier = self.totals.latest(days.join(added, self.totals.key, "left_semi"), step.number)
+        self.totals.put(_sum(earlier.unionByName(added)), step.number)
 
         starts = f"explode(sequence(minute - {self.reach}, minute)) AS minute"
-        touched = added.select("minute").distinct().selectExpr(starts).distinct()
-        spans = materialize(touched.select("*", *named(day=_day_of("minute"))))
+        spans = added.select("minute").distinct().selectExpr(starts).distinct()
         leaders = top(self._span_totals(spans), ["events DESC", "wiki"], self.limit, per=["minute"])
-        self.ranking.replace(spans, leaders, commit)
+        self.ranking.put(leaders, step.number)
 
     def read(self) -> DataFrame:
         span_start = named(span_start=times.slot_start("minute", times.MINUTE))
@@ -45,12 +47,13 @@ class BusiestWikis(StreamJob):
     def _span_totals(self, spans: DataFrame) -> DataFrame:
         covered = f"explode(sequence(minute, minute + {self.reach})) AS minute"
         minutes = spans.selectExpr("minute AS span", covered)
-        stored = self.totals.read_partitions(minutes.select(*named(day=_day_of("minute"))))
+        days = self.totals.versions(minutes.select(*named(day=_day_of("minute"))))
+        stored = self.totals.latest(days.join(minutes, "minute", "left_semi"))
         return _sum(stored.join(minutes, "minute").selectExpr("span AS minute", "wiki", "events"))
 
 
 def _sum(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("minute", "wiki").agg(*named(events="sum(events)", day=_day_of("minute")))
+    return rows.groupBy("minute", "wiki").agg(*named(events="sum(events)"))
 
 
 def _day_of(minute: str) -> str:

@@ -1,4 +1,8 @@
-"""Running a streaming job over a stored table, to catch up on history or to rehearse a change."""
+"""Running a streaming job over a stored table in a chosen order, to catch up on history.
+
+The table is copied into one folder per step, since its own files are in no useful order. Where
+they are, `sources.tables.read_stream` follows them without a copy.
+"""
 
 from __future__ import annotations
 
@@ -6,50 +10,87 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from millrace.session import setting, work_folder
+from millrace.functions.columns import named
+from millrace.operators.joins import attach
+from millrace.operators.ordered import Running, scan
+from millrace.sources.tables import follow_files
 from millrace.storage.files import FileSystem
 from millrace.streaming.job import StreamJob
 
-STEPS = 3
+STEP_ROWS = 10_000_000
+MIN_STEPS = 3
+
+# This bounds the summary that steps are cut from. Beyond it, steps grow instead.
+_MAX_STEPS = 1 << 16
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Under this setting every restart gets a new class loader, and so compiles all its code again.
-_OWN_CLASS_LOADER = "spark.sql.artifact.isolation.enabled"
+def replay(job: StreamJob, rows: DataFrame, position: str, step_rows: int | None = None) -> DataFrame:
+    """Stream all of `rows` through `job` as `in_steps` cuts them, and return its result."""
+    finish(feed(job, in_steps(rows, position, step_rows)))
+    return job.read()
 
 
-def replay(job: StreamJob, rows: DataFrame, position: str, steps: int = STEPS) -> DataFrame:
-    """Stream all of `rows` through `job` and return its result. See `replay_steps`."""
-    for _ in replay_steps(job, rows, position, steps):
+def finish(steps: Iterator[int]) -> None:
+    """Run the remaining steps of a `feed`."""
+    for _ in steps:
         pass
-    return job.read()
 
 
-def replay_steps(job: StreamJob, rows: DataFrame, position: str, steps: int = STEPS) -> Iterator[int]:
-    """Feed `rows` to `job` in steps of about equal size, and yield the number of each when done.
+def in_steps(rows: DataFrame, position: str, step_rows: int | None = None) -> DataFrame:
+    """Add a `step` that follows the numeric SQL expression `position` and has about `step_rows` rows.
 
-    Steps follow the numeric SQL expression `position`, and rows that are equal in it stay
-    together. The stream stops after every step and resumes from its checkpoint for the next.
+    Rows with equal positions stay together. By default there are at least `MIN_STEPS` steps, of at
+    most about `STEP_ROWS`.
     """
-    spark = rows.sparkSession
-    files = FileSystem(spark, work_folder(spark, "replay"))
-    held, inbox = f"{files.root}/held", f"{files.root}/inbox"
-
-    shares = ", ".join(str(step / steps) for step in range(1, steps + 1))
-    ends = rows.selectExpr(f"approx_percentile({position}, array({shares}), 1000)").first()[0] or []
-    step_number = " + ".join(["0", *(f"int({position} > {end})" for end in ends[:-1])])
-    rows.selectExpr("*", f"{step_number} AS step").write.partitionBy("step").parquet(held)
-
-    # Spark never coalesces the partitions of a stream's state, so a small table gets few of them.
-    file_count = len(spark.read.schema(rows.schema).parquet(held).inputFiles())
-    useful = max(file_count, spark.sparkContext.defaultParallelism)
-    partitions = min(useful, int(spark.conf.get(_PARTITIONS)))
-
-    files.make_folder(inbox)
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
-    for step in range(steps):
-        if files.exists(f"{held}/step={step}"):
-            files.move(f"{held}/step={step}", f"{inbox}/{step}")
-            with setting(spark, _PARTITIONS, str(partitions)), setting(spark, _OWN_CLASS_LOADER, "false"):
-                job.start(stream, f"{files.root}/checkpoint", interval=None).awaitTermination()
-            yield step
+    count = rows.count()
+    steps = min(-(-count // step_rows) if step_rows else max(-(-count // STEP_ROWS), MIN_STEPS), _MAX_STEPS)
+    shares = ", ".join(f"{step / steps}D" for step in range(1, steps))
+    cuts = f"approx_percentile({position}, array({shares}), {max(1000, 10 * steps)})"
+    ends = rows.selectExpr(cuts).first()[0] if count and shares else []
+    strides = ", ".join(str(1 << bit) for bit in range(len(ends).bit_length(), -1, -1))
+    ends_passed = f"""aggregate(array({strides}), 0, (passed, stride) ->
+        if(get(from_json('{ends}', 'array<bigint>'), passed + stride - 1) < _position, passed + stride, passed))"""
+    return rows.selectExpr("*", f"{position} AS _position").selectExpr("* EXCEPT (_position)", f"{ends_passed} AS step")
+
+
+def in_batch_steps(records: DataFrame, limit: int) -> DataFrame:
+    """Add a `step` of whole batches, by their least `seq`, that has at most `limit` records or one batch.
+
+    A batch belongs to the stretch of the stream in which it starts. Stretches are shorter than the
+    limit by what a batch can overhang, and a batch of over half the limit is a step of its own.
+    """
+    if limit < 1:
+        raise ValueError(f"a step must hold at least one record, not {limit}")
+    sizes = records.groupBy("batch_no").agg(
+        *named(first_seq="min(seq)", size="count(*)", is_large=f"int(2 * count(*) > {limit})")
+    )
+    before = {"start": Running("sum", "size"), "large_before": Running("sum", "is_large")}
+    placed = scan(sizes, [], ["first_seq", "batch_no"], before)
+    overhang = placed.selectExpr("coalesce(max(if(is_large = 1, 0, size - 1)), 0)").first()[0]
+    steps = placed.select("batch_no", *named(step=f"start div {limit - overhang} + 2 * large_before + is_large"))
+    return attach(records, steps, ["batch_no"]).select(*records.columns, "step")
+
+
+def feed(job: StreamJob, stepped: DataFrame) -> Iterator[int]:
+    """Hand rows to `job` in the order of their `step`, and yield each step's number when it is done.
+
+    The stream stops after every step and resumes from its checkpoint. The steps wait in the job's
+    folder under a digest of the rows, so a new run with the same rows goes on where the last one
+    stopped, or does nothing if that one finished. A run removes its own copy as it goes.
+    """
+    spark, rows = stepped.sparkSession, stepped.drop("step")
+    files = FileSystem(spark, job.home)
+    digest = rows.selectExpr("md5(concat_ws(' ', count(*), sum(cast(xxhash64(*) AS decimal(20)))))").first()[0]
+    is_own_copy = files.write_once(f"held/{digest}", stepped.write.partitionBy("step").parquet)
+
+    files.make_folder(inbox := f"{files.root}/inbox")
+    stream = follow_files(spark.readStream.schema(rows.schema).format("parquet"), inbox)
+    if files.count(f"{inbox}/*"):
+        job.catch_up(stream)
+    waiting = {int(folder.rpartition("=")[2]): folder for folder in files.find(f"{files.root}/held/{digest}/step=*")}
+    for step, folder in sorted(waiting.items()):
+        files.move(folder, offered := f"{inbox}/{digest}-{step}")
+        job.catch_up(stream)
+        if is_own_copy:
+            files.delete(offered)
+        yield step

@@ -11,6 +11,12 @@ from millrace.storage.lake import Lake
 from tests.odd_tables import write_tables
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -46,7 +52,7 @@ def spark(tmp_path_factory):
 def data_dir(request, spark, tmp_path_factory):
     name, _, seed = request.param.partition(":")
     if name not in ("built", "empty"):
-        return os.path.join(os.environ["TEST_DATA_DIR"], name)
+        return given_tables(name)
     folder = tmp_path_factory.mktemp(name)
     write_tables(folder, int(seed or 1), empty=name == "empty")
     return str(folder)
@@ -55,7 +61,7 @@ def data_dir(request, spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables with enough realistic traffic for a model to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

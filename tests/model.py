@@ -354,6 +354,44 @@ class Model:
         last_attempts = firsts(reversed(self._calls), "dt", "hour", "batch_id")
         return rollup([event for call in last_attempts for event in call["events"]])
 
+    def stream_produce_keyed_log(self):
+        return self.produce_keyed_records()
+
+    def stream_consume_and_deliver(self):
+        events = (event for call in self._calls for event in call["events"])
+        in_seconds = (event | {"ingested_at": event["ingested_at"].replace(microsecond=0)} for event in events)
+        return pick(in_seconds, *EVENT, "dt", "hour")
+
+    def compact_beside_stream(self):
+        hours = group((call for call in firsts(self._calls, "batch_id") if call["events"]), "dt", "hour")
+        rows = []
+        for (dt, hour), calls in hours.items():
+            events, closed = [event for call in calls for event in call["events"]], (dt, hour) < max(hours)
+            partial_rows = len(rollup(events)) if closed else sum(call["windows"] for call in calls)
+            rows.append(
+                {"dt": dt, "hour": hour, "closed": closed, "event_rows": len(events)}
+                | {"distinct_ids": len(group(events, "event_id"))}
+                | {"partial_rows": partial_rows, "partial_events": len(events)}
+            )
+        return rows
+
+    def live_lake_dashboards(self):
+        rows = []
+        for number in (1, 2, 3, 4):
+            calls, wikis = self._calls[: -(-number * len(self._calls) // 4)], []
+            standing = firsts(reversed(calls), "dt", "hour", "batch_id")
+            now = max((call["processed_at"] for call in calls), default=None)
+            for (wiki,), events in group((e for call in standing for e in call["events"]), "wiki").items():
+                recent, hour = ([e for e in events if now - e["window_start"] < timedelta(minutes=n)] for n in (15, 60))
+                wikis.append(
+                    {"round_no": number, "wiki": wiki, "as_of": now, "event_rows": len(events)}
+                    | {"recent_events": len(recent), "hour_events": len(hour)}
+                    | {"hour_bot_events": sum(event["is_bot"] for event in hour)}
+                )
+            wikis.sort(key=lambda row: (-row["recent_events"], row["wiki"]))
+            rows += [row | {"place": n if n <= 10 and row["recent_events"] else None} for n, row in enumerate(wikis, 1)]
+        return rows
+
     def coerce_fields(self):
         objects = [record for record in self._records if record["reason"] not in MISSHAPEN[:2]]
         typed = ["event_time", "is_bot", "is_minor", "namespace", "length_old", "length_new"]

@@ -165,6 +165,8 @@ class Maker(Random):
                 yield event | {name: other[name] for name in self.sample(sorted(other), self.randrange(3))}
         yield self.event() | {"dt": "2025-03-12", "hour": "1"}
         yield self.event() | {"dt": "2025-03-11 %/=:", "hour": "24"}
+        yield self.event() | {"dt": "2025-03-11", "hour": ""}
+        yield self.event() | {"dt": "", "hour": "05"}
 
     def delivery_lines(self):
         times = ["2025-02-30 00:00:00", "2025-03-11T22:30:00", "2025-03-11 22:30:00\n", "2025-03-11"]
@@ -183,7 +185,7 @@ class Maker(Random):
     def agg_partials(self):
         partials = {}
         for _ in range(900):
-            event = self.event()
+            event = self.event() | self.sometimes({}, [{"dt": ""}, {"hour": ""}], 0.02)
             key = (f"{self.randrange(60):016}", event["dt"], event["hour"], event["wiki"])
             moment = event["event_time"]
             start = self.sometimes(moment.replace(second=0, microsecond=0), [moment])

@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace import ingest
-from millrace.operators import batches, fingerprint
+from millrace.operators import batches
 from millrace.schemas import EVENT
+from millrace.session import setting
 from millrace.sources import envelopes
+from millrace.sources.tables import read_table
 from millrace.storage.lake import Lake
 from tests.support import NOON, at, change, envelope, frame, record, tuples
 
@@ -66,10 +68,29 @@ def test_a_batch_without_valid_events_writes_none(spark, lake):
     assert lake.events.read().inputFiles() == lake.partials.read().inputFiles() == []
 
 
-def test_byte_sums_beyond_64_bits_do_not_fail_the_batch(spark, lake):
-    huge = [change(event_id, length={"old": 0, "new": 2**63 - 1}) for event_id in "ab"]
-    ingest.consume(calls(spark, envelope(1, huge)), lake)
-    assert tuples(lake.rollup(), "event_count", "total_bytes_changed") == [(2, None)]
+def test_a_byte_sum_beyond_64_bits_is_null_at_every_level(spark, lake):
+    def sized(event_id, size, wiki):
+        return change(event_id, wiki=wiki, length={"old": 0, "new": size})
+
+    huge = 2**63 - 1
+    first = [sized("a", huge, "within"), sized("b", huge, "within"), sized("c", huge, "across")]
+    first += [sized("d", huge, "back"), sized("e", huge, "back"), sized("f", -huge, "back")]
+    second = [sized("g", 25, "within"), sized("h", 25, "across"), sized("i", 25, "usual")]
+    ingest.consume(calls(spark, envelope(1, first), envelope(2, second)), lake)
+    assert tuples(lake.rollup(), "wiki", "event_count", "total_bytes_changed", "abs_bytes_changed") == [
+        ("across", 2, None, None),
+        ("back", 3, huge, None),
+        ("usual", 1, 25, 25),
+        ("within", 3, None, None),
+    ]
+
+
+def test_a_second_capture_leaves_the_quarantine_and_summaries_of_the_first(spark, lake, tmp_path):
+    for name in ("first.json", "second.json"):
+        (tmp_path / name).write_text(json.dumps({"Records": envelope(0, ["7"])["records"]}))
+    for name in ("first.json", "second.json", "first.json"):
+        ingest.consume(envelopes.read_json(spark, str(tmp_path / name)), lake)
+    assert lake.quarantine.read().count() == lake.summaries.read().count() == 2
 
 
 def test_a_retry_replaces_only_its_own_batch(spark, lake):
@@ -88,7 +109,7 @@ def test_a_retry_replaces_only_its_own_batch(spark, lake):
 
 def test_a_retry_in_the_next_hour_completes_the_first_attempt(spark, lake):
     def attempt(*rows):
-        return batches.process(envelopes.unpack(calls(spark, *rows)))
+        return ingest.open_envelopes(calls(spark, *rows))
 
     lake.land_once(attempt(envelope(1, [change("other")])))
     lake.land_missing_events(attempt(envelope(2, [change("a"), change("b")])))
@@ -99,18 +120,23 @@ def test_a_retry_in_the_next_hour_completes_the_first_attempt(spark, lake):
         assert tuples(lake.partials.read(), "event_count", "hour") == [(1, "12"), (2, "12")]
 
 
-def test_a_batch_too_large_for_one_row_gets_the_same_kind_of_id(spark):
-    sizes = {1: fingerprint.MAX_GATHERED_IDS + 1, 2: 3}
+def test_large_batches_alone_are_spread_and_come_out_the_same(spark, data_dir, monkeypatch):
+    def outputs(processed):
+        tables = processed.summaries(), processed.events(), processed.partials(), processed.rejects()
+        return [tuples(rows) for rows in tables]
+
     initials = "e\uff21\U0001d400"
-    ids = {number: [f"{initials[n % 3]}{n}" for n in range(size)] for number, size in sizes.items()}
-    rows = [{"batch_no": number, "id": event_id} for number in ids for event_id in ids[number]]
-    found = fingerprint.per_batch(
-        frame(spark, "batch_no bigint, id string", [*rows, {"batch_no": 3}]), "id", ids="count(id)"
-    )
-    assert tuples(found) == [
-        (number, len(members), hashlib.sha1("|".join(sorted(members)).encode()).hexdigest()[:16])
-        for number, members in (ids | {3: []}).items()
-    ]
+    large = [record(n, -101, change(f"{initials[n % 3]}{n % 290}")) for n in range(300)]
+    large += [record(n, -102, None) for n in range(300)]
+    records = read_table(spark, data_dir, "raw_changes").union(frame(spark, "raw_changes", large))
+    gathered = outputs(batches.process(records).stored())
+
+    monkeypatch.setattr(batches, "MAX_GATHERED_RECORDS", 100)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        spread = batches.process(records).stored()
+    assert outputs(spread) == gathered
+    in_many_rows = spread.bundles.where("NOT is_header").select("batch_no").distinct()
+    assert tuples(in_many_rows) == tuples(records.groupBy("batch_no").count().where("count > 100"), "batch_no")
 
 
 def capture(spark, payloads):
@@ -131,7 +157,7 @@ def test_a_backfill_can_run_again(spark, lake):
 
 
 def test_a_backfill_notices_lost_partials(spark, lake, monkeypatch):
-    monkeypatch.setattr(lake.partials, "replace", lambda keys, rows: None)
+    monkeypatch.setattr(lake.partials, "append", lambda rows: None)
     with pytest.raises(RuntimeError, match="the lake holds"):
         ingest.backfill(capture(spark, [change("a")]), lake)
 

@@ -7,9 +7,11 @@ import re
 import pytest
 
 from millrace.analytics import dashboards, rollups
+from millrace.operators import batches
 from millrace.operators.dedup import distinct_events
 from millrace.operators.enrich import valid_events
 from millrace.operators.joins import attach
+from millrace.operators.measures import MEASURED
 from millrace.session import setting
 from millrace.sources import json_lines
 from millrace.sources.tables import read_table
@@ -47,6 +49,17 @@ def test_copies_are_folded_before_the_shuffle_from_few_columns(spark, sample_dir
     assert "title" not in text
 
 
+def test_batches_are_processed_with_one_shuffle_and_no_job_to_choose_a_route(spark, sample_dir, plan):
+    records, tracker = read_table(spark, sample_dir, "raw_changes"), spark.sparkContext.statusTracker()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        jobs = set(tracker.getJobIdsForGroup())
+        bundles = batches.process(records, columns=MEASURED, with_rejects=False).bundles
+        assert set(tracker.getJobIdsForGroup()) <= jobs
+        bundles.collect()
+    assert plan(bundles).partition("Initial Plan")[0].count("Exchange") == 1
+    assert not re.search("title|user|payload", bundles.schema.simpleString())
+
+
 def test_a_top_per_group_is_limited_before_the_shuffle(spark, sample_dir, plan):
     text = plan(rollups.largest_per_batch(read_table(spark, sample_dir, "agg_partials")))
     assert re.search(r"WindowGroupLimit .* Partial", text)

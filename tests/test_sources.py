@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 
+from millrace.operators.ordered import Slicing
 from millrace.plans import delivery
 from millrace.schemas import EVENT
 from millrace.session import setting
@@ -31,6 +32,14 @@ def test_frames_are_assembled_per_connection(spark):
     assert tuples(sse.parse(feed(spark, lines)), "line_id", "payload") == expected
 
 
+def test_a_connection_without_blank_lines_is_dropped_before_its_lines_are_sorted(spark, monkeypatch):
+    sorted_rows, apply = [], Slicing.apply
+    monkeypatch.setattr(Slicing, "apply", lambda cuts, rows: sorted_rows.append(rows.count()) or apply(cuts, rows))
+    lines = [(1, b"data: 1"), (1, b""), (1, b"data: 2"), *[(2, b"data: 3\r"), (2, b"\r")] * 50]
+    assert tuples(sse.parse(feed(spark, lines)), "payload") == [("1",)]
+    assert sorted_rows == [2]
+
+
 def test_only_events_that_parse_use_up_the_limit(spark):
     lines = feed(spark, [(1, text) for n in (b"x", b"1", b"2", b"3") for text in (b"data:" + n, b"")])
     assert tuples(sse.take(lines, 2), "event_no", "payload") == [(1, "1"), (2, "2")]
@@ -41,8 +50,8 @@ def test_text_files_are_read_in_order_across_splits(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"".join(b"id: 1\r\ndata: %d\n\n" % n for n in range(500)))
     (tmp_path / "b.txt").write_bytes(b"data: 500\n\ndata: 501\n")
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        events = tuples(sse.parse(sse.read_capture(spark, str(tmp_path))), "line_id", "int(payload)")
-    assert [number for _, number in events] == list(range(501))
+        events = tuples(sse.parse(sse.read_capture(spark, str(tmp_path))), "connection_id", "line_id", "int(payload)")
+    assert [number for *_, number in events] == list(range(501))
 
 
 def test_the_log_is_stored_in_order_within_each_key(spark, tmp_path):
@@ -52,8 +61,9 @@ def test_the_log_is_stored_in_order_within_each_key(spark, tmp_path):
         assert keyed_log.produce(lines, str(tmp_path / "log")) == 900
 
     files = [pq.read_table(file).to_pylist() for file in sorted(tmp_path.glob("log/*.parquet"))]
-    stored = [(row["key"], row["line_id"]) for rows in files for row in rows]
-    assert stored == sorted(stored)
+    assert all(rows == sorted(rows, key=lambda row: (row["key"], row["line_id"])) for rows in files)
+    stored = sorted((row["key"], row["key_position"], row["line_id"]) for rows in files for row in rows)
+    assert stored == sorted(stored, key=lambda entry: entry[::2])
     assert sum(any(row["key"] == "enwiki" for row in rows) for rows in files) > 1
 
 

@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 import json
+import os
+from datetime import timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.plans import streams
+from millrace.sources import keyed_log
 from millrace.sources.tables import read_stream, read_table
+from millrace.sources.text_files import follow_lines
+from millrace.storage import change_log, upkeep
 from millrace.storage.lake import Lake
 from millrace.streaming import consumers
 from millrace.streaming.editors import EditorSessions
 from millrace.streaming.incidents import LagIncidents
+from millrace.streaming.job import Step
+from millrace.streaming.monitoring import MonitoredConsumer, newest_arrival
 from millrace.streaming.pages import NewPageFollowups, PageState
+from millrace.streaming.producer import Producer
 from millrace.streaming.rankings import BusiestWikis
-from millrace.streaming.replay import replay, replay_steps
+from millrace.streaming.replay import feed, in_steps, replay
+from tests.model import Model
 from tests.support import (
     NOON,
     SQL,
@@ -45,7 +55,8 @@ def fail(*_):
     ],
 )
 def test_the_order_of_arrival_changes_nothing(spark, data_dir, duck, tmp_path, name, job, table):
-    shuffled = replay(job(spark, str(tmp_path)), read_table(spark, data_dir, table), "hash(*)", steps=2)
+    rows = read_table(spark, data_dir, table)
+    shuffled = replay(job(spark, str(tmp_path)), rows, "hash(*)", step_rows=rows.count() // 2 + 1)
     assert_same_rows(dicts(shuffled), duck.sql(SQL[name]).to_arrow_table().to_pylist())
 
 
@@ -55,7 +66,7 @@ def test_a_late_event_revises_the_rollup_that_was_already_readable(spark, lake):
     job = consumers.LateDataRollup(lake)
     seen = [
         tuples(job.read(), "window_start", "event_count", "late_count")
-        for _ in replay_steps(job, records, "batch_no", steps=2)
+        for _ in feed(job, in_steps(records, "batch_no", step_rows=1))
     ]
     assert seen == [[(NOON, 1, 0)], [(NOON, 2, 1)]]
     assert tuples(lake.partials.read(), "dt") == [("2025-06-02",), ("2025-06-09",)]
@@ -89,15 +100,15 @@ def line(number, text):
     ],
 )
 def test_a_failure_between_two_writes_is_repaired(spark, lake, tmp_path, job, table, failing_zone, steps):
-    inbox, checkpoint_dir = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
+    inbox = str(tmp_path / "inbox")
 
     def run(target, arrivals):
         frame(spark, table, arrivals).coalesce(1).write.mode("append").parquet(inbox)
-        job(target).start(read_stream(spark, inbox, table), checkpoint_dir, interval=None).awaitTermination()
+        job(target).catch_up(read_stream(spark, inbox, table))
 
     run(lake, steps[0])
     broken = Lake(spark, lake.root)
-    getattr(broken, failing_zone).swap = fail
+    getattr(broken, failing_zone)._write = fail
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         run(broken, steps[1])
     assert (lake.events.read().count(), getattr(lake, failing_zone).read().count()) == (2, 1)
@@ -110,10 +121,10 @@ def test_a_failure_between_two_writes_is_repaired(spark, lake, tmp_path, job, ta
 def test_a_late_event_bridges_two_sessions(spark, tmp_path):
     job = EditorSessions(spark, str(tmp_path))
     apart = [landed("a", -1799), landed("b", 0), landed("c", 3500), landed("d", 5300)]
-    job.apply(frame(spark, "landed_events", apart), "first")
+    job.apply(frame(spark, "landed_events", apart), Step(1))
     assert tuples(job.read(), "session_start", "events") == [(at(-1799), 2), (at(3500), 1), (at(5300), 1)]
     for _ in range(2):
-        job.apply(frame(spark, "landed_events", [landed("bridge", 1750)]), "second")
+        job.apply(frame(spark, "landed_events", [landed("bridge", 1750)]), Step(2))
         assert tuples(job.read(), "session_start", "events") == [(at(-1799), 4), (at(5300), 1)]
 
 
@@ -124,7 +135,7 @@ def test_an_incident_is_raised_updated_and_ended(spark, tmp_path):
             for n, lag in lags_by_minute
         ]
         job = LagIncidents(spark, str(tmp_path))
-        job.apply(frame(spark, "consumer_runs", runs), f"minute-{lags_by_minute[0][0]}")
+        job.apply(frame(spark, "consumer_runs", runs), Step(lags_by_minute[0][0] + 1))
         return tuples(job.read(), "first_minute", "last_minute", "raised_at", "peak_lag_ms", "ongoing")
 
     assert after((0, 70), (1, 61)) == []
@@ -138,14 +149,114 @@ def test_the_monitor_accounts_for_every_record(spark, data_dir):
     for step in steps:
         seconds = (step["queryable_at"] - step["started_at"]).total_seconds()
         assert step["events_per_second"] == pytest.approx(step["record_count"] / seconds)
-        assert 0 < step["lag_ms"] < step["queryable_after_ms"]
+        assert step["step_ms"] <= step["queryable_after_ms"] < 600_000
+    lags = [step["lag_ms"] for step in sorted(steps, key=lambda step: step["step_no"])]
+    assert lags == sorted(lags, reverse=True) and not any(lags[-1:])
+
+
+def test_a_backlog_is_worked_off_in_bounded_steps_with_a_falling_lag(spark, lake, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for number in range(3):
+        waiting = frame(spark, "raw_changes", [record(number, number, change(f"e{number}"), 100 * number)])
+        waiting.coalesce(1).write.mode("append").parquet(inbox)
+    job = MonitoredConsumer(lake, lambda since: newest_arrival(spark, inbox, since))
+    job.catch_up(read_stream(spark, inbox, "raw_changes", step_bytes=1))
+    assert tuples(job.read(), "step_no", "record_count", "lag_ms") == [(1, 1, 200_000), (2, 1, 100_000), (3, 1, 0)]
+
+
+def test_catching_up_keeps_batches_whole_and_steps_within_their_limit(spark, data_dir, duck):
+    progress = {row["batch_no"]: row for row in dicts(streams.stream_backlog_catchup(spark, data_dir))}
+    batches = duck.sql("SELECT batch_no, count(*), max(arrival_ts) FROM raw_changes GROUP BY 1 ORDER BY min(seq)")
+    in_order = batches.fetchall()
+    assert {n: row["record_count"] for n, row in progress.items()} == {n: size for n, size, _ in in_order}
+    assert all(progress[row["batch_no"]]["enriched"] == row["enriched"] for row in Model(data_dir).batch_fingerprint())
+
+    limit, arrivals = -(-sum(size for _, size, _ in in_order) // 4), []
+    for expected_no, (step_no, own) in enumerate(groupby(in_order, lambda batch: progress[batch[0]]["step_no"]), 1):
+        numbers, sizes, newest = zip(*own, strict=True)
+        assert step_no == expected_no and (sum(sizes) <= limit or len(sizes) == 1)
+        arrivals += newest
+        lag = max(arrival for *_, arrival in in_order) - max(arrivals)
+        assert {progress[number]["lag_ms"] for number in numbers} == {lag // timedelta(milliseconds=1)}
+
+
+def test_a_replay_resumes_in_a_new_run_and_is_not_repeated(spark, lake):
+    lines = frame(spark, "delivery_lines", (line(n, json.dumps({"event_id": "a"})) for n in range(4)))
+    next(feed(consumers.Delivery(lake), in_steps(lines, "record_id", step_rows=2)))
+    assert lake.events.read().count() == 2
+    for _ in range(2):
+        assert replay(consumers.Delivery(Lake(spark, lake.root)), lines, "record_id").count() == 4
+
+
+def test_the_producer_finishes_frames_across_restarts_and_continues_a_log(spark, tmp_path):
+    texts = [b"data: {}", b"", b'data: {"n":', b"data: 1", b"data: }", b"", b"data: {}"]
+    rows = ({"line_id": n, "connection_id": 1, "raw_line": text} for n, text in enumerate(texts))
+    lines = frame(spark, "feed_lines", rows)
+    folder = str(tmp_path / "log")
+    keyed_log.produce(lines.where("line_id < 2"), folder)
+    for number, chosen in ((1, "= 2"), (2, "= 3"), (3, "> 3"), (3, "> 3")):
+        Producer(spark, folder).apply(lines.where(f"line_id {chosen}"), Step(number))
+    assert tuples(keyed_log.read(spark, folder), "key_position", "string(value)") == [(1, "{}"), (2, '{"n":1}')]
+
+
+@pytest.mark.parametrize("step_bytes", [1, 1 << 20])
+def test_an_inbox_of_json_files_is_accounted_for_by_file(spark, lake, tmp_path, step_bytes):
+    (inbox := tmp_path / "inbox").mkdir()
+    captures = {"2025-06-02T1200.json": [[change("a"), "7"], []], "2025-06-02T1201.json": [[change("a"), "{"]]}
+    for age, (name, calls) in enumerate(captures.items()):
+        lines = (json.dumps({"Records": envelope(0, call)["records"]}) + "\n" for call in calls)
+        (inbox / name).write_text("".join(lines))
+        os.utime(inbox / name, (age, age))
+    for _ in range(2):
+        consumers.EnvelopeInbox(lake).catch_up(follow_lines(spark, str(inbox), step_bytes))
+    assert [row[1:] for row in tuples(consumers.EnvelopeInbox(lake).read())] == [(2, 2, 1, 1, 0, 0), (1, 2, 1, 1, 1, 1)]
+    assert tuples(lake.events.read(), "ingested_at") == [(at(60),)]
+
+
+@pytest.mark.parametrize("job", [EditorSessions, PageState, NewPageFollowups])
+def test_a_small_step_leaves_stored_files_alone_until_they_are_folded(spark, tmp_path, monkeypatch, job):
+    def apply(number, *events):
+        job(spark, str(tmp_path)).apply(frame(spark, "landed_events", events), Step(number))
+        return job(spark, str(tmp_path)).read()
+
+    before = apply(1, *(landed(f"e{n}", title=f"p{n}", user=f"u{n}", event_type="new") for n in range(50)))
+    edit = landed("late", 60, title="p1", user="u2")
+    after = apply(2, edit)
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    assert len(set(expected := tuples(after)) - set(tuples(before))) == 1
+
+    monkeypatch.setattr(change_log, "FOLD_INTERVAL", 3)
+    folded = apply(3, edit)
+    assert (tuples(folded), len(folded.inputFiles())) == (expected, 1)
+
+
+def test_upkeep_in_the_middle_of_a_step_does_not_disturb_the_stream(spark, lake):
+    def append_after_upkeep(rows, append=lake.partials.append):
+        other = Lake(spark, lake.root)
+        upkeep.compact(other.events)
+        upkeep.fold_partials(other)
+        append(rows)
+
+    lake.partials.append = append_after_upkeep
+    calls = frame(spark, "batch_envelopes", (envelope(n, [change(f"e{n}")], 1800 * n) for n in range(4)))
+    rollup = replay(consumers.EnvelopeConsumer(lake), calls, "invocation_id", step_rows=1)
+    assert (tuples(rollup, "event_count"), lake.events.read().count()) == ([(4,)], 4)
+    for zone in (lake.events, lake.partials):
+        assert tuples(upkeep.inventory(zone), "files") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("job", [consumers.LateDataRollup, consumers.DeduplicatingConsumer])
+def test_rollup_streams_count_and_keep_bad_records(spark, lake, job):
+    replay(job(lake), frame(spark, "raw_changes", [record(1, 1, change("a")), record(2, 1, "{")]), "batch_no")
+    assert tuples(lake.quarantine.read(), "seq", "payload") == [(2, "{")]
+    assert tuples(lake.summaries.read(), "enriched", "undecodable") == [(1, 1)]
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = consumers.LateDataRollup(lake, window_seconds=10)
-    query = job.start(read_stream(spark, str(inbox), "raw_changes"), str(tmp_path / "checkpoint"), "1 second")
+    query = job.start(read_stream(spark, str(inbox), "raw_changes"), "1 second")
     try:
         for number in (1, 2):
             arrived = frame(spark, "raw_changes", [record(number, number, change("a", 10 * number))])

@@ -1,4 +1,4 @@
-"""Commits to a table: what they touch, what they delete and what a stop leaves behind."""
+"""Changes to a table: what they touch, what they delete and what a stop leaves behind."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from itertools import count
 
 import pytest
 
+from millrace.storage import change_log
+from millrace.storage.change_log import ChangeLog
 from millrace.storage.files import FileSystem
 from millrace.storage.table import Table
 from tests.support import frame, tuples
@@ -34,25 +36,35 @@ def rows(spark):
 
 def test_a_table_without_files_is_empty(open_table):
     empty = open_table().read()
-    assert (dict(empty.dtypes), empty.count()) == (SCHEMA, 0)
+    assert (dict(empty.dtypes), empty.count(), open_table().listing().count()) == (SCHEMA, 0, 0)
 
 
-def test_a_named_change_is_applied_once(open_table, rows):
-    for commit in ("stream/0", "stream/0", "stream/1"):
-        open_table().append(rows(("05", commit, 1)), commit)
-    assert tuples(open_table().read()) == [("05", "stream/0", 1), ("05", "stream/1", 1)]
+def test_a_stopped_append_can_be_completed(open_table, rows):
+    open_table().append(rows(("05", "x", 1)))
+    for _ in range(2):
+        open_table().append_missing(rows(("05", "x", 1), ("05", "y", 1), ("", "x", 1)), ["key"])
+    assert tuples(open_table().read()) == [("", "x", 1), ("05", "x", 1), ("05", "y", 1)]
 
 
-def test_only_files_with_a_matching_key_are_rewritten(open_table, rows, tmp_path):
+def test_an_append_leaves_the_work_folder_of_another_job_alone(open_table, rows, tmp_path):
+    unfinished = tmp_path / "table/_temporary/0/task_202501010000_0001_m_000000"
+    rows(("a", "unfinished", 1)).write.partitionBy("day").parquet(str(unfinished))
+    open_table().append(rows(("a", "x", 1)))
+    assert tuples(open_table().read()) == [("a", "x", 1)]
+    assert list(unfinished.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("day", ["a: 5%", ""])
+def test_only_partitions_with_a_matching_key_are_rewritten(open_table, rows, tmp_path, day):
     table = open_table()
-    table.append(rows(("a: 5%", "x", 1), ("a: 5%", "y", 1), ("b", "x", 1)))
-    table.append(rows(("a: 5%", "z", 1)))
+    table.append(rows((day, "x", 1), (day, "y", 1), ("b", "x", 1)))
     before = set(table.read().inputFiles())
 
-    changed = rows(("a: 5%", "x", 2))
+    changed = rows((day, "x", 2), ("b", "z", 1))
     table.replace(changed.select("day", "key"), changed)
 
-    assert tuples(table.read(), "key", "value") == [("x", 1), ("x", 2), ("y", 1), ("z", 1)]
+    assert tuples(table.read()) == [(day, "x", 2), (day, "y", 1), ("b", "x", 1), ("b", "z", 1)]
+    assert sorted(table.partitions()) == [(day,), ("b",)]
     assert len(before - set(table.read().inputFiles())) == 1
     assert len(list(tmp_path.rglob("*.parquet"))) == 3
 
@@ -62,42 +74,65 @@ def test_files_of_another_run_are_kept_when_replaced(open_table, rows, tmp_path)
     (original,) = tmp_path.rglob("*.parquet")
     content = original.read_bytes()
 
-    open_table().rewrite(lambda stored: stored.selectExpr("day", "key", "value + 1 AS value"))
+    open_table().overwrite(rows(("a", "x", 2)))
 
     assert tuples(open_table().read()) == [("a", "x", 2)]
     assert [file.read_bytes() for file in tmp_path.glob("table/_replaced/**/*.parquet")] == [content]
 
 
-def test_a_change_that_stops_at_any_move_is_applied_exactly_once(open_table, rows, monkeypatch):
-    def add_one(commit):
-        open_table().rewrite(lambda stored: stored.selectExpr("day", "key", "value + 1 AS value"), commit)
-
-    open_table().append(rows(("a", "x", 0), ("b", "x", 0)))
-    move = FileSystem.move
+def test_a_rewrite_that_stops_at_any_move_loses_and_doubles_nothing(open_table, rows, monkeypatch):
+    expected = [("a", "x", 0), ("b", "x", 0)]
+    open_table().append(rows(*expected))
+    move = FileSystem.try_move
     for stop_at in count(1):
         moves = count(1)
 
         def move_or_stop(files, source, target, moves=moves, stop_at=stop_at):
             if next(moves) == stop_at:
                 raise Stopped
-            move(files, source, target)
-
-        with monkeypatch.context() as patch:
-            patch.setattr(FileSystem, "move", move_or_stop)
-            try:
-                add_one(f"step-{stop_at}")
-                break
-            except Stopped:
-                pass
-        add_one(f"step-{stop_at}")
-        assert tuples(open_table().read()) == [("a", "x", stop_at), ("b", "x", stop_at)]
+            return move(files, source, target)
+
+        def unchanged(stored, move_or_stop=move_or_stop):
+            monkeypatch.setattr(FileSystem, "try_move", move_or_stop)
+            return stored
+
+        try:
+            open_table().rewrite([("a",), ("b",)], unchanged)
+            break
+        except Stopped:
+            monkeypatch.undo()
+        expected.append(("a", "later", stop_at))
+        open_table().append(rows(expected[-1]))
+        open_table().recover()
+        assert tuples(open_table().read()) == sorted(expected)
     assert stop_at > 5
 
 
+def test_a_partition_that_gets_rows_during_its_rewrite_keeps_them(open_table, rows):
+    def change(stored):
+        open_table().append(rows(("a", "meanwhile", 1)))
+        return stored.selectExpr("day", "key", "value + 1 AS value")
+
+    open_table().append(rows(("a", "x", 1), ("b", "x", 1)))
+    assert open_table().rewrite([("a",), ("b",)], change) == [("a",)]
+    assert tuples(open_table().read()) == [("a", "meanwhile", 1), ("a", "x", 1), ("b", "x", 2)]
+
+
 def test_a_failed_computation_changes_nothing(open_table, rows):
     table = open_table()
     table.append(rows(("a", "x", 1)))
     with pytest.raises(Exception, match="made-up failure"):
-        table.rewrite(lambda stored: stored.selectExpr("day", "raise_error('made-up failure') AS key"), "c")
-    assert not table.has_applied("c")
+        table.rewrite([("a",)], lambda stored: stored.selectExpr("day", "raise_error('made-up failure') AS key"))
     assert tuples(table.read()) == [("a", "x", 1)]
+
+
+def test_a_change_log_shows_the_latest_rows_before_and_after_folding(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "FOLD_INTERVAL", 3)
+    log = ChangeLog(spark, str(tmp_path), SCHEMA, ["key"])
+    log.put(rows(("", "x", 1), ("", "y", 1), ("", "z", 1)), 1)
+    log.put(rows(("", "x", 2)), 2, removed=rows(("", "x", 1), ("", "y", 1)))
+    for repeat in (1, 2):
+        log.put(rows(("", "z", None)), 3)
+        assert tuples(log.read(), "key", "value") == [("x", 2), ("z", None)]
+        assert tuples(log.latest(log.versions(), before=3), "key", "value") == [("x", 2), ("z", 1)]
+        assert log.versions().count() == 2 + repeat

@@ -7,12 +7,13 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 
+from millrace import ingest
 from millrace.plans import lake as plans
 from millrace.sources.tables import read_table
 from millrace.storage import catalog, upkeep
 from millrace.storage.lake import Lake
 from millrace.storage.merged import StoredRollup, UniqueEvents
-from tests.support import NOON, assert_same_rows, at, dicts, frame, landed, partial, tuples
+from tests.support import NOON, assert_same_rows, at, change, dicts, envelope, frame, landed, partial, tuples
 
 HOUR, DAY = 3600, 86400
 
@@ -22,13 +23,22 @@ def land_hours(lake, *hours):
     lake.events.append(frame(lake.spark, "landed_events", rows))
 
 
-def test_declared_tables_see_new_partitions_without_a_repair(spark, lake):
-    database = catalog.declare(lake)
-    assert spark.table(f"{database}.edits_per_minute").isEmpty()
-    for hour in (-7, 1):
-        land_hours(lake, hour)
-    assert tuples(spark.sql(f"SELECT hour FROM {database}.events")) == [("05",), ("13",)]
-    assert catalog.declare(lake) == database
+def consume(lake, *calls):
+    """Land envelopes as another run would."""
+    ingest.consume(frame(lake.spark, "batch_envelopes", calls), Lake(lake.spark, lake.root))
+
+
+def test_sql_sees_the_new_hours_and_retries_of_another_writer(spark, lake):
+    def seen():
+        (rollup,) = catalog.current_tables(lake, catalog.ROLLUP_VIEW)
+        return tuples(catalog.query(lake, "SELECT hour, title FROM events")), tuples(rollup, "event_count")
+
+    assert seen() == ([], [])
+    consume(lake, envelope(1, [change("a")], -7 * HOUR))
+    assert seen() == ([("05", "Weir")], [(1,)])
+    consume(lake, envelope(2, [change("a", title="Retried")], -7 * HOUR), envelope(3, [change("b")], HOUR))
+    assert seen() == ([("05", "Retried"), ("13", "Weir")], [(2,)])
+    assert len(catalog.query(lake, "SELECT * FROM events WHERE dt = '2025-06-02' AND hour = '13'").inputFiles()) == 1
 
 
 def test_a_lake_that_another_tool_wrote_can_be_compacted_and_queried(spark, tmp_path):
@@ -59,7 +69,7 @@ def test_compaction_splits_a_large_hour_evenly_and_leaves_the_open_one(spark, la
         rows = [landed(f"e{delivery}-{n}", n) for n in range(300)] + [landed(f"open{delivery}", HOUR)]
         lake.events.append(frame(spark, "landed_events", rows))
     before = dicts(lake.events.read())
-    closed_bytes = upkeep.file_inventory(lake.events).where("closed").groupBy().sum("file_bytes").first()[0]
+    closed_bytes = upkeep.inventory(lake.events).where("closed").first().size_bytes
 
     for _ in range(2):
         upkeep.compact(Lake(spark, lake.root).events, target_bytes=closed_bytes // 2 + 1)
@@ -75,32 +85,52 @@ def test_folding_again_takes_in_only_what_landed_since(spark, lake):
         lake.partials.append(frame(spark, "agg_partials", rows))
 
     land(partial(0, 1), partial(0, 2, after=60), partial(0, 4, after=HOUR))
-    upkeep.fold_partials(lake.partials)
+    upkeep.fold_partials(lake)
     files = lake.partials.read().inputFiles()
-    upkeep.fold_partials(lake.partials)
+    upkeep.fold_partials(lake)
     assert lake.partials.read().inputFiles() == files
 
     land(partial(0, 8, after=120))
-    upkeep.fold_partials(lake.partials)
+    upkeep.fold_partials(lake)
     assert tuples(lake.partials.read(), "hour", "event_count", "batches") == [("12", 11, 3), ("13", 4, None)]
 
 
-def test_expiry_deletes_only_when_asked_and_only_files_of_its_own_run(spark, lake):
+def test_a_replay_after_folding_counts_nothing_twice(spark, lake):
+    calls = [envelope(1, [change("a")]), envelope(2, [change("b")], HOUR)]
+    consume(lake, *calls)
+    upkeep.fold_partials(lake)
+    consume(lake, *calls)
+    lake.land_once(ingest.open_envelopes(frame(spark, "batch_envelopes", [envelope(3, [change("a")], 2 * HOUR)])))
+    assert (lake.events.read().count(), tuples(lake.rollup(), "event_count")) == (2, [(2,)])
+
+
+def test_expired_hours_vanish_for_all_readers_but_only_own_files_are_deleted(spark, lake):
     land_hours(Lake(spark, lake.root), -1)
     land_hours(lake, 0, 1)
     lake.partials.append(frame(spark, "agg_partials", [partial(0, 1)]))
-    as_of = at(30 * DAY + 1.5 * HOUR)
-
-    upkeep.expire(lake.events, as_of)
-    assert lake.events.read().count() == 3
-    for _ in range(2):
-        upkeep.expire(lake.events, as_of, delete=True)
-        assert tuples(lake.events.read(), "hour") == [("11",), ("13",)]
-    assert tuples(upkeep.expiry_manifest(lake.events).read(), "hour") == [("11",), ("12",)]
+    reader = Lake(spark, lake.root)
+    assert catalog.query(reader, "SELECT * FROM events").count() == 3
+
+    for delete, on_disk in ((False, ["11", "12", "13"]), (True, ["11", "13"]), (True, ["11", "13"])):
+        lake.events.expire(at(30 * DAY + 1.5 * HOUR), delete=delete)
+        assert tuples(catalog.query(reader, "SELECT hour FROM events")) == [("13",)]
+        assert tuples(reader.events.read(), "hour") == [("13",)]
+        assert [hour for (hour,) in tuples(lake.events.with_expired.read(), "hour")] == on_disk
+    assert tuples(lake.events.manifest.read(), "hour") == [("11",), ("12",)]
     assert lake.partials.read().count() == 1
 
 
-def test_a_late_load_rewrites_only_the_day_of_its_window(spark, tmp_path):
+def test_a_second_repair_appends_nothing_even_where_sums_overflow(spark, lake):
+    events = [landed("a"), landed("a"), *(landed(event_id, 60, bytes_changed=2**63 - 1) for event_id in "bc")]
+    lake.events.append(frame(spark, "landed_events", events))
+    lake.partials.append(frame(spark, "agg_partials", [partial(0, 2), partial(120, 1), partial(-31 * DAY, 5)]))
+    corrections = tuples(upkeep.repair_rollup(lake), "window_start", "event_count", "total_bytes_changed")
+    assert corrections == [(NOON, -1, 0), (at(60), 2, None), (at(120), -1, 0)]
+    assert upkeep.repair_rollup(lake).isEmpty()
+    assert tuples(lake.rollup(), "event_count") == [(0,), (1,), (2,), (5,)]
+
+
+def test_a_late_load_adds_only_the_rows_that_it_changes(spark, tmp_path):
     rollup = StoredRollup(spark, str(tmp_path))
     rollup.load(frame(spark, "agg_partials", [partial(0, 1), partial(DAY, 2)]), 1)
     before = set(rollup.read().inputFiles())
@@ -108,7 +138,8 @@ def test_a_late_load_rewrites_only_the_day_of_its_window(spark, tmp_path):
         rollup.load(frame(spark, "agg_partials", [partial(0, 4, after=9 * DAY)]), 2)
     expected = [(NOON, 5, 2), (at(DAY), 2, 1)]
     assert tuples(rollup.read(), "window_start", "event_count", "last_load") == expected
-    assert len(before & set(rollup.read().inputFiles())) == 1
+    assert before < set(rollup.read().inputFiles())
+    assert rollup.log.versions().count() == 3
 
 
 def test_lines_offered_again_among_new_ones_count_once(spark, tmp_path):
@@ -119,9 +150,19 @@ def test_lines_offered_again_among_new_ones_count_once(spark, tmp_path):
     unique = UniqueEvents(spark, str(tmp_path))
     unique.seed(frame(spark, "landed_events", [landed("a")]))
     unique.upsert(frame(spark, "delivery_lines", lines[:3]))
+    before = set(unique.read().inputFiles())
     unique.upsert(frame(spark, "delivery_lines", lines))
     expected = [("a", "Weir", 2), ("b", "1", 3), ("c", "4", 1)]
     assert tuples(unique.read(), "event_id", "title", "copies") == expected
+    assert before < set(unique.read().inputFiles())
+
+
+def test_a_second_corrected_copy_replaces_the_first(spark, lake, tmp_path):
+    for wiki in ("dewiki", "frwiki"):
+        events = [landed("a", wiki=wiki, domain="h.example"), landed("b", wiki="h.example", domain="h.example")]
+        frame(spark, "landed_events", events).write.parquet(str(tmp_path / wiki / "landed_events.parquet"))
+        plans.resolve_fallback_wikis(spark, str(tmp_path / wiki), lake.root)
+        assert tuples(lake.events.read(), "wiki") == [(wiki,)] * 2
 
 
 def test_the_corrected_copy_differs_only_in_resolved_wikis(spark, data_dir, lake):
