@@ -134,7 +134,7 @@ def stream_backlog_catchup(
 def live_lake_dashboards(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, rounds: int = 4, as_of: datetime | None = None
 ) -> DataFrame:
-    """Stream envelopes into a lake in equal rounds, and after each read the dashboards through SQL."""
+    """Stream envelopes into a lake in equal parts, and after each read the dashboards through SQL."""
     calls = read_table(spark, data_dir, "batch_envelopes")
     round_no = f"(position - 1) * {rounds} div {max(calls.count(), 1)} + 1"
     numbered = number_rows(calls.select("invocation_id", "processed_at"), [], ["invocation_id"], "position")

@@ -36,7 +36,10 @@ def declare(lake: Lake, database: str | None = None) -> str:
 
 
 def query(lake: Lake, sql: str) -> DataFrame:
-    """Answer SQL over `events`, `agg_partials` and `edits_per_minute` as the lake stands now."""
+    """Answer SQL over `events`, `agg_partials` and `edits_per_minute` as the lake stands now.
+
+    A temporary view of the session hides a table of the same name, as always in Spark.
+    """
     catalog = lake.spark.catalog
     before = catalog.currentDatabase()
     catalog.setCurrentDatabase(declare(lake))
