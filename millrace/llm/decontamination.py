@@ -122,7 +122,7 @@ class _Symbols:
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The places of all words, sorted by what follows up to the next break.
 
-    Each round doubles the length to which suffixes are sorted (Manber and Myers, 1993). It only
+    Each pass doubles the length to which suffixes are sorted (Manber and Myers, 1993). It only
     touches those that are still tied and have not reached a break. `symbols` must end with one.
     """
     suffixes = np.flatnonzero(symbols != _BREAK)

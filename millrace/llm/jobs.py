@@ -120,3 +120,17 @@ def check_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_by_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near duplicates."""
     return simhash.group_near_duplicates(_texts(spark, data_dir)).drop("text")
+
+
+ALL = (
+    score_quality,
+    judge_by_host,
+    dedup_lines,
+    dedup_passages,
+    dedup_paragraphs,
+    group_by_simhash,
+    check_contamination,
+    pseudonymize_documents,
+    pack_documents,
+    archive_pages,
+)

@@ -1,4 +1,4 @@
-"""The whole pipeline over a corpus with one planted case for each stage."""
+"""The whole pipeline over a corpus with one planted case for each stage, and the command line."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from random import Random
 
 import corpus_pipeline
 from millrace.llm import jobs
+from millrace.llm.__main__ import main
 from tests.llm.support import documents, prose
 from tests.support import frame, tuples
 
@@ -31,3 +32,9 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == tuples(jobs.packing_report(survivors))
     shortened = corpus_pipeline.remove_repeated_lines(spark, table, str(tmp_path)).where("doc_id = 3")
     assert tuples(shortened, "text", "n_chars") == [(own, len(own))]
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\nd")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["dedup_lines", str(tmp_path), str(tmp_path / "result")])
+    assert tuples(spark.read.parquet(str(tmp_path / "result")), "doc_id", "text") == [(1, "a\nb\nc"), (2, "d")]
