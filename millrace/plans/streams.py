@@ -132,19 +132,19 @@ def stream_backlog_catchup(
 
 
 def live_lake_dashboards(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, rounds: int = 4, as_of: datetime | None = None
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, parts: int = 4, as_of: datetime | None = None
 ) -> DataFrame:
     """Stream envelopes into a lake in equal parts, and after each read the dashboards through SQL."""
     calls = read_table(spark, data_dir, "batch_envelopes")
-    round_no = f"(position - 1) * {rounds} div {max(calls.count(), 1)} + 1"
+    part = f"(position - 1) * {parts} div {max(calls.count(), 1)} + 1"
     numbered = number_rows(calls.select("invocation_id", "processed_at"), [], ["invocation_id"], "position")
-    schedule = materialize(numbered.select("invocation_id", "processed_at", *named(step=round_no)))
+    schedule = materialize(numbered.select("invocation_id", "processed_at", *named(step=part)))
     clocks = dict(schedule.groupBy("step").agg({"processed_at": "max"}).collect())
 
     writer = consumers.EnvelopeConsumer(Lake(spark, lake_dir))
     steps = feed(writer, calls.join(schedule.drop("processed_at"), "invocation_id"))
     answers = []
-    for number in range(1, rounds + 1):
+    for number in range(1, parts + 1):
         if number in clocks:
             next(steps, None)
         now = as_of or max((clock for step, clock in clocks.items() if step <= number), default=None)
