@@ -160,7 +160,8 @@ class Lake:
         # All batches without events share one id, so they are told apart by their numbers.
         name = "if(enriched > 0, batch_id, concat(source, ':', batch_no)) AS name"
         self.summaries.recover()
-        known = self.summaries.read_partitions(summaries).selectExpr(*LANDING_HOUR, name)
+        claimed = self.claims.read_partitions(summaries).select(*SAME_IDS_AND_HOUR)
+        known = self.summaries.read_partitions(summaries).selectExpr(*LANDING_HOUR, name).union(claimed)
         return summaries.selectExpr("*", name).join(known, known.columns, "left_semi")
 
     def _with_locations(self, summaries: DataFrame) -> DataFrame:

@@ -118,6 +118,8 @@ def test_a_retry_in_the_next_hour_completes_the_first_attempt(spark, lake):
         lake.land_once(retry)
         assert tuples(lake.events.read(), "event_id", "hour") == [("a", "12"), ("b", "12"), ("other", "12")]
         assert tuples(lake.partials.read(), "event_count", "hour") == [(1, "12"), (2, "12")]
+    lake.land(attempt(envelope(1, [change("other")])))
+    assert tuples(lake.rollup(), "event_count") == [(3,)]
 
 
 def test_large_batches_alone_are_spread_and_come_out_the_same(spark, data_dir, monkeypatch):
