@@ -42,8 +42,10 @@ class ChangeLog:
 
     def versions(self, partitions: DataFrame | None = None) -> DataFrame:
         """For a writer, the stored rows of the whole log or of the partitions that occur in a table."""
+        if partitions is not None:
+            return self.table.read_partitions(partitions)
         self.table.recover()
-        return self.table.read() if partitions is None else self.table.read_partitions(partitions)
+        return self.table.read()
 
     def latest(self, versions: DataFrame, before: int | None = None) -> DataFrame:
         """The current rows among `versions`, which may have been filtered by key columns."""

@@ -79,7 +79,7 @@ class Lake:
         """
         summaries = self._with_locations(batches.summaries())
         retried = self._tried_before(summaries).select(*identity)
-        is_retry = self.summaries.exists() and not retried.isEmpty()
+        is_retry = (self.summaries.exists() or self.claims.exists()) and not retried.isEmpty()
 
         def add(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
             if is_retry:
@@ -159,7 +159,6 @@ class Lake:
     def _tried_before(self, summaries: DataFrame) -> DataFrame:
         # All batches without events share one id, so they are told apart by their numbers.
         name = "if(enriched > 0, batch_id, concat(source, ':', batch_no)) AS name"
-        self.summaries.recover()
         claimed = self.claims.read_partitions(summaries).select(*SAME_IDS_AND_HOUR)
         known = self.summaries.read_partitions(summaries).selectExpr(*LANDING_HOUR, name).union(claimed)
         return summaries.selectExpr("*", name).join(known, known.columns, "left_semi")

@@ -68,8 +68,16 @@ class Table:
         return self.read_with_origin(partitions).select(*self.schema)
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the partitions that occur in `wanted`."""
-        return self.read(self.partitions_of(wanted) if self.exists() else [])
+        """The rows of the partitions that occur in `wanted`, listed again if one was being exchanged."""
+        if not self.exists():
+            return self.read([])
+        partitions = self.partitions_of(wanted)
+        while True:
+            before = self._measure(partitions)
+            self.recover()
+            rows = self.read(partitions)
+            if self._measure(partitions) == before:
+                return rows
 
     def read_with_origin(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """Like `read`, with the `file` that holds each row and its `file_row` there."""
@@ -97,7 +105,6 @@ class Table:
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose `key` their partition lacks. This completes an append that may have stopped."""
-        self.recover()
         key = [*self.partition_by, *key]
         self.append(rows.join(self.read_partitions(rows).select(*key), key, "left_anti"))
 
@@ -131,11 +138,10 @@ class Table:
         if not partitions:
             return []
         self.recover()
-        names, token = [self._name(partition) for partition in partitions], secrets.token_hex(16)
+        before, token = self._measure(partitions), secrets.token_hex(16)
         work = f"{self.path}/_staging/{token}"
-        before = {name: self._fs.measure(f"{self.path}/{name}") for name in names}
         self._write(change(self.read_with_origin(partitions)), f"{work}/new")
-        left = [self.partition_at(name) for name in names if not self._exchange(work, name, before[name])]
+        left = [self.partition_at(name) for name, size in before.items() if not self._exchange(work, name, size)]
         if not self._is_own(f"{work}/old/{self._any_partition}"):
             self._fs.move(f"{work}/old", f"{self.path}/_replaced/{token}")
         self._fs.delete(work)
@@ -149,7 +155,7 @@ class Table:
     def delete_own(self, partition: Partition) -> bool:
         """Delete a partition if this object wrote all of it."""
         folder = f"{self.path}/{self._name(partition)}"
-        if is_own := self._is_own(folder):
+        if is_own := self._fs.count(f"{folder}/*") > 0 and self._is_own(folder):
             self._fs.delete(folder)
         return is_own
 
@@ -172,7 +178,6 @@ class Table:
     def _holding(self, keys: DataFrame) -> list[Partition]:
         if not self.exists():
             return []
-        self.recover()
         return self.partitions_of(self.read_partitions(keys).join(keys, keys.columns, "left_semi"))
 
     def _rewrite_all(self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
@@ -197,6 +202,9 @@ class Table:
             for file in self._fs.find(f"{old}/*"):
                 self._fs.try_move(file, live + file.removeprefix(old))
 
+    def _measure(self, partitions: Sequence[Partition]) -> dict[str, tuple[int, int]]:
+        return {name: self._fs.measure(f"{self.path}/{name}") for name in map(self._name, partitions)}
+
     def _is_own(self, folders: str) -> bool:
         return self._fs.count(f"{folders}/*") == self._fs.count(f"{folders}/{self._own_prefix}-*")
 
