@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from millrace import ingest, plans
-from millrace.operators.batches import WINDOW_SECONDS
+from millrace.operators.batches import MAX_RECORDS, WINDOW_SECONDS
 from millrace.session import build_session
 from millrace.sources.tables import STEP_BYTES, read_stream
 from millrace.sources.text_files import follow_lines
@@ -105,16 +105,26 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--step-bytes", type=int, default=STEP_BYTES, help="the most input for one step")
     follow.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
 
+    load = command("load", _load)
+    load.add_argument("captures", help="the folder of text files, one per connection")
+    load.add_argument("lake", help="the lake's folder")
+    load.add_argument("--batch-size", type=int, default=MAX_RECORDS)
+    load.add_argument("--processed-at", type=datetime.fromisoformat, help="by default the newest file's time")
+
+    dashboard, repair = command("dashboard", _dashboard), command("repair", _repair)
     sql, compact = command("sql", _sql), command("compact", _compact)
     expire, redrive = command("expire", _expire), command("redrive", _redrive)
-    for on_lake in (sql, compact, expire, redrive, command("repair", _repair)):
+    for on_lake in (sql, compact, expire, redrive, dashboard, repair):
         on_lake.add_argument("lake", help="the lake's folder")
     sql.add_argument("query", help="SQL over events, agg_partials and edits_per_minute")
     compact.add_argument("--fold-partials", action="store_true", help="also sum each hour's batches")
     expire.add_argument("--days", type=int, default=retention.RETENTION_DAYS)
     redrive.add_argument("--window-seconds", type=int, default=WINDOW_SECONDS)
+    repair.add_argument("--cutoff", type=datetime.fromisoformat, help="leave earlier windows alone")
+    for looking_back in (dashboard, expire):
+        looking_back.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
 
-    for with_result in (run, sql):
+    for with_result in (run, sql, dashboard):
         with_result.add_argument("--output", help="write the result to this new Parquet folder")
         with_result.add_argument("--rows", type=int, default=20, help="else print this many rows")
     return parser
@@ -158,6 +168,18 @@ def _follow(args: argparse.Namespace) -> None:
     job.start(stream, None if args.once else args.interval).awaitTermination()
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Land a folder of server-sent event text files, and print the run's totals."""
+    lake = Lake(build_session(), args.lake)
+    _report(ingest.run_totals(ingest.load_captures(args.captures, lake, args.batch_size, args.processed_at)), args)
+
+
+def _dashboard(args: argparse.Namespace) -> None:
+    """Show each wiki's recent traffic in a lake, the busiest first."""
+    lake = _existing_lake(args.lake)
+    _report(catalog.dashboard(lake.spark, lake.root, args.as_of).orderBy("recent_events", ascending=False), args)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Declare a lake's tables and answer a SQL query over them."""
     _report(catalog.query(_existing_lake(args.lake), args.query), args)
@@ -175,12 +197,12 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _expire(args: argparse.Namespace) -> None:
     """Hide a lake's expired hours from its readers, and list them in a manifest. Nothing is deleted."""
-    _report(_existing_lake(args.lake).events.expire(datetime.now(UTC), args.days), args)
+    _report(_existing_lake(args.lake).events.expire(args.as_of, args.days), args)
 
 
 def _repair(args: argparse.Namespace) -> None:
     """Append the partials that make a lake's rollup count each landed event once."""
-    _report(upkeep.repair_rollup(_existing_lake(args.lake)), args)
+    _report(upkeep.repair_rollup(_existing_lake(args.lake), args.cutoff), args)
 
 
 def _redrive(args: argparse.Namespace) -> None:

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import ingest
-from millrace.analytics import dashboards
 from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.batches import WINDOW_SECONDS
@@ -148,8 +147,8 @@ def live_lake_dashboards(
         if number in clocks:
             next(steps, None)
         now = as_of or max((clock for step, clock in clocks.items() if step <= number), default=None)
-        tables = catalog.current_tables(Lake(spark, writer.folder), catalog.EVENTS_TABLE, catalog.ROLLUP_VIEW)
-        answers.append(materialize(dashboards.wiki_overview(*tables, now).selectExpr(f"{number}L AS round_no", "*")))
+        answer = catalog.dashboard(spark, writer.folder, now)
+        answers.append(materialize(answer.selectExpr(f"{number}L AS round_no", "*")))
     return reduce(DataFrame.union, answers)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.analytics.dashboards import wiki_overview
 from millrace.functions.columns import named, quote
 from millrace.operators.measures import FROM_PARTIALS
 from millrace.schemas import EVENT, LANDING_HOUR, PARTIAL, TIME, WINDOW, ddl
@@ -55,6 +57,11 @@ def current_tables(lake: Lake, *names: str) -> list[DataFrame]:
     return [lake.spark.table(f"`{database}`.{name}") for name in names]
 
 
+def dashboard(spark: SparkSession, lake_dir: str, as_of: datetime | None) -> DataFrame:
+    """The `wiki_overview` of a lake that any other run may be writing, through its declared tables."""
+    return wiki_overview(*current_tables(Lake(spark, lake_dir), EVENTS_TABLE, ROLLUP_VIEW), as_of)
+
+
 def restore_empty_hours(rows: DataFrame) -> DataFrame:
     """Spark's catalog reads an empty partition value as null; this turns it back."""
     return rows.fillna("", list(LANDING_HOUR))
@@ -106,6 +113,7 @@ def _declare_table(table: Table, name: str, columns: Iterable[str]) -> None:
         pairs = zip(table.partition_by, partition, strict=True)
         return f"PARTITION ({', '.join(f'{column} = {quote(value or NO_VALUE)}' for column, value in pairs)})"
 
+    table.recover()
     stored = set(table.partitions())
     registered = {table.partition_at(row.partition) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if new := stored - registered:

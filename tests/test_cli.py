@@ -46,6 +46,17 @@ def test_a_followed_inbox_can_be_queried_in_sql(spark, tmp_path, capsys):
     assert "enwiki has 2" in capsys.readouterr().out
 
 
+def test_loaded_captures_show_in_the_dashboard_until_they_expire(spark, tmp_path):
+    lake, capture = str(tmp_path / "lake"), tmp_path / "capture.txt"
+    capture.write_text("".join(f"data: {change(event_id)}\n\n" for event_id in "aaa"))
+    for _ in range(2):
+        main(["load", str(capture), lake, "--batch-size", "2", "--processed-at", "2025-06-02T12:00"])
+    for as_of, expected in (("2025-06-02T12:05", [("enwiki", 2, 2, 1)]), ("2025-08-01", [])):
+        main(["expire", lake, "--as-of", as_of])
+        main(["dashboard", lake, "--as-of", as_of, "--output", output := str(tmp_path / as_of[:10])])
+        assert tuples(spark.read.parquet(output), "wiki", "event_rows", "recent_events", "place") == expected
+
+
 def test_intermediate_data_lies_in_the_shared_folder_for_as_long_as_it_is_needed(spark):
     shared = FileSystem(spark, session.shared_folder(spark))
     with session.scratch_scope(spark):
