@@ -27,8 +27,8 @@ RUN_COUNTS = ("received", "dropped", "duplicates", "enriched", "windows")
 
 
 def open_envelopes(envelope_rows: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Batches:
-    """Process each envelope as one batch, and store the result."""
-    return batches.process(envelopes.unpack(envelope_rows), window_seconds, bounded=True).stored()
+    """Process each envelope as one batch."""
+    return batches.process(envelopes.unpack(envelope_rows), window_seconds, bounded=True)
 
 
 def consume(envelope_rows: DataFrame, lake: Lake, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -45,7 +45,7 @@ def consume(envelope_rows: DataFrame, lake: Lake, window_seconds: int = WINDOW_S
 
 def load_records(records: DataFrame, lake: Lake, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Land the valid events of whole batches of stream records, quarantine the rest, and summarise each."""
-    processed = batches.process(records, window_seconds).stored()
+    processed = batches.process(records, window_seconds)
     return lake.land(processed, processed.rejects())
 
 
@@ -122,7 +122,7 @@ def redrive(lake: Lake, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     # What a stopped redrive has landed does not count as known, so that its batches come out the same.
     landed = lake.events.read().join(repaired, "event_id", "left_semi")
     known = landed.join(first, ["event_id", *SAME_RECORD], "left_anti").select("event_id").distinct()
-    recovered = batches.gather(materialize(first.join(known, "event_id", "left_anti")), window_seconds).stored()
+    recovered = batches.gather(materialize(first.join(known, "event_id", "left_anti")), window_seconds)
     lake.land(recovered)
     lake.quarantine.remove(repaired.select("dt", *SAME_RECORD))
     return recovered.events()
@@ -142,7 +142,7 @@ def _land_chunks(records: DataFrame, lake: Lake, size: int, processed_at: dateti
         raise ValueError(f"a chunk must hold at least one event, not {size}")
     stamp = named(batch_no=f"(position - 1) div {size}", processed_at=times.literal(processed_at))
     chunked = records.select("*", *stamp)
-    chunks = batches.process(chunked, with_rejects=False, bounded=size <= MAX_GATHERED_RECORDS).stored()
+    chunks = batches.process(chunked, with_rejects=False, bounded=size <= MAX_GATHERED_RECORDS)
     summaries = lake.land(chunks)
 
     key = list(SAME_NUMBER_AND_IDS)

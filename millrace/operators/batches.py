@@ -6,7 +6,7 @@ expressions on that row. Only a batch that is too large for this takes a longer
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from millrace.functions import times
 from millrace.functions.columns import evaluate_once, named, struct
 from millrace.operators import fingerprint
-from millrace.operators.dedup import first_copy
 from millrace.operators.enrich import IS_VALID, UNDECODABLE, enrich
 from millrace.operators.joins import attach
 from millrace.operators.measures import measure
@@ -42,17 +41,12 @@ BATCH_COUNTS = ("received", "undecodable", "dropped", "duplicates", "enriched",
 
 _STAMP = [*BATCH, "batch_id", "processed_at", *LANDING_HOUR]
 
-_TALLIES = {
-    "processed_at": "max(processed_at)",
-    "received": f"sum(if(reason = '{UNDECODABLE}', 0, copies))",
-    "undecodable": f"sum(if(reason = '{UNDECODABLE}', copies, 0))",
-    "dropped": f"sum(if(reason != '{UNDECODABLE}', copies, 0))",
-}
+_KEPT_OF_REJECTS = ("arrival_ts", "epoch", "event_time", "data", "payload")
 
 
 @dataclass(frozen=True)
 class Batches:
-    """Processed batches. Call `stored` before using more than one output, so that payloads are parsed once.
+    """Processed batches. Payloads were parsed once, and every output comes from one stored table.
 
     A row of `bundles` has a batch's stamp and counts, with arrays of its kept `events` and of its
     `rejects`. A very large batch has many rows, of which one `is_header`.
@@ -61,9 +55,6 @@ class Batches:
     bundles: DataFrame
     window_seconds: int
 
-    def stored(self) -> Batches:
-        return replace(self, bundles=materialize(self.bundles))
-
     def summaries(self) -> DataFrame:
         """One row per batch: its id, its processing time and the `BATCH_COUNTS`."""
         return self.bundles.where("is_header").select(*_STAMP, *BATCH_COUNTS)
@@ -111,94 +102,94 @@ def process(
     `processed_at` takes its greatest `arrival_ts`, which sends a replay to the same partition.
     """
     records = conform(with_source(records), RECORD)
-    return _bundle(records, lambda rows: _narrow(enrich(rows), columns, with_rejects), window_seconds, bounded)
+    marked = records.selectExpr("*", "false AS is_large") if bounded else mark_large(records)
+    return _finish(bundle(enrich(marked), window_seconds, columns, with_rejects), window_seconds)
 
 
 def gather(enriched: DataFrame, window_seconds: int = WINDOW_SECONDS) -> Batches:
     """`process` for consumer records that are already enriched."""
-    return _bundle(enriched, lambda rows: _narrow(rows, EVENT_CONTENT, True), window_seconds, bounded=False)
+    return _finish(bundle(mark_large(enriched), window_seconds, EVENT_CONTENT, with_rejects=True), window_seconds)
 
 
-def with_ingestion_time(events: DataFrame, records: DataFrame) -> DataFrame:
-    """Add `ingested_at`, the greatest `arrival_ts` among all records of the batch, and its hour."""
-    clocks = records.groupBy("batch_no").agg(*named(ingested_at="max(arrival_ts)"))
-    return attach(events, clocks.select("*", *named(**times.landing_hour("ingested_at"))), ["batch_no"])
+def mark_large(records: DataFrame) -> DataFrame:
+    """Add `is_large` for the records of batches that must not be gathered into one row."""
+    sizes = records.groupBy(*BATCH).count().where(f"count > {MAX_GATHERED_RECORDS}")
+    largest = F.broadcast(sizes.orderBy(F.desc("count"), *BATCH).limit(_MAX_SPREAD_BATCHES))
+    return records.join(largest, list(BATCH), "left").selectExpr("* EXCEPT (count)", "count IS NOT NULL AS is_large")
+
 
+def bundle(enriched: DataFrame, window_seconds: int, columns: Sequence[str], with_rejects: bool) -> DataFrame:
+    """Gather each batch into a row. Of one that `is_large`, each id and each reject gets its own row.
 
-def _narrow(enriched: DataFrame, columns: Sequence[str], with_rejects: bool) -> DataFrame:
-    """Pack each record as an `event`, which sorts by id and position, or as a `reject`."""
+    There, copies of an id are folded before the shuffle, however many they are.
+    """
     event = struct(dict.fromkeys(["event_id", "seq", "arrival_ts", *columns]))
-    reject = struct(["seq", "reason", *(["arrival_ts", "epoch", "event_time", "data", "payload"] * with_rejects)])
-    return enriched.select(
+    reject = struct(["seq", "reason", *(_KEPT_OF_REJECTS if with_rejects else ())])
+    records = enriched.select(
         *BATCH,
+        "is_large",
         "reason",
         *named(
+            part=f"if(is_large, if({IS_VALID}, '=' || event_id, string(seq)), NULL)",
             processed_at="coalesce(processed_at, arrival_ts)",
             # A row without a position only says that its batch exists.
-            copies="if(seq IS NULL, 0, 1)",
+            is_record="seq IS NOT NULL",
             event=f"if({IS_VALID}, {event}, NULL)",
             reject=f"if({with_rejects} AND NOT ({IS_VALID}) AND seq IS NOT NULL, {reject}, NULL)",
         ),
     )
-
-
-def _bundle(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame], window_seconds: int, bounded: bool) -> Batches:
-    if bounded:
-        bundles = _gathered(prepare(rows), window_seconds)
-    else:
-        sizes = rows.groupBy(*BATCH).count().where(f"count > {MAX_GATHERED_RECORDS}")
-        large = F.broadcast(sizes.orderBy(F.desc("count"), *BATCH).limit(_MAX_SPREAD_BATCHES).select(*BATCH))
-        usual, oversize = (prepare(rows.join(large, list(BATCH), how)) for how in ("left_anti", "left_semi"))
-        bundles = _gathered(usual, window_seconds).unionByName(_spread(oversize, window_seconds))
-    derived = named(duplicates="received - dropped - enriched", **times.landing_hour("processed_at"))
-    return Batches(bundles.select("*", *derived), window_seconds)
-
-
-def _gathered(records: DataFrame, window_seconds: int) -> DataFrame:
-    batches = records.groupBy(*BATCH).agg(
-        *named(**_TALLIES, valid="sort_array(collect_list(event))", rejects="collect_list(reject)")
+    valid = "concat(sort_array(collect_list(if(is_large, NULL, event))), array(min(if(is_large, event, NULL))))"
+    bundles = records.groupBy(*BATCH, "is_large", "part").agg(
+        *named(
+            processed_at="max(processed_at)",
+            received=f"count_if(reason IS DISTINCT FROM '{UNDECODABLE}')",
+            undecodable=f"count_if(is_record AND reason = '{UNDECODABLE}')",
+            dropped=f"count_if(reason != '{UNDECODABLE}')",
+            valid=f"array_compact({valid})",
+            rejects="collect_list(reject)",
+        )
     )
     firsts = "filter(valid, (event, place) -> place = 0 OR get(valid, place - 1).event_id != event.event_id)"
-    return evaluate_once(batches, events=firsts).select(
-        *BATCH,
-        *_TALLIES,
-        "events",
-        "rejects",
-        *named(
-            batch_id=fingerprint.of_array("events.event_id"),
-            enriched="bigint(size(events))",
-            windows=f"bigint(size(array_distinct(transform(events, event -> {_window_of(window_seconds)}))))",
-            is_header="true",
-        ),
+    described = named(
+        batch_id=fingerprint.of_array("events.event_id"),
+        enriched="bigint(size(events))",
+        windows=f"bigint(size(array_distinct(transform(events, event -> {_window_of(window_seconds)}))))",
+        is_header="true",
     )
+    return evaluate_once(bundles, events=firsts).drop("valid", "part").select("*", *described)
 
 
-def _spread(records: DataFrame, window_seconds: int) -> DataFrame:
-    """Bundles of one record each. Copies of an id are folded before the shuffle, however many they are."""
-    keyed = records.selectExpr("*", "event.event_id", "reject.seq AS rejected_seq")
-    key = [*BATCH, "event_id", "rejected_seq", "reason"]
-    folded = first_copy(keyed, key, ["event"], copies="sum(copies)", processed_at="max(processed_at)")
-    # As one opaque value, the rows look the same to all their readers, which then share the shuffle.
-    records = folded.selectExpr("inline(array(struct(*)))")
-    kept = records.where(IS_VALID)
-    windows = kept.groupBy(*BATCH).agg(*named(windows=f"count(DISTINCT {_window_of(window_seconds)})"))
-    headers = (
-        records.groupBy(*BATCH)
-        .agg(*named(**_TALLIES, enriched="count(event)"))
-        .join(windows, list(BATCH), "left")
-        .join(fingerprint.of_rows(kept), list(BATCH), "left")
-        .select(
-            *BATCH,
-            *_TALLIES,
-            "enriched",
-            *named(windows="coalesce(windows, 0)", batch_id=f"coalesce(batch_id, {fingerprint.of_array('array()')})"),
-        )
-        .selectExpr("inline(array(struct(*)))")
+def with_ingestion_time(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Add `ingested_at`, the greatest `arrival_ts` among all records of the batch, and its hour."""
+    clocks = records.groupBy("batch_no").agg(*named(ingested_at="max(arrival_ts)"))
+    return attach(events, clocks.select("*", *named(**times.landing_hour("ingested_at"))), ["batch_no"])
+
+
+def _finish(bundles: DataFrame, window_seconds: int) -> Batches:
+    stored = materialize(bundles, partition_by=["is_large"])
+    finished, large = stored.where("NOT is_large").drop("is_large"), stored.where("is_large")
+    # Large batches have a folder of their own, so finding that there are none takes no job.
+    if not large.isEmpty():
+        finished = finished.unionByName(_with_batch_totals(large, window_seconds))
+    derived = named(duplicates="received - dropped - enriched", **times.landing_hour("processed_at"))
+    return Batches(finished.select("*", *derived), window_seconds)
+
+
+def _with_batch_totals(parts: DataFrame, window_seconds: int) -> DataFrame:
+    """Give the many bundles of large batches the stamp and counts of their whole batch, and a header."""
+    batch, events = list(BATCH), parts.selectExpr(*BATCH, "explode(events) AS event")
+    sums = {name: f"sum({name})" for name in ("received", "undecodable", "dropped", "enriched")}
+    windows = events.groupBy(batch).agg(*named(windows=f"count(DISTINCT {_window_of(window_seconds)})"))
+    totals = materialize(
+        parts.groupBy(batch)
+        .agg(*named(processed_at="max(processed_at)", **sums))
+        .join(windows, batch, "left")
+        .join(fingerprint.of_rows(events.select(*BATCH, "event.event_id")), batch, "left")
+        .fillna({"windows": 0, "batch_id": fingerprint.OF_NOTHING})
     )
-    arrays = named(events="array_compact(array(event))", rejects="array_compact(array(reject))")
-    contents = records.select(*BATCH, *arrays)
-    parts = contents.join(F.broadcast(headers), list(BATCH)).selectExpr("*", "false AS is_header")
-    return parts.unionByName(headers.selectExpr("*", "true AS is_header"), allowMissingColumns=True)
+    stamped = parts.select(*BATCH, "events", "rejects").join(F.broadcast(totals), batch)
+    headers = totals.selectExpr("*", "true AS is_header")
+    return stamped.selectExpr("*", "false AS is_header").unionByName(headers, allowMissingColumns=True)
 
 
 def _window_of(window_seconds: int) -> str:

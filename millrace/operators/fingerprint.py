@@ -17,6 +17,8 @@ from millrace.schemas import BATCH, ddl
 
 _DIGITS = 16
 
+OF_NOTHING = hashlib.sha1().hexdigest()[:_DIGITS]
+
 
 def of_array(sorted_ids: str) -> str:
     """The id of a batch whose event ids are in one array."""

@@ -53,7 +53,7 @@ def dedup_in_batch(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     """Land the first valid copy of each id in each batch, and read the events back."""
     lake = Lake(spark, lake_dir)
     processed = batches.process(read_table(spark, data_dir, "raw_changes"), with_rejects=False)
-    lake.land(processed.stored(), zones=[lake.events])
+    lake.land(processed, zones=[lake.events])
     return lake.events.read().select("batch_no", "seq", *EVENT, *LANDING_HOUR)
 
 
@@ -69,7 +69,7 @@ def window_partials(
 ) -> DataFrame:
     """Land each batch's share of the measures per window and wiki, and read the partials back."""
     lake = Lake(spark, lake_dir)
-    lake.land(_measured_batches(spark, data_dir, window_seconds).stored(), zones=[lake.partials])
+    lake.land(_measured_batches(spark, data_dir, window_seconds), zones=[lake.partials])
     return lake.partials.read().select("batch_no", *PARTIAL, *LANDING_HOUR)
 
 

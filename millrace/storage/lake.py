@@ -71,7 +71,7 @@ class Lake:
         identity: Sequence[str] = SAME_NUMBER_AND_IDS,
         zones: Sequence[Table] | None = None,
     ) -> DataFrame:
-        """Write stored batches to the `zones`, by default both, quarantine `rejects`, and return summaries.
+        """Write batches to the `zones`, by default both, quarantine `rejects`, and return summaries.
 
         Of batches with the same `identity`, the one that is landed last stands. Summaries are
         written first, so they tell whether a batch was tried before. Only then are the zones

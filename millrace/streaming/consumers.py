@@ -100,7 +100,7 @@ class LateDataRollup(LakeConsumer):
     name = "partials"
 
     def apply(self, rows: DataFrame, step: Step) -> None:
-        processed = batches.process(rows, self.window_seconds, MEASURED).stored()
+        processed = batches.process(rows, self.window_seconds, MEASURED)
         self.lake.land(processed, processed.rejects(), zones=[self.lake.partials])
 
     def read(self) -> DataFrame:
@@ -133,7 +133,7 @@ class DeduplicatingConsumer(LakeConsumer):
         records = rows.where("content IS NOT NULL").select("content.*")
         unseen = records.where(IS_VALID).join(rows.where("content IS NULL"), "event_id", "left_semi")
         kept = first_copy(unseen, ["event_id"], ["seq"]).unionByName(records.where(f"NOT ({IS_VALID})"))
-        processed = batches.gather(materialize(kept), self.window_seconds).stored()
+        processed = batches.gather(materialize(kept), self.window_seconds)
         self.lake.land(processed, processed.rejects())
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.session import scratch_scope, setting
+from millrace.storage.files import FileSystem
 
 log = logging.getLogger(__name__)
 
@@ -57,24 +58,24 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = INTERVAL) -> StreamingQuery:
         """Run a step at every `interval`; without one, work off what is there and then stop."""
-        is_first = True
+        spark, checkpoint_dir = stream.sparkSession, f"{self.home}/checkpoint"
+        # Spark notes a step's offsets before it runs it, so only a step noted there can have been begun.
+        files = FileSystem(spark, checkpoint_dir)
+        begun = {path.rpartition("/")[2] for path in files.find(f"{files.root}/offsets/*")}
 
         def run_step(rows: DataFrame, epoch: int) -> None:
-            nonlocal is_first
             try:
-                self._attempt(rows, Step(epoch + 1, may_be_repeat=is_first))
+                self._attempt(rows, Step(epoch + 1, may_be_repeat=str(epoch) in begun))
             except (OSError, Py4JJavaError, PySparkException) as error:
                 # Upkeep may have exchanged a partition while the step was reading it.
                 log.warning("step %d of %s is tried again after: %.200s", epoch + 1, self.name, error)
                 self._attempt(rows, Step(epoch + 1))
-            is_first = False
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(run_step)
         # State without a watermark outgrows the heaps, so it goes to disk unless the session chose otherwise.
-        spark = stream.sparkSession
         with setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ON_DISK)):
-            return writer.option("checkpointLocation", f"{self.home}/checkpoint").trigger(**trigger).start()
+            return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work off all that is waiting, and then stop."""

@@ -131,11 +131,11 @@ def test_large_batches_alone_are_spread_and_come_out_the_same(spark, data_dir, m
     large = [record(n, -101, change(f"{initials[n % 3]}{n % 290}")) for n in range(300)]
     large += [record(n, -102, None) for n in range(300)]
     records = read_table(spark, data_dir, "raw_changes").union(frame(spark, "raw_changes", large))
-    gathered = outputs(batches.process(records).stored())
+    gathered = outputs(batches.process(records))
 
     monkeypatch.setattr(batches, "MAX_GATHERED_RECORDS", 100)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
-        spread = batches.process(records).stored()
+        spread = batches.process(records)
     assert outputs(spread) == gathered
     in_many_rows = spread.bundles.where("NOT is_header").select("batch_no").distinct()
     assert tuples(in_many_rows) == tuples(records.groupBy("batch_no").count().where("count > 100"), "batch_no")

@@ -9,9 +9,10 @@ import pytest
 from millrace.analytics import dashboards, rollups
 from millrace.operators import batches
 from millrace.operators.dedup import distinct_events
-from millrace.operators.enrich import valid_events
+from millrace.operators.enrich import enrich, valid_events
 from millrace.operators.joins import attach
 from millrace.operators.measures import MEASURED
+from millrace.schemas import RECORD, conform, with_source
 from millrace.session import setting
 from millrace.sources import json_lines
 from millrace.sources.tables import read_table
@@ -49,15 +50,13 @@ def test_copies_are_folded_before_the_shuffle_from_few_columns(spark, sample_dir
     assert "title" not in text
 
 
-def test_batches_are_processed_with_one_shuffle_and_no_job_to_choose_a_route(spark, sample_dir, plan):
-    records, tracker = read_table(spark, sample_dir, "raw_changes"), spark.sparkContext.statusTracker()
+def test_batches_are_bundled_by_one_shuffle_of_only_the_needed_columns(spark, sample_dir, plan):
+    records = batches.mark_large(conform(with_source(read_table(spark, sample_dir, "raw_changes")), RECORD))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        jobs = set(tracker.getJobIdsForGroup())
-        bundles = batches.process(records, columns=MEASURED, with_rejects=False).bundles
-        assert set(tracker.getJobIdsForGroup()) <= jobs
-        bundles.collect()
-    assert plan(bundles).partition("Initial Plan")[0].count("Exchange") == 1
-    assert not re.search("title|user|payload", bundles.schema.simpleString())
+        text = plan(batches.bundle(enrich(records), 60, MEASURED, with_rejects=False))
+    of_records, _, of_sizes = text.partition("BroadcastExchange")
+    assert of_records.count("Exchange") == of_records.count("parseJson") == 1
+    assert not re.search("title|user|payload", of_records.partition("Exchange")[0] + of_sizes)
 
 
 def test_a_top_per_group_is_limited_before_the_shuffle(spark, sample_dir, plan):
