@@ -33,7 +33,8 @@ def score_minutes(partials: DataFrame, threshold: float = 4.0) -> DataFrame:
     The baseline is the wiki's median and spread in that hour of the day, drawn towards those of its
     whole day where the hour has few minutes. Both come from quartiles, so even a long outage does
     not hide itself. `signal` names the score that departs most, and `is_anomaly` says whether it
-    departs by more than `threshold`. A silent minute has only a volume score.
+    departs by more than `threshold`. A silent minute has only a volume score, and is listed only if
+    it is an anomaly.
     """
     active = roll_up(partials).where("event_count > 0")
     counted = active.join(_observed_minutes(partials), list(WINDOW), "full").fillna(0, ["event_count", "bot_count"])
@@ -51,6 +52,7 @@ def score_minutes(partials: DataFrame, threshold: float = 4.0) -> DataFrame:
         attach(minutes, _baselines(minutes), ["wiki", "hour_of_day"])
         .select(*shown, *named(usual_events="pow(volume_usual, 2)", **scores))
         .select("*", *named(signal=f"{worst}.signal", is_anomaly=f"{worst}.size > {threshold}"))
+        .where("event_count > 0 OR is_anomaly")
     )
 
 
