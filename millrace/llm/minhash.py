@@ -58,7 +58,7 @@ class Banding(NamedTuple):
 
 
 def collisions(bands: DataFrame) -> DataFrame:
-    """From distinct rows of `bucket` and `item`, those whose bucket has other items too.
+    """From distinct rows of `bucket` and `item`, those whose bucket has a `size` above 1.
 
     Similar items collide in many bands. Of the buckets with the same members, only one is kept.
     """
@@ -70,19 +70,19 @@ def collisions(bands: DataFrame) -> DataFrame:
         .groupBy("size", "members")
         .agg(*named(bucket="min(bucket)"))
     )
-    return store(attach(shared, buckets.select("bucket"), ["bucket"]))
+    return store(attach(shared, buckets.select("bucket", "size"), ["bucket"]))
 
 
 def verified_links(members: DataFrame, sets: DataFrame, threshold: float, tile_size: int = TILE_SIZE) -> DataFrame:
     """Edges that connect all that is connected by pairs of a bucket with a Jaccard of `threshold` or more.
 
-    `members` has a `bucket` and an `item` per row, and `sets` each item's distinct `shingles`. The
-    members of a bucket are first compared with its smallest one, which settles groups of near
-    copies at one comparison each. Members that fail are compared with all the others, in tiles of
-    about `tile_size`, unless they have too many shingles of their own to be similar to any.
+    `members` are `collisions`, and `sets` has each item's distinct `shingles`. The members of a bucket
+    are first compared with its hub, the one with the most collisions in all bands. That settles
+    groups of near copies at one comparison each. Members that fail are compared with all the others,
+    in tiles of two groups of about `tile_size`, unless too many of their shingles are theirs alone.
     """
-    sized = members.join(sets.selectExpr("item", "size(shingles) AS size"), "item")
-    hubs = sized.groupBy("bucket").agg(*named(hub="min(struct(size, item)).item"))
+    degrees = members.groupBy("item").agg(*named(degree="sum(size)"))
+    hubs = members.join(degrees, "item").groupBy("bucket").agg(*named(hub="max(struct(degree, item)).item"))
     spokes = store(attach(members, hubs, ["bucket"]).where("item != hub"))
     pairs = spokes.select("item", "hub").distinct().join(sets, "item")
     close = store(

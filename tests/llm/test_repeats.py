@@ -92,7 +92,7 @@ def test_a_crowded_bucket_loses_no_link(spark):
     random = Random(4)
     sets = {item: set(range(start := random.randrange(400), start + random.randint(20, 30))) for item in range(150)}
     sets |= {item: {*range(1000, 1019), -item} for item in range(150, 200)}
-    members = frame(spark, "bucket long, item long", ({"bucket": 1, "item": item} for item in sets))
+    members = spark.range(len(sets)).selectExpr("1L AS bucket", "id AS item", f"{len(sets)} AS size")
     shingles = frame(spark, "item long, shingles array<long>", ({"item": i, "shingles": s} for i, s in sets.items()))
 
     labels = dict(tuples(connected_components(minhash.verified_links(members, shingles, 0.8, tile_size=16))))
