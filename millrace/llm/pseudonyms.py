@@ -143,22 +143,35 @@ def _date(layout: str) -> Format:
     )
 
 
-def _email() -> Format:
-    """Letters and digits before the @ are permuted; their case, punctuation and the domain stay."""
-    symbol = "[0-9A-Za-z](?=.*@)"
+def _alphanumeric(kind: str, pattern: str, symbol: str, letters: int, valid: str = "true") -> Format:
+    """Among the characters that match `symbol`, digits stay digits and letters keep their case."""
     characters, zero = _matches("value", symbol), "ascii(if(c < 'A', '0', if(c < 'a', 'A', 'a')))"
     return Format(
-        "email",
-        r"[0-9A-Za-z][\w.+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-        valid="true",
+        kind,
+        pattern,
+        valid=valid,
         symbols=f"transform({characters}, c -> ascii(c) - {zero})",
-        radices=f"transform({characters}, c -> if(c < 'A', 10, 26))",
+        radices=f"transform({characters}, c -> if(c < 'A', 10, {letters}))",
         written=_refill("value", symbol, f"zip_with({characters}, permuted, (c, symbol) -> chr(symbol + {zero}))"),
     )
 
 
+def _email() -> Format:
+    """Letters and digits before the @ are permuted; punctuation and the domain stay."""
+    pattern = r"[0-9A-Za-z][\w.+-]{0,63}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+    return _alphanumeric("email", pattern, "[0-9A-Za-z](?=.*@)", letters=26)
+
+
+def _credential() -> Format:
+    """A long hexadecimal number assigned to a telling name. Checksums and placeholders without a digit stay."""
+    name = "(?i:(?:api|access|auth)?(?:token|secret|key)|password)"
+    pattern = rf"""{name}["']? ?[:=] ?["']?[0-9A-Fa-f]{{32,128}}"""
+    return _alphanumeric("credential", pattern, "[0-9A-Fa-f](?=[0-9A-Fa-f]*$)", letters=6, valid="size(digits) > 0")
+
+
 FORMATS = (
     _email(),
+    _credential(),
     _iban(),
     _card(),
     _social_security_number(),

@@ -41,6 +41,8 @@ VALID = [
     ("date", "29.02.2024", lambda value: datetime.strptime(value, "%d.%m.%Y")),
     ("date", "02/29/2024", lambda value: datetime.strptime(value, "%m/%d/%Y")),
     ("email", "Jo.miller42@mail7.example.com", lambda value: value.endswith("@mail7.example.com")),
+    ("credential", f'token = "{"0123abcdef" * 4}"', re.compile('token = "[0-9a-f]{40}"').fullmatch),
+    ("credential", f"API_KEY={'0123ABCDEF' * 4}", re.compile("API_KEY=[0-9A-F]{40}").fullmatch),
 ]
 
 NOT_PERSONAL = [
@@ -48,6 +50,7 @@ NOT_PERSONAL = [
     "666-12-3456, 999.1.1.1, 01.2.3.4 and version 1.2.3.4.5",
     "2023-02-29, 31.04.2020, 13/01/2020 and 1899-12-31",
     "x4111111111111111, 0.4111111111111111 and 41111111111111110000",
+    f"commit {'0123abcdef' * 4}, monkey = {'0123abcdef' * 4}, key = 0123abcdef and token = {'f' * 40}",
     "CC BY-NC 4.0, version 3, 100 @ home " + "7" * 5000,
 ]
 
@@ -77,6 +80,7 @@ def test_equal_values_stay_linked_across_layouts(spark):
     found = dict(zip((value for _, value, _ in VALID), rewritten(spark, [value for _, value, _ in VALID])[0]))
     assert found["4111 1111 1111 1111"].replace(" ", "") == found["4111111111111111"]
     assert re.sub(r"\D", "", found["+1 (202) 555-0143"]) == "1" + found["202.555.0143"].replace(".", "")
+    assert found[f"API_KEY={'0123ABCDEF' * 4}"][-40:].lower() in found[f'token = "{"0123abcdef" * 4}"']
     assert found["29.02.2024"].split(".")[::-1] == found["2024-02-29"].split("-")
     assert rewritten(spark, ["2024-02-29T10:00"])[0] == [found["2024-02-29"] + "T10:00"]
 
