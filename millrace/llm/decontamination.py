@@ -1,8 +1,9 @@
 """Finding benchmark text in training documents with suffix arrays over the training data.
 
 Each task cuts its documents into shards, builds a word-level suffix array per shard and looks up
-every suffix of every benchmark item in it by binary search. Texts are not shuffled for the search.
-The benchmark is broadcast in blocks of bounded size, with one pass over the corpus per block.
+every suffix of every benchmark item in it by binary search. The benchmark is broadcast in blocks of
+bounded size, with one pass over the corpus per block. The first pass carries the rows themselves, so
+they are shuffled only to meet the matches of further blocks.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millrace.functions.columns import named
-from millrace.llm.documents import KEY, KEY_SCHEMA, keep_where, keyed_texts, utf8, with_results
-from millrace.llm.tasks import Columns, columns_of, map_batches, ranges, run_bounds, text_blocks
+from millrace.llm.documents import KEY, key_columns, unused_name, utf8, with_fields, with_results
+from millrace.llm.tasks import Columns, ranges, run_bounds, with_text_result
 from millrace.llm.words import ALPHANUMERIC, Words
 
 SHARD_BYTES = 4 << 20
@@ -46,14 +48,17 @@ def find_contamination(
     Null and empty texts and items have no words and match nothing. An item with a null id hits
     words but is not listed, and a repeated item counts once. See `documents` for other odd rows.
     """
-    return with_results(docs, _findings(docs, benchmark, window, min_percent, block_bytes))
+    slot = unused_name()
+    return with_fields(_with_findings(docs, slot, benchmark, window, min_percent, block_bytes), slot)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """The rows that `find_contamination` does not mark, with their own columns only."""
-    return keep_where(docs, _findings(docs, benchmark, window, min_percent, block_bytes), "NOT contaminated")
+    slot = unused_name()
+    judged = _with_findings(docs, slot, benchmark, window, min_percent, block_bytes)
+    return judged.where(f"NOT {slot}.contaminated").drop(slot)
 
 
 def longest_matches(findings: DataFrame) -> DataFrame:
@@ -63,27 +68,48 @@ def longest_matches(findings: DataFrame) -> DataFrame:
     return per_item.select("item_id", "best.length", "best.doc_id", "best.doc_start", "best.item_start")
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int, block_bytes: int) -> DataFrame:
+def _with_findings(
+    docs: DataFrame, slot: str, benchmark: DataFrame, window: int, min_percent: int, block_bytes: int
+) -> DataFrame:
+    """Add the outputs of `find_contamination` as one struct named `slot`."""
     if window < 1:
         raise ValueError("window must be positive")
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    schema = f"{KEY_SCHEMA}, n_words long, matches array<{_MATCH}>"
-    passes = [
-        map_batches(keyed_texts(docs), partial(_search, block=broadcast(block), window=window), schema)
-        for block in _item_blocks(benchmark, block_bytes)
-    ]
-    matches = "sort_array(flatten(collect_set(matches)))"
-    merged = reduce(DataFrame.union, passes).groupBy(*KEY).agg(*named(n_words="max(n_words)", matches=matches))
-    n_hit = """aggregate(matches, struct(0L AS words, 0L AS reached), (seen, next) -> struct(
+    matches = f"sort_array({slot}.matches)"
+    n_hit = f"""aggregate({matches}, struct(0L AS words, 0L AS reached), (seen, next) -> struct(
         seen.words + greatest(0, next.doc_start + next.length - greatest(next.doc_start, seen.reached)) AS words,
         greatest(seen.reached, next.doc_start + next.length) AS reached)).words"""
-    columns = named(
+    findings = named(
+        n_words=f"{slot}.n_words",
         n_hit=n_hit,
-        item_ids="sort_array(array_distinct(array_compact(matches.item_id)))",
-        longest_match="coalesce(array_max(matches.length), 0)",
+        item_ids=f"sort_array(array_distinct(array_compact({slot}.matches.item_id)))",
+        longest_match=f"coalesce(array_max({slot}.matches.length), 0)",
+        matches=matches,
+    )
+    contaminated = F.expr(f"{slot}.n_hit > 0 AND 100 * {slot}.n_hit >= {min_percent} * {slot}.n_words")
+    return (
+        _with_matches(docs, slot, benchmark, window, block_bytes)
+        .withColumn(slot, F.struct(*findings))
+        .withColumn(slot, F.col(slot).withField("contaminated", contaminated))
     )
-    contaminated = f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"
-    return merged.select(*KEY, "n_words", *columns, "matches").select("*", *named(contaminated=contaminated))
+
+
+def _with_matches(docs: DataFrame, slot: str, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """Add a struct named `slot` with each row's `n_words` and its `matches` in all blocks of the benchmark."""
+
+    def searched(block: list[tuple[str | None, bytes]]) -> DataFrame:
+        search = partial(_search, block=docs.sparkSession.sparkContext.broadcast(block), window=window)
+        return with_text_result(docs, slot, utf8("text"), search, f"n_words long, matches array<{_MATCH}>", SHARD_BYTES)
+
+    def merged(further: Column) -> dict[str, Column]:
+        matches = F.concat(f"{slot}.matches", F.coalesce(further["matches"], F.array()))
+        return {slot: F.col(slot).withField("matches", matches)}
+
+    first, *others = map(searched, _item_blocks(benchmark, block_bytes))
+    if not others:
+        return first
+    found = reduce(DataFrame.union, (rows.select(*key_columns(), f"{slot}.matches") for rows in others))
+    per_document = found.where("size(matches) > 0").groupBy(*KEY).agg(*named(matches="flatten(collect_set(matches))"))
+    return with_results(first, per_document, merged)
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
@@ -142,11 +168,11 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def _search(batches: Iterator[pa.RecordBatch], block: Broadcast, window: int) -> Iterator[Columns]:
+def _search(shards: Iterator[list[bytes]], block: Broadcast, window: int) -> Iterator[Columns]:
     item_ids = pa.array([item_id for item_id, _ in block.value], pa.string())
     items = _Symbols([text for _, text in block.value])
-    for rows in text_blocks(batches, SHARD_BYTES):
-        shard = _Symbols(rows["text"].to_pylist(), items.vocabulary)
+    for texts in shards:
+        shard = _Symbols(texts, items.vocabulary)
         found = np.hstack([np.empty((3, 0), np.int64), *_maximal_matches(shard.values, items, window)])
         doc_place, item_place, length = found[:, np.lexsort(found[::-1])]
         doc, item = shard.text_at(doc_place), items.text_at(item_place)
@@ -154,8 +180,8 @@ def _search(batches: Iterator[pa.RecordBatch], block: Broadcast, window: int) ->
             [doc_place - shard.starts[doc], length, item_ids.take(item), item_place - items.starts[item]],
             ["doc_start", "length", "item_id", "item_start"],
         )
-        bounds = np.searchsorted(doc, np.arange(len(rows) + 1))
-        yield columns_of(rows) | {"n_words": shard.counts, "matches": pa.ListArray.from_arrays(bounds, matches)}
+        bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
+        yield {"n_words": shard.counts, "matches": pa.ListArray.from_arrays(bounds, matches)}
 
 
 def _maximal_matches(text: np.ndarray, items: _Symbols, window: int) -> Iterator[np.ndarray]:

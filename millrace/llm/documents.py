@@ -71,6 +71,11 @@ def with_results(
     return joined.withColumns(added).drop(doc, variant, slot)
 
 
+def with_fields(docs: DataFrame, slot: str) -> DataFrame:
+    """Turn the fields of the struct in the working column `slot` into output columns."""
+    return docs.withColumns({name: F.col(slot)[name] for name in docs.schema[slot].dataType.names}).drop(slot)
+
+
 def keep_where(docs: DataFrame, results: DataFrame, condition: str, also: Sequence[Column] = ()) -> DataFrame:
     """The rows of `docs`, unchanged, whose result meets a SQL condition."""
     flag = unused_name()

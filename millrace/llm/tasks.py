@@ -11,7 +11,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +74,31 @@ def map_texts(
     )
 
 
+def with_text_result(
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    work: Callable[[Iterator[list[bytes]]], Iterable[Columns]],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Add a struct that depends on a row's binary `text` alone, without a shuffle.
+
+    `work` gets blocks of texts and yields one row for each text. No other column reaches Python.
+    """
+    expose_library(rows.sparkSession)
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        blocks = (block["text"].to_pylist() for block in text_blocks([pa.record_batch({"text": texts})], block_bytes))
+        results = [pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array() for columns in work(blocks)]
+        return pa.chunked_array(results, pa.struct(arrow_schema)).combine_chunks()
+
+    # Spark leaves filters above a generator, so one on the result does not compute it again.
+    return rows.withColumn(name, F.explode(F.array(F.arrow_udf(apply, struct)(text))))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches sorted by `key` afresh, so that none ends inside a group. Groups must be bounded."""
     held = []

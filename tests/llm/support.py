@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+import re
+from contextlib import redirect_stdout
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -30,6 +33,13 @@ def documents(spark, pairs, source=lambda doc_id: "a.example") -> DataFrame:
     return frame(spark, DOCUMENTS, rows)
 
 
+def costly_steps(rows: DataFrame) -> list[str]:
+    """The shuffles and the calls of Python in a plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return re.findall("Exchange|ArrowEvalPython|MapInArrow", plan.getvalue())
+
+
 def by_id(rows: DataFrame) -> dict[int, dict]:
     found = dicts(rows)
     assert len({row["doc_id"] for row in found}) == len(found)

@@ -9,7 +9,7 @@ import pytest
 
 from millrace.llm import decontamination, jobs
 from tests.llm import plain
-from tests.llm.support import by_id, documents, words
+from tests.llm.support import by_id, costly_steps, documents, words
 from tests.support import frame, tuples
 
 
@@ -46,6 +46,19 @@ def test_matches_are_maximal_and_never_cross_documents(spark):
     assert tuples(decontamination.longest_matches(found)) == [("9", 18, 1, 1, 2)]
 
 
+def test_documents_are_filtered_where_they_lie(spark):
+    docs, items = documents(spark, [(1, "red herring")]), benchmark(spark, [(9, "herring")])
+    assert costly_steps(decontamination.drop_contaminated(docs, items)) == ["ArrowEvalPython"]
+    assert costly_steps(decontamination.find_contamination(docs, items).where("contaminated")) == ["ArrowEvalPython"]
+
+
+def test_odd_rows_get_the_same_matches_from_one_block_as_from_many(spark):
+    texts = [(1, "red fish"), (1, "red fish"), (1, "blue whale"), (None, "blue fish"), (2, None), (3, "none")]
+    docs, items = documents(spark, texts), benchmark(spark, [(7, "red"), (8, "fish"), (None, "blue")])
+    one, many = (tuples(decontamination.find_contamination(docs, items, block_bytes=size)) for size in (100, 1))
+    assert one == many and len(many) == len(texts)
+
+
 def test_a_twentieth_of_the_words_contaminates(spark, tmp_path):
     docs = documents(spark, [(1, "Red herring " + "x " * 38), (2, "red-herring " + "x " * 39), (3, None)])
     items = benchmark(spark, [(10, "red herring"), (9, "HERRING")])
