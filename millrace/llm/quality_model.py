@@ -18,9 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millrace.llm.documents import KEY_SCHEMA, keyed_texts, with_results
+from millrace.llm.documents import KEY_SCHEMA, keyed_texts, unused_name, utf8, with_fields
 from millrace.llm.signals import count_bytes, filled_lines, measure, repeated_words
-from millrace.llm.tasks import Columns, columns_of, map_texts, store
+from millrace.llm.tasks import Columns, columns_of, map_texts, store, with_text_result
 from millrace.llm.words import Words, mix
 
 GOOD, BAD = 1, -1
@@ -149,19 +149,20 @@ def train(docs: DataFrame, max_documents: int = 20_000, max_words: int = 5_000_0
 def score(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add `quality_score`, the probability that a document is good, and `kept` if it reaches `threshold`.
 
-    A text without words, null included, scores 0. See `documents` for other odd rows.
+    Rows are scored where they lie. A text without words, null included, scores 0. See `documents`
+    for other odd rows.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
-    def apply(block: pa.RecordBatch) -> Iterator[Columns]:
-        words = Words(block["text"].to_pylist())
-        text, buckets, values = hashed_features(words)
-        margins = np.bincount(text, weights.value[buckets] * values, len(block))
-        scores = _logistic(margins) * (words.counts > 0)
-        yield columns_of(block) | {"quality_score": scores, "kept": scores >= threshold}
+    def apply(blocks: Iterator[list[bytes]]) -> Iterator[Columns]:
+        for words in map(Words, blocks):
+            text, buckets, values = hashed_features(words)
+            margins = np.bincount(text, weights.value[buckets] * values, len(words.counts))
+            scores = _logistic(margins) * (words.counts > 0)
+            yield {"quality_score": scores, "kept": scores >= threshold}
 
-    scored = map_texts(keyed_texts(docs), apply, f"{KEY_SCHEMA}, quality_score double, kept boolean")
-    return with_results(docs, scored.distinct())
+    slot = unused_name()
+    return with_fields(with_text_result(docs, slot, utf8("text"), apply, "quality_score double, kept boolean"), slot)
 
 
 def hashed_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

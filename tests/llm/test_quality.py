@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import host_rules, quality_model
 from tests.llm import plain
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import by_id, costly_steps, documents, prose
 from tests.support import frame, tuples
 
 
@@ -86,3 +86,11 @@ def test_the_training_sample_is_bounded_and_independent_of_partitioning(spark):
     assert np.array_equal(one.weights, other.weights)
     assert 0 < np.count_nonzero(one.weights) < 800
     assert one.labels.good_share == pytest.approx(0.75, abs=0.01)
+
+
+def test_documents_are_scored_once_and_without_a_shuffle(spark):
+    labels = quality_model.LabelModel(0.5, np.zeros(0), np.zeros(0))
+    model = quality_model.QualityModel(labels, np.ones(1 << quality_model.FEATURE_BITS, np.float32))
+    kept = quality_model.score(documents(spark, [(1, "some words"), (2, None)]), model).where("kept")
+    assert costly_steps(kept) == ["ArrowEvalPython"]
+    assert tuples(kept, "doc_id", "text") == [(1, "some words")]
