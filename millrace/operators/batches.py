@@ -78,10 +78,11 @@ class Batches:
         """Of the batches with events that agree in `identity`, keep the first or the latest."""
         if set(BATCH) <= set(identity):
             return self
-        attempts = self.summaries().where("enriched > 0")
-        chosen = attempts.groupBy(*identity).agg(*named(chosen=f"{'max' if latest else 'min'}({struct(BATCH)})"))
-        others = materialize(attach(attempts, chosen, identity).where(f"{struct(BATCH)} != chosen").select(*BATCH))
-        return replace(self, bundles=self.bundles.join(others, list(BATCH), "left_anti"))
+        attempts = self.summaries().where("enriched > 0").groupBy(*identity)
+        choices = attempts.agg(*named(chosen=f"{'max' if latest else 'min'}({struct(BATCH)})", attempts="count(*)"))
+        retried = materialize(choices.where("attempts > 1").select(*named(retried=struct(identity)), "chosen"))
+        is_superseded = F.expr(f"{struct(identity)} = retried AND {struct(BATCH)} != chosen")
+        return replace(self, bundles=self.bundles.join(retried, is_superseded, "left_anti"))
 
     def _unpack(self, array: str) -> DataFrame:
         return self.bundles.selectExpr(*_STAMP, f"inline({array})")

@@ -78,20 +78,12 @@ class Lake:
         searched for rows to replace, which also repairs a stop at any point.
         """
         summaries = self._with_locations(batches.summaries())
-        retried = self._tried_before(summaries).select(*identity)
-        is_retry = (self.summaries.exists() or self.claims.exists()) and not retried.isEmpty()
-
-        def add(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-            if is_retry:
-                table.append_missing(rows, key)
-            else:
-                table.append(rows)
-
-        standing, _ = run_together(
+        standing, retried = run_together(
             self.spark,
             lambda: batches.one_attempt(identity, latest=True),
-            lambda: add(self.summaries, summaries, ["batch_id", *BATCH]),
+            lambda: self._announce(summaries, identity),
         )
+        is_retry = retried is not None
 
         def write(zone: Table) -> None:
             rows = standing.events() if zone is self.events else standing.partials()
@@ -106,7 +98,7 @@ class Lake:
 
         writes = [partial(write, zone) for zone in zones or (self.events, self.partials)]
         if rejects is not None:
-            writes.append(lambda: add(self.quarantine, rejects, SAME_RECORD))
+            writes.append(partial(self.set_aside if is_retry else self.quarantine.append, rejects))
         run_together(self.spark, *writes)
         return summaries
 
@@ -156,6 +148,16 @@ class Lake:
         """The final measures per window and wiki."""
         return roll_up(self.partials.read())
 
+    def _announce(self, summaries: DataFrame, identity: Sequence[str]) -> DataFrame | None:
+        """Store the summaries, and return the `identity` of the batches that were tried before, if any."""
+        if self.summaries.exists() or self.claims.exists():
+            retried = self._tried_before(summaries).select(*identity)
+            if not retried.isEmpty():
+                self.summaries.append_missing(summaries, ["batch_id", *BATCH])
+                return retried
+        self.summaries.append(summaries)
+        return None
+
     def _tried_before(self, summaries: DataFrame) -> DataFrame:
         # All batches without events share one id, so they are told apart by their numbers.
         name = "if(enriched > 0, batch_id, concat(source, ':', batch_no)) AS name"
