@@ -9,7 +9,7 @@ from millrace.functions import times
 from millrace.functions.columns import named
 from millrace.operators.sessions import SESSION_GAP_SECONDS, sessionize
 from millrace.schemas import EVENT, TIME
-from millrace.session import materialize
+from millrace.session import materialize, run_together
 from millrace.storage.change_log import ChangeLog
 from millrace.storage.table import Table
 from millrace.streaming.job import Step, StreamJob
@@ -46,9 +46,11 @@ class EditorSessions(StreamJob):
     def apply(self, rows: DataFrame, step: Step) -> None:
         placed = named(slot=self._slot("event_time"), day=times.day("event_time"))
         arrived = rows.where("user IS NOT NULL").select(*_ACTIVITY, *placed)
-        self.activity.append(arrived)
-
-        touched = materialize(arrived.select("user", "slot").distinct())
+        touched, _ = run_together(
+            rows.sparkSession,
+            lambda: materialize(arrived.select("user", "slot").distinct()),
+            lambda: self.activity.append(arrived),
+        )
         adjoining = materialize(self._adjoining(touched, step))
         stale = touched.union(adjoining.select("user", self._slots_covered(margin=0)))
         nearby = self.activity.read_partitions(self._days(stale))

@@ -10,7 +10,7 @@ from millrace.functions.columns import named, struct
 from millrace.operators.followups import count_followups
 from millrace.operators.joins import attach
 from millrace.schemas import EVENT, TIME
-from millrace.session import materialize
+from millrace.session import materialize, run_together
 from millrace.storage.change_log import ChangeLog, crowded_partitions, is_time_to_fold
 from millrace.storage.table import Table
 from millrace.streaming.job import Step, StreamJob
@@ -91,10 +91,12 @@ class NewPageFollowups(StreamJob):
         placed = named(slot=times.slot("event_time", times.HOUR), day=times.day("event_time"))
         changes = rows.where(f"{IS_PAGE_CHANGE} AND user IS NOT NULL").select("*", *placed)
         new_edits = changes.where("event_type = 'edit'")
-        self.edits.append(new_edits)
-
         created = changes.where("event_type = 'new'").select(*PAGE, "user", "event_time")
-        stale = materialize(self._followed_by(new_edits).union(created).distinct())
+        stale, _ = run_together(
+            rows.sparkSession,
+            lambda: materialize(self._followed_by(new_edits).union(created).distinct()),
+            lambda: self.edits.append(new_edits),
+        )
         recounted = count_followups(stale, self._edits_after(stale), times.HOUR)
         self.creations.put(recounted, step.number)
 
