@@ -9,6 +9,7 @@ pseudonyms in any document and layout, and different values never share one. Not
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,19 @@ from millrace.llm.documents import unused_name
 
 ROUNDS = 10
 
+_MONTHS = "January February March April May June July August September October November December".split()
+
+# What each field of a date layout matches.
+_DATE_FIELDS = {
+    "yyyy": r"\d{4}",
+    "MMMM": "|".join(_MONTHS),
+    "MMM": "|".join(month[:3] for month in _MONTHS),
+    "MM": r"\d\d",
+    "M": r"\d\d?",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+}
+
 
 class Format(NamedTuple):
     """One way of writing a kind of value.
@@ -130,11 +144,16 @@ def _ip_address() -> Format:
 
 def _date(layout: str) -> Format:
     """The years 1900 to 2099 have 17 x 4297 days, so two symbols cover them exactly."""
-    fields = (f"substr(value, {layout.index(field) + 1}, {len(field)})" for field in ("yyyy", "MM", "dd"))
-    day = f"datediff(try_cast(concat_ws('-', {', '.join(fields)}) AS date), DATE'1900-01-01')"
+    parts = re.findall(r"\w+|\W", layout)
+    letters = (part[0] for part in parts if part in _DATE_FIELDS)
+    fields = {letter: f"get({_matches('value', '[0-9A-Za-z]+')}, {place})" for place, letter in enumerate(letters)}
+    if "MMM" in layout:
+        fields["M"] = f"find_in_set(left({fields['M']}, 3), '{','.join(month[:3] for month in _MONTHS)}')"
+    iso = f"concat({fields['y']}, '-', {fields['M']}, '-', {fields['d']})"
+    day = f"datediff(try_cast({iso} AS date), DATE'1900-01-01')"
     return Format(
         "date",
-        "".join(r"\d" if character.isalpha() else f"[{character}]" for character in layout),
+        "".join(f"(?:{_DATE_FIELDS[part]})" if part in _DATE_FIELDS else f"[{part}]" for part in parts),
         valid=f"{day} >= 0 AND {day} < 17 * 4297",
         symbols=f"array(int({day} div 4297), {day} % 4297)",
         radices="array(17, 4297)",
@@ -179,16 +198,19 @@ FORMATS = (
     _phone(r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", "size(digits) - 10"),
     _phone(r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}", "2"),
     _ip_address(),
-    *(_date(layout) for layout in ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")),
+    # A date that fits two layouts takes the first, so those of fixed width lead.
+    *map(_date, ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy")),
+    *map(_date, ("d.M.yyyy", "M/d/yyyy", "d MMMM yyyy", "MMMM d, yyyy", "d MMM yyyy", "MMM d, yyyy")),
 )
 
 
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace the valid values in `text` by pseudonyms, and add `n_replaced` and `replaced_kinds`.
 
-    Values that fail validation or are part of a longer word or number stay, and so does the length
-    of the text. Each row is handled on its own: null and empty texts stay as they are, repeated
-    rows get equal results and other columns pass through, unless they are named like an output.
+    Values that fail validation or are part of a longer word or number stay. A pseudonym is as long
+    as its value, except for a date with a month's name or without leading zeros. Each row is handled
+    on its own: null and empty texts stay as they are, repeated rows get equal results and other
+    columns pass through, unless they are named like an output.
 
     What is derived from `key` shows in the query plan, so guard plans and event logs like the key.
     """
@@ -196,7 +218,11 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo `pseudonymize`, given the same key and formats."""
+    """Undo `pseudonymize`, given the same key and formats.
+
+    A date of no fixed width comes back as the same day, but may gain or lose a leading zero or have
+    its month written out, since a pseudonym such as 12 May 1950 does not show which was used.
+    """
     return _rewrite(docs, formats, _feistel(key, backwards=True))
 
 

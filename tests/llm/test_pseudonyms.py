@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -111,3 +111,43 @@ def test_the_job_takes_its_key_from_the_session_and_neither_shuffles_nor_runs_py
     assert one == other != keyed.first().text == rewritten(spark, ["4111111111111111"])[0][0]
     keyed.explain()
     assert not re.search("Exchange|Python|Arrow", capsys.readouterr().out)
+
+
+# How a date is written, and how it is read back.
+DATE_LAYOUTS = {
+    "{0:%Y-%m-%d}": "%Y-%m-%d",
+    "{0.day}.{0.month}.{0.year}": "%d.%m.%Y",
+    "{0.month}/{0.day}/{0.year}": "%m/%d/%Y",
+    "{0.day} {0:%B %Y}": "%d %B %Y",
+    "{0:%B} {0.day}, {0.year}": "%B %d, %Y",
+    "{0.day} {0:%b %Y}": "%d %b %Y",
+    "{0:%b} {0.day}, {0.year}": "%b %d, %Y",
+}
+
+
+def days_in(text):
+    values = re.sub("([A-Z][a-z]{2})[a-z]+", r"\1", text).split("; ")
+    layouts = (layout.replace("%B", "%b") for layout in DATE_LAYOUTS.values())
+    return {datetime.strptime(value, layout) for value, layout in zip(values, layouts, strict=True)}
+
+
+def test_a_day_has_one_pseudonym_however_it_is_written(spark):
+    def in_every_layout(day):
+        return "; ".join(layout.format(day) for layout in DATE_LAYOUTS)
+
+    days = [datetime(1900, 1, 1) + timedelta(number) for number in (*range(0, 73049, 997), 73048)]
+    replaced = pseudonyms.pseudonymize(documents(spark, enumerate(map(in_every_layout, days))), KEY)
+    texts = dict(tuples(replaced, "doc_id", "text"))
+    restored = dict(tuples(pseudonyms.restore(documents(spark, texts.items()), KEY), "doc_id", "text"))
+    for number, day in enumerate(days):
+        (pseudonym,) = days_in(texts[number])
+        assert pseudonym != day
+        assert days_in(restored[number]) == {day}
+        if day.month < 10 and day.month != 5:
+            assert texts[number] == in_every_layout(pseudonym)
+
+
+def test_impossible_and_partial_dates_in_words_stay(spark):
+    text = "30 February 2024, Apr 31, 2020, 0 May 2001, March 2024, 5 Marches 2024, 5 March 20245 and 1.2.3.2024"
+    replaced = pseudonyms.pseudonymize(documents(spark, [(1, text)]), KEY)
+    assert tuples(replaced, "text", "n_replaced") == [(text, 0)]
