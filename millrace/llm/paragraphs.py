@@ -37,19 +37,22 @@ def remove_similar_paragraphs(
 ) -> DataFrame:
     """Cut from `text` all but the first paragraph of each cluster of `cluster_paragraphs`.
 
+    One kind of repeat stays: short lines, none next to another, in a text that repeats nothing
+    else. They are headings or boilerplate, and no sign of copying.
+
     A passage that was pasted into the middle of a longer paragraph does not make it similar to any
     other. An exact check therefore also cuts later verbatim repeats of `passage_words` or more
     words, wherever they start; pass None to do without. `removed_spans` lists all that was cut, in
     words, and `n_words_removed` counts it.
 
-    Null, empty and short texts stay as they are, and a text that is repeated whole becomes empty.
+    Null and empty texts stay as they are, and a text that is repeated whole becomes empty.
     See `documents` for the order of documents, repeated rows and other odd rows.
     """
     clusters = cluster_paragraphs(docs, min_words, shingle_words, threshold, recall)
-    spans = clusters.where("NOT is_first").select(*KEY, "start", "end")
+    spans = clusters.where("NOT is_first").select(*KEY, "start", "end", "is_fragment")
     if passage_words is not None:
-        spans = spans.union(repeated_spans(docs, passage_words))
-    return remove_spans(docs, spans)
+        spans = spans.union(repeated_spans(docs, passage_words).selectExpr("*", "false AS is_fragment"))
+    return remove_spans(docs, _in_copying_texts(spans))
 
 
 def cluster_paragraphs(
@@ -62,16 +65,21 @@ def cluster_paragraphs(
 ) -> DataFrame:
     """Each paragraph's document key, `start` and `end` in words, `cluster`, and if it `is_first` there.
 
-    A paragraph is a line of at least `min_words` words, split at ASCII white space. Two are linked
-    if the Jaccard similarity of their shingles is `threshold` or more, and a cluster is a connected
-    component. Every link is verified exactly. A pair just at the threshold is found with probability
-    `recall`, a more similar one more surely, and equal paragraphs always.
+    Every line with words, split at ASCII white space, is a paragraph. Consecutive lines of fewer than
+    `min_words` words also make one together. Such a short line `is_fragment`, unless it is a whole text.
+
+    Two paragraphs are linked if they are equal or the Jaccard similarity of their shingles is
+    `threshold` or more, and a cluster is a connected component. Every link is verified exactly. A pair
+    just at the threshold is found with probability `recall`, a more similar one more surely, and
+    equal paragraphs always.
     """
     if not 1 <= shingle_words <= min_words:
         raise ValueError("shingle_words must lie between 1 and min_words")
     texts = keyed_texts(docs)
-    sign = partial(_sign, min_words=min_words, shingle_words=shingle_words, banding=Banding.tune(threshold, recall))
-    paragraphs = store(map_texts(texts, sign, f"{KEY_SCHEMA}, start int, end int, item long, bands array<long>"))
+    banding = Banding.tune(threshold, recall)
+    sign = partial(_sign, min_words=min_words, shingle_words=shingle_words, threshold=threshold, banding=banding)
+    signed = f"{KEY_SCHEMA}, start int, end int, is_fragment boolean, item long, bands array<long>"
+    paragraphs = store(map_texts(texts, sign, signed))
     items = paragraphs.select("item", "bands").distinct()
     members = collisions(items.selectExpr("explode(bands) AS bucket", "item"))
 
@@ -87,25 +95,57 @@ def cluster_paragraphs(
     components = connected_components(store(verified_links(members, sets, threshold, tile_size)))
 
     labelled = attach(paragraphs, components.withColumnRenamed("node", "item"), ["item"], "left")
-    labelled = store(labelled.selectExpr(*KEY, "start", "end", "coalesce(component, item) AS cluster").distinct())
+    labelled = labelled.selectExpr(*KEY, "start", "end", "is_fragment", "coalesce(component, item) AS cluster")
+    labelled = store(labelled.distinct())
     firsts = labelled.groupBy("cluster").agg(*named(earliest=f"min({_PLACE})"))
-    return attach(labelled, firsts, ["cluster"]).selectExpr(*labelled.columns, f"{_PLACE} = earliest AS is_first")
+    # Joined lines can resemble one of their own lines, which makes neither a repeat.
+    is_first = "doc = earliest.doc AND variant = earliest.variant AND start < earliest.end"
+    return attach(labelled, firsts, ["cluster"]).selectExpr(*labelled.columns, f"{is_first} AS is_first")
+
+
+def _in_copying_texts(spans: DataFrame) -> DataFrame:
+    """The spans of the documents that repeat more than lone fragments."""
+    document = f"PARTITION BY {', '.join(KEY)}"
+    return (
+        spans.selectExpr("*", f"NOT is_fragment OR start <=> lag(end) OVER ({document} ORDER BY start) AS is_copy")
+        .selectExpr("*", f"any(is_copy) OVER ({document}) AS has_copy")
+        .where("has_copy")
+        .select(*KEY, "start", "end")
+    )
+
+
+def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of all lines and then of all runs of short lines, and which are fragments."""
+    breaks = np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n"))
+    bounds = np.unique(np.searchsorted(words.starts, breaks))
+    starts, ends = bounds[:-1], bounds[1:]
+    text, short = words.text_of[starts], ends - starts < min_words
+    joins_next = short[:-1] & short[1:] & (text[:-1] == text[1:])
+    firsts, lasts = np.flatnonzero(np.diff(joins_next, prepend=False, append=False)).reshape(-1, 2).T
+    is_fragment = np.append(short & (ends - starts < words.counts[text]), np.zeros(len(firsts), np.bool_))
+    return np.append(starts, starts[firsts]), np.append(ends, ends[lasts]), is_fragment
 
 
-def _sign(block: pa.RecordBatch, min_words: int, shingle_words: int, banding: Banding) -> Iterator[Columns]:
+def _sign(
+    block: pa.RecordBatch, min_words: int, shingle_words: int, threshold: float, banding: Banding
+) -> Iterator[Columns]:
     words = Words(block["text"].to_pylist())
-    line_starts = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n")))
-    long_lines = np.flatnonzero(np.diff(line_starts) >= min_words)
-    starts, ends = line_starts[long_lines], line_starts[long_lines + 1]
-    shingles = window_hashes(words.hashes, shingle_words)[ranges(starts, ends - shingle_words + 1)]
-    bands = banding.keys(shingles, offsets_of(ends - starts - shingle_words + 1)[:-1])
+    starts, ends, is_fragment = _paragraphs(words, min_words)
+    sizes = np.maximum(ends - starts - shingle_words + 1, 0)
+    shingles = window_hashes(words.hashes, shingle_words)[ranges(starts, starts + sizes)]
+    bands = banding.keys(shingles, offsets_of(sizes[sizes > 0])[:-1])
+    # A set that one more shingle takes below the threshold matches only equal sets, and one band finds those.
+    # A paragraph too short for a shingle is matched by its item alone.
+    needed = np.where(sizes / (sizes + 1) >= threshold, banding.bands, np.minimum(sizes, 1))
+    bands = bands[np.arange(banding.bands) < needed[sizes > 0, None]]
     items = [xxhash.xxh3_64_intdigest(words.hashes[start:end]) for start, end in zip(starts, ends, strict=True)]
     text = words.text_of[starts]
     yield keys_at(block, text) | {
         "start": starts - words.first[text],
         "end": ends - words.first[text],
+        "is_fragment": is_fragment,
         "item": np.array(items, np.uint64).view(np.int64),
-        "bands": pa.ListArray.from_arrays(np.arange(len(bands) + 1) * banding.bands, bands.ravel()),
+        "bands": pa.ListArray.from_arrays(offsets_of(needed), bands),
     }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 
 import xxhash
 
@@ -107,17 +107,26 @@ def repeated_lines(docs, min_lines):
 
 
 def similar_paragraph_words(docs, min_words, threshold=0.8):
-    """For each id, the words of paragraphs that are not the first of their cluster."""
-    sets = {}
+    """For each id, the words of paragraphs after the first of their cluster, unless all are lone short lines."""
+    sets, fragments = {}, set()
     for doc_id, text in docs:
-        start = 0
-        for words in map(WORD.findall, (text or "").split("\n")):
-            if len(words) >= min_words:
-                sets[doc_id, start, start + len(words)] = set(windows(words, 5))
-            start += len(words)
+        words, lines = [], []
+        for line in filter(None, map(WORD.findall, (text or "").split("\n"))):
+            lines.append((len(words), len(words) + len(line)))
+            words += line
+        for short, run in groupby(lines, lambda line: line[1] - line[0] < min_words):
+            spans = list(run)
+            if short:
+                fragments.update((doc_id, *span) for span in spans if len(lines) > 1)
+                spans.append((spans[0][0], spans[-1][1]))
+            for start, end in spans:
+                sets[doc_id, start, end] = set(windows(words[start:end], min(5, end - start)))
     firsts = components(sets, lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold)
+    later = {place for place, first in firsts.items() if place[0] != first[0] or place[1] >= first[2]}
+    later_starts = {(doc_id, start) for doc_id, start, _ in later}
+    copying = {place[0] for place in later if place not in fragments or (place[0], place[2]) in later_starts}
     removed = {doc_id: set() for doc_id, _ in docs}
-    for (doc_id, start, end), first in firsts.items():
-        if first != (doc_id, start, end):
+    for doc_id, start, end in later:
+        if doc_id in copying:
             removed[doc_id].update(range(start, end))
     return removed

@@ -88,6 +88,39 @@ def test_all_but_the_first_paragraph_of_each_cluster_are_cut(spark):
     assert_words_cut(result, docs, plain.similar_paragraph_words(docs, 25))
 
 
+def test_copies_made_of_short_lines_are_cut_and_lone_boilerplate_stays(spark):
+    random = Random(6)
+    one, two, footer, tiny, body, verse = (prose(random, 1, count) for count in (21, 16, 8, 3, 30, 24))
+    poem = prose(random, 10, 6)
+    edited = poem.replace(poem.split("\n")[5], "other " + poem.split("\n")[5].partition(" ")[2])
+    cases = [
+        (f"{one}\n{two}", 0),
+        (f"{one}\n\n{two}", 37),
+        (f"{prose(random, 3, 9)}\n{one}\n{two}\n{prose(random, 3, 9)}", 37),
+        (tiny, 0),
+        (tiny, 3),
+        (poem, 0),
+        (edited, 60),
+        (f"{body}\n{footer}", 0),
+        (f"{body}\n{prose(random, 1, 30)}\n{footer}", 38),
+        (f"{prose(random, 1, 30)}\n{footer}", 0),
+        (f"{prose(random, 3, 9)}\n{footer}", 0),
+        (f"{verse}\nend", 0),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    result = paragraphs.remove_similar_paragraphs(docs)
+    assert dict(tuples(result, "doc_id", "n_words_removed")) == dict(enumerate(count for _, count in cases))
+
+
+def test_lines_of_any_length_are_clustered(spark):
+    random = Random(7)
+    pool = [words(random, random.choice([1, 3, 5, 7, 8, 12, 24, 25, 40])) for _ in range(120)]
+    pool += [line + words(random, 1) for line in pool[:60]]
+    docs = [(n, "\n".join(map(" ".join, random.choices(pool, k=random.randint(0, 4))))) for n in range(100)]
+    result = paragraphs.remove_similar_paragraphs(documents(spark, docs), passage_words=None)
+    assert_words_cut(result, docs, plain.similar_paragraph_words(docs, 25))
+
+
 def test_a_crowded_bucket_loses_no_link(spark):
     random = Random(4)
     sets = {item: set(range(start := random.randrange(400), start + random.randint(20, 30))) for item in range(150)}
