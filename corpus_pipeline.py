@@ -21,9 +21,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines, and recount `n_chars` where a text changed.
+    """Delete later repeats of three lines, of lines with fifty words and of whole texts.
 
-    A document that loses all its words goes; one that had none to begin with stays.
+    `n_chars` is recounted where a text changed. A document that loses all its words goes; one that
+    had none to begin with stays.
     """
     configure(spark)
     wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))

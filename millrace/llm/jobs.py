@@ -82,7 +82,7 @@ def judge_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without the runs of three or more lines that repeat earlier ones."""
+    """The documents without later repeats of three lines, of lines with fifty words and of whole texts."""
     return line_runs.remove_repeated_runs(_texts(spark, data_dir))
 
 

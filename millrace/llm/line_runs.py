@@ -2,7 +2,8 @@
 
 A seed is a few consecutive lines. Of the seeds in every stretch of `min_lines` lines, the one
 with the least hash is a fingerprint (Schleimer, Wilkerson and Aiken, 2003). Equal stretches
-choose equal fingerprints, so no repeat of that length can be missed.
+choose equal fingerprints, so no repeat of that length can be missed. A run of fewer lines that
+holds many words, or a whole text, is its own fingerprint.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from millrace.operators.joins import attach
 _TRIMMED = r"btrim(line, ' \t\u000B\u000C\r')"
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, seed_lines: int = 2) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, seed_lines: int = 2, min_words: int = 50) -> DataFrame:
     """Delete from `text` every run of `min_lines` or more lines that also starts somewhere earlier.
 
+    A repeated run of fewer lines goes too if it holds `min_words` or more words, split at ASCII white
+    space, and so does a text of any length that has the same lines as an earlier text.
+
     Earlier means in an earlier document or higher up in the same one. Lines are compared by 64-bit
     hashes, without the white space around them. Blank lines neither count nor interrupt a run, and
     go with it if they lie inside. `removed_lines` lists the deleted lines, counted from 0, and
@@ -30,7 +34,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, seed_lines: int =
     `documents` for the order of documents, repeated rows and other odd rows.
     """
     removed = (
-        repeated_stretches(docs, min_lines, seed_lines)
+        repeated_stretches(docs, min_lines, seed_lines, min_words)
         .selectExpr(*KEY, "explode(sequence(first_line, last_line)) AS line")
         .groupBy(*KEY)
         .agg(*named(lines="sort_array(collect_set(line))"))
@@ -44,8 +48,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, seed_lines: int =
     return with_results(docs, store(removed), outputs)
 
 
-def repeated_stretches(docs: DataFrame, min_lines: int, seed_lines: int) -> DataFrame:
-    """The `first_line` and `last_line` of every stretch of `min_lines` lines that is a later repeat.
+def repeated_stretches(docs: DataFrame, min_lines: int, seed_lines: int, min_words: int = 50) -> DataFrame:
+    """The `first_line` and `last_line` of every later repeat of `min_lines` lines, or of one of the `_short_runs`.
 
     Overlapping stretches add up to the longer runs. Positions are never paired with each other,
     only with the first position that extends in the same way, so a run that a third of all
@@ -53,9 +57,11 @@ def repeated_stretches(docs: DataFrame, min_lines: int, seed_lines: int) -> Data
     """
     if not 1 <= seed_lines <= min_lines:
         raise ValueError("seed_lines must lie between 1 and min_lines")
-    positions = _fingerprints(store(_hashed_lines(docs)), min_lines, seed_lines)
-    shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    stretches = store(_extend(attach(positions, shared, ["fingerprint"]), min_lines))
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    lines = store(_hashed_lines(docs, min_words))
+    extended = _extend(_shared(_fingerprints(lines, min_lines, seed_lines)), min_lines)
+    stretches = store(extended.unionByName(_shared(_short_runs(lines, min_lines, min_words))))
 
     match, place = ["fingerprint", "extension"], "struct(doc, variant, first_line)"
     firsts = stretches.groupBy(*match).agg(*named(earliest=f"min({place})", copies="count(*)"))
@@ -63,13 +69,33 @@ def repeated_stretches(docs: DataFrame, min_lines: int, seed_lines: int) -> Data
     return later.select(*KEY, "first_line", "last_line")
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """The `numbers` and `hashes` of each document's lines that are not blank."""
+def _hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """The `numbers`, `hashes` and `words`, counted up to `min_words`, of each document's lines that are not blank."""
     lines = rf"""filter(
-        transform(split(text, '\n'), (line, number) -> struct(number, xxhash64({_TRIMMED}) AS hash)),
+        transform(split(text, '\n'), (line, number) -> struct(
+            number, xxhash64({_TRIMMED}) AS hash, size(split({_TRIMMED}, '\\s+', {min_words})) AS words)),
         line -> line.hash != xxhash64(''))"""
     hashed = docs.select(*key_columns(), *named(lines=lines))
-    return hashed.selectExpr(*KEY, "lines.number AS numbers", "lines.hash AS hashes")
+    return hashed.selectExpr(*KEY, "lines.number AS numbers", "lines.hash AS hashes", "lines.words AS words")
+
+
+def _shared(positions: DataFrame) -> DataFrame:
+    """The positions whose fingerprint occurs more than once."""
+    shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
+    return attach(positions, shared, ["fingerprint"])
+
+
+def _short_runs(lines: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """The runs of fewer than `min_lines` lines that hold `min_words` words or are a whole text."""
+    runs = f"""flatten(transform(sequence(1, least({min_lines - 1}, size(hashes))), width -> transform(
+        filter(sequence(1, size(hashes) - width + 1), start -> width = size(hashes)
+            OR aggregate(slice(words, start, width), 0L, (total, more) -> total + more) >= {min_words}),
+        start -> struct(
+            xxhash64(slice(hashes, start, width)) AS fingerprint,
+            bigint(width) AS extension,
+            element_at(numbers, start) AS first_line,
+            element_at(numbers, start + width - 1) AS last_line))))"""
+    return lines.where(f"least({min_lines - 1}, size(hashes)) > 0").selectExpr(*KEY, f"inline({runs})")
 
 
 def _fingerprints(lines: DataFrame, min_lines: int, seed_lines: int) -> DataFrame:

@@ -93,13 +93,16 @@ def repeated_words(docs, min_words):
     return later_repeats({doc_id: WORD.findall(text or "") for doc_id, text in docs}, min_words)
 
 
-def repeated_lines(docs, min_lines):
+def repeated_lines(docs, min_lines, min_words=50):
     seen, repeats = set(), {}
     for doc_id, text in sorted(docs):
         lines = [line.strip(" \t\v\f\r") for line in (text or "").split("\n")]
         repeats[doc_id] = set()
-        for numbers in windows([number for number, line in enumerate(lines) if line], min_lines):
+        filled = [number for number, line in enumerate(lines) if line]
+        for numbers in (numbers for width in range(1, min_lines + 1) for numbers in windows(filled, width)):
             run = tuple(lines[number] for number in numbers)
+            if len(run) not in (min_lines, len(filled)) and len(WORD.findall(" ".join(run))) < min_words:
+                continue
             if run in seen:
                 repeats[doc_id].update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)

@@ -52,6 +52,25 @@ def test_later_runs_of_lines_are_deleted(spark, min_lines, seed_lines):
         assert found[doc_id]["text"] == "\n".join(rest)
 
 
+def test_one_or_two_lines_are_deleted_if_long_or_a_whole_text(spark):
+    random = Random(8)
+    long, shorter, one, two, tiny = (prose(random, 1, count) for count in (50, 49, 30, 21, 3))
+    cases = [
+        (long, []),
+        (f"a\n {long}\r\nb", [1]),
+        (f"c\n{one}\n{two}\nd\n{shorter}", []),
+        (f"{one}\n\n{two}\ne", [0, 1, 2]),
+        (f"f\n{one}\ng\n{shorter}", []),
+        (tiny, []),
+        (tiny, [0]),
+        (f"{tiny}\nh", []),
+        (f"{tiny}\nh", [0, 1]),
+    ]
+    found = by_id(line_runs.remove_repeated_runs(documents(spark, enumerate(text for text, _ in cases))))
+    assert [found[n]["removed_lines"] for n in range(len(cases))] == [lines for _, lines in cases]
+    assert [found[n]["text"] for n in (0, 1, 3, 6)] == [long, "a\nb", "e", ""]
+
+
 @pytest.mark.parametrize(
     ("min_words", "seed_words", "vocabulary", "batch_rows"),
     [(12, 4, 300, 10_000), (10, 2, 3, 10_000), (7, 7, 4, 10_000), (12, 3, 5, 7)],
