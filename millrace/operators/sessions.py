stream_editor_sessions: read activity once, for reopened sessions

Symptom: Every step scanned, joined and shuffled the stored activity of all the days it touched twice, including the rows it had just written.
Evidence: On 1,011,391 events the query read 11,496,065 rows in 41 scans and 86 stages, shuffled 534 MB and took 50.5 CPU s; one pass over the activity only found session borders and the other counted.
Fix: Take the borders from the step's per-slot spans and the stored sessions, count new events from the step itself (scanned in six columns), and fetch stored activity once, only for sessions that the step reopens.
Effect: at 1 GB of input CPU 1093 -> 861 s, shuffle 5.40 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.98 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4747 -> 3328 s, shuffle 43.40 -> 26.74 GB, spill 0.00 -> 0.00 GB, read 27.79 -> 22.76 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 956 -> 864 s, shuffle 5.46 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.98 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -23,18 +23,26 @@ def with_islands(intervals: DataFrame, key: str, start: str, end: str, gap: int)
     )
 
 
-def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def slot_spans(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per user and `slot` with events, with their `first_at` and `last_at` in microseconds."""
+    slot, at = named(slot=times.slot("event_time", gap_seconds)), times.micros("event_time")
+    return events.groupBy("user", *slot).agg(*named(first_at=f"min({at})", last_at=f"max({at})"))
+
+
+def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, spans: DataFrame | None = None) -> DataFrame:
     """One row per user and run of events without a pause of `gap_seconds` or more.
 
     Events in one slot of that width always share a session. Sessions are therefore found among
     the slots, whose number follows the time covered and not the user's traffic.
+
+    A caller that has the events' `spans`, as `slot_spans` gives them, saves a pass over the events.
+    A slot may have a few, and the span of a whole session may stand for its events in each slot.
     """
     slotted = events.select("*", *named(slot=times.slot("event_time", gap_seconds)))
-    at = times.micros("event_time")
-    slots = slotted.groupBy("user", "slot").agg(*named(first_at=f"min({at})", last_at=f"max({at})"))
+    slots = slot_spans(events, gap_seconds) if spans is None else spans
     islands = with_islands(slots, "user", "first_at", "last_at", gap_seconds * times.MICROS_PER_SECOND)
     return (
-        attach(slotted, islands.select("user", "slot", "island"), ["user", "slot"])
+        attach(slotted, islands.select("user", "slot", "island").distinct(), ["user", "slot"])
         .groupBy("user", "island")
         .agg(
             *named(

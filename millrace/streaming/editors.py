@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import times
 from millrace.functions.columns import named
-from millrace.operators.sessions import SESSION_GAP_SECONDS, sessionize
+from millrace.operators.sessions import SESSION_GAP_SECONDS, sessionize, slot_spans
 from millrace.schemas import EVENT, TIME
 from millrace.session import materialize, run_together
 from millrace.storage.change_log import ChangeLog
@@ -33,6 +33,7 @@ class EditorSessions(StreamJob):
     Distinct counts cannot be added up when sessions merge, so the activity behind them is kept
     too, by event day; copies of its rows do no harm. Time is counted in slots of one session gap.
     Sessions are stored by the day on which they end, so a step skips those that ended before it.
+    Stored activity is read only to recount the sessions that a step reopens.
     """
 
     name = "sessions"
@@ -43,19 +44,26 @@ class EditorSessions(StreamJob):
         key = ["user", "session_start", "session_end"]
         self.sessions = ChangeLog(spark, f"{folder}/sessions", _SESSION, key, {"day": times.day("session_end")})
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Only the needed columns. Spark plans a step's scan before `apply` could prune any."""
+        return stream.select(*_ACTIVITY)
+
     def apply(self, rows: DataFrame, step: Step) -> None:
+        arrived = rows.where("user IS NOT NULL").select(*_ACTIVITY)
+        touched = materialize(slot_spans(arrived, self.gap_seconds))
+        adjoining = materialize(self._adjoining(touched, step))
+        span = named(first_at=times.micros("session_start"), last_at=times.micros("session_end"))
+        reopened = adjoining.select("user", self._slots_covered(margin=0), *span)
+        # The files are listed before the step adds its own, so that those are not read back.
+        nearby = self.activity.read_partitions(self._days(reopened))
+        earlier = nearby.join(reopened, ["user", "slot"], "left_semi").select(*_ACTIVITY)
+        rebuilt = sessionize(arrived.union(earlier), self.gap_seconds, touched.unionByName(reopened))
         placed = named(slot=self._slot("event_time"), day=times.day("event_time"))
-        arrived = rows.where("user IS NOT NULL").select(*_ACTIVITY, *placed)
-        touched, _ = run_together(
+        run_together(
             rows.sparkSession,
-            lambda: materialize(arrived.select("user", "slot").distinct()),
-            lambda: self.activity.append(arrived),
+            lambda: self.activity.append(arrived.select("*", *placed)),
+            lambda: self.sessions.put(rebuilt, step.number, removed=adjoining),
         )
-        adjoining = materialize(self._adjoining(touched, step))
-        stale = touched.union(adjoining.select("user", self._slots_covered(margin=0)))
-        nearby = self.activity.read_partitions(self._days(stale))
-        activity = nearby.join(stale, stale.columns, "left_semi").select(*_ACTIVITY)
-        self.sessions.put(sessionize(activity, self.gap_seconds), step.number, removed=adjoining)
 
     def read(self) -> DataFrame:
         return self.sessions.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.analytics import dashboards, rollups
 from millrace.operators import batches
@@ -17,6 +18,8 @@ from millrace.session import setting
 from millrace.sources import json_lines
 from millrace.sources.tables import read_table
 from millrace.storage import catalog
+from millrace.streaming.editors import EditorSessions
+from millrace.streaming.job import Step
 from tests.support import NOON, frame, landed, partial
 
 # The JVM does not compile a method with more bytes of code than this.
@@ -33,6 +36,29 @@ def plan(spark, capsys):
     return explained
 
 
+@pytest.fixture
+def written(plan, monkeypatch):
+    """Run an action, and return the plan of everything that it writes as Parquet."""
+
+    def plans_of(action):
+        frames, parquet = [], DataFrameWriter.parquet
+
+        def noted(writer, *args, **options):
+            frames.append(writer._df)
+            parquet(writer, *args, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", noted)
+            action()
+        return [plan(rows) for rows in frames]
+
+    return plans_of
+
+
+def scans(plans, folder=""):
+    return [line for text in plans for line in text.splitlines() if "FileScan" in line and folder in line]
+
+
 @pytest.mark.parametrize(
     ("table", "step"), [("raw_changes", valid_events), ("delivery_lines", json_lines.convert)]
 )
@@ -90,3 +116,16 @@ def test_a_hot_key_is_split_when_its_facts_are_too_large_to_broadcast(spark, pla
         joined = attach(rows, rows.groupBy("key").count(), ["key"]).selectExpr("max(load)", "sum(count)")
         joined.collect()
         assert "skew=true" in plan(joined)
+
+
+def test_stored_activity_is_read_once_and_only_for_reopened_sessions(spark, tmp_path, written):
+    job = EditorSessions(spark, str(tmp_path))
+
+    def activity_scans(number, event):
+        plans = written(lambda: job.apply(frame(spark, "landed_events", [event]), Step(number)))
+        return len(scans(plans, job.activity.path))
+
+    assert activity_scans(1, landed("first")) == 0
+    assert activity_scans(2, landed("hours later", 4 * 3600)) == 0
+    assert activity_scans(3, landed("soon after the first", 60)) == 1
+    assert "title" not in job.prepare(frame(spark, "landed_events", [])).columns

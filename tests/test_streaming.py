@@ -10,6 +10,7 @@ from itertools import groupby
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.operators.sessions import sessionize
 from millrace.plans import streams
 from millrace.sources import keyed_log
 from millrace.sources.tables import read_stream, read_table
@@ -128,6 +129,46 @@ def test_a_late_event_bridges_two_sessions(spark, tmp_path):
         assert tuples(job.read(), "session_start", "events") == [(at(-1799), 4), (at(5300), 1)]
 
 
+def test_sessions_take_nulls_repeated_ids_and_empty_steps(spark, tmp_path):
+    midnight = 12 * 3600
+    overnight = [landed(f"n{n}", midnight + 1500 * n) for n in range(-2, 3)]
+    timeless, nameless = landed("t", event_time=None), landed("u", user=None)
+    steps = [
+        [],
+        [*overnight, *overnight, timeless, nameless, landed(None, user="", wiki=None, is_bot=None)],
+        [timeless, nameless],
+        [],
+        [
+            landed("n-2", midnight + 4000, wiki="dewiki", event_type="log", is_bot=True),
+            landed("inside", midnight + 1, event_type=None),
+            landed("n0", midnight - 4800),
+        ],
+    ]
+    job = EditorSessions(spark, str(tmp_path))
+    for number, events in enumerate(steps, 1):
+        job.apply(frame(spark, "landed_events", events), Step(number))
+    expected = [
+        ("", NOON, NOON, 0, 0, 0, None),
+        ("Miller", at(midnight - 4800), at(midnight - 4800), 1, 1, 1, False),
+        ("Miller", at(midnight - 3000), at(midnight + 4000), 6, 5, 2, True),
+    ]
+    assert tuples(job.read()) == expected
+    assert tuples(sessionize(frame(spark, "landed_events", sum(steps, [])))) == expected
+
+
+@pytest.mark.parametrize("failing", ["activity", "sessions"])
+def test_a_session_step_that_wrote_only_one_table_is_repaired(spark, tmp_path, failing):
+    job, broken = EditorSessions(spark, str(tmp_path)), EditorSessions(spark, str(tmp_path))
+    (broken.activity if failing == "activity" else broken.sessions.table)._write = fail
+    first, second, third = (frame(spark, "landed_events", [landed(f"e{n}", 1000 * n)]) for n in range(3))
+    job.apply(first, Step(1))
+    with pytest.raises(OSError, match="made-up outage"):
+        broken.apply(second, Step(2))
+    job.apply(second, Step(2))
+    job.apply(third, Step(3))
+    assert tuples(job.read(), "session_start", "session_end", "events") == [(NOON, at(2000), 3)]
+
+
 def test_an_incident_is_raised_updated_and_ended(spark, tmp_path):
     def after(*lags_by_minute):
         runs = [
