upsert_delivered_events: find uncounted lines once, before the lookup

Symptom: Each merge worked out its uncounted lines twice, for updates and for inserts, and only after scanning and shuffling the whole stored table, even when every line had been counted already.
Evidence: With 1,011,391 landed events and 106,129 lines the query read 5,272,463 rows in 18 scans and 27 stages, shuffled 925 MB and took 46.5 CPU s; the repeated offer shuffled 226 MB to change nothing.
Fix: Drop counted lines first, from two stored columns and a filter that Parquet statistics can use; fetch stored events only if lines remain, and make updates and inserts in one left join.
Effect: at 1 GB of input CPU 859 -> 828 s, shuffle 5.95 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3612 -> 3081 s, shuffle 55.73 -> 43.29 GB, spill 0.00 -> 0.00 GB, read 22.51 -> 15.41 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1094 -> 823 s, shuffle 5.96 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.54 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -51,8 +51,9 @@ class UniqueEvents:
     """One row per event id. The first copy stands, and later ones only raise `copies`.
 
     Each row remembers the last `record_id` counted for it. Lines must therefore be merged in
-    arrival order, and any of them may be offered again, alone or among new ones. A merge reads the
-    table once and appends the rows that it changes, with their number of copies as the version.
+    arrival order, and any of them may be offered again, alone or among new ones. A merge first
+    drops the lines that were counted. If any are left, it reads the stored events once and appends
+    the rows that it changes, with their number of copies as the version.
     """
 
     _SCHEMA = EVENT | {"copies": "bigint", "outcome": "string", "last_record_id": "bigint", "dt": "string"}
@@ -68,14 +69,16 @@ class UniqueEvents:
     def upsert(self, lines: DataFrame) -> None:
         """Merge the delivery lines that convert, have an id and have not been counted yet."""
         with scratch_scope(lines.sparkSession):
+            versions = self.log.versions()
             usable = json_lines.convert(lines).where("error_type IS NULL AND event_id IS NOT NULL")
-            usable = materialize(usable.select(*EVENT, "dt", "record_id"))
-            stored = materialize(self.log.latest(self.log.versions().join(usable, "event_id", "left_semi")))
-            uncounted = (
-                usable.join(stored.select("event_id", "last_record_id"), "event_id", "left")
+            uncounted = materialize(
+                usable.join(materialize(self._counted(versions, lines)), "event_id", "left")
                 .where("last_record_id IS NULL OR record_id > last_record_id")
-                .drop("last_record_id")
+                .select(*EVENT, "dt", "record_id")
             )
+            if uncounted.isEmpty():
+                return
+            stored = materialize(self.log.latest(versions.join(uncounted, "event_id", "left_semi")))
             changes = first_copy(
                 uncounted, ["event_id"], ["record_id"], copies="count(*)", last_record_id="max(record_id)"
             )
@@ -87,10 +90,25 @@ class UniqueEvents:
     def _append(self, rows: DataFrame) -> None:
         self.log.append(rows.selectExpr("*", "copies AS version", "true AS present"))
 
+    def _counted(self, versions: DataFrame, lines: DataFrame) -> DataFrame:
+        """The `last_record_id` of the ids for which one of `lines` may have been counted.
+
+        It never falls, and one below all the lines rules none out. Parquet statistics thus skip the
+        seed and all earlier merges. A line without a `record_id` counts as the earliest of all.
+        """
+        earliest = lines.select("record_id").orderBy("record_id").first()
+        counted = versions.where("last_record_id IS NOT NULL")
+        if earliest and earliest.record_id is not None:
+            counted = counted.where(f"last_record_id >= {earliest.record_id}")
+        return counted.groupBy("event_id").agg(*named(last_record_id="max(last_record_id)"))
+
     def _count_in(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        redeliveries = changes.selectExpr("event_id", "copies AS more", "last_record_id AS newest")
-        known = stored.join(redeliveries, "event_id").select(
-            *EVENT, "dt", *named(copies="copies + more", last_record_id="newest", outcome="'updated'")
+        both = changes.alias("delivered").join(stored.alias("stored"), "event_id", "left")
+        is_new = "stored.copies IS NULL"
+        first = {name: f"if({is_new}, delivered.{name}, stored.{name})" for name in [*EVENT, "dt"]}
+        tallies = named(
+            copies="delivered.copies + coalesce(stored.copies, 0)",
+            last_record_id="delivered.last_record_id",
+            outcome=f"if({is_new}, 'inserted', 'updated')",
         )
-        new = changes.join(stored.select("event_id"), "event_id", "left_anti")
-        return known.unionByName(new.selectExpr("* EXCEPT (record_id)", "'inserted' AS outcome"))
+        return both.select(*named(**first), *tallies)

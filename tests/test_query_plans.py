@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import pytest
@@ -13,11 +14,12 @@ from millrace.operators.dedup import distinct_events
 from millrace.operators.enrich import enrich, valid_events
 from millrace.operators.joins import attach
 from millrace.operators.measures import MEASURED
-from millrace.schemas import RECORD, conform, with_source
+from millrace.schemas import EVENT, RECORD, conform, with_source
 from millrace.session import setting
 from millrace.sources import json_lines
 from millrace.sources.tables import read_table
 from millrace.storage import catalog
+from millrace.storage.merged import UniqueEvents
 from millrace.streaming.editors import EditorSessions
 from millrace.streaming.job import Step
 from tests.support import NOON, frame, landed, partial
@@ -129,3 +131,18 @@ def test_stored_activity_is_read_once_and_only_for_reopened_sessions(spark, tmp_
     assert activity_scans(2, landed("hours later", 4 * 3600)) == 0
     assert activity_scans(3, landed("soon after the first", 60)) == 1
     assert "title" not in job.prepare(frame(spark, "landed_events", [])).columns
+
+
+def test_a_merge_folds_its_lines_once_and_fetches_no_events_for_counted_ones(spark, tmp_path, written):
+    unique = UniqueEvents(spark, str(tmp_path))
+    unique.seed(frame(spark, "landed_events", [landed("a")]))
+    rows = ({"record_id": n, "json_line": json.dumps({"event_id": i})} for n, i in enumerate("ab", 7))
+    lines = frame(spark, "delivery_lines", rows)
+
+    merge = written(lambda: unique.upsert(lines))
+    assert "".join(merge).count("partial_count") == 1
+    assert len(scans(merge[-1:])) == 2
+
+    (of_table,) = scans(written(lambda: unique.upsert(lines)), unique.log.table.path)
+    assert [name for name in EVENT if name in of_table.partition("ReadSchema")[2]] == ["event_id"]
+    assert "GreaterThanOrEqual(last_record_id,7)" in of_table

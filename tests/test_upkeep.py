@@ -157,6 +157,26 @@ def test_lines_offered_again_among_new_ones_count_once(spark, tmp_path):
     assert before < set(unique.read().inputFiles())
 
 
+def test_merges_take_nulls_repeated_lines_and_empty_deliveries(spark, tmp_path):
+    unique = UniqueEvents(spark, str(tmp_path))
+
+    def after(*lines):
+        rows = ({"record_id": n, "json_line": json.dumps({"event_id": i, "title": title})} for n, i, title in lines)
+        unique.upsert(frame(spark, "delivery_lines", rows))
+        return tuples(unique.read(), "event_id", "title", "copies", "outcome")
+
+    assert after() == []
+    unique.seed(frame(spark, "landed_events", [landed(None), landed("a", title=None), landed("a", 1)]))
+    kept = (None, "Weir", 1, "kept")
+    first = [(5, "a", "x"), (5, "a", "x"), (6, None, "x"), (8, "b", "x"), (7, "b", None), (None, "c", "x")]
+    assert after(*first) == [kept, ("a", None, 4, "updated"), ("b", None, 2, "inserted"), ("c", "x", 1, "inserted")]
+    # A line without a number counts until its id has had a numbered one.
+    assert after((None, "a", "y"), (None, "c", "y"), (8, "b", "y"), (9, "b", "y")) == (
+        merged := [kept, ("a", None, 4, "updated"), ("b", None, 3, "updated"), ("c", "x", 2, "updated")]
+    )
+    assert after((5, "a", "z"), (6, "d", "z"), (9, "b", "z")) == [*merged, ("d", "z", 1, "inserted")]
+
+
 def test_a_second_corrected_copy_replaces_the_first(spark, lake, tmp_path):
     for wiki in ("dewiki", "frwiki"):
         events = [landed("a", wiki=wiki, domain="h.example"), landed("b", wiki="h.example", domain="h.example")]
