stream_dedup_rollup: choose new events and bad records in one pass

Symptom: Every step stored the output of the state operator and read it back three times, for valid records, for new ids and for bad records, then joined the first two.
Evidence: On 201,328 records the query read 2,597,432 rows in 41 scans and 76 stages, shuffled 211 MB and took 45.5 CPU s; those three reads were 1.15 million of the rows.
Fix: Fold an id's copies and the row that marks it as new in the same first_copy aggregate, with each bad record as its own group, so the state's output is read once and only the kept rows are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1294 -> 955 s, shuffle 2.19 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.29 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2799 -> 2418 s, shuffle 13.12 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 21.15 -> 7.70 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1342 -> 1253 s, shuffle 2.24 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.39 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millrace import ingest
+from millrace.functions.columns import named
 from millrace.operators import batches
 from millrace.operators.batches import WINDOW_SECONDS
 from millrace.operators.dedup import first_copy
-from millrace.operators.enrich import IS_VALID, enrich
+from millrace.operators.enrich import enrich
 from millrace.operators.measures import MEASURED, roll_up
 from millrace.schemas import EVENT, LANDING_HOUR, RECORD, conform, with_source
 from millrace.session import materialize, run_together
@@ -129,13 +130,21 @@ class DeduplicatingConsumer(LakeConsumer):
 
     def apply(self, rows: DataFrame, step: Step) -> None:
         # Reading the rows updates the state, which should happen only once per step.
-        rows = materialize(rows)
-        records = rows.where("content IS NOT NULL").select("content.*")
-        unseen = records.where(IS_VALID).join(rows.where("content IS NULL"), "event_id", "left_semi")
-        kept = first_copy(unseen, ["event_id"], ["seq"]).unionByName(records.where(f"NOT ({IS_VALID})"))
-        processed = batches.gather(materialize(kept), self.window_seconds)
+        processed = batches.gather(materialize(self._kept(rows)), self.window_seconds)
         self.lake.land(processed, processed.rejects())
 
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        """The first valid copy of each new id, and every bad record, in one pass over the rows.
+
+        An id's valid copies share a group with the row that marks it as new. A bad record is a group of its own.
+        """
+        is_bad = "content.reason IS NOT NULL"
+        kinds = named(is_mark="content IS NULL", is_bad=is_bad, bad_seq=f"if({is_bad}, seq, NULL)")
+        first = first_copy(
+            rows.select("*", *kinds), ["event_id", "is_bad", "bad_seq"], ["is_mark", "seq"], is_new="bool_or(is_mark)"
+        )
+        return first.where("NOT is_mark AND (is_new OR is_bad)").select("content.*")
+
 
 class Delivery(LakeConsumer):
     """Converts a stream of delivery lines to the events zone, and sets failures aside."""

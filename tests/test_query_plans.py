@@ -20,9 +20,10 @@ from millrace.sources import json_lines
 from millrace.sources.tables import read_table
 from millrace.storage import catalog
 from millrace.storage.merged import UniqueEvents
+from millrace.streaming.consumers import DeduplicatingConsumer
 from millrace.streaming.editors import EditorSessions
 from millrace.streaming.job import Step
-from tests.support import NOON, frame, landed, partial
+from tests.support import NOON, change, frame, landed, partial, record
 
 # The JVM does not compile a method with more bytes of code than this.
 JIT_LIMIT = 8000
@@ -146,3 +147,11 @@ def test_a_merge_folds_its_lines_once_and_fetches_no_events_for_counted_ones(spa
     (of_table,) = scans(written(lambda: unique.upsert(lines)), unique.log.table.path)
     assert [name for name in EVENT if name in of_table.partition("ReadSchema")[2]] == ["event_id"]
     assert "GreaterThanOrEqual(last_record_id,7)" in of_table
+
+
+def test_new_events_and_bad_records_are_chosen_in_one_pass(spark, lake, written):
+    job = DeduplicatingConsumer(lake)
+    rows = job.prepare(frame(spark, "raw_changes", [record(1, 1, change("a")), record(2, 1, "{")]))
+    (choice,) = (text for text in written(lambda: job.apply(rows, Step(1))) if "partial_min(struct(" in text)
+    assert "Join" not in choice
+    assert choice.count("Scan") == choice.count("parseJson") == 1

@@ -293,6 +293,23 @@ def test_rollup_streams_count_and_keep_bad_records(spark, lake, job):
     assert tuples(lake.summaries.read(), "enriched", "undecodable") == [(1, 1)]
 
 
+def test_unique_records_take_nulls_repeated_rows_and_bad_copies(spark, lake, tmp_path):
+    inbox, timeless = str(tmp_path / "inbox"), change("b", timestamp=None)
+    twice = [record(2, 1, change("a", 600)), record(1, 1, change("a")), record(3, 1, timeless), record(4, 1, timeless)]
+    steps = [
+        [*twice, *twice, record(5, 1, None), record(6, 1, "{"), record(None, 1, change("c")), record(None, 1, "{")],
+        [],
+        [record(7, 2, change("a", 60)), record(8, None, change("b", 120)), record(3, 1, timeless)],
+    ]
+    job = consumers.DeduplicatingConsumer(lake)
+    for arrivals in steps:
+        frame(spark, "raw_changes", arrivals).coalesce(1).write.mode("append").parquet(inbox)
+        job.catch_up(read_stream(spark, inbox, "raw_changes"))
+    assert tuples(lake.events.read(), "event_id", "seq") == [("a", 1), ("b", 8)]
+    assert tuples(lake.quarantine.read(), "seq") == [(3,), (4,), (5,), (6,)]
+    assert tuples(job.read(), "window_start", "event_count") == [(NOON, 1), (at(120), 1)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
