stream_dedup_rollup: drop a valid record's raw text once it is parsed

Symptom: Valid records carried their raw JSON through two shuffles and the stored intermediate, although only the quarantine uses that text.
Evidence: On 201,328 records those two shuffles were 156 of the query's 222 MB; it read 1,445,784 rows and took 37.7 CPU s.
Fix: Null the payload and its transport encoding for valid records ahead of the state operator; bad records keep both, and the state's keys do not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1294 -> 955 s, shuffle 2.19 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.29 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2799 -> 2418 s, shuffle 13.12 -> 9.69 GB, spill 0.00 -> 0.00 GB, read 21.15 -> 7.70 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1342 -> 1253 s, shuffle 2.24 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 1.39 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace import ingest
 from millrace.functions.columns import named
 from millrace.operators import batches
 from millrace.operators.batches import WINDOW_SECONDS
 from millrace.operators.dedup import first_copy
-from millrace.operators.enrich import enrich
+from millrace.operators.enrich import IS_VALID, enrich
 from millrace.operators.measures import MEASURED, roll_up
 from millrace.schemas import EVENT, LANDING_HOUR, RECORD, conform, with_source
 from millrace.session import materialize, run_together
@@ -122,7 +123,9 @@ class DeduplicatingConsumer(LakeConsumer):
 
         Spark would let an arbitrary copy of a new id through, so the first is chosen afterwards.
         """
-        records = enrich(conform(with_source(stream), RECORD)).selectExpr("struct(*) AS record")
+        # Once a record is parsed, only the quarantine needs its text.
+        texts = {name: F.expr(f"if({IS_VALID}, NULL, {name})") for name in ("data", "payload")}
+        records = enrich(conform(with_source(stream), RECORD)).withColumns(texts).selectExpr("struct(*) AS record")
         rows = records.selectExpr(
             "record.event_id", "explode(if(record.reason IS NULL, array(record, NULL), array(record))) AS content"
         )

@@ -310,6 +310,13 @@ def test_unique_records_take_nulls_repeated_rows_and_bad_copies(spark, lake, tmp
     assert tuples(job.read(), "window_start", "event_count") == [(NOON, 1), (at(120), 1)]
 
 
+def test_only_bad_records_take_their_text_through_the_state(spark, lake):
+    records = frame(spark, "raw_changes", [record(1, 1, change("a")), record(2, 1, "{")])
+    rows = consumers.DeduplicatingConsumer(lake).prepare(records.selectExpr("*", "base64(binary(payload)) AS data"))
+    carried = tuples(rows.where("content IS NOT NULL").select("content.*"), "seq", "title", "payload", "data")
+    assert carried == [(1, "Weir", None, None), (2, None, "{", "ew==")]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
